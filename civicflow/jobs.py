@@ -85,3 +85,255 @@ def register_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{new_work_folder(spark, 'lake')}/requests"
     L.import_into_lake(raw(spark, folder), root)
     return L.register_lake_table(spark, root, "raw_requests_lake")
+
+
+# --- dashboard and mart reports ---------------------------------------------
+
+from civicflow.operators import audits as A  # noqa: E402
+from civicflow.operators import changefeed as CF  # noqa: E402
+from civicflow.operators import dashboard as D  # noqa: E402
+from civicflow.operators import geo as G  # noqa: E402
+from civicflow.operators import profiles as P  # noqa: E402
+from civicflow.operators.staging import housing_only, page_of  # noqa: E402
+
+
+def _heat(spark, folder):
+    return M.heat_mart(enriched(spark, folder))
+
+
+def _response(spark, folder):
+    return M.response_time_mart(enriched(spark, folder))
+
+
+def _geo(spark, folder):
+    return M.geo_mart(enriched(spark, folder))
+
+
+def category_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return D.category_trend(_response(spark, folder))
+
+
+def heat_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return D.heat_trend(_heat(spark, folder))
+
+
+def resolution_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    return D.resolution_by_borough(_response(spark, folder))
+
+
+def monthly_heat_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return D.monthly_heat_totals(_heat(spark, folder))
+
+
+def heat_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return D.heat_year_over_year(_heat(spark, folder))
+
+
+def trailing_months(spark: SparkSession, folder: str) -> DataFrame:
+    return D.trailing_months(_response(spark, folder), DEFAULT_CONFIG.as_of, 12)
+
+
+def heat_season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return D.heat_season_totals(_heat(spark, folder))
+
+
+def heat_peak_month(spark: SparkSession, folder: str) -> DataFrame:
+    return D.heat_peak_month(_heat(spark, folder))
+
+
+def borough_heat_share(spark: SparkSession, folder: str) -> DataFrame:
+    return D.borough_heat_share(_heat(spark, folder))
+
+
+def anomalous_heat_months(spark: SparkSession, folder: str) -> DataFrame:
+    return D.anomalous_heat_months(_heat(spark, folder))
+
+
+def seasonality_index(spark: SparkSession, folder: str) -> DataFrame:
+    return D.seasonality_index(housing_only(enriched(spark, folder)))
+
+
+# --- request profiles ---------------------------------------------------------
+
+
+def agency_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return P.agency_performance(enriched(spark, folder))
+
+
+def resolution_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return P.resolution_days_histogram(enriched(spark, folder))
+
+
+def time_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return P.time_of_day_profile(enriched(spark, folder))
+
+
+def day_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return P.day_of_week_profile(enriched(spark, folder))
+
+
+def borough_disparity(spark: SparkSession, folder: str) -> DataFrame:
+    return P.borough_disparity(enriched(spark, folder))
+
+
+def open_backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return P.open_backlog_by_month(stage_requests(spark, folder))
+
+
+def overdue_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return P.overdue_requests(stage_requests(spark, folder), DEFAULT_CONFIG.as_of)
+
+
+def closed_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return P.closed_date_anomalies(enriched(spark, folder))
+
+
+def complaint_type_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return P.complaint_type_catalog(enriched(spark, folder))
+
+
+def location_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.location_type_summary(enriched(spark, folder))
+
+
+def descriptor_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return P.descriptor_breakdown(enriched(spark, folder))
+
+
+def precinct_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.precinct_summary(enriched(spark, folder))
+
+
+def community_board_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.community_board_summary(enriched(spark, folder))
+
+
+def council_district_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.council_district_summary(enriched(spark, folder))
+
+
+def exact_resolution_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    return P.exact_resolution_by_borough(enriched(spark, folder))
+
+
+def open_request_aging(spark: SparkSession, folder: str) -> DataFrame:
+    import datetime as _dt
+
+    return P.open_request_aging(enriched(spark, folder), _dt.datetime(2026, 3, 1))
+
+
+def complaints_per_capita_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    return P.complaints_per_capita_by_zip(enriched(spark, folder), read_table(spark, folder, "zip_areas"))
+
+
+def top_zips_per_borough(spark: SparkSession, folder: str) -> DataFrame:
+    return P.top_zips_per_borough(enriched(spark, folder), 5)
+
+
+def resolution_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return P.resolution_percentiles_approx(enriched(spark, folder))
+
+
+def exact_median_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return P.exact_median_resolution(enriched(spark, folder))
+
+
+def invalid_coordinates_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return P.invalid_coordinates_audit(enriched(spark, folder))
+
+
+def request_page_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return page_of(stage_requests(spark, folder), 1000, 500)
+
+
+# --- raw audits ---------------------------------------------------------------
+
+
+def lake_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return A.lake_partition_counts(raw(spark, folder))
+
+
+def duplicate_versions_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return A.duplicate_versions_audit(raw(spark, folder))
+
+
+def superseded_key_loss(spark: SparkSession, folder: str) -> DataFrame:
+    return A.superseded_key_loss(raw(spark, folder))
+
+
+def borough_normalization_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return A.borough_normalization_audit(raw(spark, folder))
+
+
+def status_normalization_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return A.status_normalization_audit(raw(spark, folder))
+
+
+def late_partition_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return A.late_partition_rows(raw(spark, folder))
+
+
+def district_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return A.district_parse_audit(raw(spark, folder))
+
+
+def request_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return A.request_version_history(raw(spark, folder))
+
+
+def raw_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return L.missing_fields_by_month(raw(spark, folder))
+
+
+# --- map reports --------------------------------------------------------------
+
+
+def density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return G.density_grid(_geo(spark, folder), 100)
+
+
+def top_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return G.top_hotspots(_geo(spark, folder), 20)
+
+
+def same_day_repeat_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return G.same_day_repeat_reports(_geo(spark, folder))
+
+
+def repeat_location_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    return G.repeat_location_complaints(_geo(spark, folder))
+
+
+def new_locations_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return G.new_locations_by_month(_geo(spark, folder))
+
+
+def distinct_locations_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return G.distinct_locations_approx(_geo(spark, folder))
+
+
+def heavy_hitter_locations_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return G.heavy_hitter_locations_approx(_geo(spark, folder))
+
+
+def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
+    return G.hotspot_regions(G.density_grid(_geo(spark, folder), 100))
+
+
+# --- change feed --------------------------------------------------------------
+
+
+def _updates(spark, folder):
+    return read_table(spark, folder, "status_updates")
+
+
+def status_update_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return CF.status_update_orphans(_updates(spark, folder), raw(spark, folder))
+
+
+def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return CF.status_transition_counts(_updates(spark, folder))
+
+
+def update_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return CF.update_arrival_lag(_updates(spark, folder))

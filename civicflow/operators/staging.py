@@ -6,7 +6,7 @@ cleans it.  Enrichment appends six derived columns without dropping rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
@@ -171,3 +171,16 @@ WITH_ENRICHED = "WITH " + STAGED_CTE + "," + ENRICHED_CTE
 
 STAGED_REQUESTS_SQL = "WITH " + STAGED_CTE + "\nSELECT * FROM staged"
 ENRICHED_REQUESTS_SQL = WITH_ENRICHED + "\nSELECT * FROM enriched"
+
+
+def page_of(staged: DataFrame, offset: int, limit: int) -> DataFrame:
+    """One page of staged requests in (created_date, unique_key) order.
+
+    Planned as a distributed top-(offset + limit) followed by the offset, so
+    no task sorts the whole table; ``position`` is numbered over the page.
+    Deep pages are better fetched by key (created_date, unique_key) > last.
+    """
+    order = [F.col("created_date").asc(), F.col("unique_key").asc()]
+    page = staged.select("unique_key", "created_date").orderBy(*order).limit(offset + limit).offset(offset)
+    position = F.row_number().over(Window.orderBy(*order)) + offset
+    return page.select(position.cast("bigint").alias("position"), "unique_key", "created_date")
