@@ -54,18 +54,21 @@ def read_lake_month(spark: SparkSession, root: str, year: int, month: int) -> Da
 def register_lake_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Register ``name`` as an external table over the lake folder.
 
-    The schema is declared, not inferred; partitions are discovered from the
-    folder names.  Dropping the table later never removes lake files.
+    The schema is declared, not inferred.  Partitions are discovered from the
+    folder names (a metadata-only listing) and added with numeric values, each
+    pointing at its zero-padded folder.  Dropping the table never removes
+    lake files.
     """
-    columns = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields
-    )
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet "
-        f"PARTITIONED BY (year, month) LOCATION '{root}'"
-    )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (year, month) LOCATION '{root}'")
+    months = month_bytes(spark, root).select("year", "month").orderBy("year", "month").collect()
+    if months:
+        specs = " ".join(
+            f"PARTITION (year={r.year}, month={r.month}) LOCATION '{root}/year={r.year}/month={r.month:02d}'"
+            for r in months
+        )
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
     return spark.table(name).select(*RAW_COLUMNS)
 
 
@@ -92,3 +95,70 @@ def missing_fields_by_month(lake: DataFrame) -> DataFrame:
         .where(F.col("_present") == 0)
         .select("year", "month", "column_name", "rows")
     )
+
+
+def month_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored Parquet bytes per lake month, from file metadata only.
+
+    The binary-file source lists files with their length; the content column
+    is never selected, so no data is read.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length")
+    )
+    pattern = r"/year=([0-9]+)/month=([0-9]+)/[^/]+$"
+    return (
+        files.select(
+            F.regexp_extract("path", pattern, 1).alias("_y"),
+            F.regexp_extract("path", pattern, 2).alias("_m"),
+            "length",
+        )
+        .where((F.col("_y") != "") & (F.col("_m") != ""))
+        .select(F.col("_y").cast("bigint").alias("year"), F.col("_m").cast("bigint").alias("month"), "length")
+        .groupBy("year", "month")
+        .agg(F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
+    )
+
+
+def compact_lake(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    version: str,
+    target_bytes: int = 256 * 1024 * 1024,
+) -> DataFrame:
+    """Rewrite every month of the table ``table`` over ``root`` into few files.
+
+    Each month gets ``ceil(bytes / target)`` output slots; rows go to a slot by
+    a hash of the whole row, and rows are shuffled on (year, month, slot), so
+    each slot is one task writing one file.  The new files are written to a
+    versioned folder first; only when that job has committed does each
+    month's catalog partition switch its location, an atomic metadata change,
+    so readers of the table never see a month twice or empty.
+    """
+    sizes = month_bytes(spark, root).select(
+        "year", "month", F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("int").alias("_slots")
+    )
+    current = spark.table(table).select(*RAW_COLUMNS)
+    slot = F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("_slots"))
+    target = f"{root.rstrip('/')}/_compacted/{version}"
+    # One row per lake month: bounded by the calendar, so safe to broadcast.
+    slotted = current.join(F.broadcast(sizes), ["year", "month"]).withColumn("_slot", slot)
+    (
+        with_folder_labels(slotted.repartition("year", "month", "_slot").drop("_slots", "_slot"))
+        .write.mode("overwrite")
+        .partitionBy("year", "month")
+        .parquet(target)
+    )
+    written = read_lake(spark, target).select("year", "month").distinct().collect()
+    for r in written:
+        spark.sql(
+            f"ALTER TABLE {table} PARTITION (year={r.year}, month={r.month}) "
+            f"SET LOCATION '{target}/year={r.year}/month={r.month:02d}'"
+        )
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*RAW_COLUMNS)
