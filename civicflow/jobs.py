@@ -423,3 +423,28 @@ def refresh_single_month(spark: SparkSession, folder: str) -> DataFrame:
     return EP.refresh_single_month(
         spark, folder, seeded_lake(spark, folder), new_work_folder(spark, "warehouse"), year, month
     )
+
+
+# --- change-feed merge, prediction and forecast --------------------------------
+
+
+def merge_status_updates(spark: SparkSession, folder: str) -> DataFrame:
+    from civicflow.plans.merge import write_merged_version
+
+    root = f"{new_work_folder(spark, 'requests')}/requests"
+    return write_merged_version(spark, stage_requests(spark, folder), _updates(spark, folder), root, 1)
+
+
+def predict_within_30_days(spark: SparkSession, folder: str) -> DataFrame:
+    from civicflow.operators.prediction import predict_within_30_days as predict
+
+    return predict(enriched(spark, folder), f"{new_work_folder(spark, 'models')}/within_30_days")
+
+
+def forecast_heat_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast 2025-03 to 2026-02 from heat history up to 2025-02."""
+    from civicflow.operators.forecast import forecast
+
+    first = DEFAULT_CONFIG.history_start.year * 12 + DEFAULT_CONFIG.history_start.month - 1
+    origin = 2025 * 12 + 2 - 1
+    return forecast(_heat(spark, folder), first, origin, 12)
