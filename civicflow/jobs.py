@@ -11,11 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.config import DEFAULT_CONFIG
+from civicflow.operators import audits as A
+from civicflow.operators import changefeed as CF
+from civicflow.operators import dashboard as D
+from civicflow.operators import geo as G
 from civicflow.operators import marts as M
+from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
-from civicflow.operators.staging import enrich, enrich_requests as _enrich_requests, stage_requests as _stage
+from civicflow.operators.staging import enrich_requests as _enrich_requests
+from civicflow.operators.staging import housing_only, page_of
+from civicflow.operators.staging import stage_requests as _stage
 from civicflow.plans import refresh as R
+from civicflow.schema import RAW_COLUMNS
 from civicflow.sources import lake as L
+from civicflow.sources import loader as LD
+from civicflow.sources import loadlog as LL
+from civicflow.sources import pages as PG
 from civicflow.sources.tables import new_work_folder, read_table
 from civicflow.sources.warehouse import replace_partitioned_table
 
@@ -67,8 +78,6 @@ def geo_mart(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 27 checks over the staged model and the three marts."""
     e = enriched(spark, folder)
-    from civicflow.schema import RAW_COLUMNS
-
     return Q.quality_report(e.select(*RAW_COLUMNS), M.heat_mart(e), M.response_time_mart(e), M.geo_mart(e))
 
 
@@ -89,12 +98,6 @@ def register_raw_table(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- dashboard and mart reports ---------------------------------------------
 
-from civicflow.operators import audits as A  # noqa: E402
-from civicflow.operators import changefeed as CF  # noqa: E402
-from civicflow.operators import dashboard as D  # noqa: E402
-from civicflow.operators import geo as G  # noqa: E402
-from civicflow.operators import profiles as P  # noqa: E402
-from civicflow.operators.staging import housing_only, page_of  # noqa: E402
 
 
 def _heat(spark, folder):
@@ -341,9 +344,6 @@ def update_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- ingestion ----------------------------------------------------------------
 
-from civicflow.sources import loader as LD  # noqa: E402
-from civicflow.sources import loadlog as LL  # noqa: E402
-from civicflow.sources import pages as PG  # noqa: E402
 
 
 def _pages(spark, folder):
@@ -448,3 +448,8 @@ def forecast_heat_complaints(spark: SparkSession, folder: str) -> DataFrame:
     first = DEFAULT_CONFIG.history_start.year * 12 + DEFAULT_CONFIG.history_start.month - 1
     origin = 2025 * 12 + 2 - 1
     return forecast(_heat(spark, folder), first, origin, 12)
+
+
+def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    e = enriched(spark, folder)
+    return Q.mart_consistency_check(M.heat_mart(e), M.response_time_mart(e))

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.functions import columns as C
-from civicflow.operators.staging import VERSION_ORDER, latest_per_key, valid_version, version_rank_struct
+from civicflow.operators.staging import (
+    RANKED_CTE,
+    STAGED_CTE,
+    UNICODE_TRIM_SQL,
+    VERSION_ORDER,
+    latest_per_key,
+    valid_version,
+    version_rank_struct,
+)
 from civicflow.operators.sequences import with_next_and_position
 from civicflow.schema import RAW_COLUMNS
 
@@ -143,3 +151,104 @@ def request_version_history(raw: DataFrame) -> DataFrame:
         "year",
         "month",
     )
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+
+
+LAKE_PARTITION_COUNTS_SQL = """
+SELECT year, month, count(*) AS rows, count(DISTINCT unique_key) AS distinct_keys,
+  count(*) FILTER (WHERE unique_key IS NULL) AS null_keys
+FROM raw_requests GROUP BY year, month"""
+
+DUPLICATE_VERSIONS_AUDIT_SQL = """
+WITH k AS (SELECT unique_key FROM raw_requests WHERE unique_key IS NOT NULL GROUP BY unique_key HAVING count(*) > 1),
+d AS (SELECT DISTINCT r.* FROM raw_requests r JOIN k USING (unique_key)),
+latest AS (SELECT unique_key, max(created_date) AS mx FROM d GROUP BY unique_key)
+SELECT k.unique_key,
+  (SELECT count(*) FROM raw_requests r WHERE r.unique_key = k.unique_key) AS rows,
+  (SELECT count(*) FROM d WHERE d.unique_key = k.unique_key) AS distinct_rows,
+  (SELECT count(DISTINCT (year, month)) FROM d WHERE d.unique_key = k.unique_key) AS months,
+  (SELECT count(DISTINCT created_date) FROM d WHERE d.unique_key = k.unique_key) AS created_values,
+  (SELECT count(*) FROM d JOIN latest l USING (unique_key) WHERE d.unique_key = k.unique_key AND d.created_date = l.mx)
+    AS tied_latest
+FROM k"""
+
+SUPERSEDED_KEY_LOSS_SQL = "WITH " + RANKED_CTE + f""",
+clean AS (
+  SELECT *, upper(regexp_replace(borough, {UNICODE_TRIM_SQL}, '', 'g')) IN
+    ('MANHATTAN', 'BROOKLYN', 'QUEENS', 'BRONX', 'STATEN ISLAND') AS good_borough
+  FROM ranked WHERE unique_key IS NOT NULL
+)
+SELECT w.unique_key, w.borough AS winner_borough, w.created_date AS winner_created,
+  (SELECT count(*) FROM clean c WHERE c.unique_key = w.unique_key AND c.created_date IS NOT NULL AND c.good_borough)
+    AS valid_versions
+FROM clean w
+WHERE w.version_rank = 1 AND NOT (w.created_date IS NOT NULL AND COALESCE(w.good_borough, false))
+  AND EXISTS (SELECT 1 FROM clean c WHERE c.unique_key = w.unique_key AND c.created_date IS NOT NULL AND c.good_borough)"""
+
+BOROUGH_NORMALIZATION_AUDIT_SQL = f"""
+SELECT borough AS raw_borough, upper(regexp_replace(borough, {UNICODE_TRIM_SQL}, '', 'g')) AS cleaned,
+  COALESCE(upper(regexp_replace(borough, {UNICODE_TRIM_SQL}, '', 'g'))
+           IN ('MANHATTAN', 'BROOKLYN', 'QUEENS', 'BRONX', 'STATEN ISLAND'), false) AS accepted,
+  count(*) AS rows
+FROM raw_requests GROUP BY borough"""
+
+STATUS_NORMALIZATION_AUDIT_SQL = "WITH " + RANKED_CTE + f"""
+SELECT status AS raw_status, lower(status) AS lowered,
+  lower(status) IN ('open', 'closed', 'pending', 'in progress', 'assigned', 'started', 'unspecified') AS accepted,
+  COALESCE(lower(status) = 'closed', false) AS resolved, count(*) AS rows
+FROM ranked
+WHERE version_rank = 1 AND unique_key IS NOT NULL AND created_date IS NOT NULL
+  AND upper(regexp_replace(borough, {UNICODE_TRIM_SQL}, '', 'g')) IN ('MANHATTAN', 'BROOKLYN', 'QUEENS', 'BRONX', 'STATEN ISLAND')
+GROUP BY status"""
+
+LATE_PARTITION_ROWS_SQL = """
+SELECT unique_key, created_date, year, month, CAST(year(created_date) AS BIGINT) AS created_year,
+  CAST(month(created_date) AS BIGINT) AS created_month,
+  (year * 12 + month) - (year(created_date) * 12 + month(created_date)) AS months_late
+FROM raw_requests
+WHERE created_date IS NOT NULL AND (year(created_date) <> year OR month(created_date) <> month)"""
+
+DISTRICT_PARSE_AUDIT_SQL = """
+SELECT field, raw_value, TRY_CAST(regexp_extract(raw_value, '[0-9]+') AS BIGINT) AS parsed, count(*) AS rows
+FROM (SELECT 'council_district' AS field, council_district AS raw_value FROM raw_requests
+      UNION ALL SELECT 'police_precinct', police_precinct FROM raw_requests)
+GROUP BY field, raw_value"""
+
+REQUEST_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM raw_requests WHERE unique_key IS NOT NULL AND created_date IS NOT NULL),
+o AS (
+  SELECT *, row_number() OVER w AS version, lead(created_date) OVER w AS valid_to
+  FROM v
+  WINDOW w AS (PARTITION BY unique_key ORDER BY created_date ASC NULLS FIRST, closed_date ASC NULLS FIRST,
+    due_date ASC NULLS FIRST, complaint_type ASC NULLS FIRST, descriptor ASC NULLS FIRST, descriptor_2 ASC NULLS FIRST,
+    resolution_description ASC NULLS FIRST, location_type ASC NULLS FIRST, status ASC NULLS FIRST, agency ASC NULLS FIRST,
+    borough ASC NULLS FIRST, incident_zip ASC NULLS FIRST, community_board ASC NULLS FIRST,
+    council_district ASC NULLS FIRST, police_precinct ASC NULLS FIRST, city ASC NULLS FIRST,
+    latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, year ASC NULLS FIRST, month ASC NULLS FIRST)
+)
+SELECT unique_key, CAST(version AS INT) AS version, created_date AS valid_from, valid_to, valid_to IS NULL AS is_current,
+  status, closed_date, borough, year, month
+FROM o"""
+
+RAW_SCHEMA_DRIFT_SQL = """
+SELECT year, month, column_name, rows FROM (
+  SELECT year, month, count(*) AS rows,
+    count(unique_key) AS unique_key, count(created_date) AS created_date, count(closed_date) AS closed_date,
+    count(due_date) AS due_date, count(complaint_type) AS complaint_type, count(descriptor) AS descriptor,
+    count(descriptor_2) AS descriptor_2, count(resolution_description) AS resolution_description,
+    count(location_type) AS location_type, count(status) AS status, count(agency) AS agency, count(borough) AS borough,
+    count(incident_zip) AS incident_zip, count(community_board) AS community_board,
+    count(council_district) AS council_district, count(police_precinct) AS police_precinct, count(city) AS city,
+    count(latitude) AS latitude, count(longitude) AS longitude
+  FROM raw_requests GROUP BY year, month
+) UNPIVOT (present FOR column_name IN (unique_key, created_date, closed_date, due_date, complaint_type, descriptor,
+  descriptor_2, resolution_description, location_type, status, agency, borough, incident_zip, community_board,
+  council_district, police_precinct, city, latitude, longitude))
+WHERE present = 0"""
+
+REQUEST_PAGE_SLICE_SQL = "WITH " + STAGED_CTE + """
+SELECT position, unique_key, created_date FROM (
+  SELECT row_number() OVER (ORDER BY created_date, unique_key) AS position, unique_key, created_date FROM staged)
+WHERE position BETWEEN 1001 AND 1500"""

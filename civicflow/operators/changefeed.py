@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions import columns as C
 from civicflow.operators.sequences import with_previous
+from civicflow.operators.staging import STAGED_CTE
 from civicflow.schema import RAW_COLUMNS
 
 
@@ -107,3 +108,54 @@ def unknown_update_keys(staged: DataFrame, updates: DataFrame) -> DataFrame:
     """Feed keys that match no staged request (reported, not merged)."""
     keys = updates.select("unique_key").distinct()
     return keys.join(staged.select("unique_key"), "unique_key", "left_anti")
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+
+_CLEAN_STATUS_SQL = r"lower(regexp_replace(status, '^[\x{09}-\x{0D}\x{85}\p{Z}]+|[\x{09}-\x{0D}\x{85}\p{Z}]+$', '', 'g'))"
+
+STATUS_UPDATE_ORPHANS_SQL = """
+SELECT unique_key, count(DISTINCT update_id) AS updates, min(observed_at) AS first_observed,
+  max(observed_at) AS last_observed
+FROM status_updates u
+WHERE NOT EXISTS (SELECT 1 FROM raw_requests r WHERE r.unique_key = u.unique_key)
+GROUP BY unique_key"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM status_updates),
+s AS (
+  SELECT unique_key, COALESCE({_CLEAN_STATUS_SQL}, 'none') AS st,
+    lag(COALESCE({_CLEAN_STATUS_SQL}, 'none')) OVER (PARTITION BY unique_key ORDER BY observed_at, update_id) AS prev
+  FROM u
+)
+SELECT prev AS from_status, st AS to_status, count(*) AS transitions, count(DISTINCT unique_key) AS keys
+FROM s WHERE prev IS NOT NULL GROUP BY prev, st"""
+
+UPDATE_ARRIVAL_LAG_SQL = """
+WITH u AS (SELECT DISTINCT * FROM status_updates),
+l AS (SELECT (epoch_us(received_at) - epoch_us(observed_at)) / 1000000.0 AS lag FROM u),
+b AS (
+  SELECT CASE WHEN lag < 60 THEN 'lt_1m' WHEN lag < 3600 THEN '1m_1h' WHEN lag < 86400 THEN '1h_1d'
+              WHEN lag < 604800 THEN '1d_7d' ELSE 'gt_7d' END AS bucket, lag FROM l
+)
+SELECT bucket, count(*) AS updates, count(*) / sum(count(*)) OVER () AS share,
+  CAST(floor(max(lag)) AS BIGINT) AS max_lag_seconds
+FROM b GROUP BY bucket"""
+
+MERGE_STATUS_UPDATES_SQL = "WITH " + STAGED_CTE + """,
+u AS (SELECT DISTINCT * FROM status_updates),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY observed_at DESC, update_id DESC) AS r FROM u)
+  WHERE r = 1
+)
+SELECT s.unique_key, s.created_date,
+  CASE WHEN l.observed_at >= s.created_date THEN l.closed_date ELSE s.closed_date END AS closed_date,
+  s.due_date, s.complaint_type, s.descriptor, s.descriptor_2,
+  CASE WHEN l.observed_at >= s.created_date THEN l.resolution_description ELSE s.resolution_description END
+    AS resolution_description,
+  s.location_type,
+  CASE WHEN l.observed_at >= s.created_date THEN lower(l.status) ELSE s.status END AS status,
+  s.agency, s.borough, s.incident_zip, s.community_board, s.council_district, s.police_precinct, s.city,
+  s.latitude, s.longitude, s.year, s.month
+FROM staged s LEFT JOIN latest l ON l.unique_key = s.unique_key"""

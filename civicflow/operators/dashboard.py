@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, HEAT_SEASON, PipelineConfig
 from civicflow.functions import columns as C
+from civicflow.operators.marts import HEAT_MART_SQL, RESPONSE_TIME_MART_SQL
 
 
 def category_trend(response_mart: DataFrame) -> DataFrame:
@@ -162,3 +163,95 @@ def seasonality_index(housing: DataFrame, config: PipelineConfig = DEFAULT_CONFI
         heat_avg.alias("heat_season_avg"),
         other_avg.alias("other_avg"),
     ).withColumn("ratio", F.when(F.col("other_avg") != 0, F.col("heat_season_avg") / F.col("other_avg")))
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+# Each statement reads the mart it summarises from a CTE named heat or response.
+
+
+
+def _over_mart(mart_sql: str, name: str, body: str) -> str:
+    """Wrap a mart statement as CTE ``name`` in front of ``body``."""
+    return f"WITH {name} AS (\n{mart_sql}\n)\n{body}"
+
+
+CATEGORY_TREND_SQL = _over_mart(
+    RESPONSE_TIME_MART_SQL,
+    "response",
+    """SELECT complaint_category, year, month, make_date(CAST(year AS INT), CAST(month AS INT), 1) AS month_start,
+  CAST(sum(total_complaints) AS BIGINT) AS total_complaints
+FROM response GROUP BY complaint_category, year, month""",
+)
+HEAT_TREND_SQL = _over_mart(
+    HEAT_MART_SQL,
+    "heat",
+    "SELECT borough, make_date(CAST(year AS INT), CAST(month AS INT), 1) AS month_start, season, total_complaints FROM heat",
+)
+RESOLUTION_BY_BOROUGH_SQL = _over_mart(
+    RESPONSE_TIME_MART_SQL,
+    "response",
+    """SELECT borough, complaint_category, avg(avg_resolution_days) AS mean_of_monthly_avg_days,
+  count(avg_resolution_days) AS months, CAST(sum(total_complaints) AS BIGINT) AS total_complaints
+FROM response GROUP BY borough, complaint_category""",
+)
+MONTHLY_HEAT_TOTALS_SQL = _over_mart(
+    HEAT_MART_SQL,
+    "heat",
+    """SELECT year, month, CAST(sum(total_complaints) AS BIGINT) AS tot_complaints_per_year
+FROM heat GROUP BY year, month ORDER BY year DESC, month DESC""",
+)
+HEAT_YEAR_OVER_YEAR_SQL = _over_mart(
+    HEAT_MART_SQL,
+    "heat",
+    """, yearly AS (
+  SELECT borough, year, CAST(sum(total_complaints) AS BIGINT) AS total FROM heat GROUP BY borough, year
+  UNION ALL
+  SELECT 'ALL', year, CAST(sum(total_complaints) AS BIGINT) FROM heat GROUP BY year
+)
+SELECT y.borough, y.year, y.total, p.total AS previous_total,
+  CASE WHEN p.total <> 0 THEN (y.total - p.total) / p.total * 100 END AS change_pct
+FROM yearly y LEFT JOIN yearly p ON p.borough = y.borough AND p.year = y.year - 1""",
+).replace(")\n, yearly", "), yearly")
+TRAILING_MONTHS_SQL = _over_mart(
+    RESPONSE_TIME_MART_SQL,
+    "response",
+    "SELECT * FROM response WHERE year * 12 + month BETWEEN 2026 * 12 + 3 - 12 AND 2026 * 12 + 3 - 1",
+)
+HEAT_SEASON_TOTALS_SQL = _over_mart(
+    HEAT_MART_SQL,
+    "heat",
+    """SELECT borough, season_start_year,
+  CAST(season_start_year AS VARCHAR) || '-' || lpad(CAST((season_start_year + 1) % 100 AS VARCHAR), 2, '0') AS label,
+  CAST(sum(total_complaints) AS BIGINT) AS total, CAST(sum(resolved_complaints) AS BIGINT) AS resolved,
+  count(*) AS months
+FROM (SELECT *, CASE WHEN month >= 10 THEN year ELSE year - 1 END AS season_start_year
+      FROM heat WHERE season = 'heat season')
+GROUP BY borough, season_start_year""",
+)
+HEAT_PEAK_MONTH_SQL = _over_mart(
+    HEAT_MART_SQL,
+    "heat",
+    """SELECT borough, year,
+  arg_max(month, total_complaints * 100 - month) AS peak_month,
+  max(total_complaints) AS peak_total,
+  CAST(sum(total_complaints) AS BIGINT) AS year_total,
+  max(total_complaints) / sum(total_complaints) AS peak_share
+FROM heat GROUP BY borough, year""",
+)
+BOROUGH_HEAT_SHARE_SQL = _over_mart(
+    HEAT_MART_SQL,
+    "heat",
+    """SELECT borough, year, total, CAST(sum(total) OVER (PARTITION BY year) AS BIGINT) AS city_total,
+  total / sum(total) OVER (PARTITION BY year) AS share,
+  CAST(row_number() OVER (PARTITION BY year ORDER BY total DESC, borough) AS INT) AS rank
+FROM (SELECT borough, year, CAST(sum(total_complaints) AS BIGINT) AS total FROM heat GROUP BY borough, year)""",
+)
+ANOMALOUS_HEAT_MONTHS_SQL = _over_mart(
+    HEAT_MART_SQL,
+    "heat",
+    """SELECT borough, year, month, total_complaints, mean, stddev,
+  CASE WHEN stddev <> 0 THEN (total_complaints - mean) / stddev END AS z,
+  COALESCE(abs(CASE WHEN stddev <> 0 THEN (total_complaints - mean) / stddev END) > 2, false) AS anomalous
+FROM (SELECT *, avg(total_complaints) OVER (PARTITION BY borough, month) AS mean,
+        stddev_pop(total_complaints) OVER (PARTITION BY borough, month) AS stddev FROM heat)""",
+)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
+from civicflow.operators.marts import GEO_MART_SQL
 
 LOCATION = ("latitude", "longitude")
 
@@ -227,3 +228,75 @@ def hotspot_regions(cells: DataFrame, factor: float = 3.0, max_iterations: int =
         F.count(F.lit(1)).over(region).alias("region_cells"),
         F.sum("complaints").over(region).cast("bigint").alias("region_complaints"),
     )
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+# Each statement reads the geo mart from a CTE named geo.
+
+
+def _over_geo(body: str) -> str:
+    """Prefix ``body`` with the geo mart as CTE ``geo``; ``body`` may add CTEs."""
+    return f"WITH geo AS (\n{GEO_MART_SQL}\n)\n{body}"
+
+
+DENSITY_GRID_SQL = _over_geo(
+    """SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
+  CAST(floor(latitude * 100) AS DOUBLE) / 100 AS cell_south, CAST(floor(longitude * 100) AS DOUBLE) / 100 AS cell_west,
+  count(*) AS complaints, count(*) FILTER (WHERE is_resolved) AS resolved
+FROM geo GROUP BY 1, 2, 3, 4"""
+)
+
+_MODE_BOROUGH = """
+modes AS (
+  SELECT {keys}, borough FROM (
+    SELECT {keys}, borough, row_number() OVER (PARTITION BY {keys} ORDER BY count(*) DESC, borough) AS r
+    FROM geo GROUP BY {keys}, borough)
+  WHERE r = 1
+)"""
+
+TOP_HOTSPOTS_SQL = _over_geo(
+    "," + _MODE_BOROUGH.format(keys="latitude, longitude") + """,
+per_location AS (
+  SELECT latitude, longitude, count(*) AS complaints, count(DISTINCT complaint_type) AS distinct_types,
+    count(*) FILTER (WHERE complaint_type = 'HEAT/HOT WATER') AS heat_complaints,
+    min(created_date) AS first_date, max(created_date) AS last_date
+  FROM geo GROUP BY latitude, longitude
+)
+SELECT CAST(row_number() OVER (ORDER BY complaints DESC, latitude, longitude) AS INT) AS rank, p.latitude, p.longitude,
+  complaints, distinct_types, heat_complaints, first_date, last_date, m.borough
+FROM per_location p JOIN modes m USING (latitude, longitude)
+ORDER BY complaints DESC, latitude, longitude LIMIT 20"""
+)
+
+SAME_DAY_REPEAT_REPORTS_SQL = _over_geo(
+    "," + _MODE_BOROUGH.format(keys="latitude, longitude, complaint_type, created_date") + """
+SELECT g.latitude, g.longitude, g.complaint_type, g.created_date, count(*) AS reports,
+  count(*) FILTER (WHERE is_resolved) AS resolved, min(m.borough) AS borough
+FROM geo g JOIN modes m USING (latitude, longitude, complaint_type, created_date)
+GROUP BY g.latitude, g.longitude, g.complaint_type, g.created_date HAVING count(*) >= 2"""
+)
+
+# Brute force over full timestamps: each request against its predecessor.
+REPEAT_LOCATION_COMPLAINTS_SQL = """WITH geo AS (
+""" + GEO_MART_SQL.replace("CAST(created_date AS DATE) AS created_date", "created_date") + """
+),
+ordered AS (
+  SELECT latitude, longitude, complaint_type,
+    date_diff('day', CAST(lag(created_date) OVER w AS DATE), CAST(created_date AS DATE)) AS gap
+  FROM geo WINDOW w AS (PARTITION BY latitude, longitude, complaint_type ORDER BY created_date, unique_key)
+),
+per_type AS (
+  SELECT latitude, longitude, complaint_type, count(*) AS complaints, count(*) FILTER (WHERE gap <= 30) AS repeats
+  FROM ordered GROUP BY latitude, longitude, complaint_type
+)
+SELECT latitude, longitude, CAST(sum(complaints) AS BIGINT) AS complaints, CAST(sum(repeats) AS BIGINT) AS repeats,
+  count(*) FILTER (WHERE repeats > 0) AS types_with_repeats
+FROM per_type GROUP BY latitude, longitude HAVING sum(repeats) > 0"""
+
+NEW_LOCATIONS_BY_MONTH_SQL = _over_geo(
+    """, seen AS (SELECT DISTINCT latitude, longitude, year, month FROM geo),
+first_seen AS (SELECT latitude, longitude, min(year * 12 + month) AS f FROM seen GROUP BY latitude, longitude)
+SELECT year, month, count(*) AS locations, count(*) FILTER (WHERE year * 12 + month = f) AS new_locations,
+  count(*) - count(*) FILTER (WHERE year * 12 + month = f) AS returning_locations
+FROM seen JOIN first_seen USING (latitude, longitude) GROUP BY year, month"""
+)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.functions import columns as C
-from civicflow.operators.staging import housing_only, timed_resolutions
+from civicflow.operators.staging import HOUSING_TYPES_SQL, STAGED_CTE, WITH_ENRICHED, housing_only, timed_resolutions
 
 
 def _timed_days() -> F.Column:
@@ -341,3 +341,181 @@ def invalid_coordinates_audit(enriched: DataFrame, config: PipelineConfig = DEFA
     )
     dropped = housing_only(enriched, config).where(~C.in_bounding_box("latitude", "longitude", config))
     return dropped.groupBy("borough", reason.alias("reason")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+
+
+_TIMED = "is_resolved AND resolution_days IS NOT NULL"
+_MEAN_TIMED = f"sum(resolution_days) FILTER (WHERE {_TIMED}) / count(resolution_days) FILTER (WHERE {_TIMED})"
+
+AGENCY_PERFORMANCE_SQL = WITH_ENRICHED + f"""
+SELECT agency, year, count(*) AS total, count(*) FILTER (WHERE is_resolved) AS resolved,
+  count(*) FILTER (WHERE resolved_within_30_days) AS within_30, {_MEAN_TIMED} AS avg_resolution_days,
+  count(*) FILTER (WHERE is_resolved) / count(*) * 100 AS pct_resolved
+FROM enriched GROUP BY agency, year"""
+
+RESOLUTION_DAYS_HISTOGRAM_SQL = WITH_ENRICHED + f"""
+SELECT complaint_category, bucket, count(*) AS requests,
+  count(*) / sum(count(*)) OVER (PARTITION BY complaint_category) AS share
+FROM (SELECT complaint_category,
+        CASE WHEN resolution_days = 0 THEN '0' WHEN resolution_days = 1 THEN '1'
+             WHEN resolution_days <= 3 THEN '2-3' WHEN resolution_days <= 7 THEN '4-7'
+             WHEN resolution_days <= 14 THEN '8-14' WHEN resolution_days <= 30 THEN '15-30'
+             WHEN resolution_days <= 90 THEN '31-90' ELSE '91+' END AS bucket
+      FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} AND {_TIMED})
+GROUP BY complaint_category, bucket"""
+
+TIME_OF_DAY_PROFILE_SQL = WITH_ENRICHED + """
+SELECT complaint_category, time_of_day, count(*) AS requests, count(*) FILTER (WHERE is_resolved) AS resolved,
+  count(*) / sum(count(*)) OVER (PARTITION BY complaint_category) AS share_of_category
+FROM enriched GROUP BY complaint_category, time_of_day"""
+
+DAY_OF_WEEK_PROFILE_SQL = WITH_ENRICHED + f"""
+SELECT borough, day_of_week, CAST(min(isodow(created_date)) AS INT) AS weekday_index, count(*) AS requests,
+  {_MEAN_TIMED} AS avg_resolution_days
+FROM enriched GROUP BY borough, day_of_week"""
+
+BOROUGH_DISPARITY_SQL = WITH_ENRICHED + f"""
+, g AS (
+  SELECT complaint_category, year, borough, count(*) AS requests, sum(resolution_days) AS s
+  FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} AND {_TIMED}
+  GROUP BY complaint_category, year, borough
+)
+SELECT complaint_category, year, borough, requests, s / requests AS borough_avg,
+  sum(s) OVER (PARTITION BY complaint_category, year) / sum(requests) OVER (PARTITION BY complaint_category, year) AS city_avg,
+  s / requests - sum(s) OVER (PARTITION BY complaint_category, year) / sum(requests) OVER (PARTITION BY complaint_category, year)
+    AS gap_days
+FROM g"""
+
+OPEN_BACKLOG_BY_MONTH_SQL = "WITH " + STAGED_CTE + """,
+month_ends AS (
+  SELECT CAST(d AS TIMESTAMP) AS e FROM range(TIMESTAMP '2020-02-01', TIMESTAMP '2026-03-02', INTERVAL 1 MONTH) t(d)
+),
+open_at AS (
+  SELECT s.borough, m.e, s.created_date
+  FROM staged s JOIN month_ends m
+    ON s.created_date < m.e AND (s.closed_date IS NULL OR s.closed_date >= m.e OR s.closed_date < s.created_date)
+),
+backlog AS (
+  SELECT borough, e, count(*) AS open_requests, min(created_date) AS oldest_open_created FROM open_at GROUP BY borough, e
+),
+opened AS (
+  SELECT borough, date_trunc('month', created_date) AS m, count(*) AS n FROM staged GROUP BY borough, m
+)
+SELECT b.borough, CAST(year(b.e - INTERVAL 1 MONTH) AS BIGINT) AS year, CAST(month(b.e - INTERVAL 1 MONTH) AS BIGINT) AS month,
+  b.open_requests, CAST(COALESCE(o.n, 0) AS BIGINT) AS opened_in_month, b.oldest_open_created
+FROM backlog b LEFT JOIN opened o ON o.borough = b.borough AND o.m = b.e - INTERVAL 1 MONTH"""
+
+OVERDUE_REQUESTS_SQL = "WITH " + STAGED_CTE + """
+SELECT agency, year, count(*) AS with_due,
+  count(*) FILTER (WHERE (closed_date IS NULL AND due_date < TIMESTAMP '2026-03-02 00:00:00') OR closed_date > due_date)
+    AS overdue,
+  count(*) FILTER (WHERE (closed_date IS NULL AND due_date < TIMESTAMP '2026-03-02 00:00:00') OR closed_date > due_date)
+    / count(*) * 100 AS pct_overdue
+FROM staged WHERE due_date IS NOT NULL GROUP BY agency, year"""
+
+CLOSED_DATE_ANOMALIES_SQL = WITH_ENRICHED + """
+SELECT borough, complaint_category, count(*) AS total,
+  count(*) FILTER (WHERE closed_date < created_date) AS closed_before_created,
+  count(*) FILTER (WHERE is_resolved AND closed_date IS NULL) AS resolved_without_date,
+  count(*) FILTER (WHERE NOT is_resolved AND closed_date IS NOT NULL) AS open_with_date
+FROM enriched GROUP BY borough, complaint_category"""
+
+COMPLAINT_TYPE_CATALOG_SQL = WITH_ENRICHED + f"""
+SELECT complaint_type, count(*) AS requests, COALESCE(complaint_type IN {HOUSING_TYPES_SQL}, false) AS is_housing,
+  min(complaint_category) AS complaint_category, count(*) FILTER (WHERE is_resolved) AS resolved,
+  min(year * 100 + month) AS first_month, max(year * 100 + month) AS last_month
+FROM enriched GROUP BY complaint_type"""
+
+LOCATION_TYPE_SUMMARY_SQL = WITH_ENRICHED + f"""
+SELECT location_type, count(*) AS total, count(*) FILTER (WHERE is_resolved) AS resolved, {_MEAN_TIMED} AS avg_resolution_days
+FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} GROUP BY location_type"""
+
+DESCRIPTOR_BREAKDOWN_SQL = WITH_ENRICHED + f"""
+SELECT complaint_type, descriptor, year, count(*) AS total, count(*) FILTER (WHERE is_resolved) AS resolved,
+  count(*) FILTER (WHERE resolved_within_30_days) AS within_30, {_MEAN_TIMED} AS avg_resolution_days
+FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} GROUP BY complaint_type, descriptor, year"""
+
+PRECINCT_SUMMARY_SQL = WITH_ENRICHED + f"""
+SELECT police_precinct, year, count(*) AS total, count(*) FILTER (WHERE is_resolved) AS resolved,
+  count(*) FILTER (WHERE resolved_within_30_days) AS within_30, {_MEAN_TIMED} AS avg_resolution_days
+FROM enriched GROUP BY police_precinct, year"""
+
+COMMUNITY_BOARD_SUMMARY_SQL = WITH_ENRICHED + f"""
+, housing AS (SELECT * FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL}),
+modes AS (
+  SELECT community_board, borough FROM (
+    SELECT community_board, borough,
+      row_number() OVER (PARTITION BY community_board ORDER BY count(*) DESC, borough) AS r
+    FROM housing GROUP BY community_board, borough)
+  WHERE r = 1
+)
+SELECT h.community_board, m.borough, count(*) AS total, count(*) FILTER (WHERE is_resolved) AS resolved,
+  {_MEAN_TIMED} AS avg_resolution_days,
+  count(*) FILTER (WHERE complaint_type = 'HEAT/HOT WATER') / count(*) AS heat_share
+FROM housing h LEFT JOIN modes m ON m.community_board IS NOT DISTINCT FROM h.community_board
+GROUP BY h.community_board, m.borough"""
+
+COUNCIL_DISTRICT_SUMMARY_SQL = WITH_ENRICHED + f"""
+SELECT council_district, year, count(*) AS total, count(*) FILTER (WHERE complaint_type = 'HEAT/HOT WATER') AS heat,
+  count(*) FILTER (WHERE is_resolved) AS resolved, count(*) FILTER (WHERE is_resolved) / count(*) * 100 AS pct_resolved
+FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} GROUP BY council_district, year"""
+
+EXACT_RESOLUTION_BY_BOROUGH_SQL = WITH_ENRICHED + f"""
+SELECT borough, complaint_category, count(*) AS total, count(*) FILTER (WHERE is_resolved) AS resolved,
+  count(*) FILTER (WHERE {_TIMED}) AS timed, {_MEAN_TIMED} AS avg_resolution_days
+FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} GROUP BY borough, complaint_category"""
+
+OPEN_REQUEST_AGING_SQL = WITH_ENRICHED + """
+SELECT agency, bucket, count(*) AS requests, min(created_date) AS oldest_created
+FROM (SELECT agency, created_date,
+        CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90'
+             WHEN age <= 365 THEN '91-365' ELSE '366+' END AS bucket
+      FROM (SELECT *, date_diff('day', CAST(created_date AS DATE), DATE '2026-03-01') AS age FROM enriched)
+      WHERE created_date < TIMESTAMP '2026-03-01 00:00:00' AND NOT is_resolved)
+GROUP BY agency, bucket"""
+
+COMPLAINTS_PER_CAPITA_BY_ZIP_SQL = WITH_ENRICHED + f"""
+, per_zip AS (
+  SELECT incident_zip, count(*) AS complaints, count(*) FILTER (WHERE complaint_type = 'HEAT/HOT WATER') AS heat
+  FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} GROUP BY incident_zip
+)
+SELECT z.incident_zip, z.borough, z.population, CAST(COALESCE(p.complaints, 0) AS BIGINT) AS complaints,
+  CAST(COALESCE(p.heat, 0) AS BIGINT) AS heat_complaints,
+  CASE WHEN z.population > 0 THEN COALESCE(p.complaints, 0) * 1000 / z.population END AS per_1000,
+  COALESCE(p.complaints, 0) / z.land_area_km2 AS per_km2
+FROM zip_areas z LEFT JOIN per_zip p ON p.incident_zip = z.incident_zip"""
+
+TOP_ZIPS_PER_BOROUGH_SQL = WITH_ENRICHED + f"""
+SELECT borough, rank, incident_zip, complaints, resolved FROM (
+  SELECT borough, incident_zip, count(*) AS complaints, count(*) FILTER (WHERE is_resolved) AS resolved,
+    CAST(row_number() OVER (PARTITION BY borough ORDER BY count(*) DESC, incident_zip) AS INT) AS rank
+  FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} AND incident_zip IS NOT NULL
+  GROUP BY borough, incident_zip)
+WHERE rank <= 5"""
+
+EXACT_MEDIAN_RESOLUTION_SQL = WITH_ENRICHED + f"""
+SELECT borough, complaint_category, year, month, count(resolution_days) FILTER (WHERE is_resolved) AS n,
+  CAST(quantile_disc(resolution_days, 0.5) FILTER (WHERE {_TIMED}) AS DOUBLE) AS median_days
+FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL}
+GROUP BY borough, complaint_category, year, month"""
+
+INVALID_COORDINATES_AUDIT_SQL = WITH_ENRICHED + f"""
+SELECT borough, reason, count(*) AS requests FROM (
+  SELECT borough,
+    CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+         WHEN isnan(latitude) OR isnan(longitude) THEN 'nan'
+         WHEN latitude = 0 AND longitude = 0 THEN 'zero'
+         WHEN NOT (latitude BETWEEN 40.4 AND 40.95) OR NOT (longitude BETWEEN -74.3 AND -73.65) THEN 'out_of_box' END AS reason
+  FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL})
+WHERE reason IS NOT NULL GROUP BY borough, reason"""
+
+SEASONALITY_INDEX_SQL = WITH_ENRICHED + f"""
+SELECT complaint_category, heat_season_avg, other_avg,
+  CASE WHEN other_avg <> 0 THEN heat_season_avg / other_avg END AS ratio
+FROM (SELECT complaint_category,
+        count(*) FILTER (WHERE month IN (10, 11, 12, 1, 2, 3, 4, 5)) / CAST(50 AS DOUBLE) AS heat_season_avg,
+        count(*) FILTER (WHERE month NOT IN (10, 11, 12, 1, 2, 3, 4, 5)) / CAST(24 AS DOUBLE) AS other_avg
+      FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} AND year * 12 + month BETWEEN 2020 * 12 + 1 AND 2026 * 12 + 2
+      GROUP BY complaint_category)"""

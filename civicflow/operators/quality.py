@@ -103,3 +103,41 @@ def total_failures(report: DataFrame) -> int:
     """Sum of failures of a (small) check report; a single scalar to the driver."""
     value = report.agg(F.coalesce(F.sum("failures"), F.lit(0))).first()[0]
     return int(value)
+
+
+SHARED_MART_METRICS = (
+    "total_complaints", "resolved_complaints", "open_complaints", "pct_resolved",
+    "avg_resolution_days", "resolved_within_30_days", "pct_resolved_within_30_days",
+)
+
+
+def mart_consistency_check(heat: DataFrame, response: DataFrame, heat_category: str = "HEAT_HOTWATER") -> DataFrame:
+    """Heat mart against the heat slice of the response-time mart, per month.
+
+    Both sides are one row per (borough, year, month), so the full outer join
+    is between two small aggregated tables.
+    """
+    keys = ["borough", "year", "month"]
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        sums = (F.col("resolved_complaints") + F.col("open_complaints")) == F.col("total_complaints")
+        return df.select(
+            *keys,
+            F.lit(True).alias(f"in_{tag}"),
+            F.coalesce(sums, F.lit(False)).alias(f"sums_{tag}"),
+            F.struct(*SHARED_MART_METRICS).alias(f"m_{tag}"),
+        )
+
+    slice_ = response.where(F.col("complaint_category") == heat_category).drop("complaint_category")
+    joined = side(heat, "heat").join(side(slice_, "response"), keys, "full_outer")
+    in_heat = F.coalesce("in_heat", F.lit(False))
+    in_response = F.coalesce("in_response", F.lit(False))
+    matches = in_heat & in_response & F.col("m_heat").eqNullSafe(F.col("m_response"))
+    sums_ok = F.coalesce(F.col("sums_heat"), F.lit(True)) & F.coalesce(F.col("sums_response"), F.lit(True))
+    return joined.select(
+        *keys,
+        in_heat.alias("in_heat"),
+        in_response.alias("in_response"),
+        F.coalesce(matches, F.lit(False)).alias("matches"),
+        sums_ok.alias("sums_ok"),
+    )

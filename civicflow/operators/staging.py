@@ -109,9 +109,9 @@ def timed_resolutions(enriched: DataFrame) -> DataFrame:
 # Independent statements of the staged and enriched models over a table named
 # raw_requests; tests compare the DataFrame code with them.
 
-_UNICODE_TRIM = r"'^[\x{09}-\x{0D}\x{85}\p{Z}]+|[\x{09}-\x{0D}\x{85}\p{Z}]+$'"
+UNICODE_TRIM_SQL = r"'^[\x{09}-\x{0D}\x{85}\p{Z}]+|[\x{09}-\x{0D}\x{85}\p{Z}]+$'"
 
-STAGED_CTE = f"""
+RANKED_CTE = """
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY unique_key
@@ -123,18 +123,20 @@ ranked AS (
       city DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST,
       year DESC NULLS LAST, month DESC NULLS LAST) AS version_rank
   FROM raw_requests
-),
+)"""
+
+STAGED_CTE = RANKED_CTE + f""",
 staged AS (
   SELECT unique_key, created_date, closed_date, due_date, complaint_type, descriptor, descriptor_2,
     resolution_description, location_type, lower(status) AS status, agency,
-    upper(regexp_replace(borough, {_UNICODE_TRIM}, '', 'g')) AS borough,
+    upper(regexp_replace(borough, {UNICODE_TRIM_SQL}, '', 'g')) AS borough,
     incident_zip, community_board,
     TRY_CAST(regexp_extract(council_district, '[0-9]+') AS BIGINT) AS council_district,
     TRY_CAST(regexp_extract(police_precinct, '[0-9]+') AS BIGINT) AS police_precinct,
     city, latitude, longitude, year, month
   FROM ranked
   WHERE version_rank = 1 AND unique_key IS NOT NULL AND created_date IS NOT NULL
-    AND upper(regexp_replace(borough, {_UNICODE_TRIM}, '', 'g'))
+    AND upper(regexp_replace(borough, {UNICODE_TRIM_SQL}, '', 'g'))
         IN ('MANHATTAN', 'BROOKLYN', 'QUEENS', 'BRONX', 'STATEN ISLAND')
 )"""
 
