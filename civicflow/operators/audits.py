@@ -68,7 +68,9 @@ def superseded_key_loss(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG)
         F.max(version_rank_struct()).alias("_w"),
         F.count_if(valid).alias("valid_versions"),
     )
-    winner_valid = F.col("_w.created_date").isNotNull() & C.clean_borough(F.col("_w.borough")).isin(*config.boroughs)
+    winner_valid = F.coalesce(
+        F.col("_w.created_date").isNotNull() & C.clean_borough(F.col("_w.borough")).isin(*config.boroughs), F.lit(False)
+    )
     return per_key.where(~winner_valid & (F.col("valid_versions") > 0)).select(
         "unique_key",
         F.col("_w.borough").alias("winner_borough"),
