@@ -28,7 +28,7 @@ from civicflow.sources import loader as LD
 from civicflow.sources import loadlog as LL
 from civicflow.sources import pages as PG
 from civicflow.sources.tables import new_work_folder, read_table
-from civicflow.sources.warehouse import replace_partitioned_table
+from civicflow.sources.warehouse import read_partitioned_table, replace_partitioned_table
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
 def _stored_mart(spark: SparkSession, name: str, df: DataFrame, columns: tuple) -> DataFrame:
     path = f"{new_work_folder(spark, name)}/{name}"
     replace_partitioned_table(df, path, "year", M.MART_CLUSTERING[name], M.MART_SPLIT_KEYS.get(name, ()))
-    return spark.read.parquet(path).select(*columns)
+    return read_partitioned_table(spark, path, df.schema).select(*columns)
 
 
 # --- models -----------------------------------------------------------------

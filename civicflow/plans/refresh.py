@@ -19,7 +19,7 @@ from civicflow.operators import marts as M
 from civicflow.operators import quality as Q
 from civicflow.operators.staging import enrich, stage_requests
 from civicflow.schema import RAW_COLUMNS
-from civicflow.sources.warehouse import replace_partitioned_table
+from civicflow.sources.warehouse import read_partitioned_table, replace_partitioned_table
 
 REFRESH_SCHEMA = T.StructType(
     [
@@ -76,14 +76,9 @@ def refresh_marts(
         if staged_failures:
             rows.append((name, False, None, staged_failures))
             continue
-        replace_partitioned_table(
-            build(enriched, config),
-            path,
-            "year",
-            M.MART_CLUSTERING[name],
-            M.MART_SPLIT_KEYS.get(name, ()),
-        )
-        table = spark.read.parquet(path).select(*columns)
+        mart = build(enriched, config)
+        replace_partitioned_table(mart, path, "year", M.MART_CLUSTERING[name], M.MART_SPLIT_KEYS.get(name, ()))
+        table = read_partitioned_table(spark, path, mart.schema).select(*columns)
         stored[name] = table
         rows.append((name, True, table.count(), staged_failures))
 

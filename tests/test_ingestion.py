@@ -15,6 +15,7 @@ from civicflow.sources import loader as LD
 from civicflow.sources import loadlog as LL
 from civicflow.sources import pages as PG
 from civicflow.sources.tables import new_work_folder
+from tests.compare import spark_rows
 from tests.pages import FetchLog, request_object
 from tests.rows import raw_frame
 
@@ -191,8 +192,8 @@ def test_lake_round_trip_and_registration(spark):
     L.import_into_lake(df, root)
     table = L.register_lake_table(spark, root, "test_lake_table")
     assert table.schema == RAW_SCHEMA
-    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, df.collect()))
+    assert spark_rows(table) == spark_rows(df)
     compacted = L.compact_lake(spark, root, "test_lake_table", "v1")
-    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, df.collect()))
+    assert spark_rows(compacted) == spark_rows(df)
     sizes = {(r.year, r.month): r.files for r in L.month_bytes(spark, f"{root}/_compacted/v1").collect()}
     assert sizes == {(2020, 1): 1, (2020, 11): 1}
