@@ -35,11 +35,13 @@ def read_feed(spark: SparkSession, source: str, files_per_batch: int = 1) -> Dat
     )
 
 
-def without_replays(feed: DataFrame, replay_window: str = "1 hour") -> DataFrame:
+def without_replays(feed: DataFrame, replay_window: str = "1 day") -> DataFrame:
     """Drop exact replays (same ``update_id``) with watermark-bounded state.
 
-    Watermarks need zoned timestamps; the zone-free arrival time is cast in
-    the session zone, an order-preserving mapping.
+    The feed arrives in ``received_at`` order and a replay is an exact copy
+    (same ``received_at``), so a replay is always within the window of its
+    original.  Watermarks need zoned timestamps; the zone-free arrival time is
+    cast in the session zone, an order-preserving mapping.
     """
     arrival = feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
     return arrival.withWatermark("_arrival", replay_window).dropDuplicatesWithinWatermark(["update_id"]).drop("_arrival")
