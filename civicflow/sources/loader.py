@@ -189,3 +189,29 @@ def latest_loaded_month(runs: DataFrame) -> tuple[int, int] | None:
 
 
 __all__ = ["LoadError", "backfill", "load_month", "plan_months", "latest_loaded_month", "RAW_COLUMNS"]
+
+
+def load_from_api(
+    spark: SparkSession,
+    url: str,
+    months: list[tuple[int, int]],
+    root: str,
+    page_size: int = 50000,
+    token: str | None = None,
+    fetcher: str | None = None,
+    fetch_config: str | None = None,
+) -> DataFrame:
+    """Fetch months straight from the API into the lake; return those months.
+
+    One task pages each month; months that come back empty are absent from
+    the written data, so dynamic overwrite leaves their old rows in place.
+    A failed page fails the job before anything is committed.
+    """
+    from civicflow.sources.api import fetch_months, typed_month_rows
+
+    wire = fetch_months(spark, url, months, page_size, token, fetcher, fetch_config)
+    L.write_months(typed_month_rows(wire), root)
+    wanted = F.lit(False)
+    for y, m in months:
+        wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
+    return L.read_lake(spark, root).where(wanted)
