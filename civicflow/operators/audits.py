@@ -20,7 +20,7 @@ from civicflow.operators.staging import (
     valid_version,
     version_rank_struct,
 )
-from civicflow.operators.sequences import with_next_and_position
+from civicflow.operators.sequences import bucketed, with_next_and_position
 from civicflow.schema import RAW_COLUMNS
 
 
@@ -43,22 +43,28 @@ def duplicate_versions_audit(raw: DataFrame) -> DataFrame:
 
     Distinct full rows are formed by grouping on all 21 columns (grouping
     treats NULL as equal to NULL and NaN as equal to NaN), which also
-    collapses exact copies before any per-key work.
+    collapses exact copies before any per-key work.  Every later step is an
+    aggregation to one row per key (or per key and value), so no key's rows
+    are ever gathered in one place.
     """
     distinct_rows = raw.where(F.col("unique_key").isNotNull()).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_created = distinct_rows.groupBy("unique_key", "created_date").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("variants"),
-        F.collect_set(F.struct("year", "month")).alias("months"),
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("variants")
     )
     per_key = per_created.groupBy("unique_key").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("variants").cast("bigint").alias("distinct_rows"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("months")))).cast("bigint").alias("months"),
         F.count("created_date").alias("created_values"),
         F.coalesce(F.max_by("variants", "created_date"), F.lit(0)).cast("bigint").alias("tied_latest"),
     )
-    return per_key.where(F.col("rows") > 1)
+    months = (
+        distinct_rows.select("unique_key", "year", "month")
+        .distinct()
+        .groupBy("unique_key")
+        .agg(F.count(F.lit(1)).alias("months"))
+    )
+    repeated = per_key.where(F.col("rows") > 1).join(months, "unique_key")
+    return repeated.select("unique_key", "rows", "distinct_rows", "months", "created_values", "tied_latest")
 
 
 def superseded_key_loss(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -133,14 +139,13 @@ def request_version_history(raw: DataFrame) -> DataFrame:
     """Validity intervals of each key's distinct stored versions.
 
     Versions ascend by the staging order, so the version staging keeps is
-    last and current.  Exact copies collapse first; the neighbour lookup then
-    splits each key by creation day, so a key with very many versions is
-    still spread over many tasks.
+    last and current.  Rows are partitioned once by (key, creation day), exact
+    copies collapse there, and the neighbour lookup works per day, so a key
+    with very many versions is still spread over many tasks.
     """
-    versions = raw.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull()).dropDuplicates(list(RAW_COLUMNS))
-    linked = with_next_and_position(
-        versions, "unique_key", F.to_date("created_date"), list(VERSION_ORDER), ["created_date"]
-    )
+    present = raw.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull())
+    versions = bucketed(present, "unique_key", F.to_date("created_date"), distinct=True)
+    linked = with_next_and_position(versions, "unique_key", list(VERSION_ORDER), ["created_date"])
     return linked.select(
         "unique_key",
         F.col("position").alias("version"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions import columns as C
-from civicflow.operators.sequences import with_previous
+from civicflow.operators.sequences import bucketed, with_previous
 from civicflow.operators.staging import STAGED_CTE
 from civicflow.schema import RAW_COLUMNS
 
@@ -43,14 +43,13 @@ def status_update_orphans(updates: DataFrame, raw: DataFrame) -> DataFrame:
 
 def status_transition_counts(updates: DataFrame) -> DataFrame:
     """Counts of consecutive (from, to) status pairs per key in event order."""
-    cleaned = distinct_updates(updates).withColumn("_status", F.coalesce(C.clean_status("status"), F.lit("none")))
-    paired = with_previous(
-        cleaned.select("unique_key", "observed_at", "update_id", "_status"),
-        "unique_key",
-        F.to_date("observed_at"),
-        ["observed_at", "update_id"],
-        ["_status"],
+    # Replays are exact copies, so whole-row de-duplication inside the
+    # (key, day) partitioning removes them without a shuffle on update_id.
+    b = bucketed(updates, "unique_key", F.to_date("observed_at"), distinct=True)
+    cleaned = b.select(
+        "unique_key", "observed_at", "update_id", "_bucket", F.coalesce(C.clean_status("status"), F.lit("none")).alias("_status")
     )
+    paired = with_previous(cleaned, "unique_key", ["observed_at", "update_id"], ["_status"])
     pairs = paired.where(F.col("prev__status").isNotNull())
     return pairs.groupBy(F.col("prev__status").alias("from_status"), F.col("_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("unique_key").alias("keys")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.functions import columns as C
+from civicflow.sources.tables import broadcast_if_small
 from civicflow.operators.staging import HOUSING_TYPES_SQL, STAGED_CTE, WITH_ENRICHED, housing_only, timed_resolutions
 
 
@@ -271,7 +272,9 @@ def complaints_per_capita_by_zip(enriched: DataFrame, zip_areas: DataFrame, conf
     per_zip = housing_only(enriched, config).groupBy("incident_zip").agg(
         F.count(F.lit(1)).alias("complaints"), F.count_if(is_heat).alias("heat_complaints")
     )
-    joined = zip_areas.join(per_zip, "incident_zip", "left")
+    # zip_areas is a reference table of fixed size: broadcast it, checked,
+    # and keep it as the preserved side by joining the aggregate onto it.
+    joined = per_zip.join(broadcast_if_small(zip_areas), "incident_zip", "right")
     complaints = F.coalesce("complaints", F.lit(0)).cast("bigint")
     return joined.select(
         "incident_zip",

@@ -1,10 +1,12 @@
 """Neighbour lookups within ordered groups that tolerate very large groups.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task.
-Here each key is first split into time buckets (for example a day), the
-neighbour is looked up inside the bucket, and only the rows at a bucket edge
-take their neighbour from the adjacent non-empty bucket, found from a
-per-(key, bucket) summary that is small whatever the key's size.
+Here each key is split into time buckets (for example a day): rows are
+hash-partitioned once by (key, bucket), the neighbour is looked up inside
+the bucket, and only the rows at a bucket edge take their neighbour from the
+adjacent non-empty bucket, found from a per-(key, bucket) summary that is
+small whatever the key's size.  Distinct-row de-duplication, the window and
+the summary all reuse that one partitioning.
 """
 
 from __future__ import annotations
@@ -18,14 +20,23 @@ def _ordering_struct(order: list, carry: list) -> Column:
     return F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry if c not in order])
 
 
-def with_previous(df: DataFrame, key: str, bucket: Column, order: list, carry: list, prefix: str = "prev_") -> DataFrame:
+def bucketed(df: DataFrame, key: str, bucket: Column, distinct: bool = False) -> DataFrame:
+    """Add ``_bucket`` and hash-partition by (key, bucket), optionally dropping copies.
+
+    Dropping exact copies after the repartition needs no further shuffle:
+    (key, bucket) is a subset of the full-row grouping.
+    """
+    b = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
+    return b.dropDuplicates() if distinct else b
+
+
+def with_previous(b: DataFrame, key: str, order: list, carry: list, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value in the previous row.
 
-    ``order`` names columns sorted ascending with NULL first, unique within
-    ``key``; the bucket must not decrease in that order.  The first row of a
-    key gets NULLs.
+    ``b`` comes from :func:`bucketed`.  ``order`` names columns sorted
+    ascending with NULL first, unique within ``key``; the bucket must not
+    decrease in that order.  The first row of a key gets NULLs.
     """
-    b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = b.withColumns({f"_lag_{c}": F.lag(c).over(inner) for c in carry}).withColumn(
         "_edge", F.row_number().over(inner) == 1
@@ -41,9 +52,8 @@ def with_previous(df: DataFrame, key: str, bucket: Column, order: list, carry: l
     return out.drop("_bucket", "_edge", "_prior", *[f"_lag_{c}" for c in carry])
 
 
-def with_next_and_position(df: DataFrame, key: str, bucket: Column, order: list, carry: list, prefix: str = "next_") -> DataFrame:
+def with_next_and_position(b: DataFrame, key: str, order: list, carry: list, prefix: str = "next_") -> DataFrame:
     """Add the next row's carried values and the 1-based ``position`` in the key."""
-    b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = b.withColumns({f"_lead_{c}": F.lead(c).over(inner) for c in carry}).withColumns(
         {"_rank": F.row_number().over(inner), "_tail": F.lead(F.lit(1)).over(inner).isNull()}
