@@ -24,7 +24,6 @@ from civicflow.operators.staging import stage_requests as _stage
 from civicflow.plans import refresh as R
 from civicflow.schema import RAW_COLUMNS
 from civicflow.sources import lake as L
-from civicflow.sources import loader as LD
 from civicflow.sources import loadlog as LL
 from civicflow.sources import pages as PG
 from civicflow.sources.tables import new_work_folder, read_table
@@ -86,16 +85,6 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     return R.refresh_marts(spark, raw(spark, folder), new_work_folder(spark, "warehouse")).summary
 
 
-# --- lake -------------------------------------------------------------------
-
-
-def register_raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Lay the raw table out as a month lake and register a table over it."""
-    root = f"{new_work_folder(spark, 'lake')}/requests"
-    L.import_into_lake(raw(spark, folder), root)
-    return L.register_lake_table(spark, root, "raw_requests_lake")
-
-
 # --- dashboard and mart reports ---------------------------------------------
 
 
@@ -354,13 +343,6 @@ def _runs(spark, folder):
     return read_table(spark, folder, "load_runs")
 
 
-def seeded_lake(spark: SparkSession, folder: str) -> str:
-    """A fresh lake in the shared folder holding the stored raw requests."""
-    root = f"{new_work_folder(spark, 'lake')}/requests"
-    L.import_into_lake(raw(spark, folder), root)
-    return root
-
-
 def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
     return PG.parse_pages(_pages(spark, folder))
 
@@ -385,46 +367,6 @@ def resume_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return LL.resume_backfill(spark, _runs(spark, folder), raw(spark, folder), DEFAULT_CONFIG.as_of)
 
 
-def load_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the month of the most recent successful fetch into a fresh lake."""
-    runs = _runs(spark, folder)
-    target = LD.latest_loaded_month(runs)
-    root = seeded_lake(spark, folder)
-    if target is None:
-        return L.read_lake(spark, root).limit(0)
-    year, month = target
-    try:
-        return LD.load_month(spark, runs, _pages(spark, folder), root, year, month)
-    except LD.LoadError:
-        return L.read_lake_month(spark, root, year, month)
-
-
-def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
-    return LD.backfill(spark, _runs(spark, folder), _pages(spark, folder), seeded_lake(spark, folder), DEFAULT_CONFIG.as_of)
-
-
-def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
-    root = seeded_lake(spark, folder)
-    L.register_lake_table(spark, root, "requests_lake_compaction")
-    return L.compact_lake(spark, root, "requests_lake_compaction", "v1")
-
-
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    from civicflow.plans import entrypoints as EP
-
-    return EP.full_refresh(spark, folder, seeded_lake(spark, folder), new_work_folder(spark, "warehouse"))
-
-
-def refresh_single_month(spark: SparkSession, folder: str) -> DataFrame:
-    from civicflow.plans import entrypoints as EP
-
-    target = LD.latest_loaded_month(_runs(spark, folder))
-    year, month = target if target else (None, None)
-    return EP.refresh_single_month(
-        spark, folder, seeded_lake(spark, folder), new_work_folder(spark, "warehouse"), year, month
-    )
-
-
 # --- change-feed merge, prediction and forecast --------------------------------
 
 
