@@ -19,16 +19,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.config import BOROUGHS
+
 METHODS = ("seasonal_naive", "seasonal_growth", "two_season_growth")
 
 
-def monthly_history(heat_mart: DataFrame, first_idx: int, last_idx: int) -> DataFrame:
-    """Totals per borough and month index, months without rows as 0."""
+def monthly_history(heat_mart: DataFrame, first_idx: int, last_idx: int, boroughs: tuple = BOROUGHS) -> DataFrame:
+    """Totals per borough and month index, months without rows as 0.
+
+    The grid is every configured borough times every month, so a borough or
+    month without complaints is present with 0.
+    """
     totals = heat_mart.groupBy("borough", (F.col("year") * 12 + F.col("month") - 1).alias("idx")).agg(
         F.sum("total_complaints").cast("double").alias("y")
     )
-    boroughs = heat_mart.select("borough").distinct()
-    grid = boroughs.select("borough", F.explode(F.sequence(F.lit(first_idx), F.lit(last_idx))).alias("idx"))
+    grid = heat_mart.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(b) for b in boroughs])).alias("borough"),
+    ).select("borough", F.explode(F.sequence(F.lit(first_idx), F.lit(last_idx))).alias("idx"))
     return grid.join(totals, ["borough", "idx"], "left").select("borough", "idx", F.coalesce("y", F.lit(0.0)).alias("y"))
 
 

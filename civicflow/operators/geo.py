@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.operators.marts import GEO_MART_SQL
+from civicflow.sources.tables import ensure_checkpoint_dir
 
 LOCATION = ("latitude", "longitude")
 
@@ -181,6 +182,7 @@ def hotspot_regions(cells: DataFrame, factor: float = 3.0, max_iterations: int =
     spark = cells.sparkSession
     if mean is None:
         return spark.createDataFrame([], schema)
+    ensure_checkpoint_dir(spark)
     dense = cells.where(F.col("complaints") >= F.lit(factor * mean)).select("cell_lat", "cell_lon", "complaints").checkpoint()
     keys = dense.select("cell_lat", "cell_lon")
     labels = dense.select("cell_lat", "cell_lon", F.struct("cell_lat", "cell_lon").alias("label"))

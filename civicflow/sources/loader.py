@@ -20,6 +20,7 @@ from civicflow.schema import RAW_COLUMNS
 from civicflow.sources import lake as L
 from civicflow.sources.loadlog import SUCCEEDED, month_calendar, slice_runs
 from civicflow.sources.pages import as_raw_rows, typed_fields, with_page_checks
+from civicflow.sources.tables import ensure_checkpoint_dir
 
 LOAD_LOG_SCHEMA = (
     "year bigint, month bigint, outcome string, rows bigint, runs array<bigint>, recorded_at timestamp_ntz"
@@ -153,6 +154,7 @@ def backfill(
     months = month_calendar(spark, config.history_start, as_of)
     plan = plan_months(runs, pages, months)
     incoming = f"{root.rstrip('/')}/_incoming-{_dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+    ensure_checkpoint_dir(spark)
     status = plan.months.checkpoint()
     done = _already_loaded(spark, root)
     todo = status.where(F.col("outcome") == "ok").join(done, ["year", "month", "runs"], "left_anti")

@@ -33,6 +33,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared folder if it is not set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared root for one run."""
     return f"{shared_root(spark)}/civicflow/{label}-{uuid.uuid4().hex[:12]}"
