@@ -395,3 +395,13 @@ def forecast_heat_complaints(spark: SparkSession, folder: str) -> DataFrame:
 def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     e = enriched(spark, folder)
     return Q.mart_consistency_check(M.heat_mart(e), M.response_time_mart(e))
+
+
+def resolution_by_borough_last_12_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Tile 3 restricted to the last 12 complete months, as the dashboard plans it."""
+    return D.resolution_by_borough_recent(_response(spark, folder), DEFAULT_CONFIG.as_of, 12)
+
+
+def heat_trend_last_36_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Tile 2 restricted to the last 36 complete months, as the dashboard plans it."""
+    return D.heat_trend_recent(_heat(spark, folder), DEFAULT_CONFIG.as_of, 36)

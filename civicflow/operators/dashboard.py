@@ -255,3 +255,29 @@ ANOMALOUS_HEAT_MONTHS_SQL = _over_mart(
 FROM (SELECT *, avg(total_complaints) OVER (PARTITION BY borough, month) AS mean,
         stddev_pop(total_complaints) OVER (PARTITION BY borough, month) AS stddev FROM heat)""",
 )
+
+
+def resolution_by_borough_recent(response_mart: DataFrame, as_of: _dt.date, n: int = 12) -> DataFrame:
+    """Tile 3 over the ``n`` complete months before ``as_of`` only."""
+    return resolution_by_borough(trailing_months(response_mart, as_of, n))
+
+
+def heat_trend_recent(heat_mart: DataFrame, as_of: _dt.date, n: int = 36) -> DataFrame:
+    """Tile 2 over the ``n`` complete months before ``as_of`` only."""
+    return heat_trend(trailing_months(heat_mart, as_of, n))
+
+
+RESOLUTION_BY_BOROUGH_LAST_12_MONTHS_SQL = _over_mart(
+    RESPONSE_TIME_MART_SQL,
+    "response",
+    """SELECT borough, complaint_category, avg(avg_resolution_days) AS mean_of_monthly_avg_days,
+  count(avg_resolution_days) AS months, CAST(sum(total_complaints) AS BIGINT) AS total_complaints
+FROM response WHERE year * 12 + month BETWEEN 2026 * 12 + 3 - 12 AND 2026 * 12 + 3 - 1
+GROUP BY borough, complaint_category""",
+)
+HEAT_TREND_LAST_36_MONTHS_SQL = _over_mart(
+    HEAT_MART_SQL,
+    "heat",
+    """SELECT borough, make_date(CAST(year AS INT), CAST(month AS INT), 1) AS month_start, season, total_complaints
+FROM heat WHERE year * 12 + month BETWEEN 2026 * 12 + 3 - 36 AND 2026 * 12 + 3 - 1""",
+)

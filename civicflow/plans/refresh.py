@@ -101,3 +101,10 @@ def failed_summary(spark: SparkSession, staged_failures: int) -> DataFrame:
     return summary_frame(spark, [(name, False, None, staged_failures) for name, *_ in MART_BUILDERS]).withColumn(
         "rows", F.lit(None).cast("bigint")
     )
+
+
+def expose_views(spark: SparkSession, raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> None:
+    """Register the staged and enriched layers as views, without storing them."""
+    staged = stage_requests(raw, config)
+    staged.createOrReplaceTempView("staged_requests")
+    enrich(staged, config).createOrReplaceTempView("enriched_requests")

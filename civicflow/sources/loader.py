@@ -217,3 +217,26 @@ def load_from_api(
     for y, m in months:
         wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
     return L.read_lake(spark, root).where(wanted)
+
+
+def backfill_from_api(
+    spark: SparkSession,
+    url: str,
+    root: str,
+    as_of: _dt.date | None = None,
+    config: PipelineConfig = DEFAULT_CONFIG,
+    page_size: int = 50000,
+    token: str | None = None,
+    fetcher: str | None = None,
+    fetch_config: str | None = None,
+) -> DataFrame:
+    """Reload every completed month from the API, committing a year at a time.
+
+    Each year is one job with one task per month, so a failure keeps the
+    years already written and a rerun can start from the failed year.
+    """
+    as_of = as_of or config.as_of
+    months = [(r.year, r.month) for r in month_calendar(spark, config.history_start, as_of).collect()]
+    for year in sorted({y for y, _ in months}):
+        load_from_api(spark, url, [(y, m) for y, m in months if y == year], root, page_size, token, fetcher, fetch_config)
+    return L.read_lake(spark, root)

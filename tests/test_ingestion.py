@@ -197,3 +197,40 @@ def test_lake_round_trip_and_registration(spark):
     assert spark_rows(compacted) == spark_rows(df)
     sizes = {(r.year, r.month): r.files for r in L.month_bytes(spark, f"{root}/_compacted/v1").collect()}
     assert sizes == {(2020, 1): 1, (2020, 11): 1}
+
+
+def test_month_without_a_field_reads_as_typed_null(spark):
+    root = f"{new_work_folder(spark, 'test-lake')}/requests"
+    full = raw_frame(spark, [dict(unique_key="f", created_date="2021-08-02 10:00", year=2021, month=8, descriptor_2="d")])
+    L.write_months(full, root)
+    # A month written by a fetch that returned no descriptor_2 at all.
+    thin = raw_frame(spark, [dict(unique_key="t", created_date="2020-01-02 10:00")]).drop("descriptor_2", "year", "month")
+    thin.write.mode("overwrite").parquet(f"{root}/year=2020/month=01")
+    lake = L.read_lake(spark, root)
+    assert lake.schema == RAW_SCHEMA
+    rows = {r.unique_key: r for r in lake.collect()}
+    assert rows["t"].descriptor_2 is None and rows["t"].month == 1 and rows["f"].descriptor_2 == "d"
+    drift = {(r.year, r.month, r.column_name) for r in L.missing_fields_by_month(lake).collect()}
+    assert (2020, 1, "descriptor_2") in drift and (2021, 8, "descriptor_2") not in drift
+
+
+def test_backfill_from_api_and_views(spark):
+    import os
+    import tempfile
+
+    from civicflow.plans.refresh import expose_views
+    from civicflow.sources.loader import backfill_from_api
+
+    path = os.path.join(tempfile.mkdtemp(prefix="civicflow-api-"), "api.json")
+    with open(path, "w") as fh:
+        json.dump({"2020-01": [request_object("j1", "2020-01-05T10:00:00.000")], "2020-02": 500}, fh)
+    root = f"{new_work_folder(spark, 'test-lake')}/requests"
+    config = PipelineConfig(history_start=dt.date(2020, 1, 1))
+    with pytest.raises(Exception):
+        backfill_from_api(spark, "http://unused", root, dt.date(2020, 3, 1), config, 3, fetcher="tests.fake_api:fetch", fetch_config=path)
+    with open(path, "w") as fh:
+        json.dump({"2020-01": [request_object("j1", "2020-01-05T10:00:00.000")], "2020-02": []}, fh)
+    lake = backfill_from_api(spark, "http://unused", root, dt.date(2020, 3, 1), config, 3, fetcher="tests.fake_api:fetch", fetch_config=path)
+    assert [r.unique_key for r in lake.collect()] == ["j1"]
+    expose_views(spark, lake)
+    assert spark.table("enriched_requests").count() == 1

@@ -16,6 +16,8 @@ CASES = [
     ("category_trend", D.CATEGORY_TREND_SQL),
     ("heat_trend", D.HEAT_TREND_SQL),
     ("resolution_by_borough", D.RESOLUTION_BY_BOROUGH_SQL),
+    ("resolution_by_borough_last_12_months", D.RESOLUTION_BY_BOROUGH_LAST_12_MONTHS_SQL),
+    ("heat_trend_last_36_months", D.HEAT_TREND_LAST_36_MONTHS_SQL),
     ("monthly_heat_totals", D.MONTHLY_HEAT_TOTALS_SQL),
     ("heat_year_over_year", D.HEAT_YEAR_OVER_YEAR_SQL),
     ("trailing_months", D.TRAILING_MONTHS_SQL),
