@@ -240,3 +240,12 @@ def backfill_from_api(
     for year in sorted({y for y, _ in months}):
         load_from_api(spark, url, [(y, m) for y, m in months if y == year], root, page_size, token, fetcher, fetch_config)
     return L.read_lake(spark, root)
+
+
+def latest_loadable_month(spark: SparkSession, runs: DataFrame, pages: DataFrame) -> tuple[int, int] | None:
+    """(year, month) with a complete, non-empty fetch whose last run is most recent."""
+    months = runs.select("year", "month").distinct()
+    status = plan_months(runs, pages, months).months.where(F.col("outcome") == "ok")
+    latest = runs.where(F.col("state") == SUCCEEDED).groupBy("year", "month").agg(F.max("started_at").alias("_at"))
+    row = status.join(latest, ["year", "month"]).orderBy(F.desc("_at"), F.desc("year"), F.desc("month")).first()
+    return None if row is None else (int(row.year), int(row.month))

@@ -22,8 +22,8 @@ LATEST_SCHEMA = (
     "unique_key string, update_id bigint, observed_at timestamp_ntz, status string, "
     "status_clean string, closed_date timestamp_ntz, updates bigint"
 )
-DAILY_COLUMNS = ["closures", "requests", "late_arrivals"]
-DAILY_SCHEMA = "day date, closures bigint, requests bigint, late_arrivals bigint"
+DAILY_COLUMNS = ["closures", "late_arrivals"]
+DAILY_SCHEMA = "day date, unique_key string, closures bigint, late_arrivals bigint"
 
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -67,17 +67,30 @@ def latest_status_updates(feed: DataFrame) -> DataFrame:
 
 
 def daily_closures(feed: DataFrame) -> DataFrame:
-    """Closing updates per event day; late rows update earlier days."""
+    """Closing updates per event day and request; late rows update earlier days.
+
+    State is two counters per (day, request), spread over the state store's
+    partitions, so a busy day never becomes one huge state row.  The daily
+    totals (closures, distinct requests, late arrivals) are a sum over these
+    rows, formed when the result is read.
+    """
     closing = without_replays(feed).where(C.clean_status("status") == "closed")
     day = F.to_date("observed_at")
     late = F.col("received_at") >= F.date_add(day, 1).cast("timestamp_ntz")
-    return closing.groupBy(day.alias("day")).agg(
+    return closing.groupBy(day.alias("day"), "unique_key").agg(
         F.count(F.lit(1)).alias("closures"),
-        F.size(F.collect_set("unique_key")).cast("bigint").alias("requests"),
         F.count_if(late).alias("late_arrivals"),
     )
 
 
+def daily_totals(per_request: DataFrame) -> DataFrame:
+    return per_request.groupBy("day").agg(
+        F.sum("closures").cast("bigint").alias("closures"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("late_arrivals").cast("bigint").alias("late_arrivals"),
+    )
+
+
 def hourly_closures_watermarked(feed: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Hourly closing counts finalised by an event-time watermark.
 
@@ -118,7 +131,7 @@ def run_latest_status(spark: SparkSession, source: str, output: str, checkpoint:
 def run_daily_closures(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     stream = daily_closures(read_feed(spark, source))
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(BatchLogSink(output)), checkpoint)
-    return latest_per_key(spark, output, "day", DAILY_COLUMNS, DAILY_SCHEMA)
+    return daily_totals(latest_per_key(spark, output, ["day", "unique_key"], DAILY_COLUMNS, DAILY_SCHEMA))
 
 
 def run_watermarked_closures(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:

@@ -29,8 +29,12 @@ class BatchLogSink:
         )
 
 
-def latest_per_key(spark: SparkSession, path: str, key: str, columns: list, schema: str) -> DataFrame:
-    """Current table of a batch log: each key's row from its highest batch."""
+def latest_per_key(spark: SparkSession, path: str, key, columns: list, schema: str) -> DataFrame:
+    """Current table of a batch log: each key's row from its highest batch.
+
+    ``key`` is a column name or a list of them.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     log = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    newest = log.groupBy(key).agg(F.max_by(F.struct(*columns), "batch_id").alias("_r"))
-    return newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns])
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("_r"))
+    return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
