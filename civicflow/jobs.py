@@ -89,56 +89,59 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-def _heat(spark, folder):
+def heat_mart_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The heat mart as a plan (not stored)."""
     return M.heat_mart(enriched(spark, folder))
 
 
-def _response(spark, folder):
+def response_time_mart_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The response-time mart as a plan (not stored)."""
     return M.response_time_mart(enriched(spark, folder))
 
 
-def _geo(spark, folder):
+def geo_mart_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The geo mart as a plan (not stored)."""
     return M.geo_mart(enriched(spark, folder))
 
 
 def category_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return D.category_trend(_response(spark, folder))
+    return D.category_trend(response_time_mart_frame(spark, folder))
 
 
 def heat_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return D.heat_trend(_heat(spark, folder))
+    return D.heat_trend(heat_mart_frame(spark, folder))
 
 
 def resolution_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    return D.resolution_by_borough(_response(spark, folder))
+    return D.resolution_by_borough(response_time_mart_frame(spark, folder))
 
 
 def monthly_heat_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return D.monthly_heat_totals(_heat(spark, folder))
+    return D.monthly_heat_totals(heat_mart_frame(spark, folder))
 
 
 def heat_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
-    return D.heat_year_over_year(_heat(spark, folder))
+    return D.heat_year_over_year(heat_mart_frame(spark, folder))
 
 
 def trailing_months(spark: SparkSession, folder: str) -> DataFrame:
-    return D.trailing_months(_response(spark, folder), DEFAULT_CONFIG.as_of, 12)
+    return D.trailing_months(response_time_mart_frame(spark, folder), DEFAULT_CONFIG.as_of, 12)
 
 
 def heat_season_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return D.heat_season_totals(_heat(spark, folder))
+    return D.heat_season_totals(heat_mart_frame(spark, folder))
 
 
 def heat_peak_month(spark: SparkSession, folder: str) -> DataFrame:
-    return D.heat_peak_month(_heat(spark, folder))
+    return D.heat_peak_month(heat_mart_frame(spark, folder))
 
 
 def borough_heat_share(spark: SparkSession, folder: str) -> DataFrame:
-    return D.borough_heat_share(_heat(spark, folder))
+    return D.borough_heat_share(heat_mart_frame(spark, folder))
 
 
 def anomalous_heat_months(spark: SparkSession, folder: str) -> DataFrame:
-    return D.anomalous_heat_months(_heat(spark, folder))
+    return D.anomalous_heat_months(heat_mart_frame(spark, folder))
 
 
 def seasonality_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,35 +284,35 @@ def raw_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def density_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return G.density_grid(_geo(spark, folder), 100)
+    return G.density_grid(geo_mart_frame(spark, folder), 100)
 
 
 def top_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    return G.top_hotspots(_geo(spark, folder), 20)
+    return G.top_hotspots(geo_mart_frame(spark, folder), 20)
 
 
 def same_day_repeat_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return G.same_day_repeat_reports(_geo(spark, folder))
+    return G.same_day_repeat_reports(geo_mart_frame(spark, folder))
 
 
 def repeat_location_complaints(spark: SparkSession, folder: str) -> DataFrame:
-    return G.repeat_location_complaints(_geo(spark, folder))
+    return G.repeat_location_complaints(geo_mart_frame(spark, folder))
 
 
 def new_locations_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return G.new_locations_by_month(_geo(spark, folder))
+    return G.new_locations_by_month(geo_mart_frame(spark, folder))
 
 
 def distinct_locations_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return G.distinct_locations_approx(_geo(spark, folder))
+    return G.distinct_locations_approx(geo_mart_frame(spark, folder))
 
 
 def heavy_hitter_locations_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return G.heavy_hitter_locations_approx(_geo(spark, folder))
+    return G.heavy_hitter_locations_approx(geo_mart_frame(spark, folder))
 
 
 def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
-    return G.hotspot_regions(G.density_grid(_geo(spark, folder), 100))
+    return G.hotspot_regions(G.density_grid(geo_mart_frame(spark, folder), 100))
 
 
 # --- change feed --------------------------------------------------------------
@@ -389,7 +392,7 @@ def forecast_heat_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
     first = DEFAULT_CONFIG.history_start.year * 12 + DEFAULT_CONFIG.history_start.month - 1
     origin = 2025 * 12 + 2 - 1
-    return forecast(_heat(spark, folder), first, origin, 12)
+    return forecast(heat_mart_frame(spark, folder), first, origin, 12)
 
 
 def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,9 +402,9 @@ def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolution_by_borough_last_12_months(spark: SparkSession, folder: str) -> DataFrame:
     """Tile 3 restricted to the last 12 complete months, as the dashboard plans it."""
-    return D.resolution_by_borough_recent(_response(spark, folder), DEFAULT_CONFIG.as_of, 12)
+    return D.resolution_by_borough_recent(response_time_mart_frame(spark, folder), DEFAULT_CONFIG.as_of, 12)
 
 
 def heat_trend_last_36_months(spark: SparkSession, folder: str) -> DataFrame:
     """Tile 2 restricted to the last 36 complete months, as the dashboard plans it."""
-    return D.heat_trend_recent(_heat(spark, folder), DEFAULT_CONFIG.as_of, 36)
+    return D.heat_trend_recent(heat_mart_frame(spark, folder), DEFAULT_CONFIG.as_of, 36)

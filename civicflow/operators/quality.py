@@ -62,7 +62,7 @@ def _duplicate_rows(df: DataFrame, column: str) -> DataFrame:
 def run_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
     """Evaluate one model's checks; one row per check."""
     specs, aggs = [], []
-    for i, c in enumerate(checks.not_null):
+    for c in checks.not_null:
         specs.append((c, "not_null", f"_c{len(aggs)}"))
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_c{len(aggs)}"))
     for c, values in checks.accepted_values:

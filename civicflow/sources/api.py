@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from civicflow.schema import REQUEST_FIELDS
+from civicflow.schema import RAW_COLUMNS, REQUEST_FIELDS
+from civicflow.sources.pages import typed_fields
 
 SOURCE_NAME = "civicflow_requests_api"
 
@@ -157,9 +158,6 @@ def fetch_months(
 
 def typed_month_rows(wire: DataFrame) -> DataFrame:
     """Wire rows to raw-table rows (typed fields, load year and month)."""
-    from civicflow.schema import RAW_COLUMNS
-    from civicflow.sources.pages import typed_fields
-
     return wire.select(F.struct(*REQUEST_FIELDS).alias("_o"), "year", "month").select(
         *typed_fields("_o"), "year", "month"
     ).select(*RAW_COLUMNS)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
-from civicflow.schema import RAW_COLUMNS
 from civicflow.sources import lake as L
 from civicflow.sources.loadlog import SUCCEEDED, month_calendar, slice_runs
 from civicflow.sources.pages import as_raw_rows, typed_fields, with_page_checks
@@ -190,8 +189,6 @@ def latest_loaded_month(runs: DataFrame) -> tuple[int, int] | None:
     return int(row.r.year), int(row.r.month)
 
 
-__all__ = ["LoadError", "backfill", "load_month", "plan_months", "latest_loaded_month", "RAW_COLUMNS"]
-
 
 def load_from_api(
     spark: SparkSession,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.functions import columns as C
-from civicflow.schema import COORDINATE_FIELDS, REQUEST_FIELDS, TIME_FIELDS, WIRE_SCHEMA
+from civicflow.schema import COORDINATE_FIELDS, RAW_COLUMNS, TIME_FIELDS, WIRE_SCHEMA
 
 WIRE_ARRAY = T.ArrayType(WIRE_SCHEMA)
 
@@ -99,9 +99,5 @@ def page_object_counts(pages: DataFrame) -> DataFrame:
 
 def as_raw_rows(parsed: DataFrame, year: Column, month: Column) -> DataFrame:
     """Parsed objects in the raw table's column order, with the load's month."""
-    from civicflow.schema import RAW_COLUMNS
-
     return parsed.withColumns({"year": year.cast("bigint"), "month": month.cast("bigint")}).select(*RAW_COLUMNS)
 
-
-REQUEST_FIELD_NAMES = REQUEST_FIELDS

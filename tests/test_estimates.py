@@ -52,7 +52,7 @@ def test_mart_median_within_rank_tolerance(spark, folder):
 
 
 def test_distinct_locations_within_five_percent(spark, folder):
-    geo = jobs._geo(spark, folder)
+    geo = jobs.geo_mart_frame(spark, folder)
     exact = {
         (r.borough, r.year): r.n
         for r in geo.groupBy("borough", "year").agg(F.countDistinct("latitude", "longitude").alias("n")).collect()
@@ -62,7 +62,7 @@ def test_distinct_locations_within_five_percent(spark, folder):
 
 
 def test_heavy_hitters_guarantees(spark, folder):
-    geo = jobs._geo(spark, folder)
+    geo = jobs.geo_mart_frame(spark, folder)
     counts = Counter((r.latitude, r.longitude) for r in geo.select("latitude", "longitude").collect())
     n = sum(counts.values())
     got = {(r.latitude, r.longitude): r.est_complaints for r in G.heavy_hitter_locations_approx(geo).collect()}
@@ -95,7 +95,7 @@ def _components(cells: dict) -> dict:
 
 
 def test_hotspot_regions_match_union_find(spark, folder):
-    grid = G.density_grid(jobs._geo(spark, folder), 100)
+    grid = G.density_grid(jobs.geo_mart_frame(spark, folder), 100)
     cells = {(r.cell_lat, r.cell_lon): r.complaints for r in grid.collect()}
     mean = sum(cells.values()) / len(cells)
     dense = {c: n for c, n in cells.items() if n >= 3 * mean}
@@ -147,7 +147,7 @@ def test_prediction_quality(spark, folder):
 
 
 def test_forecast_not_worse_than_seasonal_naive(spark, folder):
-    heat = jobs._heat(spark, folder)
+    heat = jobs.heat_mart_frame(spark, folder)
     first, origin = 2020 * 12, 2025 * 12 + 1
     fc = forecast(heat, first, origin, 12).collect()
     assert len(fc) == 60 and all(r.forecast >= 0 for r in fc)
@@ -159,7 +159,7 @@ def test_forecast_not_worse_than_seasonal_naive(spark, folder):
 
 @pytest.mark.parametrize("k", [1, 20])
 def test_top_hotspots_is_a_prefix_of_the_full_ranking(spark, folder, k):
-    geo = jobs._geo(spark, folder)
+    geo = jobs.geo_mart_frame(spark, folder)
     counts = Counter((r.latitude, r.longitude) for r in geo.collect())
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:k]
     got = [((r.latitude, r.longitude), r.complaints) for r in G.top_hotspots(geo, k).orderBy("rank").collect()]
