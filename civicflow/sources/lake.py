@@ -130,6 +130,7 @@ def compact_lake(
     table: str,
     version: str,
     target_bytes: int = 256 * 1024 * 1024,
+    months: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Rewrite every month of the table ``table`` over ``root`` into few files.
 
@@ -138,12 +139,20 @@ def compact_lake(
     each slot is one task writing one file.  The new files are written to a
     versioned folder first; only when that job has committed does each
     month's catalog partition switch its location, an atomic metadata change,
-    so readers of the table never see a month twice or empty.
+    so readers of the table never see a month twice or empty.  ``months``
+    limits a run to some months (the scan then prunes every other partition),
+    so a large lake can be compacted incrementally.
     """
-    sizes = month_bytes(spark, root).select(
+    sizes = month_bytes(spark, root)
+    current = spark.table(table).select(*RAW_COLUMNS)
+    if months is not None:
+        wanted = F.lit(False)
+        for y, m in months:
+            wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
+        sizes, current = sizes.where(wanted), current.where(wanted)
+    sizes = sizes.select(
         "year", "month", F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("int").alias("_slots")
     )
-    current = spark.table(table).select(*RAW_COLUMNS)
     slot = F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("_slots"))
     target = f"{root.rstrip('/')}/_compacted/{version}"
     # One row per lake month: bounded by the calendar, so safe to broadcast.

@@ -197,6 +197,9 @@ def test_lake_round_trip_and_registration(spark):
     assert spark_rows(compacted) == spark_rows(df)
     sizes = {(r.year, r.month): r.files for r in L.month_bytes(spark, f"{root}/_compacted/v1").collect()}
     assert sizes == {(2020, 1): 1, (2020, 11): 1}
+    one = L.compact_lake(spark, root, "test_lake_table", "v2", months=[(2020, 11)])
+    assert spark_rows(one) == spark_rows(df)
+    assert {(r.year, r.month) for r in L.month_bytes(spark, f"{root}/_compacted/v2").collect()} == {(2020, 11)}
 
 
 def test_month_without_a_field_reads_as_typed_null(spark):
