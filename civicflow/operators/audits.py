@@ -160,7 +160,7 @@ def request_version_history(raw: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB dialect) -------------------------------------------
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
 
 
 LAKE_PARTITION_COUNTS_SQL = """

@@ -109,7 +109,7 @@ def unknown_update_keys(staged: DataFrame, updates: DataFrame) -> DataFrame:
     return keys.join(staged.select("unique_key"), "unique_key", "left_anti")
 
 
-# --- reference SQL (DuckDB dialect) -------------------------------------------
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
 
 _CLEAN_STATUS_SQL = r"lower(regexp_replace(status, '^[\x{09}-\x{0D}\x{85}\p{Z}]+|[\x{09}-\x{0D}\x{85}\p{Z}]+$', '', 'g'))"
 

@@ -165,7 +165,7 @@ def seasonality_index(housing: DataFrame, config: PipelineConfig = DEFAULT_CONFI
     ).withColumn("ratio", F.when(F.col("other_avg") != 0, F.col("heat_season_avg") / F.col("other_avg")))
 
 
-# --- reference SQL (DuckDB dialect) -------------------------------------------
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
 # Each statement reads the mart it summarises from a CTE named heat or response.
 
 

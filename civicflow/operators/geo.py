@@ -232,7 +232,7 @@ def hotspot_regions(cells: DataFrame, factor: float = 3.0, max_iterations: int =
     )
 
 
-# --- reference SQL (DuckDB dialect) -------------------------------------------
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
 # Each statement reads the geo mart from a CTE named geo.
 
 

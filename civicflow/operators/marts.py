@@ -102,7 +102,7 @@ MART_CLUSTERING = {
 MART_SPLIT_KEYS = {"geo_mart": ("unique_key",)}
 
 
-# --- reference SQL (DuckDB dialect) -------------------------------------------
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
 
 # Group counts and sums shared by the heat and response-time marts.
 _METRIC_COUNTS = """

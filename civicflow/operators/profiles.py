@@ -272,7 +272,7 @@ def complaints_per_capita_by_zip(enriched: DataFrame, zip_areas: DataFrame, conf
     per_zip = housing_only(enriched, config).groupBy("incident_zip").agg(
         F.count(F.lit(1)).alias("complaints"), F.count_if(is_heat).alias("heat_complaints")
     )
-    # zip_areas is a reference table of fixed size: broadcast it, checked,
+    # zip_areas is a lookup table of fixed size: broadcast it, checked,
     # and keep it as the preserved side by joining the aggregate onto it.
     joined = per_zip.join(broadcast_if_small(zip_areas), "incident_zip", "right")
     complaints = F.coalesce("complaints", F.lit(0)).cast("bigint")
@@ -346,7 +346,7 @@ def invalid_coordinates_audit(enriched: DataFrame, config: PipelineConfig = DEFA
     return dropped.groupBy("borough", reason.alias("reason")).agg(F.count(F.lit(1)).alias("requests"))
 
 
-# --- reference SQL (DuckDB dialect) -------------------------------------------
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
 
 
 _TIMED = "is_resolved AND resolution_days IS NOT NULL"

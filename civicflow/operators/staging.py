@@ -105,7 +105,7 @@ def timed_resolutions(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("is_resolved") & F.col("resolution_days").isNotNull())
 
 
-# --- reference SQL (DuckDB dialect) -------------------------------------------
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
 # Independent statements of the staged and enriched models over a table named
 # raw_requests; tests compare the DataFrame code with them.
 

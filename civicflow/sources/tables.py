@@ -47,7 +47,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count.
 
-    The count is one small job over a reference table; beyond the bound the
+    The count is one small job over a lookup table; beyond the bound the
     join is left to the planner (sort-merge, or a runtime switch by AQE).
     """
     from pyspark.sql import functions as F

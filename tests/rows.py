@@ -1,4 +1,4 @@
-"""Builders for small hand-made request rows used by the edge-case tests."""
+"""Builders for small made-up request rows used by the edge-case tests."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from civicflow.operators import marts as M
 from civicflow.operators.staging import enrich, stage_requests
 from tests.rows import raw_frame
 
-# Ten heat complaints in one borough and month (key, created, closed, status).
+# Ten made-up heat complaints in one borough and month (key, created, closed, status).
 METRIC_ROWS = [
     ("e1", "2020-01-01 23:59", "2020-01-02 00:01", "Closed"),
     ("e2", "2020-01-01 06:00", "2020-01-01 06:00", "CLOSED"),

@@ -21,6 +21,7 @@ from tests.rows import raw_frame
 
 
 def objects(prefix: str, n: int, month: int = 1) -> list:
+    """Made-up request objects for a month."""
     return [request_object(f"{prefix}{i}", f"2020-{month:02d}-{i + 1:02d}T10:00:00.000") for i in range(n)]
 
 

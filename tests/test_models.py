@@ -1,4 +1,4 @@
-"""Staged, enriched and mart models against their reference SQL."""
+"""Staged, enriched and mart models against their cross-check SQL."""
 
 from __future__ import annotations
 
@@ -19,5 +19,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, duck, name, job, sql):
+def test_matches_cross_check_sql(spark, folder, duck, name, job, sql):
     assert_same(job(spark, folder), duck, sql)

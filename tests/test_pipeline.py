@@ -121,3 +121,20 @@ def test_dedup_pre_aggregates_before_the_shuffle(spark, folder):
 
 def test_raw_columns_kept_by_staging(spark, folder):
     assert tuple(jobs.stage_requests(spark, folder).columns) == RAW_COLUMNS
+
+
+def test_each_mart_check_kind_fails_on_bad_rows(spark):
+    # Made-up mart rows, each breaking one kind of check.
+    heat = spark.createDataFrame(
+        [("BRONX", 2020, 1, "heat season", 5), ("bronx", 2020, 2, "winter", 3), (None, 2020, 3, None, None)],
+        "borough string, year bigint, month bigint, season string, total_complaints bigint",
+    )
+    got = {(r.column_name, r.check_name): r.failures for r in Q.run_checks(heat, Q.HEAT_CHECKS).collect()}
+    assert got[("borough", "accepted_values")] == 1 and got[("season", "accepted_values")] == 1
+    assert got[("borough", "not_null")] == 1 and got[("total_complaints", "not_null")] == 1
+    geo = spark.createDataFrame(
+        [("k1", 40.7, -73.9, "BRONX", "PLUMBING"), ("k1", 40.7, -73.9, "BRONX", "PLUMBING"), (None, None, -73.9, "BRONX", "PLUMBING")],
+        "unique_key string, latitude double, longitude double, borough string, complaint_type string",
+    )
+    got = {(r.column_name, r.check_name): r.failures for r in Q.run_checks(geo, Q.GEO_CHECKS).collect()}
+    assert got[("unique_key", "unique")] == 2 and got[("unique_key", "not_null")] == 1 and got[("latitude", "not_null")] == 1

@@ -72,5 +72,5 @@ def odd_duck():
         ("superseded_key_loss", SUPERSEDED_KEY_LOSS_SQL),
     ],
 )
-def test_odd_rows_match_reference_sql(spark, odd_duck, name, sql):
+def test_odd_rows_match_cross_check_sql(spark, odd_duck, name, sql):
     assert_same(getattr(jobs, name)(spark, ODD), odd_duck, sql)

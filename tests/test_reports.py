@@ -1,4 +1,4 @@
-"""Report, audit, map and change-feed queries against their reference SQL."""
+"""Report, audit, map and change-feed queries against their cross-check SQL."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, duck, name, sql):
+def test_matches_cross_check_sql(spark, folder, duck, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), duck, sql)
 
 
