@@ -138,3 +138,12 @@ def test_each_mart_check_kind_fails_on_bad_rows(spark):
     )
     got = {(r.column_name, r.check_name): r.failures for r in Q.run_checks(geo, Q.GEO_CHECKS).collect()}
     assert got[("unique_key", "unique")] == 2 and got[("unique_key", "not_null")] == 1 and got[("latitude", "not_null")] == 1
+
+
+def test_command_line_runs_a_job(spark, folder):
+    from civicflow.__main__ import available_jobs, main
+
+    assert {"heat_mart", "stage_requests", "open_backlog_by_month"} <= set(available_jobs())
+    out = f"{new_work_folder(spark, 'test-cli')}/backlog"
+    assert main(["run", "open_backlog_by_month", "--input", folder, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.open_backlog_by_month(spark, folder).count()
