@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,10 @@ class MonthPlan:
 
     months: DataFrame  # year, month, outcome, objects, runs
     rows: DataFrame  # raw rows of the months whose outcome is ok
+    parsed: DataFrame  # checked pages of the used runs, persisted once
+
+    def release(self) -> None:
+        self.parsed.unpersist()
 
 
 def plan_months(runs: DataFrame, pages: DataFrame, months: DataFrame) -> MonthPlan:
@@ -49,7 +54,14 @@ def plan_months(runs: DataFrame, pages: DataFrame, months: DataFrame) -> MonthPl
     used = slices.where(F.col("latest_ok").isNotNull()).select(
         "year", "month", "slice_id", F.col("latest_ok.run_id").alias("run_id")
     )
-    checked = with_page_checks(pages.join(used.select("run_id"), "run_id", "left_semi"))
+    # Bodies are parsed once: both the outcome and the rows read this.  It
+    # spills to disk when large and is recomputed from its lineage if an
+    # executor holding part of it is lost.
+    checked = (
+        with_page_checks(pages.join(used.select("run_id"), "run_id", "left_semi"))
+        .select("run_id", "good", "_objects")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     per_run = checked.groupBy("run_id").agg(
         F.count_if(~F.col("good")).alias("bad_pages"),
         F.coalesce(F.sum(F.when(F.col("good"), F.size("_objects"))), F.lit(0)).alias("objects"),
@@ -82,7 +94,7 @@ def plan_months(runs: DataFrame, pages: DataFrame, months: DataFrame) -> MonthPl
         .select("year", "month", F.explode("_objects").alias("_o"))
     )
     rows = as_raw_rows(objects.select("year", "month", *typed_fields("_o")), F.col("year"), F.col("month"))
-    return MonthPlan(status, rows)
+    return MonthPlan(status, rows, checked)
 
 
 def _record(spark: SparkSession, root: str, status: DataFrame) -> None:
@@ -124,12 +136,15 @@ def load_month(
         raise ValueError("year and month must be integers with month in 1-12")
     months = spark.createDataFrame([(year, month)], "year bigint, month bigint")
     plan = plan_months(runs, pages, months)
-    status = plan.months.first()
-    _record(spark, root, plan.months)
-    if status.outcome in ("missing_slice", "bad_page"):
-        raise LoadError(f"{year}-{month:02d}: {status.outcome}")
-    if status.outcome == "ok":
-        L.write_months(plan.rows, root)
+    try:
+        status = plan.months.first()
+        _record(spark, root, plan.months)
+        if status.outcome in ("missing_slice", "bad_page"):
+            raise LoadError(f"{year}-{month:02d}: {status.outcome}")
+        if status.outcome == "ok":
+            L.write_months(plan.rows, root)
+    finally:
+        plan.release()
     return L.read_lake_month(spark, root, year, month)
 
 
@@ -159,6 +174,7 @@ def backfill(
     todo = status.where(F.col("outcome") == "ok").join(done, ["year", "month", "runs"], "left_anti")
     rows = plan.rows.join(todo.select("year", "month"), ["year", "month"], "left_semi")
     L.with_folder_labels(rows).write.mode("overwrite").partitionBy("year", "month").parquet(incoming)
+    plan.release()
     staged = L.read_lake(spark, incoming)
     years = [r.year for r in todo.select("year").distinct().orderBy("year").collect()]
     for year in years:
@@ -242,7 +258,9 @@ def backfill_from_api(
 def latest_loadable_month(spark: SparkSession, runs: DataFrame, pages: DataFrame) -> tuple[int, int] | None:
     """(year, month) with a complete, non-empty fetch whose last run is most recent."""
     months = runs.select("year", "month").distinct()
-    status = plan_months(runs, pages, months).months.where(F.col("outcome") == "ok")
+    plan = plan_months(runs, pages, months)
+    status = plan.months.where(F.col("outcome") == "ok")
     latest = runs.where(F.col("state") == SUCCEEDED).groupBy("year", "month").agg(F.max("started_at").alias("_at"))
     row = status.join(latest, ["year", "month"]).orderBy(F.desc("_at"), F.desc("year"), F.desc("month")).first()
+    plan.release()
     return None if row is None else (int(row.year), int(row.month))
