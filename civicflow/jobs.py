@@ -18,6 +18,7 @@ from civicflow.operators import geo as G
 from civicflow.operators import marts as M
 from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
+from civicflow.operators.staging import enrich
 from civicflow.operators.staging import enrich_requests as _enrich_requests
 from civicflow.operators.staging import housing_only, page_of
 from civicflow.operators.staging import stage_requests as _stage
@@ -408,3 +409,13 @@ def resolution_by_borough_last_12_months(spark: SparkSession, folder: str) -> Da
 def heat_trend_last_36_months(spark: SparkSession, folder: str) -> DataFrame:
     """Tile 2 restricted to the last 36 complete months, as the dashboard plans it."""
     return D.heat_trend_recent(heat_mart_frame(spark, folder), DEFAULT_CONFIG.as_of, 36)
+
+
+def response_time_mart_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Response-time mart over staged requests with the status feed applied.
+
+    Stored months only change when they are reloaded; applying the change
+    feed first makes resolution metrics reflect closures reported since.
+    """
+    merged = CF.merge_status_updates(stage_requests(spark, folder), _updates(spark, folder))
+    return M.response_time_mart(enrich(merged))

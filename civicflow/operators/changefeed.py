@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from civicflow.functions import columns as C
 from civicflow.operators.sequences import bucketed, with_previous
-from civicflow.operators.staging import STAGED_CTE
+from civicflow.operators.marts import RESPONSE_TIME_MART_BODY_SQL
+from civicflow.operators.staging import ENRICHED_CTE, STAGED_CTE
 from civicflow.schema import RAW_COLUMNS
 
 
@@ -158,3 +159,9 @@ SELECT s.unique_key, s.created_date,
   s.agency, s.borough, s.incident_zip, s.community_board, s.council_district, s.police_precinct, s.city,
   s.latitude, s.longitude, s.year, s.month
 FROM staged s LEFT JOIN latest l ON l.unique_key = s.unique_key"""
+
+RESPONSE_TIME_MART_CURRENT_SQL = (
+    f"WITH merged AS (\n{MERGE_STATUS_UPDATES_SQL}\n),\nstaged AS (SELECT * FROM merged),"
+    + ENRICHED_CTE
+    + RESPONSE_TIME_MART_BODY_SQL
+)

@@ -136,7 +136,8 @@ SELECT borough, year, month,
   resolved_within_30_days, {_PCT_WITHIN}
 FROM grouped"""
 
-RESPONSE_TIME_MART_SQL = WITH_ENRICHED + f""",
+# Body over a CTE named enriched; composes with other staged inputs.
+RESPONSE_TIME_MART_BODY_SQL = f""",
 grouped AS (
   SELECT borough, complaint_category, year, month, {_METRIC_COUNTS},
     CAST(quantile_disc(resolution_days, 0.5) FILTER (WHERE is_resolved AND resolution_days IS NOT NULL) AS DOUBLE)
@@ -147,6 +148,7 @@ grouped AS (
 SELECT borough, complaint_category, year, month, total_complaints, resolved_complaints, open_complaints,
   {_METRIC_RATES}, median_resolution_days, resolved_within_30_days, {_PCT_WITHIN}
 FROM grouped"""
+RESPONSE_TIME_MART_SQL = WITH_ENRICHED + RESPONSE_TIME_MART_BODY_SQL
 
 GEO_MART_SQL = WITH_ENRICHED + f"""
 SELECT unique_key, complaint_type, descriptor, borough, incident_zip, community_board, council_district,
@@ -156,3 +158,4 @@ FROM enriched
 WHERE complaint_type IN {HOUSING_TYPES_SQL}
   AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
   AND latitude BETWEEN 40.4 AND 40.95 AND longitude BETWEEN -74.3 AND -73.65"""
+

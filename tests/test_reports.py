@@ -65,6 +65,7 @@ CASES = [
     ("status_transition_counts", CF.STATUS_TRANSITION_COUNTS_SQL),
     ("update_arrival_lag", CF.UPDATE_ARRIVAL_LAG_SQL),
     ("merge_status_updates", CF.MERGE_STATUS_UPDATES_SQL),
+    ("response_time_mart_current", CF.RESPONSE_TIME_MART_CURRENT_SQL),
 ]
 
 
