@@ -27,13 +27,15 @@ def with_folder_labels(df: DataFrame) -> DataFrame:
 def write_months(df: DataFrame, root: str) -> None:
     """Write rows into their month folders, replacing only those months.
 
-    An empty DataFrame writes nothing and therefore changes nothing.  Rows are
-    hash-partitioned by month first, so every month folder is written by a
-    bounded number of tasks instead of by every task.
+    An empty DataFrame writes nothing and therefore changes nothing.  The
+    ``rebalance`` hint clusters rows by month, so a task writes few month
+    folders, while adaptive execution splits a large month into
+    advisory-size chunks (and merges small ones): a month is never written
+    by a single task, and files stay near the advisory size.
     """
     labelled = with_folder_labels(df.select(*RAW_COLUMNS))
     (
-        labelled.repartition("year", "month")
+        labelled.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

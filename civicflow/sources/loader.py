@@ -173,7 +173,9 @@ def backfill(
     done = _already_loaded(spark, root)
     todo = status.where(F.col("outcome") == "ok").join(done, ["year", "month", "runs"], "left_anti")
     rows = plan.rows.join(todo.select("year", "month"), ["year", "month"], "left_semi")
-    L.with_folder_labels(rows).write.mode("overwrite").partitionBy("year", "month").parquet(incoming)
+    L.with_folder_labels(rows).hint("rebalance", "year", "month").write.mode("overwrite").partitionBy(
+        "year", "month"
+    ).parquet(incoming)
     plan.release()
     staged = L.read_lake(spark, incoming)
     years = [r.year for r in todo.select("year").distinct().orderBy("year").collect()]
