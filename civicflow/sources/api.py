@@ -57,9 +57,13 @@ def http_fetch(url: str, params: dict, headers: dict, timeout: float, config: st
         return err.code, err.read().decode("utf-8", "replace")
 
 
-def month_params(year: int, month: int, page_size: int, offset: int) -> dict:
-    start = _dt.date(year, month, 1)
-    end = _dt.date(year + (month == 12), month % 12 + 1, 1)
+def month_bounds(year: int, month: int) -> tuple[_dt.date, _dt.date]:
+    """First day of the month and first day of the next month."""
+    return _dt.date(year, month, 1), _dt.date(year + (month == 12), month % 12 + 1, 1)
+
+
+def slice_params(start: _dt.date, end: _dt.date, page_size: int, offset: int) -> dict:
+    """Query of one page of the half-open creation range [start, end)."""
     return {
         "$select": ",".join(REQUEST_FIELDS),
         "$where": f"created_date >= '{start.isoformat()}T00:00:00' AND created_date < '{end.isoformat()}T00:00:00'",
@@ -69,10 +73,16 @@ def month_params(year: int, month: int, page_size: int, offset: int) -> dict:
     }
 
 
+def month_params(year: int, month: int, page_size: int, offset: int) -> dict:
+    return slice_params(*month_bounds(year, month), page_size, offset)
+
+
 class MonthPartition(InputPartition):
-    def __init__(self, year: int, month: int):
-        super().__init__((year, month))
-        self.year, self.month = year, month
+    """Creation range [start, end) inside one load month."""
+
+    def __init__(self, year: int, month: int, start: _dt.date, end: _dt.date):
+        super().__init__((year, month, start.isoformat()))
+        self.year, self.month, self.start, self.end = year, month, start, end
 
 
 class RequestApiReader(DataSourceReader):
@@ -84,9 +94,20 @@ class RequestApiReader(DataSourceReader):
         self.token = options.get("token")
         self.fetcher = options.get("fetcher", "civicflow.sources.api:http_fetch")
         self.fetch_config = options.get("fetch_config")
+        self.days_per_slice = int(options.get("days_per_slice", "0"))
 
     def partitions(self):
-        return [MonthPartition(y, m) for y, m in self.months]
+        """One partition per month, or per ``days_per_slice`` days of it."""
+        parts = []
+        for y, m in self.months:
+            start, end = month_bounds(y, m)
+            step = _dt.timedelta(days=self.days_per_slice) if self.days_per_slice > 0 else end - start
+            lo = start
+            while lo < end:
+                hi = min(lo + step, end)
+                parts.append(MonthPartition(y, m, lo, hi))
+                lo = hi
+        return parts
 
     def read(self, partition: MonthPartition):
         module, name = self.fetcher.split(":")
@@ -94,16 +115,16 @@ class RequestApiReader(DataSourceReader):
         headers = {"X-App-Token": self.token} if self.token else {}
         offset = 0
         while True:
-            params = month_params(partition.year, partition.month, self.page_size, offset)
+            params = slice_params(partition.start, partition.end, self.page_size, offset)
             status, body = fetch(self.url, params, headers, self.timeout, self.fetch_config)
             if status != 200:
-                raise FetchError(f"{partition.year}-{partition.month:02d} offset {offset}: HTTP {status}")
+                raise FetchError(f"{partition.start} offset {offset}: HTTP {status}")
             try:
                 page = json.loads(body)
             except json.JSONDecodeError as err:
-                raise FetchError(f"{partition.year}-{partition.month:02d} offset {offset}: {err}") from err
+                raise FetchError(f"{partition.start} offset {offset}: {err}") from err
             if not isinstance(page, list) or not all(isinstance(o, dict) for o in page):
-                raise FetchError(f"{partition.year}-{partition.month:02d} offset {offset}: not an array of objects")
+                raise FetchError(f"{partition.start} offset {offset}: not an array of objects")
             for i, obj in enumerate(page):
                 values = [None if obj.get(f) is None else str(obj.get(f)) for f in REQUEST_FIELDS]
                 yield (*values, partition.year, partition.month, offset, i)
@@ -134,11 +155,15 @@ def fetch_months(
     token: str | None = None,
     fetcher: str | None = None,
     fetch_config: str | None = None,
+    days_per_slice: int = 0,
 ) -> DataFrame:
-    """Wire rows of the given months, fetched in parallel, one task per month.
+    """Wire rows of the given months, fetched in parallel.
 
-    ``fetcher`` names a ``module:function`` importable on the executors with
-    the signature of ``http_fetch``; ``fetch_config`` is passed to it as is.
+    Each month is one task, or with ``days_per_slice`` one task per that many
+    days, so a large month is paged by several tasks at once (mind the
+    service's rate limit when choosing it).  ``fetcher`` names a
+    ``module:function`` importable on the executors with the signature of
+    ``http_fetch``; ``fetch_config`` is passed to it as is.
     """
     spark.dataSource.register(RequestApiSource)
     reader = (
@@ -153,6 +178,8 @@ def fetch_months(
         reader = reader.option("fetcher", fetcher)
     if fetch_config:
         reader = reader.option("fetch_config", fetch_config)
+    if days_per_slice:
+        reader = reader.option("days_per_slice", str(days_per_slice))
     return reader.load()
 
 

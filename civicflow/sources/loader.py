@@ -217,6 +217,7 @@ def load_from_api(
     token: str | None = None,
     fetcher: str | None = None,
     fetch_config: str | None = None,
+    days_per_slice: int = 0,
 ) -> DataFrame:
     """Fetch months straight from the API into the lake; return those months.
 
@@ -226,7 +227,7 @@ def load_from_api(
     """
     from civicflow.sources.api import fetch_months, typed_month_rows
 
-    wire = fetch_months(spark, url, months, page_size, token, fetcher, fetch_config)
+    wire = fetch_months(spark, url, months, page_size, token, fetcher, fetch_config, days_per_slice)
     L.write_months(typed_month_rows(wire), root)
     wanted = F.lit(False)
     for y, m in months:
@@ -244,6 +245,7 @@ def backfill_from_api(
     token: str | None = None,
     fetcher: str | None = None,
     fetch_config: str | None = None,
+    days_per_slice: int = 0,
 ) -> DataFrame:
     """Reload every completed month from the API, committing a year at a time.
 
@@ -253,7 +255,8 @@ def backfill_from_api(
     as_of = as_of or config.as_of
     months = [(r.year, r.month) for r in month_calendar(spark, config.history_start, as_of).collect()]
     for year in sorted({y for y, _ in months}):
-        load_from_api(spark, url, [(y, m) for y, m in months if y == year], root, page_size, token, fetcher, fetch_config)
+        year_months = [(y, m) for y, m in months if y == year]
+        load_from_api(spark, url, year_months, root, page_size, token, fetcher, fetch_config, days_per_slice)
     return L.read_lake(spark, root)
 
 

@@ -14,10 +14,11 @@ def fetch(url: str, params: dict, headers: dict, timeout: float, config: str | N
     with open(config) as fh:
         data = json.load(fh)
     where = params["$where"]
-    month = where.split("'")[1][:7]
-    rows = data.get(month, [])
+    lo, hi = where.split("'")[1], where.split("'")[3]
+    rows = data.get(lo[:7], [])
     if isinstance(rows, int):
         return rows, "error"
+    rows = [o for o in rows if lo <= o.get("created_date", "") < hi]
     rows = sorted(rows, key=lambda o: (o.get("created_date", ""), o.get("unique_key", "")))
     offset, limit = int(params["$offset"]), int(params["$limit"])
     return 200, json.dumps(rows[offset : offset + limit])

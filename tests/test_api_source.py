@@ -63,3 +63,13 @@ def test_load_from_api_keeps_months_that_come_back_empty(spark, fake_api):
         result = load_from_api(spark, "http://unused", [(2020, 1), (2020, 2)], root, 3, fetcher="tests.fake_api:fetch", fetch_config=path)
         counts = {(r.year, r.month): r["count"] for r in result.groupBy("year", "month").count().collect()}
         assert counts == {(2020, 1): 1, (2020, 2): 4}
+
+
+def test_day_slices_return_the_same_rows(spark, fake_api):
+    path = fake_api({"2020-04": _objects("2020-04", 7)})
+    whole = fetch_months(spark, "http://unused", [(2020, 4)], page_size=3, fetcher="tests.fake_api:fetch", fetch_config=path)
+    sliced = fetch_months(
+        spark, "http://unused", [(2020, 4)], page_size=3, fetcher="tests.fake_api:fetch", fetch_config=path, days_per_slice=2
+    )
+    assert sliced.rdd.getNumPartitions() == 15
+    assert sorted(r.unique_key for r in sliced.collect()) == sorted(r.unique_key for r in whole.collect())
