@@ -24,7 +24,8 @@ def version_rank_struct() -> F.Column:
     """A struct whose natural ordering is the version order of a key.
 
     Spark orders structs field by field with NULL lowest, strings by code
-    point and NaN above every number, which is exactly the version order.
+    point and NaN above every number, which is exactly the version order
+    (descending, NULL last, in the window of :func:`latest_per_key`).
     """
     return F.struct(*[F.col(c) for c in VERSION_ORDER])
 
@@ -32,13 +33,14 @@ def version_rank_struct() -> F.Column:
 def latest_per_key(raw: DataFrame) -> DataFrame:
     """One row per ``unique_key`` (NULL keys form one group): its latest version.
 
-    Implemented as ``max`` of the ordering struct, a declarative aggregate
-    with a map-side partial step, so exact copies and older versions collapse
-    before the shuffle and a key with millions of copies costs one row per map
-    task after it.
+    A top-1 window in the version order.  Spark plans it with a partial
+    ``WindowGroupLimit`` before the shuffle, so every map task forwards only
+    its best row per key: exact copies and older versions are dropped before
+    the shuffle, and a key with millions of copies costs at most one row per
+    map task after it.  Only filters on the key itself may move below it.
     """
-    winners = raw.groupBy("unique_key").agg(F.max(version_rank_struct()).alias("_v"))
-    return winners.select("unique_key", *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER]).select(*RAW_COLUMNS)
+    order = Window.partitionBy("unique_key").orderBy(*[F.col(c).desc_nulls_last() for c in VERSION_ORDER])
+    return raw.withColumn("_version_rank", F.row_number().over(order)).where(F.col("_version_rank") == 1).select(*RAW_COLUMNS)
 
 
 def valid_version(df: DataFrame | None = None, config: PipelineConfig = DEFAULT_CONFIG) -> F.Column:

@@ -114,9 +114,9 @@ def test_stored_mart_reads_prune_years(spark, folder):
     assert "PartitionFilters: [isnotnull(year" in plan
 
 
-def test_dedup_pre_aggregates_before_the_shuffle(spark, folder):
+def test_dedup_keeps_one_row_per_key_before_the_shuffle(spark, folder):
     plan = _physical(jobs.stage_requests(spark, folder))
-    assert plan.count("partial_max") == 1 and plan.count("Exchange hashpartitioning(unique_key") == 1
+    assert plan.count("WindowGroupLimit") == 2 and plan.count("Exchange hashpartitioning(unique_key") == 1
 
 
 def test_raw_columns_kept_by_staging(spark, folder):
