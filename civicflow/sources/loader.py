@@ -13,6 +13,7 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,7 +191,7 @@ def _already_loaded(spark: SparkSession, root: str) -> DataFrame:
     """Months whose recorded successful load used exactly the given runs."""
     try:
         log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(load_log_path(root))
-    except Exception:  # the log does not exist before the first load
+    except AnalysisException:  # the log does not exist before the first load
         return spark.createDataFrame([], "year bigint, month bigint, runs array<bigint>")
     return log.where(F.col("outcome") == "ok").select("year", "month", "runs").distinct()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions import columns as C
 from civicflow.schema import STATUS_UPDATES_SCHEMA
-from civicflow.streaming.sinks import BatchLogSink, latest_per_key
+from civicflow.streaming.sinks import BatchLogSink, current_rows
 
 LATEST_COLUMNS = ["update_id", "observed_at", "status", "status_clean", "closed_date", "updates"]
 LATEST_SCHEMA = (
@@ -125,13 +125,13 @@ def run_latest_status(spark: SparkSession, source: str, output: str, checkpoint:
     """Process all available feed files into the latest-status table."""
     stream = latest_status_updates(read_feed(spark, source))
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(BatchLogSink(output)), checkpoint)
-    return latest_per_key(spark, output, "unique_key", LATEST_COLUMNS, LATEST_SCHEMA)
+    return current_rows(spark, output, "unique_key", LATEST_COLUMNS, LATEST_SCHEMA)
 
 
 def run_daily_closures(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     stream = daily_closures(read_feed(spark, source))
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(BatchLogSink(output)), checkpoint)
-    return daily_totals(latest_per_key(spark, output, ["day", "unique_key"], DAILY_COLUMNS, DAILY_SCHEMA))
+    return daily_totals(current_rows(spark, output, ["day", "unique_key"], DAILY_COLUMNS, DAILY_SCHEMA))
 
 
 def run_watermarked_closures(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:

@@ -11,6 +11,7 @@ from civicflow.sources import pages as PG
 from civicflow.sources.tables import new_work_folder
 from civicflow.streaming import feed as FD
 from civicflow.streaming import pages as SP
+from civicflow.streaming.sinks import compact_batch_log
 from tests.compare import spark_rows
 from tests.pages import FetchLog, request_object
 
@@ -70,6 +71,8 @@ def test_latest_status_survives_restart(spark):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     _write_wave(spark, source, 0, WAVE_1)
     FD.run_latest_status(spark, source, out, ckpt)
+    compacted_at = compact_batch_log(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)
+    assert compacted_at >= 0
     _write_wave(spark, source, 1, WAVE_2)
     result = FD.run_latest_status(spark, source, out, ckpt)
     FD.run_latest_status(spark, source, out, ckpt)  # nothing new: no change
@@ -108,3 +111,17 @@ def test_page_ingest_exactly_once_and_quarantine(spark):
     assert spark_rows(result) == spark_rows(expected)
     bad = spark.read.parquet(f"{work}/quarantine").collect()
     assert [(r.run_id, r.reason) for r in bad] == [(2, "malformed")]
+
+
+def test_compaction_keeps_the_current_rows(spark):
+    work = new_work_folder(spark, "test-stream")
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    _write_wave(spark, source, 0, WAVE_1)
+    _write_wave(spark, source, 1, WAVE_2)
+    before = spark_rows(FD.run_latest_status(spark, source, out, ckpt))
+    first = compact_batch_log(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)
+    again = compact_batch_log(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)
+    assert first == again
+    from civicflow.streaming.sinks import current_rows
+
+    assert spark_rows(current_rows(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)) == before
