@@ -121,10 +121,22 @@ def run_to_end(query_builder, checkpoint: str):
     return query
 
 
+def latest_status_writer(spark: SparkSession, source: str, output: str):
+    """Stream writer maintaining the latest-status batch log at ``output``."""
+    stream = latest_status_updates(read_feed(spark, source))
+    return stream.writeStream.outputMode("update").foreachBatch(BatchLogSink(output))
+
+
+def start_latest_status(spark: SparkSession, source: str, output: str, checkpoint: str, every: str = "1 minute"):
+    """Run the latest-status stream continuously; returns the StreamingQuery."""
+    return latest_status_writer(spark, source, output).option("checkpointLocation", checkpoint).trigger(
+        processingTime=every
+    ).start()
+
+
 def run_latest_status(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Process all available feed files into the latest-status table."""
-    stream = latest_status_updates(read_feed(spark, source))
-    run_to_end(stream.writeStream.outputMode("update").foreachBatch(BatchLogSink(output)), checkpoint)
+    run_to_end(latest_status_writer(spark, source, output), checkpoint)
     return current_rows(spark, output, "unique_key", LATEST_COLUMNS, LATEST_SCHEMA)
 
 

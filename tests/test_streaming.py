@@ -125,3 +125,18 @@ def test_compaction_keeps_the_current_rows(spark):
     from civicflow.streaming.sinks import current_rows
 
     assert spark_rows(current_rows(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)) == before
+
+
+def test_continuous_latest_status_query_starts_and_stops(spark):
+    work = new_work_folder(spark, "test-stream")
+    source = f"{work}/source"
+    _write_wave(spark, source, 0, WAVE_1)
+    query = FD.start_latest_status(spark, source, f"{work}/out", f"{work}/ckpt", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from civicflow.streaming.sinks import current_rows
+
+    got = {r.unique_key for r in current_rows(spark, f"{work}/out", "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA).collect()}
+    assert got == {"k1", "k2"}
