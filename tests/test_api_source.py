@@ -73,3 +73,17 @@ def test_day_slices_return_the_same_rows(spark, fake_api):
     )
     assert sliced.rdd.getNumPartitions() == 15
     assert sorted(r.unique_key for r in sliced.collect()) == sorted(r.unique_key for r in whole.collect())
+
+
+def test_failed_fetch_leaves_the_stored_month_unchanged(spark, fake_api):
+    from civicflow.sources import lake as L
+    from civicflow.sources.loader import load_from_api
+    from civicflow.sources.tables import new_work_folder
+    from tests.rows import raw_frame
+
+    root = f"{new_work_folder(spark, 'test-lake')}/requests"
+    L.write_months(raw_frame(spark, [dict(unique_key="stored", created_date="2020-01-02 10:00", month=1)]), root)
+    path = fake_api({"2020-01": 500})
+    with pytest.raises(Exception, match="HTTP 500"):
+        load_from_api(spark, "http://unused", [(2020, 1)], root, 3, fetcher="tests.fake_api:fetch", fetch_config=path)
+    assert [r.unique_key for r in L.read_lake(spark, root).collect()] == ["stored"]
