@@ -265,16 +265,21 @@ def open_request_aging(enriched: DataFrame, as_of: _dt.datetime) -> DataFrame:
 def complaints_per_capita_by_zip(enriched: DataFrame, zip_areas: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Housing complaints per thousand residents and per km2 for every known ZIP.
 
-    Requests are aggregated per ZIP text first (partial aggregation absorbs a
-    hot ZIP), so the join sees one row per distinct ZIP on each side.
+    Requests first meet the (checked, broadcast) ZIP table in a map-side
+    semi-join, so unknown or dirty ZIP texts are dropped before any shuffle;
+    the aggregate then has one row per known ZIP, and joining it back to the
+    ZIP table (which keeps ZIPs without complaints) is a join of two small
+    tables.
     """
     is_heat = F.col("complaint_type") == config.heat_type
-    per_zip = housing_only(enriched, config).groupBy("incident_zip").agg(
-        F.count(F.lit(1)).alias("complaints"), F.count_if(is_heat).alias("heat_complaints")
+    known = broadcast_if_small(zip_areas.select("incident_zip"))
+    per_zip = (
+        housing_only(enriched, config)
+        .join(known, "incident_zip", "left_semi")
+        .groupBy("incident_zip")
+        .agg(F.count(F.lit(1)).alias("complaints"), F.count_if(is_heat).alias("heat_complaints"))
     )
-    # zip_areas is a lookup table of fixed size: broadcast it, checked,
-    # and keep it as the preserved side by joining the aggregate onto it.
-    joined = per_zip.join(broadcast_if_small(zip_areas), "incident_zip", "right")
+    joined = zip_areas.join(per_zip, "incident_zip", "left")
     complaints = F.coalesce("complaints", F.lit(0)).cast("bigint")
     return joined.select(
         "incident_zip",
