@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.config import ACCEPTED_STATUSES, BOROUGHS, HEAT_SEASON, NON_HEAT_SEASON
+from civicflow.operators.marts import GEO_MART_SQL, HEAT_MART_SQL, RESPONSE_TIME_MART_SQL
+from civicflow.operators.staging import STAGED_REQUESTS_SQL
 
 REPORT_COLUMNS = ("model", "column_name", "check_name", "failures", "passed")
 
@@ -141,3 +143,65 @@ def mart_consistency_check(heat: DataFrame, response: DataFrame, heat_category:
         F.coalesce(matches, F.lit(False)).alias("matches"),
         sums_ok.alias("sums_ok"),
     )
+
+
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
+
+def _sql_list(values) -> str:
+    return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
+
+
+def _check_sql(table: str, checks: ModelChecks) -> list[str]:
+    parts = []
+    for c in checks.not_null:
+        parts.append(
+            f"SELECT '{checks.model}' AS model, '{c}' AS column_name, 'not_null' AS check_name, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {table}"
+        )
+    for c, values in checks.accepted_values:
+        parts.append(
+            f"SELECT '{checks.model}', '{c}', 'accepted_values', "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_sql_list(values)}) FROM {table}"
+        )
+    for c in checks.unique:
+        parts.append(
+            f"SELECT '{checks.model}', '{c}', 'unique', COALESCE((SELECT sum(n) FROM (SELECT count(*) AS n FROM {table} "
+            f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)), 0)"
+        )
+    return parts
+
+
+QUALITY_REPORT_SQL = (
+    f"WITH staged_model AS (\n{STAGED_REQUESTS_SQL}\n),\nheat AS (\n{HEAT_MART_SQL}\n),\n"
+    f"response AS (\n{RESPONSE_TIME_MART_SQL}\n),\ngeo AS (\n{GEO_MART_SQL}\n),\nchecks AS (\n"
+    + "\nUNION ALL\n".join(
+        _check_sql("staged_model", STAGED_CHECKS)
+        + _check_sql("heat", HEAT_CHECKS)
+        + _check_sql("response", RESPONSE_CHECKS)
+        + _check_sql("geo", GEO_CHECKS)
+    )
+    + "\n)\nSELECT model, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM checks"
+)
+
+MART_CONSISTENCY_CHECK_SQL = f"""
+WITH heat AS (
+{HEAT_MART_SQL}
+),
+response AS (
+{RESPONSE_TIME_MART_SQL}
+),
+h AS (SELECT * FROM heat),
+r AS (SELECT * FROM response WHERE complaint_category = 'HEAT_HOTWATER')
+SELECT COALESCE(h.borough, r.borough) AS borough, COALESCE(h.year, r.year) AS year, COALESCE(h.month, r.month) AS month,
+  h.borough IS NOT NULL AS in_heat, r.borough IS NOT NULL AS in_response,
+  COALESCE(h.borough IS NOT NULL AND r.borough IS NOT NULL
+    AND h.total_complaints IS NOT DISTINCT FROM r.total_complaints
+    AND h.resolved_complaints IS NOT DISTINCT FROM r.resolved_complaints
+    AND h.open_complaints IS NOT DISTINCT FROM r.open_complaints
+    AND h.pct_resolved IS NOT DISTINCT FROM r.pct_resolved
+    AND h.avg_resolution_days IS NOT DISTINCT FROM r.avg_resolution_days
+    AND h.resolved_within_30_days IS NOT DISTINCT FROM r.resolved_within_30_days
+    AND h.pct_resolved_within_30_days IS NOT DISTINCT FROM r.pct_resolved_within_30_days, false) AS matches,
+  COALESCE(h.resolved_complaints + h.open_complaints = h.total_complaints, true)
+    AND COALESCE(r.resolved_complaints + r.open_complaints = r.total_complaints, true) AS sums_ok
+FROM h FULL OUTER JOIN r ON h.borough = r.borough AND h.year = r.year AND h.month = r.month"""

@@ -10,6 +10,7 @@ from civicflow.operators import changefeed as CF
 from civicflow.operators import dashboard as D
 from civicflow.operators import geo as G
 from civicflow.operators import profiles as P
+from civicflow.operators import quality as Q
 from tests.compare import assert_same, duck_rows
 
 CASES = [
@@ -65,6 +66,8 @@ CASES = [
     ("status_transition_counts", CF.STATUS_TRANSITION_COUNTS_SQL),
     ("update_arrival_lag", CF.UPDATE_ARRIVAL_LAG_SQL),
     ("merge_status_updates", CF.MERGE_STATUS_UPDATES_SQL),
+    ("quality_report", Q.QUALITY_REPORT_SQL),
+    ("mart_consistency_check", Q.MART_CONSISTENCY_CHECK_SQL),
     ("response_time_mart_current", CF.RESPONSE_TIME_MART_CURRENT_SQL),
 ]
 
