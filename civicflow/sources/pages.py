@@ -101,3 +101,40 @@ def as_raw_rows(parsed: DataFrame, year: Column, month: Column) -> DataFrame:
     """Parsed objects in the raw table's column order, with the load's month."""
     return parsed.withColumns({"year": year.cast("bigint"), "month": month.cast("bigint")}).select(*RAW_COLUMNS)
 
+
+
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
+
+# CASE, not AND, so the body is only parsed once it is known to be valid JSON.
+_GOOD_PAGE_SQL = """CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+    THEN COALESCE(list_bool_and(list_transform(from_json(body, '["json"]'),
+                                               lambda x: COALESCE(json_type(x) = 'OBJECT', false))), true)
+    ELSE false END"""
+_WIRE_TIME_SQL = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$'"
+_DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _field_sql(name: str) -> str:
+    text = f"json_extract_string(o, '$.{name}')"
+    if name in TIME_FIELDS:
+        return f"CASE WHEN regexp_matches({text}, {_WIRE_TIME_SQL}) THEN TRY_CAST({text} AS TIMESTAMP) END AS {name}"
+    if name in COORDINATE_FIELDS:
+        return f"CASE WHEN regexp_matches({text}, {_DECIMAL_SQL}) THEN TRY_CAST({text} AS DOUBLE) END AS {name}"
+    return f"{text} AS {name}"
+
+
+QUARANTINE_BAD_PAGES_SQL = f"""
+SELECT page_id, run_id, http_status,
+  CASE WHEN http_status <> 200 THEN 'http_error' ELSE 'malformed' END AS reason,
+  CAST(length(body) AS BIGINT) AS body_chars
+FROM request_pages
+WHERE NOT COALESCE({_GOOD_PAGE_SQL}, false)"""
+
+PARSE_PAGES_SQL = f"""
+WITH good AS (SELECT page_id, run_id, from_json(body, '["json"]') AS arr FROM request_pages WHERE {_GOOD_PAGE_SQL}),
+objects AS (
+  SELECT page_id, run_id, CAST(generate_subscripts(arr, 1) - 1 AS BIGINT) AS object_index, unnest(arr) AS o FROM good
+)
+SELECT page_id, run_id, object_index,
+  {", ".join(_field_sql(f) for f in PARSED_FIELDS)}
+FROM objects"""

@@ -238,3 +238,32 @@ def test_backfill_from_api_and_views(spark):
     assert [r.unique_key for r in lake.collect()] == ["j1"]
     expose_views(spark, lake)
     assert spark.table("enriched_requests").count() == 1
+
+
+def test_page_rules_match_cross_check_sql_on_odd_bodies(spark):
+    import duckdb
+
+    from tests.compare import assert_same
+
+    # Made-up bodies: good, cut off, non-object element, trailing junk, object, empty, error.
+    bodies = [
+        (200, json.dumps([{"unique_key": "a", "created_date": "2021-02-30T01:00:00.000", "latitude": "NaN", "longitude": "-73.9"}])),
+        (200, '[{"unique_key": "b", "created_da'),
+        (200, '[{"unique_key": "c"}, 7]'),
+        (200, '[{"unique_key": "d"}] junk'),
+        (200, '{"unique_key": "e"}'),
+        (200, "[]"),
+        (429, "Too Many Requests"),
+        (200, json.dumps([{"unique_key": "f", "created_date": "2021-03-01T00:00:00.000", "latitude": "40.7", "city": "Ñ"}])),
+    ]
+    log = FetchLog()
+    for i, (status, body) in enumerate(bodies):
+        log.run(i + 1, i + 1, 2021, 3, [], bodies=[body], status=status)
+    _, pages = log.frames(spark)
+    path = f"{new_work_folder(spark, 'test-pages')}/request_pages"
+    pages.write.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW request_pages AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    assert_same(PG.parse_pages(pages), con, PG.PARSE_PAGES_SQL)
+    assert_same(PG.quarantine_bad_pages(pages), con, PG.QUARANTINE_BAD_PAGES_SQL)
+    assert {r.run_id for r in PG.quarantine_bad_pages(pages).collect()} == {2, 3, 4, 5, 7}

@@ -11,6 +11,7 @@ from civicflow.operators import dashboard as D
 from civicflow.operators import geo as G
 from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
+from civicflow.sources import pages as PG
 from tests.compare import assert_same, duck_rows
 
 CASES = [
@@ -67,6 +68,8 @@ CASES = [
     ("update_arrival_lag", CF.UPDATE_ARRIVAL_LAG_SQL),
     ("merge_status_updates", CF.MERGE_STATUS_UPDATES_SQL),
     ("quality_report", Q.QUALITY_REPORT_SQL),
+    ("parse_pages", PG.PARSE_PAGES_SQL),
+    ("quarantine_bad_pages", PG.QUARANTINE_BAD_PAGES_SQL),
     ("mart_consistency_check", Q.MART_CONSISTENCY_CHECK_SQL),
     ("response_time_mart_current", CF.RESPONSE_TIME_MART_CURRENT_SQL),
 ]
