@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
-from civicflow.sources.pages import page_object_counts, page_objects
+from civicflow.sources.pages import GOOD_PAGE_SQL, page_object_counts, page_objects
 from civicflow.schema import REQUEST_FIELDS
 
 SUCCEEDED, FAILED, STARTED = "succeeded", "failed", "started"
@@ -183,3 +183,73 @@ def reload_month_diff(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return diffs.join(pairs, "slice_id").select(
         "slice_id", "year", "month", "unique_key", "change", "changed_fields", "latest_run_id", "previous_run_id"
     )
+
+
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
+
+MONTH_LOAD_STATUS_SQL = """
+WITH s AS (
+  SELECT year, month, slice_id, count(*) AS runs,
+    arg_max(state, (started_at, run_id)) AS latest_state,
+    arg_max(rows_fetched, (started_at, run_id)) FILTER (WHERE state = 'succeeded') AS ok_rows,
+    count(*) FILTER (WHERE state = 'succeeded') AS ok_runs,
+    count(*) FILTER (WHERE state = 'failed') AS failed_runs,
+    count(*) FILTER (WHERE state = 'started') AS stopped_runs
+  FROM load_runs GROUP BY year, month, slice_id
+)
+SELECT year, month, count(*) AS slices, CAST(sum(runs) AS BIGINT) AS runs,
+  count(*) FILTER (WHERE latest_state = 'succeeded') AS slices_ok,
+  count(*) FILTER (WHERE ok_runs > 0) AS slices_with_success,
+  CAST(sum(ok_rows) AS BIGINT) AS success_rows,
+  CAST(sum(failed_runs) AS BIGINT) AS failed_runs, CAST(sum(stopped_runs) AS BIGINT) AS stopped_runs
+FROM s GROUP BY year, month"""
+
+RESUME_BACKFILL_SQL = """
+WITH months AS (
+  SELECT CAST(year(d) AS BIGINT) AS year, CAST(month(d) AS BIGINT) AS month
+  FROM range(DATE '2020-01-01', DATE '2026-03-01', INTERVAL 1 MONTH) t(d)
+),
+s AS (SELECT year, month, slice_id, arg_max(state, (started_at, run_id)) AS latest FROM load_runs GROUP BY ALL),
+m AS (
+  SELECT year, month, count(*) FILTER (WHERE latest <> 'succeeded') AS pending,
+    count(*) FILTER (WHERE latest = 'failed') AS failed
+  FROM s GROUP BY year, month
+),
+lake AS (SELECT DISTINCT year, month FROM raw_requests),
+r AS (
+  SELECT months.year, months.month,
+    CASE WHEN m.year IS NOT NULL AND m.failed > 0 THEN 'failed'
+         WHEN m.year IS NOT NULL AND m.pending > 0 THEN 'stopped'
+         WHEN m.year IS NULL AND lake.year IS NULL THEN 'missing' END AS reason,
+    CAST(COALESCE(m.pending, 0) AS BIGINT) AS pending_slices
+  FROM months LEFT JOIN m USING (year, month) LEFT JOIN lake USING (year, month)
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+PAGE_COMPLETENESS_CHECK_SQL = f"""
+WITH p AS (
+  SELECT p.run_id, p.page_offset, r.page_limit AS l, {GOOD_PAGE_SQL} AS good,
+    CASE WHEN {GOOD_PAGE_SQL} THEN json_array_length(body) END AS objects
+  FROM request_pages p JOIN load_runs r USING (run_id)
+),
+agg AS (
+  SELECT run_id, count(*) AS pages, count(*) FILTER (WHERE good) AS good_pages,
+    COALESCE(sum(objects), 0) AS objects, count(DISTINCT page_offset) AS distinct_offsets,
+    min(page_offset) AS min_offset, max(page_offset) AS max_offset,
+    count(*) FILTER (WHERE page_offset % l <> 0) AS off_grid,
+    arg_max(good, page_offset) AS last_good, arg_max(objects, page_offset) AS last_objects,
+    count(*) FILTER (WHERE objects = l) AS full_pages
+  FROM p GROUP BY run_id
+),
+j AS (
+  SELECT r.run_id, r.page_limit AS l, r.rows_fetched, COALESCE(a.pages, 0) AS pages,
+    COALESCE(a.good_pages, 0) AS good_pages, CAST(COALESCE(a.objects, 0) AS BIGINT) AS objects,
+    COALESCE(a.pages > 0 AND a.distinct_offsets = a.pages AND a.min_offset = 0 AND a.off_grid = 0
+             AND a.max_offset = (a.pages - 1) * r.page_limit, false) AS contiguous,
+    COALESCE(a.last_good AND a.last_objects < r.page_limit, false) AS ends_short, a.full_pages
+  FROM load_runs r LEFT JOIN agg a USING (run_id)
+)
+SELECT run_id, pages, good_pages, objects, contiguous, ends_short,
+  COALESCE(contiguous AND ends_short AND good_pages = pages AND full_pages = pages - 1, false) AS complete,
+  CASE WHEN rows_fetched IS NOT NULL THEN objects = rows_fetched END AS matches_log
+FROM j"""

@@ -106,7 +106,7 @@ def as_raw_rows(parsed: DataFrame, year: Column, month: Column) -> DataFrame:
 # --- cross-check SQL (DuckDB dialect) -------------------------------------------
 
 # CASE, not AND, so the body is only parsed once it is known to be valid JSON.
-_GOOD_PAGE_SQL = """CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+GOOD_PAGE_SQL = """CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
     THEN COALESCE(list_bool_and(list_transform(from_json(body, '["json"]'),
                                                lambda x: COALESCE(json_type(x) = 'OBJECT', false))), true)
     ELSE false END"""
@@ -128,10 +128,10 @@ SELECT page_id, run_id, http_status,
   CASE WHEN http_status <> 200 THEN 'http_error' ELSE 'malformed' END AS reason,
   CAST(length(body) AS BIGINT) AS body_chars
 FROM request_pages
-WHERE NOT COALESCE({_GOOD_PAGE_SQL}, false)"""
+WHERE NOT COALESCE({GOOD_PAGE_SQL}, false)"""
 
 PARSE_PAGES_SQL = f"""
-WITH good AS (SELECT page_id, run_id, from_json(body, '["json"]') AS arr FROM request_pages WHERE {_GOOD_PAGE_SQL}),
+WITH good AS (SELECT page_id, run_id, from_json(body, '["json"]') AS arr FROM request_pages WHERE {GOOD_PAGE_SQL}),
 objects AS (
   SELECT page_id, run_id, CAST(generate_subscripts(arr, 1) - 1 AS BIGINT) AS object_index, unnest(arr) AS o FROM good
 )
