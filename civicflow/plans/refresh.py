@@ -108,3 +108,28 @@ def expose_views(spark: SparkSession, raw: DataFrame, config: PipelineConfig = D
     staged = stage_requests(raw, config)
     staged.createOrReplaceTempView("staged_requests")
     enrich(staged, config).createOrReplaceTempView("enriched_requests")
+
+
+# --- cross-check SQL (DuckDB dialect) -------------------------------------------
+
+REFRESH_MARTS_SQL = f"""
+WITH report AS (
+{Q.QUALITY_REPORT_SQL}
+),
+staged_failures AS (SELECT CAST(sum(failures) AS BIGINT) AS n FROM report WHERE model = 'staged'),
+heat AS (
+{M.HEAT_MART_SQL}
+),
+response AS (
+{M.RESPONSE_TIME_MART_SQL}
+),
+geo AS (
+{M.GEO_MART_SQL}
+),
+sizes AS (
+  SELECT 'heat_mart' AS mart, count(*) AS n FROM heat
+  UNION ALL SELECT 'response_time_mart', count(*) FROM response
+  UNION ALL SELECT 'geo_mart', count(*) FROM geo
+)
+SELECT mart, f.n = 0 AS written, CASE WHEN f.n = 0 THEN CAST(sizes.n AS BIGINT) END AS rows, f.n AS staged_failures
+FROM sizes, staged_failures f"""

@@ -11,6 +11,7 @@ from civicflow.operators import dashboard as D
 from civicflow.operators import geo as G
 from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
+from civicflow.plans import refresh as R
 from civicflow.sources import loadlog as LL
 from civicflow.sources import pages as PG
 from tests.compare import assert_same, duck_rows
@@ -74,6 +75,7 @@ CASES = [
     ("month_load_status", LL.MONTH_LOAD_STATUS_SQL),
     ("resume_backfill", LL.RESUME_BACKFILL_SQL),
     ("page_completeness_check", LL.PAGE_COMPLETENESS_CHECK_SQL),
+    ("refresh_marts", R.REFRESH_MARTS_SQL),
     ("mart_consistency_check", Q.MART_CONSISTENCY_CHECK_SQL),
     ("response_time_mart_current", CF.RESPONSE_TIME_MART_CURRENT_SQL),
 ]
