@@ -253,3 +253,59 @@ SELECT run_id, pages, good_pages, objects, contiguous, ends_short,
   COALESCE(contiguous AND ends_short AND good_pages = pages AND full_pages = pages - 1, false) AS complete,
   CASE WHEN rows_fetched IS NOT NULL THEN objects = rows_fetched END AS matches_log
 FROM j"""
+
+
+def _value_sets_sql() -> str:
+    """Per field, the sorted distinct raw texts of a key in one fetch (NULL kept)."""
+    return ",\n    ".join(
+        f"list_sort(list_distinct(list(COALESCE(json_extract_string(o, '$.{f}'), chr(0))))) AS {f}"
+        for f in REQUEST_FIELDS
+        if f != "unique_key"
+    )
+
+
+def _changed_sql() -> str:
+    cases = ", ".join(
+        f"CASE WHEN o.{f} <> n.{f} THEN '{f}' END" for f in REQUEST_FIELDS if f != "unique_key"
+    )
+    return f"list_sort(list_filter([{cases}], lambda x: x IS NOT NULL))"
+
+
+RELOAD_MONTH_DIFF_SQL = f"""
+WITH ok AS (
+  SELECT slice_id, year, month, run_id,
+    row_number() OVER (PARTITION BY slice_id ORDER BY started_at DESC, run_id DESC) AS k
+  FROM load_runs WHERE state = 'succeeded'
+),
+pairs AS (
+  SELECT a.slice_id, a.year, a.month, a.run_id AS latest_run_id, b.run_id AS previous_run_id
+  FROM ok a JOIN ok b ON a.slice_id = b.slice_id AND a.k = 1 AND b.k = 2
+),
+used AS (
+  SELECT slice_id, latest_run_id AS run_id, 'new' AS side FROM pairs
+  UNION ALL SELECT slice_id, previous_run_id, 'old' FROM pairs
+),
+objects AS (
+  SELECT u.slice_id, u.side, unnest(from_json(p.body, '["json"]')) AS o
+  FROM request_pages p JOIN used u USING (run_id)
+  WHERE {GOOD_PAGE_SQL}
+),
+sides AS (
+  SELECT slice_id, side, json_extract_string(o, '$.unique_key') AS unique_key,
+    {_value_sets_sql()}
+  FROM objects WHERE json_extract_string(o, '$.unique_key') IS NOT NULL
+  GROUP BY slice_id, side, json_extract_string(o, '$.unique_key')
+),
+o AS (SELECT * FROM sides WHERE side = 'old'),
+n AS (SELECT * FROM sides WHERE side = 'new'),
+diff AS (
+  SELECT COALESCE(o.slice_id, n.slice_id) AS slice_id, COALESCE(o.unique_key, n.unique_key) AS unique_key,
+    CASE WHEN o.unique_key IS NOT NULL AND n.unique_key IS NOT NULL THEN 'changed'
+         WHEN n.unique_key IS NOT NULL THEN 'added' ELSE 'removed' END AS change,
+    CASE WHEN o.unique_key IS NOT NULL AND n.unique_key IS NOT NULL THEN {_changed_sql()}
+         ELSE CAST([] AS VARCHAR[]) END AS changed_fields
+  FROM o FULL OUTER JOIN n ON o.slice_id = n.slice_id AND o.unique_key = n.unique_key
+)
+SELECT d.slice_id, p.year, p.month, d.unique_key, d.change, d.changed_fields, p.latest_run_id, p.previous_run_id
+FROM diff d JOIN pairs p USING (slice_id)
+WHERE d.change <> 'changed' OR len(d.changed_fields) > 0"""

@@ -75,6 +75,7 @@ CASES = [
     ("month_load_status", LL.MONTH_LOAD_STATUS_SQL),
     ("resume_backfill", LL.RESUME_BACKFILL_SQL),
     ("page_completeness_check", LL.PAGE_COMPLETENESS_CHECK_SQL),
+    ("reload_month_diff", LL.RELOAD_MONTH_DIFF_SQL),
     ("refresh_marts", R.REFRESH_MARTS_SQL),
     ("mart_consistency_check", Q.MART_CONSISTENCY_CHECK_SQL),
     ("response_time_mart_current", CF.RESPONSE_TIME_MART_CURRENT_SQL),
