@@ -114,7 +114,8 @@ _WIRE_TIME_SQL = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9
 _DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
-def _field_sql(name: str) -> str:
+def wire_field_sql(name: str) -> str:
+    """SQL of one typed field read from a parsed object ``o``."""
     text = f"json_extract_string(o, '$.{name}')"
     if name in TIME_FIELDS:
         return f"CASE WHEN regexp_matches({text}, {_WIRE_TIME_SQL}) THEN TRY_CAST({text} AS TIMESTAMP) END AS {name}"
@@ -136,5 +137,5 @@ objects AS (
   SELECT page_id, run_id, CAST(generate_subscripts(arr, 1) - 1 AS BIGINT) AS object_index, unnest(arr) AS o FROM good
 )
 SELECT page_id, run_id, object_index,
-  {", ".join(_field_sql(f) for f in PARSED_FIELDS)}
+  {", ".join(wire_field_sql(f) for f in PARSED_FIELDS)}
 FROM objects"""
