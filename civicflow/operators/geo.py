@@ -302,3 +302,28 @@ SELECT year, month, count(*) AS locations, count(*) FILTER (WHERE year * 12 + mo
   count(*) - count(*) FILTER (WHERE year * 12 + month = f) AS returning_locations
 FROM seen JOIN first_seen USING (latitude, longitude) GROUP BY year, month"""
 )
+
+# Connected components by reachability closure over the dense cells.
+HOTSPOT_REGIONS_SQL = "WITH RECURSIVE " + f"""geo AS (
+{GEO_MART_SQL}
+),
+cells AS (
+  SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
+    count(*) AS complaints
+  FROM geo GROUP BY 1, 2
+),
+dense AS (SELECT * FROM cells WHERE complaints >= 3 * (SELECT avg(complaints) FROM cells)),
+edges AS (
+  SELECT a.cell_lat AS a_lat, a.cell_lon AS a_lon, b.cell_lat AS b_lat, b.cell_lon AS b_lon
+  FROM dense a JOIN dense b ON abs(a.cell_lat - b.cell_lat) <= 1 AND abs(a.cell_lon - b.cell_lon) <= 1
+),
+reach(cell_lat, cell_lon, r_lat, r_lon) AS (
+  SELECT cell_lat, cell_lon, cell_lat, cell_lon FROM dense
+  UNION
+  SELECT r.cell_lat, r.cell_lon, e.b_lat, e.b_lon FROM reach r JOIN edges e ON e.a_lat = r.r_lat AND e.a_lon = r.r_lon
+),
+labels AS (SELECT cell_lat, cell_lon, min((r_lat, r_lon)) AS region FROM reach GROUP BY cell_lat, cell_lon)
+SELECT d.cell_lat, d.cell_lon, d.complaints, l.region[1] AS region_lat, l.region[2] AS region_lon,
+  count(*) OVER (PARTITION BY l.region) AS region_cells,
+  CAST(sum(d.complaints) OVER (PARTITION BY l.region) AS BIGINT) AS region_complaints
+FROM dense d JOIN labels l USING (cell_lat, cell_lon)"""
