@@ -18,6 +18,9 @@ def write_merged_version(spark: SparkSession, staged: DataFrame, updates: DataFr
     """
     path = f"{table_root}/v={version}"
     merge_status_updates(staged, updates).write.mode("overwrite").parquet(path)
-    unknown = unknown_update_keys(staged, updates).agg(F.count(F.lit(1)).alias("unknown_keys"))
+    merged = spark.read.schema(STAGED_SCHEMA).parquet(path)
+    # The written version holds exactly the staged keys; reading its key column
+    # is far cheaper than staging the lake again.
+    unknown = unknown_update_keys(merged, updates).agg(F.count(F.lit(1)).alias("unknown_keys"))
     unknown.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(f"{table_root}/_report/v={version}")
-    return spark.read.schema(STAGED_SCHEMA).parquet(path)
+    return merged
