@@ -127,11 +127,6 @@ def rounded_ratio(numerator, denominator, scale: int, places: int) -> Column:
     return F.when(den > 0, units / F.lit(float(10**places)))
 
 
-def safe_ratio(a, b) -> Column:
-    """Floating division; NULL when the divisor is 0 or NULL."""
-    return F.try_divide(col(a).cast("double"), col(b).cast("double"))
-
-
 def exact_mean(values) -> Column:
     """Mean of a bigint column as exact long sum / count (NULL when empty)."""
     v = col(values)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
@@ -37,10 +36,6 @@ MART_BUILDERS = (
 )
 
 
-class StagedChecksFailed(RuntimeError):
-    """Raised by callers that want a failing gate to fail the job."""
-
-
 @dataclass
 class RefreshResult:
     summary: DataFrame
@@ -93,16 +88,6 @@ def refresh_marts(
     return RefreshResult(summary, staged_failures, paths)
 
 
-def summary_frame(spark: SparkSession, rows: list) -> DataFrame:
-    return spark.createDataFrame(rows, REFRESH_SCHEMA)
-
-
-def failed_summary(spark: SparkSession, staged_failures: int) -> DataFrame:
-    return summary_frame(spark, [(name, False, None, staged_failures) for name, *_ in MART_BUILDERS]).withColumn(
-        "rows", F.lit(None).cast("bigint")
-    )
-
-
 def expose_views(spark: SparkSession, raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> None:
     """Register the staged and enriched layers as views, without storing them."""
     staged = stage_requests(raw, config)

@@ -43,7 +43,6 @@ def _field_type(name: str) -> T.DataType:
 
 
 RAW_SCHEMA = T.StructType([T.StructField(c, _field_type(c), True) for c in RAW_COLUMNS])
-REQUEST_SCHEMA = T.StructType([T.StructField(c, _field_type(c), True) for c in REQUEST_FIELDS])
 
 # Wire form: each fetched object is a flat map of strings.
 WIRE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in REQUEST_FIELDS])
@@ -55,17 +54,6 @@ STAGED_SCHEMA = T.StructType(
     ]
 )
 
-ENRICHED_EXTRA = T.StructType(
-    [
-        T.StructField("complaint_category", T.StringType(), True),
-        T.StructField("resolution_days", T.LongType(), True),
-        T.StructField("is_resolved", T.BooleanType(), True),
-        T.StructField("resolved_within_30_days", T.BooleanType(), True),
-        T.StructField("time_of_day", T.StringType(), True),
-        T.StructField("day_of_week", T.StringType(), True),
-    ]
-)
-
 REQUEST_PAGES_SCHEMA = T.StructType(
     [
         T.StructField("page_id", T.LongType(), True),

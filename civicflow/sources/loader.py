@@ -197,19 +197,6 @@ def _already_loaded(spark: SparkSession, root: str) -> DataFrame:
     return log.where(F.col("outcome") == "ok").select("year", "month", "runs").distinct()
 
 
-def latest_loaded_month(runs: DataFrame) -> tuple[int, int] | None:
-    """(year, month) of the most recent succeeded run, a default load target."""
-    row = (
-        runs.where(F.col("state") == SUCCEEDED)
-        .agg(F.max(F.struct("started_at", "run_id", "year", "month")).alias("r"))
-        .first()
-    )
-    if row is None or row.r is None:
-        return None
-    return int(row.r.year), int(row.r.month)
-
-
-
 def load_from_api(
     spark: SparkSession,
     url: str,
