@@ -58,7 +58,10 @@ def current_rows(spark: SparkSession, path: str, key, columns: list, schema: str
     """
     keys = _keys(key)
     snapshot, upto = _latest_snapshot(spark, path, schema)
-    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}/log").where(F.col("batch_id") > upto)
+    try:
+        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}/log").where(F.col("batch_id") > upto)
+    except AnalysisException:  # no batch has been written yet
+        log = spark.createDataFrame([], f"{schema}, batch_id bigint")
     rows = log if snapshot is None else snapshot.unionByName(log)
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("_r"))
     return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
@@ -70,7 +73,11 @@ def compact_batch_log(spark: SparkSession, path: str, key, columns: list, schema
     Returns that batch id.  Rerunning before new batches arrive rewrites the
     same snapshot with the same rows.
     """
-    upto = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}/log").agg(F.max("batch_id")).first()[0]
+    try:
+        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}/log")
+    except AnalysisException:  # no batch has been written yet
+        return -1
+    upto = log.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return -1
     state = current_rows(spark, path, key, columns, schema)

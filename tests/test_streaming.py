@@ -140,3 +140,11 @@ def test_continuous_latest_status_query_starts_and_stops(spark):
 
     got = {r.unique_key for r in current_rows(spark, f"{work}/out", "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA).collect()}
     assert got == {"k1", "k2"}
+
+
+def test_empty_feed_gives_an_empty_table(spark):
+    work = new_work_folder(spark, "test-stream")
+    source = f"{work}/source"
+    spark.createDataFrame([], STATUS_UPDATES_SCHEMA).write.parquet(f"{source}/wave=0")
+    assert FD.run_latest_status(spark, source, f"{work}/out", f"{work}/ckpt").count() == 0
+    assert compact_batch_log(spark, f"{work}/out", "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA) == -1
