@@ -268,12 +268,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
-    """One document of each component, that with the smallest id, with its columns.
+    """One document of each component, that with the smallest id (null last), with its columns.
 
     Texts without words all stay.  Of rows that repeat both id and text one stays.
     """
     found = near_copies(docs).where("n_shingles > 0")
-    first = found.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    first = found.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("kept"))
+    first = first.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     words = F.coalesce(F.col("doc.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_hash") == F.col("kept_hash"))

@@ -68,7 +68,7 @@ def _spans(text: Column, kind: str) -> Column:
 
 # What an unseen identifier may look like: at least four digits with few signs between, or a name at a host.
 INSTANCE = (
-    r"(?<![0-9])(?<![0-9][ ().-])[0-9](?:[ ().-]{0,2}+[0-9]){3,}+"
+    r"(?<![0-9])(?<![0-9][ ().-])\+?+[0-9](?:[ ().-]{0,2}+[0-9]){3,}+"
     r"|(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+"
 )
 CONTEXT = 40  # code points before and after an instance in which its neighbour words are looked for
