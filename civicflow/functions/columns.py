@@ -16,15 +16,20 @@ from civicflow.config import DEFAULT_CONFIG, HEAT_SEASON, NON_HEAT_SEASON, OTHER
 # Leading or trailing Unicode whitespace (tabs, line breaks, no-break spaces).
 _OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
 # Timestamp text as the source publishes it: yyyy-MM-ddTHH:mm:ss.SSS.
-_WIRE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_WIRE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 # Plain decimal text, optionally signed, with an optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def seconds_between(start, end) -> Column:
+    """Seconds from one zone-free time to another, whatever the session's time zone."""
+    return (col(end) - col(start)).cast("interval second").cast("decimal(20, 6)")
+
+
 def strip_outer_whitespace(c) -> Column:
     """Remove leading and trailing Unicode whitespace; NULL stays NULL."""
     return F.regexp_replace(col(c), _OUTER_WHITESPACE, "")

@@ -1,60 +1,50 @@
 """Streaming jobs over the status change feed.
 
-The feed is read as a stream of Parquet files in arrival (``received_at``)
-order.  Replays are exact copies, so they share their ``received_at``; a
-short watermark on that column lets ``dropDuplicatesWithinWatermark`` remove
-them with bounded state.  Event-time lateness (``observed_at``) is handled by
-the aggregations themselves, so no late update is lost unless a job asks for
-a watermark on event time.
+The feed is stored as it arrives: each micro-batch is written under its own number,
+so a batch replayed after a failure replaces its first attempt.  Replayed updates
+are exact copies with the same ``update_id``; they are merged when the table is read
+or compacted, however far apart they arrive, and no update is ever dropped for
+lateness.  Only the hourly counts, which must become final, use a watermark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions import columns as C
 from civicflow.schema import STATUS_UPDATES_SCHEMA
-from civicflow.streaming.sinks import BatchLogSink, current_rows
+from civicflow.streaming.sinks import BatchLogSink, compact_batch_log, current_rows
 
-LATEST_COLUMNS = ["update_id", "observed_at", "status", "status_clean", "closed_date", "updates"]
-LATEST_SCHEMA = (
-    "unique_key string, update_id bigint, observed_at timestamp_ntz, status string, "
-    "status_clean string, closed_date timestamp_ntz, updates bigint"
+UPDATE_COLUMNS = ["unique_key", "observed_at", "received_at", "status", "closed_date"]
+UPDATE_SCHEMA = (
+    "update_id bigint, unique_key string, observed_at timestamp_ntz, received_at timestamp_ntz, "
+    "status string, closed_date timestamp_ntz"
 )
-DAILY_COLUMNS = ["closures", "late_arrivals"]
-DAILY_SCHEMA = "day date, unique_key string, closures bigint, late_arrivals bigint"
 
 
-def read_feed(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The change feed as a stream, with a declared schema."""
-    return (
-        spark.readStream.schema(STATUS_UPDATES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The change feed as a stream, with a declared schema; by default a batch takes all new files."""
+    reader = spark.readStream.schema(STATUS_UPDATES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
-def without_replays(feed: DataFrame, replay_window: str = "1 day") -> DataFrame:
-    """Drop exact replays (same ``update_id``) with watermark-bounded state.
+def stored_updates(spark: SparkSession, output: str) -> DataFrame:
+    """Every update stored so far, replays merged."""
+    return current_rows(spark, output, "update_id", UPDATE_COLUMNS, UPDATE_SCHEMA)
 
-    The feed arrives in ``received_at`` order and a replay is an exact copy
-    (same ``received_at``), so a replay is always within the window of its
-    original.  Watermarks need zoned timestamps; the zone-free arrival time is
-    cast in the session zone, an order-preserving mapping.
-    """
-    arrival = feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return arrival.withWatermark("_arrival", replay_window).dropDuplicatesWithinWatermark(["update_id"]).drop("_arrival")
 
+def compact_updates(spark: SparkSession, output: str) -> int:
+    """Merge the stored batches into one snapshot; returns the last batch in it."""
+    return compact_batch_log(spark, output, "update_id", UPDATE_COLUMNS, UPDATE_SCHEMA)
 
-def latest_status_updates(feed: DataFrame) -> DataFrame:
-    """Per key: the latest update by (observed_at, update_id) and the update count.
 
-    ``max`` of the ordering struct picks the latest update however late it
-    arrives; state per key is one struct and one count.
-    """
+def latest_status_updates(updates: DataFrame) -> DataFrame:
+    """Per key: the latest update by (observed_at, update_id) and the number of updates."""
     latest = F.max(F.struct("observed_at", "update_id", "status", "closed_date")).alias("_u")
-    grouped = without_replays(feed).groupBy("unique_key").agg(latest, F.count(F.lit(1)).alias("updates"))
+    grouped = updates.groupBy("unique_key").agg(latest, F.count(F.lit(1)).alias("updates"))
     return grouped.select(
         "unique_key",
         F.col("_u.update_id").alias("update_id"),
@@ -66,24 +56,15 @@ def latest_status_updates(feed: DataFrame) -> DataFrame:
     )
 
 
-def daily_closures(feed: DataFrame) -> DataFrame:
-    """Closing updates per event day and request; late rows update earlier days.
-
-    State is two counters per (day, request), spread over the state store's
-    partitions, so a busy day never becomes one huge state row.  The daily
-    totals (closures, distinct requests, late arrivals) are a sum over these
-    rows, formed when the result is read.
-    """
-    closing = without_replays(feed).where(C.clean_status("status") == "closed")
+def daily_closures(updates: DataFrame) -> DataFrame:
+    """Closing updates per day of event time; late ones count for their own day."""
     day = F.to_date("observed_at")
     late = F.col("received_at") >= F.date_add(day, 1).cast("timestamp_ntz")
-    return closing.groupBy(day.alias("day"), "unique_key").agg(
-        F.count(F.lit(1)).alias("closures"),
-        F.count_if(late).alias("late_arrivals"),
+    per_request = (
+        updates.where(C.clean_status("status") == "closed")
+        .groupBy(day.alias("day"), "unique_key")
+        .agg(F.count(F.lit(1)).alias("closures"), F.count_if(late).alias("late_arrivals"))
     )
-
-
-def daily_totals(per_request: DataFrame) -> DataFrame:
     return per_request.groupBy("day").agg(
         F.sum("closures").cast("bigint").alias("closures"),
         F.count(F.lit(1)).alias("requests"),
@@ -91,26 +72,34 @@ def daily_totals(per_request: DataFrame) -> DataFrame:
     )
 
 
-def hourly_closures_watermarked(feed: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Hourly closing counts finalised by an event-time watermark.
+def _instant(c: str) -> Column:
+    """A zone-free time as the instant with that clock time in UTC, which watermarks need."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros((C.seconds_between(epoch, c) * 1_000_000).cast("bigint"))
 
-    Windows are emitted once the watermark on ``observed_at`` passes their
-    end; updates arriving later than ``lateness`` are dropped.
+
+def _clock_time(c: str) -> Column:
+    """The inverse of :func:`_instant`."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=(F.unix_micros(c) / 1_000_000).cast("decimal(18, 6)"))
+
+
+def final_hourly_closures(feed: DataFrame, lateness: str = "2 days") -> DataFrame:
+    """Closing updates per hour and request, emitted once when the hour is final.
+
+    An update is too late if it was received ``lateness`` or more after the end of
+    its hour, which depends on the update alone and not on how arrivals are split
+    into batches.  In arrival order the watermark can't pass the hour of an update
+    that is in time.
     """
-    closing = (
-        feed.where(C.clean_status("status") == "closed")
-        .withColumn("_event", F.col("observed_at").cast("timestamp"))
-        .withWatermark("_event", lateness)
-        .dropDuplicatesWithinWatermark(["update_id"])
-    )
-    counts = closing.groupBy(F.window("_event", "1 hour")).agg(
-        F.count(F.lit(1)).alias("closures"), F.approx_count_distinct("unique_key").alias("approx_requests")
-    )
+    hour = F.window("_event", "1 hour")
+    in_time = (F.col("observed_at") <= F.col("received_at")) & (_instant("received_at") < F.col("_hour.end") + F.expr(f"INTERVAL '{lateness}'"))
+    closing = feed.where(C.clean_status("status") == "closed").withColumn("_event", _instant("observed_at"))
+    closing = closing.withColumn("_hour", F.struct((F.date_trunc("hour", "_event") + F.expr("INTERVAL '1 hour'")).alias("end")))
+    counted = closing.where(in_time).withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["update_id"])
+    counts = counted.groupBy(hour, "unique_key").agg(F.count(F.lit(1)).alias("closures"))
     return counts.select(
-        F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
-        "closures",
-        "approx_requests",
+        _clock_time("window.start").alias("hour_start"), _clock_time("window.end").alias("hour_end"), "unique_key", "closures"
     )
 
 
@@ -121,34 +110,34 @@ def run_to_end(query_builder, checkpoint: str):
     return query
 
 
-def latest_status_writer(spark: SparkSession, source: str, output: str):
-    """Stream writer maintaining the latest-status batch log at ``output``."""
-    stream = latest_status_updates(read_feed(spark, source))
-    return stream.writeStream.outputMode("update").foreachBatch(BatchLogSink(output))
+def update_writer(spark: SparkSession, source: str, output: str):
+    """Stream writer that stores the feed's updates at ``output``."""
+    updates = read_feed(spark, source).select("update_id", *UPDATE_COLUMNS)
+    return updates.writeStream.foreachBatch(BatchLogSink(output))
 
 
-def start_latest_status(spark: SparkSession, source: str, output: str, checkpoint: str, every: str = "1 minute"):
-    """Run the latest-status stream continuously; returns the StreamingQuery."""
-    return latest_status_writer(spark, source, output).option("checkpointLocation", checkpoint).trigger(
-        processingTime=every
-    ).start()
+def start_storing_updates(spark: SparkSession, source: str, output: str, checkpoint: str, every: str = "1 minute"):
+    """Store the feed continuously; returns the StreamingQuery."""
+    return update_writer(spark, source, output).option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
 
 
 def run_latest_status(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
-    """Process all available feed files into the latest-status table."""
-    run_to_end(latest_status_writer(spark, source, output), checkpoint)
-    return current_rows(spark, output, "unique_key", LATEST_COLUMNS, LATEST_SCHEMA)
+    """Store all available feed files; return the latest status of every request."""
+    run_to_end(update_writer(spark, source, output), checkpoint)
+    return latest_status_updates(stored_updates(spark, output))
 
 
 def run_daily_closures(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
-    stream = daily_closures(read_feed(spark, source))
-    run_to_end(stream.writeStream.outputMode("update").foreachBatch(BatchLogSink(output)), checkpoint)
-    return daily_totals(current_rows(spark, output, ["day", "unique_key"], DAILY_COLUMNS, DAILY_SCHEMA))
+    """Store all available feed files; return the closures of every day."""
+    run_to_end(update_writer(spark, source, output), checkpoint)
+    return daily_closures(stored_updates(spark, output))
 
 
 def run_watermarked_closures(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
-    stream = hourly_closures_watermarked(read_feed(spark, source))
+    """Process all available feed files, in arrival order; return the hours that are final."""
+    stream = final_hourly_closures(read_feed(spark, source))
     run_to_end(stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
-    return spark.read.schema(
-        "hour_start timestamp_ntz, hour_end timestamp_ntz, closures bigint, approx_requests bigint"
-    ).parquet(output)
+    final = spark.read.schema("hour_start timestamp_ntz, hour_end timestamp_ntz, unique_key string, closures bigint").parquet(output)
+    return final.groupBy("hour_start", "hour_end").agg(
+        F.sum("closures").cast("bigint").alias("closures"), F.count(F.lit(1)).alias("requests")
+    )

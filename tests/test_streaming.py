@@ -11,7 +11,6 @@ from civicflow.sources import pages as PG
 from civicflow.sources.tables import new_work_folder
 from civicflow.streaming import feed as FD
 from civicflow.streaming import pages as SP
-from civicflow.streaming.sinks import compact_batch_log
 from tests.compare import spark_rows
 from tests.pages import FetchLog, request_object
 
@@ -71,7 +70,7 @@ def test_latest_status_survives_restart(spark):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     _write_wave(spark, source, 0, WAVE_1)
     FD.run_latest_status(spark, source, out, ckpt)
-    compacted_at = compact_batch_log(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)
+    compacted_at = FD.compact_updates(spark, out)
     assert compacted_at >= 0
     _write_wave(spark, source, 1, WAVE_2)
     result = FD.run_latest_status(spark, source, out, ckpt)
@@ -119,26 +118,22 @@ def test_compaction_keeps_the_current_rows(spark):
     _write_wave(spark, source, 0, WAVE_1)
     _write_wave(spark, source, 1, WAVE_2)
     before = spark_rows(FD.run_latest_status(spark, source, out, ckpt))
-    first = compact_batch_log(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)
-    again = compact_batch_log(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)
+    first = FD.compact_updates(spark, out)
+    again = FD.compact_updates(spark, out)
     assert first == again
-    from civicflow.streaming.sinks import current_rows
-
-    assert spark_rows(current_rows(spark, out, "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA)) == before
+    assert spark_rows(FD.latest_status_updates(FD.stored_updates(spark, out))) == before
 
 
 def test_continuous_latest_status_query_starts_and_stops(spark):
     work = new_work_folder(spark, "test-stream")
     source = f"{work}/source"
     _write_wave(spark, source, 0, WAVE_1)
-    query = FD.start_latest_status(spark, source, f"{work}/out", f"{work}/ckpt", every="1 second")
+    query = FD.start_storing_updates(spark, source, f"{work}/out", f"{work}/ckpt", every="1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    from civicflow.streaming.sinks import current_rows
-
-    got = {r.unique_key for r in current_rows(spark, f"{work}/out", "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA).collect()}
+    got = {r.unique_key for r in FD.stored_updates(spark, f"{work}/out").collect()}
     assert got == {"k1", "k2"}
 
 
@@ -147,4 +142,33 @@ def test_empty_feed_gives_an_empty_table(spark):
     source = f"{work}/source"
     spark.createDataFrame([], STATUS_UPDATES_SCHEMA).write.parquet(f"{source}/wave=0")
     assert FD.run_latest_status(spark, source, f"{work}/out", f"{work}/ckpt").count() == 0
-    assert compact_batch_log(spark, f"{work}/out", "unique_key", FD.LATEST_COLUMNS, FD.LATEST_SCHEMA) == -1
+    assert FD.stored_updates(spark, f"{work}/out").count() == 0
+
+
+def test_a_feed_file_delivered_ten_days_late_counts(spark):
+    work = new_work_folder(spark, "test-stream")
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    _write_wave(spark, source, 0, [_update(20, "new", 300, 300, "Open")])
+    FD.run_latest_status(spark, source, out, ckpt)
+    _write_wave(spark, source, 1, WAVE_1)
+    got = {r.unique_key: r.updates for r in FD.run_latest_status(spark, source, out, ckpt).collect()}
+    assert got == {"new": 1, "k1": 2, "k2": 1}
+
+
+def test_final_hours_do_not_depend_on_batches_or_time_zone(spark):
+    # Hours after T0. Id 3 is received just in time, id 4 exactly two days after its hour ends.
+    feed = [
+        _update(1, "a", 0.5, 1, "Closed"), _update(1, "a", 0.5, 1, "Closed"), _update(2, "a", 0.6, 2, "closed "), _update(3, "b", 0.1, 48.9, "CLOSED"),
+        _update(4, "c", 0.1, 49, "Closed"), _update(5, "d", 60, 59, "Closed"), _update(6, "e", 52, 52, "Closed"), _update(7, "f", 2, 3, "Open"),
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session, cut in (("UTC", 4), ("America/New_York", 2)):
+            spark.conf.set("spark.sql.session.timeZone", session)
+            work = new_work_folder(spark, "test-stream")
+            for wave, rows in enumerate((feed[:cut], feed[cut:])):
+                _write_wave(spark, f"{work}/source", wave, rows)
+                result = FD.run_watermarked_closures(spark, f"{work}/source", f"{work}/out", f"{work}/ckpt")
+            assert [tuple(r) for r in result.collect()] == [(T0, T0 + dt.timedelta(hours=1), 3, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
