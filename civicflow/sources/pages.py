@@ -29,18 +29,21 @@ PARSED_FIELDS = (
 def with_page_checks(pages: DataFrame) -> DataFrame:
     """Add ``_objects`` (parsed array), ``good`` and ``reason`` to every page.
 
-    ``json_array_length`` is NULL unless the body is a complete JSON array,
-    and the parsed array must hold exactly that many non-NULL objects.
+    Spark's JSON functions stop at the end of the first value, so text after it
+    would go unnoticed.  Wrapped as the only element of an array, a body counts as
+    one value only if nothing but white space follows it; wrapped as the only value
+    of an object, it must leave that object with one key.  The parsed array must
+    then hold as many objects as the body has elements.
     """
     body = F.col("body")
-    parsed = pages.withColumns(
-        {"_objects": F.from_json(body, WIRE_ARRAY, {"mode": "PERMISSIVE"}), "_length": F.json_array_length(body)}
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    alone = F.size(F.json_object_keys(F.concat(F.lit('{"p":'), body, F.lit("}")))) == 1
+    # Generators are evaluated once, so filters on the array don't parse the body again.
+    parsed = pages.withColumn("_length", F.when(single & alone, F.json_array_length(body))).withColumn(
+        "_objects", F.explode(F.array(F.from_json(body, WIRE_ARRAY, {"mode": "PERMISSIVE"})))
     )
-    trimmed = F.trim(body)
     well_formed = (
-        trimmed.startswith("[")
-        & trimmed.endswith("]")
-        & F.col("_length").isNotNull()
+        F.col("_length").isNotNull()
         & F.col("_objects").isNotNull()
         & (F.size("_objects") == F.col("_length"))
         & F.forall("_objects", lambda o: o.isNotNull())
