@@ -126,6 +126,26 @@ def month_bytes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _write_slots(df: DataFrame, sizes: DataFrame, target: str) -> None:
+    """Write months as ``_slots`` files each, replacing only the months in ``df``."""
+    slot = F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("_slots"))
+    slotted = df.join(sizes, ["year", "month"]).withColumn("_slot", slot)
+    (
+        with_folder_labels(slotted.repartition("year", "month", "_slot").drop("_slots", "_slot"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year", "month")
+        .parquet(target)
+    )
+
+
+def _point_table(spark: SparkSession, table: str, months: list, root: str) -> None:
+    for r in months:
+        folder = f"{root}/year={r.year}/month={r.month:02d}"
+        spark.sql(f"ALTER TABLE {table} PARTITION (year={r.year}, month={r.month}) SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
 def compact_lake(
     spark: SparkSession,
     root: str,
@@ -134,42 +154,33 @@ def compact_lake(
     target_bytes: int = 256 * 1024 * 1024,
     months: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
-    """Rewrite every month of the table ``table`` over ``root`` into few files.
+    """Rewrite every month of the lake at ``root`` into few files.
 
     Each month gets ``ceil(bytes / target)`` output slots; rows go to a slot by
     a hash of the whole row, and rows are shuffled on (year, month, slot), so
-    each slot is one task writing one file.  The new files are written to a
-    versioned folder first; only when that job has committed does each
-    month's catalog partition switch its location, an atomic metadata change,
-    so readers of the table never see a month twice or empty.  ``months``
-    limits a run to some months (the scan then prunes every other partition),
-    so a large lake can be compacted incrementally.
+    each slot is one task writing one file.  The new files are first written as a
+    complete copy beside the lake.  ``table``, which is registered over the lake,
+    reads that copy while the months in the lake itself are replaced, and then
+    the lake again.  So its readers never see a month twice or empty, and loads,
+    compaction and readers all work on the same folders.  ``months`` limits a run
+    to some months, so a large lake can be compacted incrementally.
     """
+    root = root.rstrip("/")
     sizes = month_bytes(spark, root)
-    current = spark.table(table).select(*RAW_COLUMNS)
+    current = read_lake(spark, root)
     if months is not None:
         wanted = F.lit(False)
         for y, m in months:
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
         sizes, current = sizes.where(wanted), current.where(wanted)
-    sizes = sizes.select(
-        "year", "month", F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("int").alias("_slots")
-    )
-    slot = F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("_slots"))
-    target = f"{root.rstrip('/')}/_compacted/{version}"
-    # One row per lake month: bounded by the calendar, so safe to broadcast.
-    slotted = current.join(F.broadcast(sizes), ["year", "month"]).withColumn("_slot", slot)
-    (
-        with_folder_labels(slotted.repartition("year", "month", "_slot").drop("_slots", "_slot"))
-        .write.mode("overwrite")
-        .partitionBy("year", "month")
-        .parquet(target)
-    )
-    written = read_lake(spark, target).select("year", "month").distinct().collect()
-    for r in written:
-        spark.sql(
-            f"ALTER TABLE {table} PARTITION (year={r.year}, month={r.month}) "
-            f"SET LOCATION '{target}/year={r.year}/month={r.month:02d}'"
-        )
-    spark.catalog.refreshTable(table)
+    slots = F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("int")
+    # One row a month, fixed before the lake's files change.
+    chosen = sizes.select("year", "month", slots.alias("_slots")).collect()
+    if chosen:
+        sizes = spark.createDataFrame(chosen, "year bigint, month bigint, _slots int")
+        copy = f"{root}/_compacted/{version}"
+        _write_slots(current, sizes, copy)
+        _point_table(spark, table, chosen, copy)
+        _write_slots(read_lake(spark, copy), sizes, root)
+        _point_table(spark, table, chosen, root)
     return spark.table(table).select(*RAW_COLUMNS)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.sources import lake as L
 from civicflow.sources.api import fetch_months, typed_month_rows
-from civicflow.sources.loadlog import SUCCEEDED, month_calendar, slice_runs
-from civicflow.sources.pages import as_raw_rows, typed_fields, with_page_checks
+from civicflow.sources.loadlog import SUCCEEDED, month_calendar, resume_backfill, slice_runs
+from civicflow.sources.pages import as_raw_rows, page_objects, typed_fields, with_page_checks
 from civicflow.sources.tables import ensure_checkpoint_dir
 
 LOAD_LOG_SCHEMA = (
@@ -39,10 +38,6 @@ class MonthPlan:
 
     months: DataFrame  # year, month, outcome, objects, runs
     rows: DataFrame  # raw rows of the months whose outcome is ok
-    parsed: DataFrame  # checked pages of the used runs, persisted once
-
-    def release(self) -> None:
-        self.parsed.unpersist()
 
 
 def plan_months(runs: DataFrame, pages: DataFrame, months: DataFrame) -> MonthPlan:
@@ -56,14 +51,7 @@ def plan_months(runs: DataFrame, pages: DataFrame, months: DataFrame) -> MonthPl
     used = slices.where(F.col("latest_ok").isNotNull()).select(
         "year", "month", "slice_id", F.col("latest_ok.run_id").alias("run_id")
     )
-    # Bodies are parsed once: both the outcome and the rows read this.  It
-    # spills to disk when large and is recomputed from its lineage if an
-    # executor holding part of it is lost.
-    checked = (
-        with_page_checks(pages.join(used.select("run_id"), "run_id", "left_semi"))
-        .select("run_id", "good", "_objects")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    checked = with_page_checks(pages.join(used.select("run_id"), "run_id", "left_semi"))
     per_run = checked.groupBy("run_id").agg(
         F.count_if(~F.col("good")).alias("bad_pages"),
         F.coalesce(F.sum(F.when(F.col("good"), F.size("_objects"))), F.lit(0)).alias("objects"),
@@ -89,14 +77,13 @@ def plan_months(runs: DataFrame, pages: DataFrame, months: DataFrame) -> MonthPl
     status = months.join(per_month, ["year", "month"], "left").select(
         "year", "month", outcome.alias("outcome"), F.coalesce("objects", F.lit(0)).cast("bigint").alias("objects"), "runs"
     )
+    # One row a month: kept, so that writing the rows doesn't check all pages again.
+    ensure_checkpoint_dir(runs.sparkSession)
+    status = status.checkpoint()
     ok_runs = used.join(status.where(F.col("outcome") == "ok").select("year", "month"), ["year", "month"], "left_semi")
-    objects = (
-        checked.where(F.col("good"))
-        .join(ok_runs, "run_id")
-        .select("year", "month", F.explode("_objects").alias("_o"))
-    )
+    objects = page_objects(pages.join(ok_runs, "run_id"), ("year", "month"))
     rows = as_raw_rows(objects.select("year", "month", *typed_fields("_o")), F.col("year"), F.col("month"))
-    return MonthPlan(status, rows, checked)
+    return MonthPlan(status, rows)
 
 
 def _record(spark: SparkSession, root: str, status: DataFrame) -> None:
@@ -138,15 +125,12 @@ def load_month(
         raise ValueError("year and month must be integers with month in 1-12")
     months = spark.createDataFrame([(year, month)], "year bigint, month bigint")
     plan = plan_months(runs, pages, months)
-    try:
-        status = plan.months.first()
-        _record(spark, root, plan.months)
-        if status.outcome in ("missing_slice", "bad_page"):
-            raise LoadError(f"{year}-{month:02d}: {status.outcome}")
-        if status.outcome == "ok":
-            L.write_months(plan.rows, root)
-    finally:
-        plan.release()
+    outcome = plan.months.first().outcome
+    if outcome == "ok":
+        L.write_months(plan.rows, root)
+    _record(spark, root, plan.months)  # only now: a month counts as loaded once its rows are stored
+    if outcome in ("missing_slice", "bad_page"):
+        raise LoadError(f"{year}-{month:02d}: {outcome}")
     return L.read_lake_month(spark, root, year, month)
 
 
@@ -157,37 +141,44 @@ def backfill(
     root: str,
     as_of: _dt.date | None = None,
     config: PipelineConfig = DEFAULT_CONFIG,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Reload every completed month since the history start; return the lake.
 
-    Months are planned together in one distributed pass, then written and
-    committed one calendar year at a time, so a failure keeps the years
-    already written.  A month whose used runs were already loaded (per the
-    load log) is skipped, so a rerun after a failure redoes only the rest.
-    Failing months keep their rows and do not stop the others.
+    Pages are checked in one pass.  Then each calendar year is parsed, written into
+    the lake and logged before the next one starts, so a failure keeps the years
+    already written, and a rerun skips months whose used runs the log has as loaded.
+    Failing months keep their rows and do not stop the others.  ``only`` limits the
+    run to some months, such as those that :func:`resume_backfill` lists.
     """
     as_of = as_of or config.as_of
     months = month_calendar(spark, config.history_start, as_of)
+    if only is not None:
+        months = months.join(only, ["year", "month"], "left_semi")
     plan = plan_months(runs, pages, months)
-    incoming = f"{root.rstrip('/')}/_incoming-{_dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    ensure_checkpoint_dir(spark)
-    status = plan.months.checkpoint()
-    done = _already_loaded(spark, root)
-    todo = status.where(F.col("outcome") == "ok").join(done, ["year", "month", "runs"], "left_anti")
-    rows = plan.rows.join(todo.select("year", "month"), ["year", "month"], "left_semi")
-    L.with_folder_labels(rows).hint("rebalance", "year", "month").write.mode("overwrite").partitionBy(
-        "year", "month"
-    ).parquet(incoming)
-    plan.release()
-    staged = L.read_lake(spark, incoming)
-    years = [r.year for r in todo.select("year").distinct().orderBy("year").collect()]
-    for year in years:
-        L.write_months(staged.where(F.col("year") == year), root)
-        _record(spark, root, todo.where(F.col("year") == year))
-    _record(spark, root, status.where(F.col("outcome") != "ok"))
+    _record(spark, root, plan.months.where(F.col("outcome") != "ok"))
+    todo = plan.months.where(F.col("outcome") == "ok").join(_already_loaded(spark, root), ["year", "month", "runs"], "left_anti")
+    todo = todo.checkpoint()
+    for year in [r.year for r in todo.select("year").distinct().orderBy("year").collect()]:
+        due = todo.where(F.col("year") == year)
+        L.write_months(plan.rows.join(due.select("year", "month"), ["year", "month"], "left_semi"), root)
+        _record(spark, root, due)
     return L.read_lake(spark, root)
 
 
+def finish_backfill(
+    spark: SparkSession,
+    runs: DataFrame,
+    pages: DataFrame,
+    root: str,
+    as_of: _dt.date | None = None,
+    config: PipelineConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """After new fetches, load only the months that a stopped backfill left open."""
+    open_months = resume_backfill(spark, runs, L.read_lake(spark, root), as_of, config)
+    return backfill(spark, runs, pages, root, as_of, config, only=open_months)
+
+
 def _already_loaded(spark: SparkSession, root: str) -> DataFrame:
     """Months whose recorded successful load used exactly the given runs."""
     try:
@@ -254,5 +245,4 @@ def latest_loadable_month(spark: SparkSession, runs: DataFrame, pages: DataFrame
     status = plan.months.where(F.col("outcome") == "ok")
     latest = runs.where(F.col("state") == SUCCEEDED).groupBy("year", "month").agg(F.max("started_at").alias("_at"))
     row = status.join(latest, ["year", "month"]).orderBy(F.desc("_at"), F.desc("year"), F.desc("month")).first()
-    plan.release()
     return None if row is None else (int(row.year), int(row.month))

@@ -196,11 +196,62 @@ def test_lake_round_trip_and_registration(spark):
     assert spark_rows(table) == spark_rows(df)
     compacted = L.compact_lake(spark, root, "test_lake_table", "v1")
     assert spark_rows(compacted) == spark_rows(df)
-    sizes = {(r.year, r.month): r.files for r in L.month_bytes(spark, f"{root}/_compacted/v1").collect()}
+    sizes = {(r.year, r.month): r.files for r in L.month_bytes(spark, root).collect()}
     assert sizes == {(2020, 1): 1, (2020, 11): 1}
+    # A reload after compaction shows by name and by path, and so after the next compaction.
+    new = raw_frame(spark, [dict(unique_key="c", created_date="2020-11-04 10:00", month=11)])
+    expected = spark_rows(df.where("month = 1").unionByName(new))
+    L.write_months(new, root)
+    spark.catalog.refreshTable("test_lake_table")
+    assert spark_rows(spark.table("test_lake_table")) == spark_rows(L.read_lake(spark, root)) == expected
     one = L.compact_lake(spark, root, "test_lake_table", "v2", months=[(2020, 11)])
-    assert spark_rows(one) == spark_rows(df)
-    assert {(r.year, r.month) for r in L.month_bytes(spark, f"{root}/_compacted/v2").collect()} == {(2020, 11)}
+    assert spark_rows(one) == spark_rows(L.read_lake(spark, root)) == expected
+
+
+def test_a_backfill_after_a_broken_write_loads_the_rest(spark, monkeypatch):
+    from civicflow.sources import loader as LD
+
+    log = FetchLog()
+    log.run(1, 1, 2020, 1, [request_object("a", "2020-01-05T10:00:00.000")])
+    log.run(2, 2, 2021, 1, [request_object("b", "2021-01-05T10:00:00.000")])
+    runs, pages = log.frames(spark)
+    root = f"{new_work_folder(spark, 'test-lake')}/requests"
+    old = [dict(unique_key="old", created_date="2021-01-02 10:00", year=2021), dict(unique_key="kept", created_date="2022-01-02 10:00", year=2022)]
+    L.import_into_lake(raw_frame(spark, old), root)
+    write, written = L.write_months, []
+
+    def breaks_once(rows, target):
+        if written == [1]:
+            written.append("broken")
+            raise OSError("made-up storage failure")
+        write(rows, target)
+        written.append(1)
+
+    monkeypatch.setattr(L, "write_months", breaks_once)
+    with pytest.raises(OSError):
+        LD.backfill(spark, runs, pages, root, dt.date(2021, 6, 1))
+    assert {r.unique_key for r in L.read_lake(spark, root).collect()} == {"a", "old", "kept"}
+    again = LD.backfill(spark, runs, pages, root, dt.date(2021, 6, 1))
+    assert {r.unique_key for r in again.collect()} == {"a", "b", "kept"}
+    assert written == [1, "broken", 1]  # the finished year isn't loaded twice
+
+
+def test_only_whole_arrays_of_objects_are_good_pages(spark):
+    # Made-up bodies with text before, after or inside the array.
+    good = ['[{"unique_key": "a"}]', '[{"unique_key": "a"}]\n', ' [{"unique_key": "a"}] ', "[]"]
+    bad = ["[{}][{}]", "[{}] junk ]", "[{}],[{}]", '[{}],"q":[{}]', "[{}", "[null]", "[1]", "{}", "", "x", "[{}]]", '"[]"']
+    log = FetchLog()
+    for i, body in enumerate(good + bad):
+        log.run(i, i, 2021, 3, [], bodies=[body])
+    _, pages = log.frames(spark)
+    assert {r.run_id for r in PG.quarantine_bad_pages(pages).collect()} == set(range(len(good), len(good + bad)))
+
+
+def test_field_text_with_a_final_line_break_is_no_value(spark):
+    log = FetchLog()
+    log.run(1, 1, 2021, 3, [request_object("a", "2021-03-01T00:00:00.000\n", latitude="40.7\n", longitude="-73.9")])
+    row = PG.parse_pages(log.frames(spark)[1]).first()
+    assert (row.created_date, row.latitude, row.longitude) == (None, None, -73.9)
 
 
 def test_month_without_a_field_reads_as_typed_null(spark):
