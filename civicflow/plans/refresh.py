@@ -18,7 +18,7 @@ from civicflow.operators import marts as M
 from civicflow.operators import quality as Q
 from civicflow.operators.staging import enrich, stage_requests
 from civicflow.schema import RAW_COLUMNS
-from civicflow.sources.warehouse import read_partitioned_table, replace_partitioned_table
+from civicflow.sources.warehouse import publish_version, read_partitioned_table, write_version
 
 REFRESH_SCHEMA = T.StructType(
     [
@@ -57,32 +57,29 @@ def refresh_marts(
 ) -> RefreshResult:
     """Stage, enrich, check, then replace the three marts under ``warehouse``.
 
-    When any staged check fails no mart is written or changed.  Mart checks
-    run on the stored tables after the write and are stored beside them.
+    When any staged check fails no mart is written or changed.  The marts switch to
+    their new versions only when all three are complete.  The quality report is
+    stored on every run, so it always tells of the latest one.
     """
     enriched = materialize_enriched(spark, raw, f"{warehouse}/_enriched", config)
-    staged_report = Q.run_checks(enriched.select(*RAW_COLUMNS), Q.STAGED_CHECKS)
-    staged_failures = Q.total_failures(staged_report)
-
-    rows, paths, stored = [], {}, {}
-    for name, build, _checks, columns in MART_BUILDERS:
-        path = f"{warehouse}/{name}"
-        paths[name] = path
-        if staged_failures:
-            rows.append((name, False, None, staged_failures))
-            continue
-        mart = build(enriched, config)
-        replace_partitioned_table(mart, path, "year", M.MART_CLUSTERING[name], M.MART_SPLIT_KEYS.get(name, ()))
-        table = read_partitioned_table(spark, path, mart.schema).select(*columns)
-        stored[name] = table
-        rows.append((name, True, table.count(), staged_failures))
-
-    if len(stored) == len(MART_BUILDERS):
-        mart_reports = [Q.run_checks(stored[name], checks) for name, _b, checks, _c in MART_BUILDERS]
-        report = staged_report
-        for r in mart_reports:
-            report = report.unionByName(r)
-        report.write.mode("overwrite").parquet(f"{warehouse}/_quality_report")
+    report = Q.run_checks(enriched.select(*RAW_COLUMNS), Q.STAGED_CHECKS)
+    staged_failures = Q.total_failures(report)
+
+    paths = {name: f"{warehouse}/{name}" for name, *_ in MART_BUILDERS}
+    rows = [(name, False, None, staged_failures) for name in paths]
+    if not staged_failures:
+        rows, versions, schemas = [], {}, {}
+        for name, build, _checks, _columns in MART_BUILDERS:
+            mart = build(enriched, config)
+            versions[name] = write_version(mart, paths[name], "year", M.MART_CLUSTERING[name], M.MART_SPLIT_KEYS.get(name, ()))
+            schemas[name] = mart.schema
+        for name, version in versions.items():
+            publish_version(spark, paths[name], version)
+        for name, _build, checks, columns in MART_BUILDERS:
+            table = read_partitioned_table(spark, paths[name], schemas[name]).select(*columns)
+            rows.append((name, True, table.count(), staged_failures))
+            report = report.unionByName(Q.run_checks(table, checks))
+    report.write.mode("overwrite").parquet(f"{warehouse}/_quality_report")
 
     summary = spark.createDataFrame(rows, REFRESH_SCHEMA)
     return RefreshResult(summary, staged_failures, paths)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def clustered(df: DataFrame, partition_col: str, cluster_keys: tuple, split_keys: tuple = ()) -> DataFrame:
@@ -16,6 +19,25 @@ def clustered(df: DataFrame, partition_col: str, cluster_keys: tuple, split_keys
     return df.repartitionByRange(*keys, *split_keys).sortWithinPartitions(*keys, *split_keys)
 
 
+def write_version(
+    df: DataFrame,
+    path: str,
+    partition_col: str = "year",
+    cluster_keys: tuple = (),
+    split_keys: tuple = (),
+) -> str:
+    """Write a new version of the table at ``path`` beside the current one; return its name."""
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    clustered(df, partition_col, cluster_keys, split_keys).write.partitionBy(partition_col).parquet(f"{path}/{version}")
+    return version
+
+
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make a completely written version the one that readers of ``path`` get."""
+    row = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    row.coalesce(1).write.mode("append").parquet(f"{path}/_versions")
+
+
 def replace_partitioned_table(
     df: DataFrame,
     path: str,
@@ -23,20 +45,17 @@ def replace_partitioned_table(
     cluster_keys: tuple = (),
     split_keys: tuple = (),
 ) -> None:
-    """Fully replace the table at ``path``: stale partitions disappear.
+    """Replace the table at ``path`` as a whole.
 
-    Uses static overwrite mode explicitly, so a year that no longer has rows
-    is removed rather than kept from the previous version.
+    Readers keep the old version until the new one is complete, and a failed write
+    leaves it in place.  Old versions stay for storage lifecycle rules to expire.
     """
-    (
-        clustered(df, partition_col, cluster_keys, split_keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def read_partitioned_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a stored table back with its declared schema (partition column last)."""
-    return spark.read.schema(schema).parquet(path)
+    publish_version(df.sparkSession, path, write_version(df, path, partition_col, cluster_keys, split_keys))
+
+
+def read_partitioned_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The current version of a stored table, with its declared schema (partition column last) or that of its files."""
+    versions = spark.read.schema("version string, published_at timestamp").parquet(f"{path}/_versions")
+    current = versions.agg(F.max_by("version", "published_at").alias("version")).first().version
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/{current}")

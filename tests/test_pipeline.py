@@ -15,6 +15,7 @@ from civicflow.plans.entrypoints import validate_month_args
 from civicflow.plans.refresh import refresh_marts
 from civicflow.schema import RAW_COLUMNS
 from civicflow.sources.tables import new_work_folder, read_table
+from civicflow.sources.warehouse import read_partitioned_table
 from tests.compare import spark_rows
 
 
@@ -32,7 +33,7 @@ def test_refresh_writes_marts_when_checks_pass_and_is_repeatable(spark, folder):
     e = enrich(stage_requests(raw))
     assert first["heat_mart"].rows == M.heat_mart(e).count()
     assert first["geo_mart"].rows == M.geo_mart(e).count()
-    stored = spark.read.parquet(f"{warehouse}/heat_mart").select(*M.HEAT_MART_COLUMNS)
+    stored = read_partitioned_table(spark, f"{warehouse}/heat_mart").select(*M.HEAT_MART_COLUMNS)
     assert spark_rows(stored) == spark_rows(M.heat_mart(e))
     again = {r.mart: r.rows for r in refresh_marts(spark, raw, warehouse).summary.collect()}
     assert again == {m: r.rows for m, r in first.items()}
@@ -44,12 +45,32 @@ def test_failing_staged_check_leaves_marts_unchanged(spark, folder):
     warehouse = new_work_folder(spark, "test-warehouse")
     raw = clean_raw(spark, folder)
     refresh_marts(spark, raw, warehouse)
-    before = spark_rows(spark.read.parquet(f"{warehouse}/response_time_mart"))
+    before = spark_rows(read_partitioned_table(spark, f"{warehouse}/response_time_mart"))
     broken = raw.withColumn("status", F.when(F.col("month") == 5, F.lit("cancelled")).otherwise(F.col("status")))
     summary = refresh_marts(spark, broken, warehouse).summary.collect()
     assert all(not r.written and r.rows is None and r.staged_failures > 0 for r in summary)
-    after = spark_rows(spark.read.parquet(f"{warehouse}/response_time_mart"))
+    after = spark_rows(read_partitioned_table(spark, f"{warehouse}/response_time_mart"))
     assert before == after
+    report = spark.read.parquet(f"{warehouse}/_quality_report")
+    assert report.where(~F.col("passed")).count() > 0  # the stored report tells of the blocked run
+
+
+def test_a_failed_mart_write_leaves_all_marts_readable(spark, folder, monkeypatch):
+    from civicflow.plans import refresh as R
+
+    warehouse = new_work_folder(spark, "test-warehouse")
+    raw = clean_raw(spark, folder).limit(200)
+    refresh_marts(spark, raw, warehouse)
+    names = [name for name, *_ in R.MART_BUILDERS]
+    before = [spark_rows(read_partitioned_table(spark, f"{warehouse}/{name}")) for name in names]
+
+    def broken(enriched, config):
+        raise RuntimeError("made-up failure of the last mart")
+
+    monkeypatch.setattr(R, "MART_BUILDERS", (*R.MART_BUILDERS[:2], ("geo_mart", broken, *R.MART_BUILDERS[2][2:])))
+    with pytest.raises(RuntimeError):
+        refresh_marts(spark, raw.limit(20), warehouse)
+    assert before == [spark_rows(read_partitioned_table(spark, f"{warehouse}/{name}")) for name in names]
 
 
 def test_quality_report_has_27_checks_and_catches_each_kind(spark, folder):
