@@ -63,8 +63,7 @@ LAG_BUCKETS = (("lt_1m", None, 60), ("1m_1h", 60, 3600), ("1h_1d", 3600, 86400),
 
 def update_arrival_lag(updates: DataFrame) -> DataFrame:
     """How late updates arrive after they happen, in fixed buckets."""
-    lag = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("observed_at").cast("timestamp"))
-    seconds = lag / 1_000_000
+    seconds = C.seconds_between("observed_at", "received_at")
     bucket = None
     for label, lo, hi in LAG_BUCKETS:
         cond = seconds < hi if lo is None else (seconds >= lo if hi is None else (seconds >= lo) & (seconds < hi))

@@ -167,7 +167,7 @@ def heavy_hitter_locations_approx(
 NEIGHBOUR_OFFSETS = tuple((dl, dn) for dl in (-1, 0, 1) for dn in (-1, 0, 1))
 
 
-def hotspot_regions(cells: DataFrame, factor: float = 3.0, max_iterations: int = 500) -> DataFrame:
+def hotspot_regions(cells: DataFrame, factor: float = 3.0) -> DataFrame:
     """Connected regions of dense cells (8-neighbourhood) by label propagation.
 
     A cell is dense when its count is at least ``factor`` times the mean over
@@ -186,7 +186,7 @@ def hotspot_regions(cells: DataFrame, factor: float = 3.0, max_iterations: int =
     dense = cells.where(F.col("complaints") >= F.lit(factor * mean)).select("cell_lat", "cell_lon", "complaints").checkpoint()
     keys = dense.select("cell_lat", "cell_lon")
     labels = dense.select("cell_lat", "cell_lon", F.struct("cell_lat", "cell_lon").alias("label"))
-    for _ in range(max_iterations):
+    while True:
         proposals = labels.select(
             F.inline(
                 F.array(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.functions import columns as C
-from civicflow.sources.tables import broadcast_if_small
 from civicflow.operators.staging import HOUSING_TYPES_SQL, STAGED_CTE, WITH_ENRICHED, housing_only, timed_resolutions
 
 
@@ -272,7 +271,7 @@ def complaints_per_capita_by_zip(enriched: DataFrame, zip_areas: DataFrame, conf
     tables.
     """
     is_heat = F.col("complaint_type") == config.heat_type
-    known = broadcast_if_small(zip_areas.select("incident_zip"))
+    known = zip_areas.select("incident_zip")
     per_zip = (
         housing_only(enriched, config)
         .join(known, "incident_zip", "left_semi")

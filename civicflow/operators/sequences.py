@@ -5,8 +5,8 @@ Here each key is split into time buckets (for example a day): rows are
 hash-partitioned once by (key, bucket), the neighbour is looked up inside
 the bucket, and only the rows at a bucket edge take their neighbour from the
 adjacent non-empty bucket, found from a per-(key, bucket) summary that is
-small whatever the key's size.  Distinct-row de-duplication, the window and
-the summary all reuse that one partitioning.
+small whatever the key's size.  The window and the summary reuse that one
+partitioning.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ def _ordering_struct(order: list, carry: list) -> Column:
 def bucketed(df: DataFrame, key: str, bucket: Column, distinct: bool = False) -> DataFrame:
     """Add ``_bucket`` and hash-partition by (key, bucket), optionally dropping copies.
 
-    Dropping exact copies after the repartition needs no further shuffle:
-    (key, bucket) is a subset of the full-row grouping.
+    Copies are dropped first, and in every task before the shuffle, so a row
+    repeated many times never reaches one task.
     """
-    b = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
-    return b.dropDuplicates() if distinct else b
+    rows = df.dropDuplicates() if distinct else df
+    return rows.withColumn("_bucket", bucket).repartition(key, "_bucket")
 
 
 def with_previous(b: DataFrame, key: str, order: list, carry: list, prefix: str = "prev_") -> DataFrame:

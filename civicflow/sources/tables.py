@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicflow.schema import TABLE_SCHEMAS
 
@@ -44,11 +43,3 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared root for one run."""
     return f"{shared_root(spark)}/civicflow/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    The count is one small job over a lookup table; beyond the bound the
-    join is left to the planner (sort-merge, or a runtime switch by AQE).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
