@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.text import LOWER, NOT_WHITE, Texts, run_hashes, slices
-from civicflow.llm.training import labelled_texts
+from civicflow.llm.training import MOST_LABELLED, labelled_texts
 
 SHRINKAGE = 0.1
 FURTHEST = 3.0  # standard deviations that one statistic may stray, so that no single one decides alone
@@ -122,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
             rows = [row for part in slices(batch.column("text")) for row in document_counts(part).tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column("label")], names=["row", "label"])
 
-    found = labelled_texts(docs, labels, "quality").mapInArrow(measure, "row array<double>, label int").collect()
+    found = labelled_texts(docs, labels, "quality").mapInArrow(measure, "row array<double>, label int").limit(MOST_LABELLED).collect()
     return QuadraticDiscriminant.fit(np.array([r["row"] for r in found]), np.array([r["label"] for r in found]))
 
 

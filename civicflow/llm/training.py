@@ -14,7 +14,7 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = MOST_LABELLED) -> DataFrame:
-    """``text`` and ``label`` of at most ``most`` labelled documents that aren't held out.
+    """``text`` and ``label`` of the documents of at most ``most`` labels that aren't held out.
 
     The labels are chosen by the hash of their document's id, so a rerun picks the
     same.  They are few enough to broadcast, and the texts stay where they are.
@@ -22,4 +22,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = M
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")))
     chosen = usable.select(F.col("doc_id").alias("labelled"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("labelled"), "labelled", "label").limit(most)
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "label").limit(most)
+    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "label")
