@@ -37,7 +37,17 @@ class MonthPlan:
     """Per-month outcome of a fetch: ``ok``, ``empty``, ``no_runs`` or a failure."""
 
     months: DataFrame  # year, month, outcome, objects, runs
-    rows: DataFrame  # raw rows of the months whose outcome is ok
+    used: DataFrame  # the run that each slice loads
+    pages: DataFrame
+
+    def rows(self, months: DataFrame | None = None) -> DataFrame:
+        """Raw rows of the months whose outcome is ok, or of some of them; only their pages are parsed."""
+        ok = self.months.where(F.col("outcome") == "ok").select("year", "month")
+        if months is not None:
+            ok = ok.join(months, ["year", "month"], "left_semi")
+        runs = self.used.join(ok, ["year", "month"], "left_semi").select("run_id", "year", "month")
+        objects = page_objects(self.pages.join(runs, "run_id"), ("year", "month"))
+        return as_raw_rows(objects.select("year", "month", *typed_fields("_o")), F.col("year"), F.col("month"))
 
 
 def plan_months(runs: DataFrame, pages: DataFrame, months: DataFrame) -> MonthPlan:
@@ -80,10 +90,7 @@ def plan_months(runs: DataFrame, pages: DataFrame, months: DataFrame) -> MonthPl
     # One row a month: kept, so that writing the rows doesn't check all pages again.
     ensure_checkpoint_dir(runs.sparkSession)
     status = status.checkpoint()
-    ok_runs = used.join(status.where(F.col("outcome") == "ok").select("year", "month"), ["year", "month"], "left_semi")
-    objects = page_objects(pages.join(ok_runs, "run_id"), ("year", "month"))
-    rows = as_raw_rows(objects.select("year", "month", *typed_fields("_o")), F.col("year"), F.col("month"))
-    return MonthPlan(status, rows)
+    return MonthPlan(status, used, pages)
 
 
 def _record(spark: SparkSession, root: str, status: DataFrame) -> None:
@@ -127,7 +134,7 @@ def load_month(
     plan = plan_months(runs, pages, months)
     outcome = plan.months.first().outcome
     if outcome == "ok":
-        L.write_months(plan.rows, root)
+        L.write_months(plan.rows(), root)
     _record(spark, root, plan.months)  # only now: a month counts as loaded once its rows are stored
     if outcome in ("missing_slice", "bad_page"):
         raise LoadError(f"{year}-{month:02d}: {outcome}")
@@ -161,7 +168,7 @@ def backfill(
     todo = todo.checkpoint()
     for year in [r.year for r in todo.select("year").distinct().orderBy("year").collect()]:
         due = todo.where(F.col("year") == year)
-        L.write_months(plan.rows.join(due.select("year", "month"), ["year", "month"], "left_semi"), root)
+        L.write_months(plan.rows(due), root)
         _record(spark, root, due)
     return L.read_lake(spark, root)
 
