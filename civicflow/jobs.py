@@ -18,6 +18,7 @@ from civicflow.operators import changefeed as CF
 from civicflow.operators import dashboard as D
 from civicflow.operators import geo as G
 from civicflow.operators import marts as M
+from civicflow.operators import outcomes as O
 from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
 from civicflow.operators.forecast import forecast
@@ -480,3 +481,21 @@ def response_time_mart_current(spark: SparkSession, folder: str) -> DataFrame:
     """
     merged = CF.merge_status_updates(stage_requests(spark, folder), _updates(spark, folder))
     return M.response_time_mart(enrich(merged))
+
+
+# --- outcomes ----------------------------------------------------------------
+
+
+def borough_gap_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """Why some boroughs wait longer: their mix of complaints, or slower handling."""
+    return O.borough_gap_explained(enriched(spark, folder))
+
+
+def time_to_close_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of complaints still open after each number of days, per borough and category."""
+    return O.time_to_close_curve(enriched(spark, folder))
+
+
+def closures_followed_by_repeat(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing texts by how often the complaint comes back within 30 days."""
+    return O.closures_followed_by_repeat(enriched(spark, folder))

@@ -9,6 +9,7 @@ from civicflow.operators import audits as A
 from civicflow.operators import changefeed as CF
 from civicflow.operators import dashboard as D
 from civicflow.operators import geo as G
+from civicflow.operators import outcomes as O
 from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
 from civicflow.plans import refresh as R
@@ -80,6 +81,9 @@ CASES = [
     ("refresh_marts", R.REFRESH_MARTS_SQL),
     ("mart_consistency_check", Q.MART_CONSISTENCY_CHECK_SQL),
     ("response_time_mart_current", CF.RESPONSE_TIME_MART_CURRENT_SQL),
+    ("borough_gap_explained", O.BOROUGH_GAP_EXPLAINED_SQL),
+    ("time_to_close_curve", O.TIME_TO_CLOSE_CURVE_SQL),
+    ("closures_followed_by_repeat", O.CLOSURES_FOLLOWED_BY_REPEAT_SQL),
 ]
 
 
