@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.plans.refresh import refresh_marts
 from civicflow.sources import lake as L
 from civicflow.sources import loader as LD
+from civicflow.sources.api import RequestApi
+from civicflow.sources.loadlog import month_calendar
 from civicflow.sources.tables import read_table
 
 
@@ -59,3 +62,35 @@ def refresh_single_month(
     runs, pages = read_table(spark, folder, "load_runs"), read_table(spark, folder, "request_pages")
     LD.load_month(spark, runs, pages, lake_root, int(year), int(month))
     return refresh_marts(spark, L.read_lake(spark, lake_root), warehouse, config).summary
+
+
+def api_to_marts(
+    spark: SparkSession,
+    api: RequestApi,
+    lake_root: str,
+    warehouse: str,
+    year: int | None = None,
+    month: int | None = None,
+    as_of: _dt.date | None = None,
+    config: PipelineConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Fetch every completed month into the lake, then check and build the marts.
+
+    With both ``year`` and ``month`` it fetches that month only.  The summary of the
+    marts also tells how many months were loaded, empty and failed; the lake's load
+    log has the reasons.
+    """
+    validate_month_args(year, month, required=False)
+    if year is not None:
+        months = [(int(year), int(month))]
+    else:
+        calendar = month_calendar(spark, config.history_start, as_of or config.as_of)
+        months = [(r.year, r.month) for r in calendar.orderBy("year", "month").collect()]
+    if not months:
+        raise ValueError("no month is complete yet")
+    outcomes = LD.backfill_from_api(spark, api, months, lake_root)
+    counts = outcomes.agg(
+        *[F.count_if(F.col("outcome") == o).alias(f"months_{name}") for o, name in (("ok", "loaded"), ("empty", "empty"), ("failed", "failed"))]
+    ).first()
+    summary = refresh_marts(spark, L.read_lake(spark, lake_root), warehouse, config).summary
+    return summary.withColumns({name: F.lit(n).cast("bigint") for name, n in counts.asDict().items()})

@@ -102,10 +102,23 @@ ZIP_AREAS_SCHEMA = T.StructType(
     ]
 )
 
+API_ANSWERS_SCHEMA = T.StructType(
+    [
+        T.StructField("answer_id", T.LongType(), True),
+        T.StructField("source_id", T.LongType(), True),
+        T.StructField("year", T.LongType(), True),
+        T.StructField("month", T.LongType(), True),
+        T.StructField("page_offset", T.LongType(), True),
+        T.StructField("http_status", T.IntegerType(), True),
+        T.StructField("body", T.StringType(), True),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "raw_requests": RAW_SCHEMA,
     "request_pages": REQUEST_PAGES_SCHEMA,
     "load_runs": LOAD_RUNS_SCHEMA,
     "status_updates": STATUS_UPDATES_SCHEMA,
     "zip_areas": ZIP_AREAS_SCHEMA,
+    "api_answers": API_ANSWERS_SCHEMA,
 }

@@ -1,16 +1,11 @@
 """Paged REST API scan as a Spark Python data source.
 
-Each month of the requested range becomes one input partition; an executor
-pages through that month with ``$select``, ``$where`` (half-open month on
-``created_date``), ``$order`` (``created_date, unique_key``: a total order,
-so pages neither repeat nor skip rows), ``$limit`` and ``$offset``, and stops
-on a short or empty page.  Rows stream out page by page; nothing is gathered
-on the driver.  An HTTP error or a body that is not a JSON array fails the
-task (and so the job), leaving the lake untouched.
-
-The fetch function is injectable (option ``fetcher`` = ``module:function``,
-with an opaque ``fetch_config`` string) so the scan can run against a
-file-backed source in tests.
+One scan pages through one month (or some days of it) of one API with
+``$select``, ``$where`` (half-open range of ``created_date``), ``$order``
+(``created_date, unique_key``: a total order, so pages neither repeat nor skip
+rows), ``$limit`` and ``$offset``, and stops at a short page.  Python only asks
+and waits: pages leave the executors as text, are stored as they come, and are
+parsed by Spark.  A scan that fails says so in a row of its own and stops no other.
 """
 
 from __future__ import annotations
@@ -18,43 +13,71 @@ from __future__ import annotations
 import datetime as _dt
 import importlib
 import json
+import time
+import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from civicflow.schema import RAW_COLUMNS, REQUEST_FIELDS
-from civicflow.sources.pages import typed_fields
+from civicflow.schema import REQUEST_FIELDS
+from civicflow.sources.pages import WIRE_ARRAY, typed_fields
+from civicflow.sources.tables import new_work_folder
 
 SOURCE_NAME = "civicflow_requests_api"
+SCAN = ("url", "year", "month")
+# ``reason`` is set in the last row of a failed scan, which has no body.
+PAGE_SCHEMA = "url string, year bigint, month bigint, page_offset bigint, body string, reason string"
+TOO_MANY_REQUESTS = 429
+LONGEST_WAIT = 60.0
 
-API_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in REQUEST_FIELDS]
-    + [
-        T.StructField("year", T.LongType(), False),
-        T.StructField("month", T.LongType(), False),
-        T.StructField("page_offset", T.LongType(), False),
-        T.StructField("object_index", T.LongType(), False),
-    ]
-)
+Fetch = Callable[[str, dict, dict, float], tuple[int, str]]
+
+
+@dataclass(frozen=True)
+class RequestApi:
+    """The APIs to read and how gently to ask them.
+
+    At most ``at_once`` requests run at the same time.  A request answered with 429
+    is repeated after ``wait`` seconds, then after twice as long, up to a minute;
+    its scan fails when that would take more than ``patience`` seconds in all.
+    ``days_per_slice`` splits months, so that several tasks page through a large one.
+    ``connect`` names a ``module:function`` importable on the executors.  It gets
+    ``connect_config`` once per scan and returns the function that sends requests.
+    """
+
+    urls: tuple[str, ...]
+    page_size: int = 50_000
+    at_once: int = 4
+    wait: float = 1.0
+    patience: float = 3600.0
+    timeout: float = 60.0
+    token: str | None = None
+    days_per_slice: int = 0
+    connect: str = "civicflow.sources.api:http"
+    connect_config: str | None = None
 
 
 class FetchError(RuntimeError):
-    """A page could not be fetched or was not a JSON array."""
+    """A page could not be fetched or was not a JSON array of objects."""
+
+
+def http(config: str | None = None) -> Fetch:
+    """Requests over HTTP."""
 
+    def get(url: str, params: dict, headers: dict, timeout: float) -> tuple[int, str]:
+        request = urllib.request.Request(f"{url}?{urllib.parse.urlencode(params)}", headers=headers)
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as response:
+                return response.status, response.read().decode("utf-8")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
 
-def http_fetch(url: str, params: dict, headers: dict, timeout: float, config: str | None = None) -> tuple[int, str]:
-    """GET ``url`` with query ``params``; returns (status, body)."""
-    full = f"{url}?{urllib.parse.urlencode(params)}"
-    request = urllib.request.Request(full, headers=headers)
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status, response.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", "replace")
+    return get
 
 
 def month_bounds(year: int, month: int) -> tuple[_dt.date, _dt.date]:
@@ -62,7 +85,7 @@ def month_bounds(year: int, month: int) -> tuple[_dt.date, _dt.date]:
     return _dt.date(year, month, 1), _dt.date(year + (month == 12), month % 12 + 1, 1)
 
 
-def slice_params(start: _dt.date, end: _dt.date, page_size: int, offset: int) -> dict:
+def page_params(start: _dt.date, end: _dt.date, page_size: int, offset: int) -> dict:
     """Query of one page of the half-open creation range [start, end)."""
     return {
         "$select": ",".join(REQUEST_FIELDS),
@@ -73,118 +96,109 @@ def slice_params(start: _dt.date, end: _dt.date, page_size: int, offset: int) ->
     }
 
 
-def month_params(year: int, month: int, page_size: int, offset: int) -> dict:
-    return slice_params(*month_bounds(year, month), page_size, offset)
+def patient_fetch(api: RequestApi, fetch: Fetch, url: str, params: dict) -> str:
+    """The body of a page, asked for again while the API is busy."""
+    headers = {"X-App-Token": api.token} if api.token else {}
+    wait, waited = api.wait, 0.0
+    while True:
+        try:
+            status, body = fetch(url, params, headers, api.timeout)
+        except OSError as err:
+            raise FetchError(f"no answer: {err}") from err
+        if status == 200:
+            return body
+        if status != TOO_MANY_REQUESTS or waited + wait > api.patience:
+            raise FetchError(f"HTTP {status}")
+        time.sleep(wait)
+        waited, wait = waited + wait, min(2 * wait, LONGEST_WAIT)
+
+
+def scan_pages(api: RequestApi, url: str, start: _dt.date, end: _dt.date) -> Iterator[tuple[int, str | None, str | None]]:
+    """Offset and body of every page of a creation range; if it fails, a last row with the reason."""
+    module, name = api.connect.split(":")
+    fetch = getattr(importlib.import_module(module), name)(api.connect_config)
+    offset = 0
+    while True:
+        try:
+            body = patient_fetch(api, fetch, url, page_params(start, end, api.page_size, offset))
+            page = json.loads(body)
+            if not isinstance(page, list) or not all(isinstance(o, dict) for o in page):
+                raise FetchError("not an array of objects")
+        except (FetchError, json.JSONDecodeError) as err:
+            yield offset, None, f"{start} offset {offset}: {err}"
+            return
+        yield offset, body, None
+        if len(page) < api.page_size:
+            return
+        offset += api.page_size
 
 
-class MonthPartition(InputPartition):
-    """Creation range [start, end) inside one load month."""
+class ScanPartition(InputPartition):
+    """Scans that one task does one after the other."""
 
-    def __init__(self, year: int, month: int, start: _dt.date, end: _dt.date):
-        super().__init__((year, month, start.isoformat()))
-        self.year, self.month, self.start, self.end = year, month, start, end
+    def __init__(self, scans: list[tuple]):
+        super().__init__(scans)
 
 
 class RequestApiReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.url = options["url"]
-        self.months = [tuple(int(x) for x in m.split("-")) for m in options["months"].split(",") if m]
-        self.page_size = int(options.get("page_size", "50000"))
-        self.timeout = float(options.get("timeout", "60"))
-        self.token = options.get("token")
-        self.fetcher = options.get("fetcher", "civicflow.sources.api:http_fetch")
-        self.fetch_config = options.get("fetch_config")
-        self.days_per_slice = int(options.get("days_per_slice", "0"))
-
-    def partitions(self):
-        """One partition per month, or per ``days_per_slice`` days of it."""
-        parts = []
-        for y, m in self.months:
-            start, end = month_bounds(y, m)
-            step = _dt.timedelta(days=self.days_per_slice) if self.days_per_slice > 0 else end - start
-            lo = start
-            while lo < end:
-                hi = min(lo + step, end)
-                parts.append(MonthPartition(y, m, lo, hi))
-                lo = hi
-        return parts
-
-    def read(self, partition: MonthPartition):
-        module, name = self.fetcher.split(":")
-        fetch = getattr(importlib.import_module(module), name)
-        headers = {"X-App-Token": self.token} if self.token else {}
-        offset = 0
-        while True:
-            params = slice_params(partition.start, partition.end, self.page_size, offset)
-            status, body = fetch(self.url, params, headers, self.timeout, self.fetch_config)
-            if status != 200:
-                raise FetchError(f"{partition.start} offset {offset}: HTTP {status}")
-            try:
-                page = json.loads(body)
-            except json.JSONDecodeError as err:
-                raise FetchError(f"{partition.start} offset {offset}: {err}") from err
-            if not isinstance(page, list) or not all(isinstance(o, dict) for o in page):
-                raise FetchError(f"{partition.start} offset {offset}: not an array of objects")
-            for i, obj in enumerate(page):
-                values = [None if obj.get(f) is None else str(obj.get(f)) for f in REQUEST_FIELDS]
-                yield (*values, partition.year, partition.month, offset, i)
-            if len(page) < self.page_size:
-                return
-            offset += self.page_size
+        api = json.loads(options["api"])
+        self.api = RequestApi(**{**api, "urls": tuple(api["urls"])})
+        self.months = json.loads(options["months"])
+
+    def partitions(self) -> list[ScanPartition]:
+        """All scans, dealt to as many tasks as requests may run at once."""
+        scans = []
+        for year, month in self.months:
+            start, end = month_bounds(year, month)
+            step = _dt.timedelta(days=self.api.days_per_slice) if self.api.days_per_slice > 0 else end - start
+            while start < end:
+                until = min(start + step, end)
+                scans += [(url, year, month, start, until) for url in self.api.urls]
+                start = until
+        tasks = max(1, min(self.api.at_once, len(scans)))
+        return [ScanPartition(scans[i::tasks]) for i in range(tasks)]
+
+    def read(self, partition: ScanPartition) -> Iterator[tuple]:
+        for url, year, month, start, end in partition.value:
+            for offset, body, reason in scan_pages(self.api, url, start, end):
+                yield url, year, month, offset, body, reason
 
 
 class RequestApiSource(DataSource):
-    """``spark.read.format("civicflow_requests_api")`` over a month list."""
+    """``spark.read.format("civicflow_requests_api")`` over a list of months."""
 
     @classmethod
     def name(cls) -> str:
         return SOURCE_NAME
 
-    def schema(self):
-        return API_SCHEMA
+    def schema(self) -> str:
+        return PAGE_SCHEMA
 
-    def reader(self, schema):
+    def reader(self, schema) -> RequestApiReader:
         return RequestApiReader(self.options)
 
 
-def fetch_months(
-    spark: SparkSession,
-    url: str,
-    months: list[tuple[int, int]],
-    page_size: int = 50000,
-    token: str | None = None,
-    fetcher: str | None = None,
-    fetch_config: str | None = None,
-    days_per_slice: int = 0,
-) -> DataFrame:
-    """Wire rows of the given months, fetched in parallel.
-
-    Each month is one task, or with ``days_per_slice`` one task per that many
-    days, so a large month is paged by several tasks at once (mind the
-    service's rate limit when choosing it).  ``fetcher`` names a
-    ``module:function`` importable on the executors with the signature of
-    ``http_fetch``; ``fetch_config`` is passed to it as is.
+def fetch_months(spark: SparkSession, api: RequestApi, months: list[tuple[int, int]]) -> DataFrame:
+    """Fetch months and store their pages; return the stored pages and failures.
+
+    Storing them first means that no later step asks the API again.
     """
     spark.dataSource.register(RequestApiSource)
-    reader = (
-        spark.read.format(SOURCE_NAME)
-        .option("url", url)
-        .option("months", ",".join(f"{y}-{m}" for y, m in months))
-        .option("page_size", str(page_size))
-    )
-    if token:
-        reader = reader.option("token", token)
-    if fetcher:
-        reader = reader.option("fetcher", fetcher)
-    if fetch_config:
-        reader = reader.option("fetch_config", fetch_config)
-    if days_per_slice:
-        reader = reader.option("days_per_slice", str(days_per_slice))
-    return reader.load()
-
-
-def typed_month_rows(wire: DataFrame) -> DataFrame:
-    """Wire rows to raw-table rows (typed fields, load year and month)."""
-    return wire.select(F.struct(*REQUEST_FIELDS).alias("_o"), "year", "month").select(
-        *typed_fields("_o"), "year", "month"
-    ).select(*RAW_COLUMNS)
+    reader = spark.read.format(SOURCE_NAME).option("api", json.dumps(asdict(api))).option("months", json.dumps(months))
+    path = f"{new_work_folder(spark, 'api-pages')}/pages"
+    reader.load().write.parquet(path)
+    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+
+
+def failed_scans(pages: DataFrame) -> DataFrame:
+    """Scans that failed, with the reason."""
+    return pages.where(F.col("reason").isNotNull()).select(*SCAN, "page_offset", "reason")
+
+
+def fetched_requests(pages: DataFrame) -> DataFrame:
+    """One typed row per object of every scan that did not fail, repeats kept."""
+    failed = failed_scans(pages).select(*SCAN).distinct()
+    objects = F.from_json("body", WIRE_ARRAY, {"mode": "FAILFAST"})
+    rows = pages.join(failed, list(SCAN), "left_anti").select(*SCAN, "page_offset", F.posexplode(objects).alias("object_index", "_o"))
+    return rows.select(*SCAN, "page_offset", F.col("object_index").cast("bigint").alias("object_index"), *typed_fields("_o"))

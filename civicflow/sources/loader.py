@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.sources import lake as L
-from civicflow.sources.api import fetch_months, typed_month_rows
+from civicflow.sources.api import RequestApi, fetch_months, fetched_requests
 from civicflow.sources.loadlog import SUCCEEDED, month_calendar, resume_backfill, slice_runs
 from civicflow.sources.pages import as_raw_rows, page_objects, typed_fields, with_page_checks
 from civicflow.sources.tables import ensure_checkpoint_dir
 
 LOAD_LOG_SCHEMA = (
-    "year bigint, month bigint, outcome string, rows bigint, runs array<bigint>, recorded_at timestamp_ntz"
+    "year bigint, month bigint, outcome string, rows bigint, runs array<bigint>, recorded_at timestamp_ntz, reason string"
 )
 
 
@@ -103,6 +104,7 @@ def _record(spark: SparkSession, root: str, status: DataFrame) -> None:
             F.when(F.col("outcome") == "ok", F.col("objects")).alias("rows"),
             F.coalesce("runs", F.array().cast("array<bigint>")).alias("runs"),
             F.localtimestamp().alias("recorded_at"),
+            (F.col("reason") if "reason" in status.columns else F.lit(None).cast("string")).alias("reason"),
         )
         .write.mode("append")
         .parquet(load_log_path(root))
@@ -195,54 +197,41 @@ def _already_loaded(spark: SparkSession, root: str) -> DataFrame:
     return log.where(F.col("outcome") == "ok").select("year", "month", "runs").distinct()
 
 
-def load_from_api(
-    spark: SparkSession,
-    url: str,
-    months: list[tuple[int, int]],
-    root: str,
-    page_size: int = 50000,
-    token: str | None = None,
-    fetcher: str | None = None,
-    fetch_config: str | None = None,
-    days_per_slice: int = 0,
-) -> DataFrame:
-    """Fetch months straight from the API into the lake; return those months.
+def load_from_api(spark: SparkSession, api: RequestApi, months: list[tuple[int, int]], root: str) -> DataFrame:
+    """Fetch months from the API into the lake; return what became of each one.
 
-    One task pages each month; months that come back empty are absent from
-    the written data, so dynamic overwrite leaves their old rows in place.
-    A failed page fails the job before anything is committed.
+    A month whose scans all succeed and hold requests replaces its stored rows
+    (``ok``).  An ``empty`` or ``failed`` month keeps them and stops no other one.
+    The load log gets every outcome, with the reasons of failures, once the rows are
+    stored.
     """
-    wire = fetch_months(spark, url, months, page_size, token, fetcher, fetch_config, days_per_slice)
-    L.write_months(typed_month_rows(wire), root)
-    wanted = F.lit(False)
-    for y, m in months:
-        wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-    return L.read_lake(spark, root).where(wanted)
+    pages = fetch_months(spark, api, months)
+    objects = F.when(F.col("reason").isNull(), F.json_array_length("body"))
+    per_month = pages.groupBy("year", "month").agg(
+        F.sum(objects).cast("bigint").alias("objects"), F.array_join(F.array_sort(F.collect_set("reason")), "; ").alias("reason")
+    )
+    outcome = F.when(F.col("reason") != "", "failed").when(F.coalesce("objects", F.lit(0)) == 0, "empty").otherwise("ok")
+    status = per_month.select(
+        "year", "month", outcome.alias("outcome"), "objects", F.lit(None).cast("array<bigint>").alias("runs"), F.nullif("reason", F.lit("")).alias("reason")
+    )
+    ensure_checkpoint_dir(spark)
+    status = status.checkpoint()
+    loaded = pages.join(status.where(F.col("outcome") == "ok").select("year", "month"), ["year", "month"], "left_semi")
+    L.write_months(fetched_requests(loaded), root)
+    _record(spark, root, status)
+    return status.select("year", "month", "outcome", "objects", "reason")
 
 
 def backfill_from_api(
-    spark: SparkSession,
-    url: str,
-    root: str,
-    as_of: _dt.date | None = None,
-    config: PipelineConfig = DEFAULT_CONFIG,
-    page_size: int = 50000,
-    token: str | None = None,
-    fetcher: str | None = None,
-    fetch_config: str | None = None,
-    days_per_slice: int = 0,
+    spark: SparkSession, api: RequestApi, months: list[tuple[int, int]], root: str, months_at_once: int = 12
 ) -> DataFrame:
-    """Reload every completed month from the API, committing a year at a time.
+    """Load many months from the API; return what became of each one.
 
-    Each year is one job with one task per month, so a failure keeps the
-    years already written and a rerun can start from the failed year.
+    ``months_at_once`` are fetched, stored and logged before the next ones start, so
+    an interrupted run keeps them.
     """
-    as_of = as_of or config.as_of
-    months = [(r.year, r.month) for r in month_calendar(spark, config.history_start, as_of).collect()]
-    for year in sorted({y for y, _ in months}):
-        year_months = [(y, m) for y, m in months if y == year]
-        load_from_api(spark, url, year_months, root, page_size, token, fetcher, fetch_config, days_per_slice)
-    return L.read_lake(spark, root)
+    parts = [load_from_api(spark, api, months[i : i + months_at_once], root) for i in range(0, len(months), months_at_once)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def latest_loadable_month(spark: SparkSession, runs: DataFrame, pages: DataFrame) -> tuple[int, int] | None:

@@ -269,26 +269,11 @@ def test_month_without_a_field_reads_as_typed_null(spark):
     assert (2020, 1, "descriptor_2") in drift and (2021, 8, "descriptor_2") not in drift
 
 
-def test_backfill_from_api_and_views(spark):
-    import os
-    import tempfile
-
+def test_views_over_the_lake(spark):
     from civicflow.plans.refresh import expose_views
-    from civicflow.sources.loader import backfill_from_api
 
-    path = os.path.join(tempfile.mkdtemp(prefix="civicflow-api-"), "api.json")
-    with open(path, "w") as fh:
-        json.dump({"2020-01": [request_object("j1", "2020-01-05T10:00:00.000")], "2020-02": 500}, fh)
-    root = f"{new_work_folder(spark, 'test-lake')}/requests"
-    config = PipelineConfig(history_start=dt.date(2020, 1, 1))
-    with pytest.raises(Exception):
-        backfill_from_api(spark, "http://unused", root, dt.date(2020, 3, 1), config, 3, fetcher="tests.fake_api:fetch", fetch_config=path)
-    with open(path, "w") as fh:
-        json.dump({"2020-01": [request_object("j1", "2020-01-05T10:00:00.000")], "2020-02": []}, fh)
-    lake = backfill_from_api(spark, "http://unused", root, dt.date(2020, 3, 1), config, 3, fetcher="tests.fake_api:fetch", fetch_config=path)
-    assert [r.unique_key for r in lake.collect()] == ["j1"]
-    expose_views(spark, lake)
-    assert spark.table("enriched_requests").count() == 1
+    expose_views(spark, raw_frame(spark, [dict(unique_key="j1", created_date="2020-01-05 10:00")]))
+    assert spark.table("staged_requests").count() == spark.table("enriched_requests").count() == 1
 
 
 def test_page_rules_match_cross_check_sql_on_odd_bodies(spark):
