@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("raw_requests", "request_pages", "load_runs", "status_updates", "zip_areas")
+TABLES = ("raw_requests", "request_pages", "load_runs", "status_updates", "zip_areas", "api_answers")
 
 
 def data_root() -> str:
