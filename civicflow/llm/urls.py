@@ -69,11 +69,8 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     there), ``seeds`` has ``node`` and ``weight``.  Each round moves at most
     ``damping`` of what moved before, which gives the number of rounds.
     """
-    total = seeds.agg(F.sum("weight").alias("total"))
-    start = stored(
-        seeds.crossJoin(F.broadcast(total)).select("node", (F.lit(1 - damping) * F.col("weight") / F.col("total")).alias("rank")),
-        "rank-seeds",
-    )
+    total = seeds.agg(F.sum("weight")).first()[0] or 1.0
+    start = stored(seeds.select("node", (F.col("weight") * F.lit((1 - damping) / total)).alias("rank")), "rank-seeds")
     ranks = start
     for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
         moved = edges.join(ranks, "node").select(
