@@ -94,7 +94,9 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     ``items`` has ``item_id`` and ``text``.  The broadcast set holds a bounded
     amount of item text.  More items are dealt to parts, which look at the documents
     one after the other, so every item is looked for at any size.  Null texts have
-    no words.  Existing columns with the added names are replaced.
+    no words, and items without an id are left out.  Repeated documents each get their
+    result; without items nothing is hit.  Existing columns with the added names are
+    replaced.
     """
     added = ("n_words", "hits", "items")
     kept = [c for c in docs.columns if c not in added]

@@ -186,7 +186,9 @@ def fingerprint_with_edits(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     ``doc_id``, ``text``'s ``n_chars`` and ``fingerprint``, ``edited_text``,
     ``edited_fingerprint``, and the likeness of the text's fingerprint to the edited
     one (``near_edited``) and to the next document's (``near_next``).  Null texts
-    are empty.
+    are empty.  Rows without an id come first; rows of one id follow each other by
+    text; a lone row is followed by itself.  Other columns are left out, and an empty
+    table gives an empty one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

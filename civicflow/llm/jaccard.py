@@ -215,8 +215,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``.  Returns one row a document: ``doc_id``,
     ``text_hash`` (xxhash64 of the text), ``n_shingles``, ``component_id`` (the
     smallest ``doc_id`` of its component) and ``component`` (a number that tells
-    components apart even where ids are null or repeat).  Texts without words have
-    an empty set and are tied to nothing.
+    components apart even where ids are null or repeat).  Null texts and texts
+    without words have an empty set and are tied to nothing.  Repeated rows and rows
+    without an id each keep their row; a component without any id has a null
+    ``component_id``.  Other columns are ignored, and an empty table gives an empty one.
     """
     points = _points(docs)
     sets = stored(

@@ -167,7 +167,9 @@ def mix_documents(docs: DataFrame, weight: Column) -> DataFrame:
     """Repeat or leave out whole documents so that the sources' words meet their targets.
 
     ``docs`` has ``source`` and ``text``; its columns are returned.  Rows are stored
-    with a number first, since ids may be null or repeat.
+    with a number first, since ids may be null or repeat.  Documents without a source
+    form a source of their own, those without words stay once, and an empty table
+    stays empty.
     """
     rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct(*docs.columns).alias("doc")), "mix-documents")
     sized = rows.select(F.col("place").alias("id"), F.col("doc.source").alias("source"), word_count(F.col("doc.text")).alias("size"))

@@ -129,7 +129,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
 def score_quality(docs: DataFrame, model: QuadraticDiscriminant) -> DataFrame:
     """Add ``score``, the probability that a text is good; null texts score as empty ones.
 
-    An existing ``score`` is replaced.
+    Rows with equal texts score alike, whatever their other columns hold.  An existing
+    ``score`` is replaced, and an empty table stays empty.
     """
     kept = docs.select(F.struct(*[c for c in docs.columns if c != "score"]).alias("row"), "text", F.lit(0.0).alias("score"))
 

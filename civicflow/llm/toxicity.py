@@ -156,7 +156,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, trees: int = 20, depth: int
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Replace ``text`` by ``score``, the probability that it is toxic; null texts score as empty ones."""
+    """Replace ``text`` by ``score``, the probability that it is toxic; null texts score as empty ones.
+
+    Rows with equal texts score alike.  Other columns pass through, an existing
+    ``score`` is replaced, and an empty table stays empty.
+    """
     if model.trees is None:
         return docs.withColumn("score", F.lit(0.0)).drop("text")
     names = [c for c in docs.columns if c not in ("text", "score")]
