@@ -187,7 +187,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_tokens`` counts words and one end, ``n_known`` those found in the corpus.
     ``base_score`` is the log10 probability by single words with one added to each
     count; ``score`` also uses the pairs in the filter.  Null texts are empty, and a
-    model of an empty corpus gives every text a score of 0.  Other columns pass through; existing ones with these names are replaced.
+    model of an empty corpus gives every text a score of 0.  Other columns pass through;
+    existing ones with these names are replaced.
     """
     added = ("text", "n_tokens", "n_known", "base_score", "score")
     kept = [c for c in docs.columns if c not in added]
