@@ -5,8 +5,10 @@ share of the corpus go into a Bloom filter: a pair whose count is in step ``q``
 logarithmic scale is entered ``q`` times, with the steps' numbers, and a reader finds
 its count by probing 1, 2, 3 and so on until the filter says no.
 
-What executors hold has a bound whatever the corpus: at most ``1 / share`` words or
-pairs can each make up that share of it.  Rarer words are looked up by a join.
+All other pairs found more than once are kept with what each adds to a score, dealt
+by hash to parts of bounded size.  A reader looks them up in one part after the other.
+So what a task holds at once has a bound whatever the corpus: at most ``1 / share``
+words or pairs can each make up that share of it.  Rarer words are looked up by a join.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +28,8 @@ from civicflow.llm.text import LOWER, NOT_WHITE, Texts, mix, run_hashes, slices
 
 WORD_SHARE = 1e-6  # words at least this frequent go to all executors: a million at most
 PAIR_SHARE = 1e-5  # pairs at least this frequent go into the filter: a hundred thousand at most
+PART_TOKENS = 1 << 22  # tokens whose pairs are counted together
+PART_PAIRS = 1 << 22  # pairs that a reader holds at once, besides those in the filter
 STEP = 1.25  # ratio between two steps of the logarithmic scale
 BITS_PER_ENTRY = 14
 PROBES = 7
@@ -101,6 +106,73 @@ def _counted(texts: DataFrame, keys_of) -> DataFrame:
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _pair_counts(texts: DataFrame, total: int) -> DataFrame:
+    """Pairs found more than once: the hashes of both words, the pair's key and ``n``.
+
+    Each task sends its distinct pairs as packed numbers, in parts by their keys.
+    """
+    parts = 1 + total // PART_TOKENS
+    packed = {"first": np.uint64, "followers": np.int32, "second": np.uint64, "n": np.int64}
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # An end stands before the first text too.
+            words = np.concatenate([np.array([END]), *(tokens(part)[0] for part in slices(batch.column("text")))])
+            keys, at, n = np.unique(pair_keys(words[:-1], words[1:]), return_index=True, return_counts=True)
+            part = (keys % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((words[at], part))
+            at, n, part = at[order], n[order], part[order]
+            numbers, begins = np.unique(part, return_index=True)
+            rows = []
+            for a, b in zip(begins, [*begins[1:], len(part)]):
+                first, followers = np.unique(words[at[a:b]], return_counts=True)
+                columns = zip(packed.values(), (first, followers, words[at[a:b] + 1], n[a:b]))
+                rows.append([column.astype(kind).tobytes() for kind, column in columns])
+            columns = [pa.array([row[i] for row in rows], pa.binary()) for i in range(len(packed))]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *columns], names=["part", *packed])
+
+    def count(part: pa.Table) -> pa.Table:
+        first, followers, second, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), kind) for c, kind in packed.items())
+        first = np.repeat(first, followers)
+        keys = pair_keys(first, second)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        n = np.add.reduceat(n[order], starts)
+        starts, n = starts[n > 1], n[n > 1]
+        at = order[starts]
+        columns = [pa.array(c.view(np.int64)) for c in (first[at], second[at], keys[starts], n)]
+        return pa.Table.from_arrays(columns, names=["first", "second", "key", "n"])
+
+    dealt = texts.select("text").mapInArrow(deal, "part long, first binary, followers binary, second binary, n binary")
+    return dealt.groupBy("part").applyInArrow(count, "first long, second long, key long, n long")
+
+
+class PairGains:
+    """What pairs add to a score, by 48 bits of their keys; the others choose the part."""
+
+    def __init__(self, keys: np.ndarray, gains: np.ndarray):
+        order = np.argsort(keys)
+        kept = keys[order] >> np.uint64(16)
+        self.sizes = np.bincount((kept >> np.uint64(32)).astype(np.int64), minlength=1 << 16).astype(np.int32)
+        self.low = kept.astype(np.uint32)
+        self.gains = gains[order].astype(np.float16)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The gain of each key, or 0 if it isn't held."""
+        known = np.repeat(np.arange(1 << 16, dtype=np.uint64) << np.uint64(32), self.sizes) | self.low
+        at, held = places(known, keys >> np.uint64(16))
+        return np.where(held, self.gains[at], 0) if len(known) else np.zeros(len(keys))
+
+
+def _in_turn(parts: list[Broadcast]) -> Iterator[PairGains]:
+    """The parts' values; of several, each is let go before the next one is read."""
+    for part in parts:
+        yield part.value
+        if len(parts) > 1:
+            del part._value
+
+
 def _arrays(rows: DataFrame, *names: str) -> list[np.ndarray]:
     table = rows.select(*names).toArrow()
     return [table.column(name).to_numpy() for name in names]
@@ -108,7 +180,10 @@ def _arrays(rows: DataFrame, *names: str) -> list[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``counts`` has every word of the corpus; the rest is what executors need of it."""
+    """``counts`` has every word of the corpus; the rest is what executors need of it.
+
+    Pairs weigh more the fewer kinds of words follow their first word.
+    """
 
     counts: DataFrame
     total: int
@@ -118,6 +193,7 @@ class LanguageModel:
     weight: np.ndarray  # of the pairs that start with a frequent word
     rest: np.ndarray  # what they leave for single words
     pairs: LogFrequencyFilter
+    other_pairs: list[Broadcast]  # of PairGains; the lowest bits of a pair's key are its part's number
 
     @property
     def scale(self) -> int:
@@ -126,59 +202,73 @@ class LanguageModel:
 
 def train(texts: DataFrame) -> LanguageModel:
     """Count words and pairs over all of ``texts`` (column ``text``; null is an empty text)."""
-    counts = stored(_counted(texts, lambda part: tokens(part)[0]), "word-counts")
-    size = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
+    own = stored(_counted(texts, lambda part: tokens(part)[0]), "word-counts")
+    size = own.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
     total, distinct = size.total or 0, size.distinct
-    words, word_counts = _arrays(counts.where(F.col("n") >= WORD_SHARE * total), "key", "n")
+    pairs = stored(_pair_counts(texts, total), "pair-counts")
+
+    firsts = pairs.groupBy(F.col("first").alias("key")).agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("held"))
+    weight = F.coalesce(F.col("n") / (F.col("n") + KINDS_WEIGH * F.col("kinds")), F.lit(0.0))
+    rest = 1 - weight * F.coalesce(F.col("held") / F.col("n"), F.lit(0.0))
+    counts = stored(own.join(firsts, "key", "left").select("key", "n", weight.alias("weight"), rest.alias("rest")), "word-weights")
+    words, *of_words = _arrays(counts.where(F.col("n") >= WORD_SHARE * total), "key", "n", "weight", "rest")
     order = np.argsort(words.view(np.uint64))
-    words, word_counts = words.view(np.uint64)[order], word_counts[order]
+    words, (word_counts, weights, rests) = words.view(np.uint64)[order], (c[order] for c in of_words)
 
-    # A pair is never more frequent than its words, so only pairs of such words are
-    # counted, written as one number: the places of both words among them.
     least = PAIR_SHARE * total
-    frequent = np.flatnonzero(word_counts >= least)
-    common, own = words[frequent], word_counts[frequent]
-
-    def pairs_of(part: Texts) -> np.ndarray:
-        found, _ = tokens(part)
-        found = np.concatenate(([END], found))  # an end stands before the first text too
-        at, held = places(common, found)
-        return (at[:-1] * len(common) + at[1:])[held[:-1] & held[1:]].view(np.uint64)
-
-    pairs = stored(_counted(texts, pairs_of).where((F.col("n") >= least) & (F.col("n") > 1)), "pair-counts")
-    codes, pair_counts = _arrays(pairs, "key", "n")
-    first, second = np.divmod(codes, max(1, len(common)))
-    kinds = np.bincount(first, minlength=len(common))
-    held = np.bincount(first, pair_counts, len(common))
-    # Pairs weigh more the fewer kinds of words follow their first word.
-    weight, rest = np.zeros(len(words)), np.ones(len(words))
-    weight[frequent] = np.where(kinds > 0, own / (own + KINDS_WEIGH * kinds), 0)
-    rest[frequent] = 1 - weight[frequent] * np.minimum(held / np.maximum(own, 1), 1)
-    pair_filter = LogFrequencyFilter(pair_keys(common[first], common[second]), pair_counts, least)
-    return LanguageModel(counts, total, distinct, words, word_counts, weight, rest, pair_filter)
+    keys, pair_counts = _arrays(pairs.where(F.col("n") >= least), "key", "n")
+    pair_filter = LogFrequencyFilter(keys.view(np.uint64), pair_counts, least)
+
+    before = counts.select(F.col("key").alias("first"), (F.col("weight") / F.col("n") / F.col("rest")).alias("each"))
+    after = counts.select(F.col("key").alias("second"), ((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("single"))
+    others = pairs.where(F.col("n") < least).join(before, "first").select("second", "key", (F.col("n") * F.col("each")).cast("float").alias("pair"))
+    gain = F.log10(1 + F.col("pair") / F.col("single")).cast("float").alias("gain")
+    gains = stored(others.join(after, "second").select("key", gain), "pair-gains")
+    parts = 1 << (gains.count() // PART_PAIRS).bit_length()
+    other_pairs = []
+    for part in range(parts):
+        keys, found = _arrays(gains.where(F.col("key").bitwiseAND(F.lit(parts - 1)) == part), "key", "gain")
+        other_pairs.append(texts.sparkSession.sparkContext.broadcast(PairGains(keys.view(np.uint64), found)))
+    return LanguageModel(counts, total, distinct, words, word_counts, weights, rests, pair_filter, other_pairs)
 
 
 def _score(part: Texts, model: dict) -> Iterator[tuple]:
-    """Per text: tokens, known frequent ones, their base score, what pairs add, and the rare tokens."""
+    """Per text: tokens, known frequent ones, their base score, what frequent pairs add, the rare tokens and the other pairs."""
     found, firsts = tokens(part)
-    scale = model["scale"]
+    previous = np.concatenate((np.array([END]), found[:-1]))
+    keys = pair_keys(previous, found)
+    base, gain = np.zeros(len(found)), np.zeros(len(found))
+    other = np.ones(len(found), dtype=bool)
     at, held = places(model["words"], found)
-    n = np.where(held, model["word_counts"][at] if len(model["words"]) else 0, 0)
-    single = (n + 1) / scale
-    # The token before: its share for pairs, and what that leaves for single words.
-    before, known = places(model["words"], np.concatenate(([END], found[:-1])))
     if len(model["words"]):
-        rest = np.where(known, model["rest"][before], 1.0)
+        n = model["word_counts"][at]
+        single = (n + 1) / model["scale"]
+        base = np.where(held, np.log10(single), 0.0)
+        # The token before: its share for pairs, and what that leaves for single words.
+        before, known = places(model["words"], previous)
+        own, rest = model["word_counts"][before], np.where(known, model["rest"][before], 1.0)
+        # A pair is never more frequent than its words.
+        both = np.flatnonzero(held & known & (np.minimum(n, own) >= model["pairs"].least))
+        counts = model["pairs"].counts(keys[both])
         pair = np.zeros(len(found))
-        both = np.flatnonzero(held & known & (model["weight"][before] > 0))
-        counts = model["pairs"].counts(pair_keys(model["words"][before[both]], found[both]))
-        pair[both] = model["weight"][before[both]] * np.minimum(counts / model["word_counts"][before[both]], 1)
+        pair[both] = model["weight"][before[both]] * np.minimum(counts / own[both], 1)
+        other[both] = counts == 0
         gain = np.log10(rest + pair / single)
-    else:
-        gain = np.zeros(len(found))
-    base = np.where(held, np.log10(single), 0.0)
     for a, b in zip(firsts[:-1], firsts[1:]):
-        yield b - a, int(held[a:b].sum()), base[a:b].sum(), gain[a:b].sum(), found[a:b][~held[a:b]].view(np.int64)
+        rare = found[a:b][~held[a:b]].view(np.int64)
+        yield b - a, int(held[a:b].sum()), base[a:b].sum(), gain[a:b].sum(), rare, keys[a:b][other[a:b]]
+
+
+def _other_gains(keys: list[np.ndarray], parts: list[Broadcast]) -> np.ndarray:
+    """What the pairs outside the filter add to each text."""
+    text = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    every = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    part_of = every & np.uint64(len(parts) - 1)
+    gains = np.zeros(len(keys))
+    for number, part in enumerate(_in_turn(parts)):
+        own = np.flatnonzero(part_of == number)
+        gains += np.bincount(text[own], part.find(every[own]), len(keys))
+    return gains
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -186,22 +276,23 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``n_tokens`` counts words and one end, ``n_known`` those found in the corpus.
     ``base_score`` is the log10 probability by single words with one added to each
-    count; ``score`` also uses the pairs in the filter.  Null texts are empty, and a
+    count; ``score`` also uses all pairs found more than once.  Null texts are empty, and a
     model of an empty corpus gives every text a score of 0.  Other columns pass through;
     existing ones with these names are replaced.
     """
     added = ("text", "n_tokens", "n_known", "base_score", "score")
     kept = [c for c in docs.columns if c not in added]
     names = ("words", "word_counts", "weight", "rest", "pairs", "scale")
+    parts = model.other_pairs
     shared = docs.sparkSession.sparkContext.broadcast({name: getattr(model, name) for name in names})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row for part in slices(batch.column("text")) for row in _score(part, shared.value)]
-            n, known, base, gain, rare = zip(*rows) if rows else ((),) * 5
+            n, known, base, gain, rare, others = zip(*rows) if rows else ((),) * 6
             ends = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
             columns = [batch.column("row"), batch.column("place"), pa.array(n, pa.int64()), pa.array(known, pa.int64())]
-            columns += [pa.array(base, pa.float64()), pa.array(gain, pa.float64())]
+            columns += [pa.array(base, pa.float64()), pa.array(np.array(gain) + _other_gains(others, parts), pa.float64())]
             columns.append(pa.ListArray.from_arrays(ends, np.concatenate(rare) if rare else np.zeros(0, np.int64)))
             yield pa.RecordBatch.from_arrays(columns, names=["row", "place", "n_tokens", "known", "base", "gain", "rare"])
 
@@ -211,12 +302,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = stored(rows.mapInArrow(score, schema), "lm-scores")
 
     # Words too rare to be held by all executors; none of them is frequent, so no key is hot.
+    # Each token but the end also stands before another one, and an end before the first.
     n = F.coalesce("n", F.lit(0))
     rare = (
         scored.select("place", F.explode("rare").alias("key"))
         .join(model.counts, "key", "left")
         .groupBy("place")
-        .agg(F.sum((n > 0).cast("long")).alias("rare_known"), F.sum(F.log10((n + 1) / F.lit(float(model.scale)))).alias("rare_base"))
+        .agg(
+            F.sum((n > 0).cast("long")).alias("rare_known"),
+            F.sum(F.log10((n + 1) / F.lit(float(model.scale)))).alias("rare_base"),
+            F.sum(F.log10(F.coalesce("rest", F.lit(1.0)))).alias("rare_gain"),
+        )
     )
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
     return scored.join(rare, "place", "left").select(
@@ -224,5 +320,5 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
     )

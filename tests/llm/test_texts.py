@@ -109,6 +109,32 @@ def test_pairs_raise_the_score_of_unseen_texts_in_known_order(spark):
     assert found[1].score > found[2].score + 10
 
 
+@pytest.mark.parametrize("part", [1 << 22, 50])
+def test_every_repeated_pair_counts_however_rare(spark, monkeypatch, part):
+    monkeypatch.setattr(language_model, "WORD_SHARE", 0.01)  # most words take the join
+    monkeypatch.setattr(language_model, "PAIR_SHARE", 1.0)  # no pair is frequent
+    monkeypatch.setattr(language_model, "PART_TOKENS", part)
+    monkeypatch.setattr(language_model, "PART_PAIRS", part)
+    texts = [" ".join(words(i % 20, 30) + words(100 + i, 20)) for i in range(50)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = language_model.score_texts(docs, language_model.train(docs)).collect()
+
+    pairs_of = lambda text: list(zip([None] + white(text), white(text)))
+    counts = Counter(w for text in texts for w in white(text))
+    pairs = {p: n for p, n in Counter(p for text in texts for p in pairs_of(text)).items() if n > 1}
+    kinds, held = Counter(a for a, _ in pairs), Counter()
+    for (a, _), n in pairs.items():
+        held[a] += n
+
+    def share(a, b):
+        weight = counts[a] / (counts[a] + language_model.KINDS_WEIGH * kinds[a]) if kinds[a] else 0
+        single = (counts[b] + 1) / (sum(counts.values()) + len(counts) + 1)
+        return (1 - weight * held[a] / counts[a]) * single + weight * pairs.get((a, b), 0) / counts[a]
+
+    for row in found:
+        assert row.score == pytest.approx(sum(math.log10(share(*p)) for p in pairs_of(texts[row.doc_id])), abs=0.03)
+
+
 def test_an_empty_corpus_scores(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.train(empty)
