@@ -66,7 +66,7 @@ class NgramSet:
                     if same:
                         doc = int(np.searchsorted(begins, hit, side="right")) - 1
                         ranges[doc].append((int(at - firsts[doc]), int(at - firsts[doc]) + length))
-                        items[doc] |= same
+                        items[doc] |= same - {None}
             for doc in range(len(part)):
                 yield int(firsts[doc + 1] - firsts[doc]), ranges[doc], items[doc]
 
@@ -94,8 +94,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     ``items`` has ``item_id`` and ``text``.  The broadcast set holds a bounded
     amount of item text.  More items are dealt to parts, which look at the documents
     one after the other, so every item is looked for at any size.  Null texts have
-    no words, and items without an id are left out.  Repeated documents each get their
-    result; without items nothing is hit.  Existing columns with the added names are
+    no words.  Text of items without an id is hit too, but adds nothing to ``items``.
+    Repeated documents each get their result; without items nothing is hit.  Existing columns with the added names are
     replaced.
     """
     added = ("n_words", "hits", "items")
@@ -106,7 +106,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     parts = _parts(items)
     for part in parts:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(len(parts))) == part)
-        pairs = [(str(r.item_id), r.text) for r in rows.select("item_id", "text").where("item_id is not null").toLocalIterator()]
+        pairs = [(None if r.item_id is None else str(r.item_id), r.text) for r in rows.select("item_id", "text").toLocalIterator()]
         ngrams = docs.sparkSession.sparkContext.broadcast(NgramSet(pairs, window))
 
         def look(batches: Iterator[pa.RecordBatch], ngrams=ngrams) -> Iterator[pa.RecordBatch]:

@@ -78,6 +78,14 @@ def test_benchmark_hits_match_a_search_word_by_word(spark, monkeypatch, part_byt
     assert benchmarks.drop_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == len(rows)
 
 
+def test_benchmark_text_without_an_item_id_is_hit(spark):
+    docs = spark.createDataFrame([(1, "some tiny item here"), (2, "other text")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "tiny item"), (7, "item here")], "item_id long, text string")
+    found = {r.doc_id: ([tuple(h) for h in r.hits], r["items"]) for r in benchmarks.find_benchmark_text(docs, items).collect()}
+    assert found == {1: ([(1, 4)], ["7"]), 2: ([], [])}
+    assert [r.doc_id for r in benchmarks.drop_contaminated(docs, items.where("item_id is null")).collect()] == [2]
+
+
 def white(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return [w for w in re.split("[\x20\x09-\x0d]+", lower) if w] + [None]
