@@ -38,7 +38,8 @@ from civicflow.llm.text import LOWER, NOT_WHITE, Texts, run_hashes, slices, wind
 SHINGLE = 5
 LOWEST = 32  # shingles by which a document is dealt into blocks
 FREQUENT = 256  # documents with a shingle from which on it counts as a shared passage
-PASSAGE_KEYS = 8  # such shingles still used for a document that has little else
+PASSAGE_KEYS = 13  # such shingles used for a document whose other ones may not tie it
+ENOUGH = 23  # other ones among the lowest that do: so many are all unshared with a chance below 1 in 10^9
 GROUPS = 64  # dimensions of a point in the tree
 BLOCK_PIECE = 512
 GROUP_PIECE = 100
@@ -196,15 +197,16 @@ def _linked(blocks: DataFrame, verified: bool) -> DataFrame:
 def _block_keys(sets: DataFrame) -> DataFrame:
     """The shingles by which each set is dealt into blocks: ``node`` and ``key``.
 
-    Shingles of passages that many documents share say little.  They are left out,
-    unless most of a document's lowest shingles are of this kind.
+    Shingles of passages that many documents share say little.  They are left out
+    where a document has enough others: of the lowest shingles of two similar sets, at
+    most a fifth is expected in only one of them, so some of the others are in both.
     """
     keys = sets.select("node", F.size("keys").alias("lowest"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
     found = keys.join(shared, "key").groupBy("node", "lowest").agg(F.sort_array(F.collect_list(F.struct("key", "documents"))).alias("keys"))
     rare = F.filter("keys", lambda k: k["documents"] <= FREQUENT)
     frequent = F.filter("keys", lambda k: k["documents"] > FREQUENT)
-    few = 2 * F.size(frequent) > F.col("lowest")
+    few = F.col("lowest") - F.size(frequent) < ENOUGH
     chosen = F.when(few, F.concat(rare, F.slice(frequent, 1, PASSAGE_KEYS))).otherwise(rare)
     return found.select("node", F.explode(chosen).alias("key")).select("node", "key.key")
 

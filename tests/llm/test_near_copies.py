@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from civicflow.llm import jaccard
 from civicflow.llm.components import connected_components
 from civicflow.llm.jaccard import CountTree, keep_one_copy, links, near_copies
 from tests.llm.rows import DOCS, odd_documents, words
@@ -45,6 +46,16 @@ def test_a_large_group_of_near_copies_matches_comparing_every_pair(spark):
     check(spark, rows)
 
 
+def test_a_shared_passage_ties_a_document_with_much_text_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "FREQUENT", 3)
+    passage = list(range(32))
+    rows = [(i, passage) for i in range(5)] + [(5, passage[:14] + list(range(100, 118)))]
+    found = defaultdict(set)
+    for row in jaccard._block_keys(spark.createDataFrame(rows, "node long, keys array<long>")).collect():
+        found[row.node].add(row.key)
+    assert found[0] & found[5]
+
+
 def test_the_tree_never_misses_a_point_within_the_bound():
     draw = np.random.default_rng(0)
     points = draw.poisson(2, (300, 64))
