@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes ``(spark, folder)`` and returns a DataFrame.
 
-``folder`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
-``{name}.parquet``.  Every job covers its whole table.
+``folder`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``conversations`` as ``{name}.parquet``.  Every job covers its whole table.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import benchmarks, fingerprints, jaccard, language_model, mixing, pii, quality, sharding, toxicity, urls
+from civicflow.llm import benchmarks, compression, fingerprints, jaccard, language_model, mixing, pii, quality, search, sharding, toxicity, trie, urls
 from civicflow.llm.training import held_out
 from civicflow.sources.tables import read_table
 
@@ -115,3 +115,19 @@ def score_text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read_table(spark, folder, "labels")))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def build_prefix_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with what it shares with others."""
+    paths = trie.conversation_paths(read_table(spark, folder, "conversations"))
+    return trie.with_end_digests(trie.prefix_trie(paths))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def judge_by_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that are too short, too repetitive or too random for prose, with the counts behind it."""
+    return compression.judge_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
