@@ -24,6 +24,7 @@ from civicflow.operators import quality as Q
 from civicflow.operators.forecast import forecast
 from civicflow.operators.prediction import predict_within_30_days as predict
 from civicflow.operators.staging import enrich
+from civicflow.operators.staging import enrich_columns
 from civicflow.operators.staging import enrich_requests as _enrich_requests
 from civicflow.operators.staging import housing_only, page_of
 from civicflow.operators.staging import stage_requests as _stage
@@ -68,19 +69,17 @@ def enrich_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def heat_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Heat mart, stored partitioned by year and read back."""
-    return _stored_mart(spark, "heat_mart", M.heat_mart(enriched(spark, folder)), M.HEAT_MART_COLUMNS)
+    return _stored_mart(spark, "heat_mart", heat_mart_frame(spark, folder), M.HEAT_MART_COLUMNS)
 
 
 def response_time_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Response-time mart, stored partitioned by year and read back."""
-    return _stored_mart(
-        spark, "response_time_mart", M.response_time_mart(enriched(spark, folder)), M.RESPONSE_MART_COLUMNS
-    )
+    return _stored_mart(spark, "response_time_mart", response_time_mart_frame(spark, folder), M.RESPONSE_MART_COLUMNS)
 
 
 def geo_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Geo mart, stored partitioned by year and read back."""
-    return _stored_mart(spark, "geo_mart", M.geo_mart(enriched(spark, folder)), M.GEO_MART_COLUMNS)
+    return _stored_mart(spark, "geo_mart", geo_mart_frame(spark, folder), M.GEO_MART_COLUMNS)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,20 +96,19 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
 # --- dashboard and mart reports ---------------------------------------------
 
 
-
 def heat_mart_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The heat mart as a plan (not stored)."""
-    return M.heat_mart(enriched(spark, folder))
+    return M.heat_mart(enrich_columns(raw(spark, folder), M.MONTHLY_SOURCE))
 
 
 def response_time_mart_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The response-time mart as a plan (not stored)."""
-    return M.response_time_mart(enriched(spark, folder))
+    return M.response_time_mart(enrich_columns(raw(spark, folder), M.MONTHLY_SOURCE))
 
 
 def geo_mart_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The geo mart as a plan (not stored)."""
-    return M.geo_mart(enriched(spark, folder))
+    return M.geo_mart(enrich_columns(raw(spark, folder), M.GEO_SOURCE))
 
 
 def category_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,12 @@ GEO_MART_COLUMNS = (
     "council_district", "police_precinct", "latitude", "longitude", "created_date", "year",
     "month", "is_resolved", "resolution_days",
 )
+# Raw columns that the monthly marts and the geo mart are built from, besides those of every staged request.
+MONTHLY_SOURCE = ("year", "month")
+GEO_SOURCE = (
+    "year", "month", "descriptor", "incident_zip", "community_board", "council_district", "police_precinct",
+    "latitude", "longitude",
+)
 
 
 def _timed_days() -> F.Column:

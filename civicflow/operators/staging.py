@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.functions import columns as C
 from civicflow.schema import RAW_COLUMNS
+from civicflow.sources.tables import written
 
 # Version order within a key: newest created_date, then newest closed_date,
 # then every other column greatest first.  NULL is lowest everywhere.
@@ -43,6 +44,39 @@ def latest_per_key(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_version_rank", F.row_number().over(order)).where(F.col("_version_rank") == 1).select(*RAW_COLUMNS)
 
 
+MOST_BROADCAST_KEYS = 1_000_000
+
+
+def latest_columns(raw: DataFrame, columns: tuple) -> DataFrame:
+    """``unique_key``, both dates and ``columns`` of the row that :func:`latest_per_key` picks.
+
+    Rows without a key are left out.  The shuffle carries these columns and a hash of
+    the row; texts that only settle ties stay behind.  The hash tells copies from
+    versions that differ although both dates are equal.  Keys with such versions are
+    very few, and only they are compared column by column.  The picked rows are stored,
+    so several marts can be built from them.
+    """
+    dates = ("created_date", "closed_date")
+    rest = [c for c in VERSION_ORDER if c not in dates]
+    wanted = [c for c in RAW_COLUMNS if c in columns and c not in ("unique_key", *dates)]
+    # A hash passes over NULLs, so where they are is hashed too.
+    digest = F.xxhash64(*rest, *[F.col(c).isNull() for c in rest])
+    rows = raw.where(F.col("unique_key").isNotNull()).select("unique_key", *dates, digest.alias("_digest"), *wanted)
+    best = rows.groupBy("unique_key").agg(
+        F.max(F.struct(*dates, "_digest", *wanted)).alias("_top"),
+        F.max(F.struct(*dates, F.bitwise_not("_digest").alias("_digest"))).alias("_other"),
+    )
+    tied = F.col("_top._digest") != F.bitwise_not(F.col("_other._digest"))
+    best = written(best.select("unique_key", *[F.col(f"_top.{c}").alias(c) for c in (*dates, *wanted)], tied.alias("_tied")), "latest")
+    keys = best.where("_tied").select("unique_key")
+    number = keys.count()
+    settled = best.where(~F.col("_tied")).drop("_tied")
+    if not number:
+        return settled
+    versions = raw.join(F.broadcast(keys) if number <= MOST_BROADCAST_KEYS else keys, "unique_key", "left_semi")
+    return settled.unionByName(latest_per_key(versions).select(*settled.columns))
+
+
 def valid_version(df: DataFrame | None = None, config: PipelineConfig = DEFAULT_CONFIG) -> F.Column:
     """The staging filter: key and created date present, known borough."""
     return (
@@ -53,15 +87,14 @@ def valid_version(df: DataFrame | None = None, config: PipelineConfig = DEFAULT_
 
 
 def clean_columns(df: DataFrame) -> DataFrame:
-    """Staged projection: lower status, clean borough, parse district/precinct."""
-    return df.withColumns(
-        {
-            "status": F.lower("status"),
-            "borough": C.clean_borough("borough"),
-            "council_district": C.first_integer("council_district"),
-            "police_precinct": C.first_integer("police_precinct"),
-        }
-    ).select(*RAW_COLUMNS)
+    """Staged projection of the columns at hand: lower status, clean borough, parse district/precinct."""
+    cleaned = {
+        "status": F.lower("status"),
+        "borough": C.clean_borough("borough"),
+        "council_district": C.first_integer("council_district"),
+        "police_precinct": C.first_integer("police_precinct"),
+    }
+    return df.withColumns({c: e for c, e in cleaned.items() if c in df.columns}).select(*[c for c in RAW_COLUMNS if c in df.columns])
 
 
 def stage_requests(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -97,6 +130,12 @@ def enrich_requests(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) ->
     return enrich(stage_requests(raw, config), config)
 
 
+def enrich_columns(raw: DataFrame, columns: tuple, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Staged and enriched requests with only some of the raw columns; see :func:`latest_columns`."""
+    needed = {*columns, "complaint_type", "status", "borough"}
+    return enrich(clean_columns(latest_columns(raw, tuple(needed)).where(valid_version(config=config))), config)
+
+
 def housing_only(enriched: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows whose complaint type is in the housing list (case-sensitive)."""
     return enriched.where(F.col("complaint_type").isin(*config.housing_types))

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
+from civicflow.schema import RAW_SCHEMA
 from civicflow.sources import lake as L
 from civicflow.sources.api import RequestApi, fetch_months, fetched_requests
 from civicflow.sources.loadlog import SUCCEEDED, month_calendar, resume_backfill, slice_runs
 from civicflow.sources.pages import as_raw_rows, page_objects, typed_fields, with_page_checks
-from civicflow.sources.tables import ensure_checkpoint_dir
+from civicflow.sources.tables import ensure_checkpoint_dir, new_work_folder
 
 LOAD_LOG_SCHEMA = (
     "year bigint, month bigint, outcome string, rows bigint, runs array<bigint>, recorded_at timestamp_ntz, reason string"
@@ -154,8 +155,9 @@ def backfill(
 ) -> DataFrame:
     """Reload every completed month since the history start; return the lake.
 
-    Pages are checked in one pass.  Then each calendar year is parsed, written into
-    the lake and logged before the next one starts, so a failure keeps the years
+    Pages are checked in one pass and parsed in another, whatever the number of
+    years.  The parsed rows are stored by year.  Then each calendar year is written
+    into the lake and logged before the next one starts, so a failure keeps the years
     already written, and a rerun skips months whose used runs the log has as loaded.
     Failing months keep their rows and do not stop the others.  ``only`` limits the
     run to some months, such as those that :func:`resume_backfill` lists.
@@ -168,10 +170,13 @@ def backfill(
     _record(spark, root, plan.months.where(F.col("outcome") != "ok"))
     todo = plan.months.where(F.col("outcome") == "ok").join(_already_loaded(spark, root), ["year", "month", "runs"], "left_anti")
     todo = todo.checkpoint()
-    for year in [r.year for r in todo.select("year").distinct().orderBy("year").collect()]:
-        due = todo.where(F.col("year") == year)
-        L.write_months(plan.rows(due), root)
-        _record(spark, root, due)
+    years = [r.year for r in todo.select("year").distinct().orderBy("year").collect()]
+    parsed = f"{new_work_folder(spark, 'parsed')}/requests"
+    if years:
+        plan.rows(todo).write.partitionBy("year").parquet(parsed)
+    for year in years:
+        L.write_months(spark.read.schema(RAW_SCHEMA).parquet(parsed).where(F.col("year") == year), root)
+        _record(spark, root, todo.where(F.col("year") == year))
     return L.read_lake(spark, root)
 
 

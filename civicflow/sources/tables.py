@@ -43,3 +43,9 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared root for one run."""
     return f"{shared_root(spark)}/civicflow/{label}-{uuid.uuid4().hex[:12]}"
 
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back, so later steps don't repeat its work."""
+    path = f"{new_work_folder(df.sparkSession, label)}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
