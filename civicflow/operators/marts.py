@@ -7,7 +7,7 @@ gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
@@ -98,11 +98,88 @@ def geo_mart(enriched: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> Da
     )
 
 
+# --- additive counts ----------------------------------------------------------
+
+# Housing requests with equal values in these columns count as one row.  Durations are
+# whole days, so the number of rows is bounded by the calendar and not by the requests.
+COUNT_KEYS = (
+    "borough", "complaint_type", "complaint_category", "year", "month", "is_resolved", "resolved_within_30_days",
+    "resolution_days",
+)
+
+
+def complaint_counts(enriched: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many housing requests share each combination of what the monthly marts look at.
+
+    Counts can be added and taken away, and every figure of the monthly marts follows
+    from them, medians included.
+    """
+    return housing_only(enriched, config).groupBy(*COUNT_KEYS).agg(F.count("unique_key").alias("requests"))
+
+
+def change_counts(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Counts after some requests came and others went."""
+    signed = counts.unionByName(added).unionByName(removed.withColumn("requests", -F.col("requests")))
+    return signed.groupBy(*COUNT_KEYS).agg(F.sum("requests").alias("requests")).where("requests <> 0")
+
+
+def timed_requests() -> F.Column:
+    """Requests of a row of counts that are resolved and have a duration."""
+    return F.when(F.col("is_resolved") & F.col("resolution_days").isNotNull(), F.col("requests")).otherwise(0)
+
+
+def metrics_from_counts(counts: DataFrame, *keys: str) -> DataFrame:
+    """Sums of the monthly marts, and the exact lower median, for each group of ``keys``."""
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumns(
+        {
+            "_timed": timed_requests(),
+            "_up_to": F.sum(timed_requests()).over(group.orderBy(F.asc_nulls_last("resolution_days"))),
+            "_all": F.sum(timed_requests()).over(group),
+        }
+    )
+    total = lambda flag: F.sum(F.when(flag, F.col("requests")).otherwise(0))
+    return ranked.groupBy(*keys).agg(
+        F.sum("requests").alias("total_complaints"),
+        total(F.col("is_resolved")).alias("resolved_complaints"),
+        total(~F.col("is_resolved")).alias("open_complaints"),
+        F.coalesce(F.sum(F.col("resolution_days") * F.col("_timed")), F.lit(0)).alias("_days_sum"),
+        F.sum("_timed").alias("_days_n"),
+        F.min(F.when((F.col("_timed") > 0) & (2 * F.col("_up_to") >= F.col("_all")), F.col("resolution_days"))).alias("_median"),
+        total(F.col("resolved_within_30_days")).alias("resolved_within_30_days"),
+    )
+
+
+def heat_mart_from_counts(counts: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The heat mart, from counts instead of requests."""
+    sums = metrics_from_counts(counts.where(F.col("complaint_type") == config.heat_type), "borough", "year", "month")
+    return sums.withColumns(resolution_metrics()).withColumn("season", C.season("month", config)).select(*HEAT_MART_COLUMNS)
+
+
+def response_time_mart_from_counts(counts: DataFrame) -> DataFrame:
+    """The response-time mart, from counts instead of requests; its median is exact."""
+    sums = metrics_from_counts(counts, "borough", "complaint_category", "year", "month")
+    metrics = {**resolution_metrics(), "median_resolution_days": F.col("_median").cast("double")}
+    return sums.withColumns(metrics).select(*RESPONSE_MART_COLUMNS)
+
+
+def resolution_rollup(counts: DataFrame) -> DataFrame:
+    """Mean and median resolution days for every borough, category and year, and for all of each (NULL)."""
+    keys = ("borough", "complaint_category", "year")
+    timed = counts.where(timed_requests() > 0).groupBy(*keys, "resolution_days", "is_resolved").agg(F.sum("requests").alias("requests"))
+    for key in keys:
+        timed = timed.withColumn(key, F.explode(F.array(F.col(key), F.lit(None))))
+    timed = timed.groupBy(*keys, "resolution_days", "is_resolved").agg(F.sum("requests").alias("requests"))
+    sums = metrics_from_counts(timed.withColumn("resolved_within_30_days", F.lit(False)), *keys)
+    return sums.select(*keys, F.col("_days_n").alias("n"), (F.col("_days_sum") / F.col("_days_n")).alias("avg_days"), F.col("_median").alias("median_days"))
+
+
 # Clustering keys of each stored mart, after the ``year`` partition column.
 MART_CLUSTERING = {
     "heat_mart": ("borough", "month"),
     "response_time_mart": ("borough", "complaint_category"),
     "geo_mart": ("borough", "complaint_type"),
+    "complaint_counts": ("borough", "complaint_category"),
 }
 # Extra range key that lets one hot cluster value span several files.
 MART_SPLIT_KEYS = {"geo_mart": ("unique_key",)}
@@ -165,3 +242,8 @@ WHERE complaint_type IN {HOUSING_TYPES_SQL}
   AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
   AND latitude BETWEEN 40.4 AND 40.95 AND longitude BETWEEN -74.3 AND -73.65"""
 
+RESOLUTION_ROLLUP_SQL = WITH_ENRICHED + f"""
+SELECT borough, complaint_category, year, count(*) AS n, avg(resolution_days) AS avg_days,
+  quantile_disc(resolution_days, 0.5) AS median_days
+FROM enriched WHERE complaint_type IN {HOUSING_TYPES_SQL} AND is_resolved AND resolution_days IS NOT NULL
+GROUP BY CUBE (borough, complaint_category, year) HAVING count(*) > 0"""

@@ -95,6 +95,20 @@ def run_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
     )
 
 
+def failed_checks(checks: ModelChecks) -> F.Column:
+    """The checks that a single row fails, as ``column check``; repeats of a key are no matter of one row."""
+    failed = [F.when(F.col(c).isNull(), F.lit(f"{c} not_null")) for c in checks.not_null]
+    failed += [F.when(~F.col(c).isin(*values), F.lit(f"{c} accepted_values")) for c, values in checks.accepted_values]
+    return F.array_compact(F.array(*failed))
+
+
+def changed_report(report: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """A report after some rows came and others went; each of the three has the same checks."""
+    signed = report.unionByName(added).unionByName(removed.withColumn("failures", -F.col("failures")))
+    summed = signed.groupBy("model", "column_name", "check_name").agg(F.sum("failures").alias("failures"))
+    return summed.withColumn("passed", F.col("failures") == 0)
+
+
 def quality_report(staged: DataFrame, heat: DataFrame, response: DataFrame, geo: DataFrame) -> DataFrame:
     """All 27 checks of the staged model and the three marts."""
     models = (staged, heat, response, geo)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
@@ -36,6 +37,19 @@ MART_BUILDERS = (
 )
 
 
+# Additive counts behind the monthly marts, stored beside them.
+COUNTS = "complaint_counts"
+
+
+def set_aside_path(warehouse: str) -> str:
+    return f"{warehouse}/_set_aside"
+
+
+def read_mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A stored mart as last published."""
+    return read_partitioned_table(spark, f"{warehouse}/{name}")
+
+
 @dataclass
 class RefreshResult:
     summary: DataFrame
@@ -49,32 +63,45 @@ def materialize_enriched(spark: SparkSession, raw: DataFrame, path: str, config:
     return spark.read.parquet(path)
 
 
+BLOCK, SET_ASIDE, BUILD_ANYWAY = "block", "set aside", "build anyway"
+
+
 def refresh_marts(
     spark: SparkSession,
     raw: DataFrame,
     warehouse: str,
     config: PipelineConfig = DEFAULT_CONFIG,
+    failures: str = BLOCK,
 ) -> RefreshResult:
     """Stage, enrich, check, then replace the three marts under ``warehouse``.
 
-    When any staged check fails no mart is written or changed.  The marts switch to
-    their new versions only when all three are complete.  The quality report is
-    stored on every run, so it always tells of the latest one.
+    ``failures`` says what becomes of requests that fail a staged check.  They
+    ``block`` the refresh, so that no mart is written or changed; they are ``set
+    aside`` with the checks that they fail, and the marts are built from the others;
+    or the marts are built anyway.  The marts switch to their new versions only when
+    all are complete.  The quality report is stored on every run, so it always tells
+    of the latest one.
     """
     enriched = materialize_enriched(spark, raw, f"{warehouse}/_enriched", config)
+    if failures == SET_ASIDE:
+        marked = enriched.withColumn("failed_checks", Q.failed_checks(Q.STAGED_CHECKS))
+        marked.where(F.size("failed_checks") > 0).write.mode("overwrite").parquet(set_aside_path(warehouse))
+        enriched = marked.where(F.size("failed_checks") == 0).drop("failed_checks")
     report = Q.run_checks(enriched.select(*RAW_COLUMNS), Q.STAGED_CHECKS)
     staged_failures = Q.total_failures(report)
 
     paths = {name: f"{warehouse}/{name}" for name, *_ in MART_BUILDERS}
     rows = [(name, False, None, staged_failures) for name in paths]
-    if not staged_failures:
+    if not staged_failures or failures == BUILD_ANYWAY:
         rows, versions, schemas = [], {}, {}
         for name, build, _checks, _columns in MART_BUILDERS:
             mart = build(enriched, config)
             versions[name] = write_version(mart, paths[name], "year", M.MART_CLUSTERING[name], M.MART_SPLIT_KEYS.get(name, ()))
             schemas[name] = mart.schema
+        counts = M.complaint_counts(enriched, config)
+        versions[COUNTS] = write_version(counts, f"{warehouse}/{COUNTS}", "year", M.MART_CLUSTERING[COUNTS])
         for name, version in versions.items():
-            publish_version(spark, paths[name], version)
+            publish_version(spark, f"{warehouse}/{name}", version)
         for name, _build, checks, columns in MART_BUILDERS:
             table = read_partitioned_table(spark, paths[name], schemas[name]).select(*columns)
             rows.append((name, True, table.count(), staged_failures))

@@ -32,9 +32,14 @@ def write_version(
     return version
 
 
-def publish_version(spark: SparkSession, path: str, version: str) -> None:
-    """Make a completely written version the one that readers of ``path`` get."""
-    row = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+def publish_version(spark: SparkSession, path: str, version: str, parts: list[int] | None = None) -> None:
+    """Make a completely written version the one that readers of ``path`` get.
+
+    With ``parts``, it replaces only those values of the partition column.
+    """
+    row = spark.range(1).select(
+        F.lit(version).alias("version"), F.current_timestamp().alias("published_at"), F.lit(parts).cast("array<bigint>").alias("parts")
+    )
     row.coalesce(1).write.mode("append").parquet(f"{path}/_versions")
 
 
@@ -53,9 +58,21 @@ def replace_partitioned_table(
     publish_version(df.sparkSession, path, write_version(df, path, partition_col, cluster_keys, split_keys))
 
 
-def read_partitioned_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The current version of a stored table, with its declared schema (partition column last) or that of its files."""
-    versions = spark.read.schema("version string, published_at timestamp").parquet(f"{path}/_versions")
-    current = versions.agg(F.max_by("version", "published_at").alias("version")).first().version
+def read_partitioned_table(spark: SparkSession, path: str, schema=None, partition_col: str = "year") -> DataFrame:
+    """The current version of a stored table, with its declared schema (partition column last) or that of its files.
+
+    Where later versions replaced single parts, each part comes from the latest version that has it.
+    """
+    versions = spark.read.schema("version string, published_at timestamp, parts array<bigint>").parquet(f"{path}/_versions")
+    whole = versions.where("parts is null").agg(F.max(F.struct("published_at", "version")).alias("last")).first()["last"]
+    later = versions.where((F.col("published_at") > F.lit(whole.published_at)) & F.col("parts").isNotNull()).orderBy(F.desc("published_at")).collect()
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/{current}")
+    table, replaced = None, []
+    for row in later:
+        own = [part for part in row.parts if part not in replaced]
+        if own:
+            part = reader.parquet(f"{path}/{row.version}").where(F.col(partition_col).isin(own))
+            table = part if table is None else table.unionByName(part)
+            replaced += own
+    rest = reader.parquet(f"{path}/{whole.version}")
+    return rest if table is None else table.unionByName(rest.where(~F.col(partition_col).isin(replaced)))
