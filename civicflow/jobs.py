@@ -16,11 +16,13 @@ from civicflow.config import DEFAULT_CONFIG
 from civicflow.operators import audits as A
 from civicflow.operators import changefeed as CF
 from civicflow.operators import dashboard as D
+from civicflow.operators import density as DN
 from civicflow.operators import geo as G
 from civicflow.operators import marts as M
 from civicflow.operators import outcomes as O
 from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
+from civicflow.operators import seasons as SE
 from civicflow.operators.forecast import forecast
 from civicflow.operators.prediction import predict_within_30_days as predict
 from civicflow.operators.staging import enrich
@@ -497,3 +499,58 @@ def time_to_close_curve(spark: SparkSession, folder: str) -> DataFrame:
 def closures_followed_by_repeat(spark: SparkSession, folder: str) -> DataFrame:
     """Closing texts by how often the complaint comes back within 30 days."""
     return O.closures_followed_by_repeat(enriched(spark, folder))
+
+
+# --- seasons, zoom levels and tested hotspots ------------------------------------
+
+
+def heat_same_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Heat complaints of January and February in successive years, so a year under way is no drop."""
+    return SE.heat_same_months(heat_mart_frame(spark, folder))
+
+
+def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend, season and remainder of monthly volumes, with the strength of the season."""
+    return SE.seasonal_decomposition(response_time_mart_frame(spark, folder))
+
+
+def map_zoom_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Map cells that get smaller where complaints are dense, with exact counts at each zoom."""
+    return DN.map_zoom_levels(geo_mart_frame(spark, folder))
+
+
+def significant_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Map cells around which more buildings have complaints than chance explains."""
+    return DN.significant_hotspots(geo_mart_frame(spark, folder))
+
+
+# --- reports from stored marts ---------------------------------------------------
+
+
+def resolution_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median resolution days for any borough, category and year, from stored counts."""
+    counts = M.complaint_counts(enrich_columns(raw(spark, folder), M.MONTHLY_SOURCE))
+    return M.resolution_rollup(_stored_mart(spark, R.COUNTS, counts, (*M.COUNT_KEYS, "requests")))
+
+
+def refresh_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Marts built without the requests that fail a check, and how many each group misses."""
+    warehouse = new_work_folder(spark, "warehouse")
+    R.refresh_marts(spark, raw(spark, folder), warehouse, failures=R.SET_ASIDE)
+    return R.response_times_with_set_aside(spark, warehouse)
+
+
+def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The four dashboard tiles, published from the stored marts."""
+    warehouse = new_work_folder(spark, "warehouse")
+    R.refresh_marts(spark, raw(spark, folder), warehouse, failures=R.BUILD_ANYWAY)
+    return R.publish_dashboard(spark, warehouse, DEFAULT_CONFIG.as_of)
+
+
+def model_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every layer by its name in SQL, with its size and latest month."""
+    warehouse = new_work_folder(spark, "warehouse")
+    lake = raw(spark, folder)
+    R.refresh_marts(spark, lake, warehouse, failures=R.BUILD_ANYWAY)
+    R.expose_layers(spark, f"{folder}/raw_requests.parquet", warehouse)
+    return R.model_catalog(spark)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT_CONFIG, HEAT_SEASON, PipelineConfig
 from civicflow.functions import columns as C
+from civicflow.operators.geo import density_grid
 from civicflow.operators.marts import HEAT_MART_SQL, RESPONSE_TIME_MART_SQL
 
 
@@ -165,6 +166,31 @@ def seasonality_index(housing: DataFrame, config: PipelineConfig = DEFAULT_CONFI
     ).withColumn("ratio", F.when(F.col("other_avg") != 0, F.col("heat_season_avg") / F.col("other_avg")))
 
 
+TILE_COLUMNS = (
+    ("borough", "string"), ("complaint_category", "string"), ("year", "bigint"), ("month", "bigint"),
+    ("cell_lat", "bigint"), ("cell_lon", "bigint"), ("value", "double"),
+)
+TREND_MONTHS, RESOLUTION_MONTHS = 36, 12
+
+
+def tiles(heat_mart: DataFrame, response_mart: DataFrame, geo_mart: DataFrame, as_of: _dt.date) -> tuple[DataFrame, ...]:
+    """The dashboard's four tiles, each for its window of complete months before ``as_of``.
+
+    Volumes per category and heat complaints per borough, by month; mean resolution days
+    per borough and category; and complaints per map cell.
+    """
+    recent = lambda mart, n: trailing_months(mart, as_of, n)
+    value = lambda c: c.cast("double").alias("value")
+    return (
+        category_trend(recent(response_mart, TREND_MONTHS)).select(
+            "complaint_category", F.col("year").cast("bigint").alias("year"), "month", value(F.col("total_complaints"))
+        ),
+        recent(heat_mart, TREND_MONTHS).select("borough", F.col("year").cast("bigint").alias("year"), "month", value(F.col("total_complaints"))),
+        resolution_by_borough(recent(response_mart, RESOLUTION_MONTHS)).select("borough", "complaint_category", value(F.col("mean_of_monthly_avg_days"))),
+        density_grid(recent(geo_mart, TREND_MONTHS)).select("cell_lat", "cell_lon", value(F.col("complaints"))),
+    )
+
+
 # --- cross-check SQL (DuckDB dialect) -------------------------------------------
 # Each statement reads the mart it summarises from a CTE named heat or response.
 

@@ -161,7 +161,7 @@ def mart_consistency_check(heat: DataFrame, response: DataFrame, heat_category:
 
 # --- cross-check SQL (DuckDB dialect) -------------------------------------------
 
-def _sql_list(values) -> str:
+def sql_list(values) -> str:
     return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
 
 
@@ -175,7 +175,7 @@ def _check_sql(table: str, checks: ModelChecks) -> list[str]:
     for c, values in checks.accepted_values:
         parts.append(
             f"SELECT '{checks.model}', '{c}', 'accepted_values', "
-            f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_sql_list(values)}) FROM {table}"
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {sql_list(values)}) FROM {table}"
         )
     for c in checks.unique:
         parts.append(

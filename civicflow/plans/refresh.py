@@ -8,18 +8,21 @@ when they all pass replace the three mart tables and check them.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
+from civicflow.operators import dashboard as D
 from civicflow.operators import marts as M
 from civicflow.operators import quality as Q
-from civicflow.operators.staging import enrich, stage_requests
+from civicflow.operators.staging import STAGED_REQUESTS_SQL, enrich, housing_only, stage_requests
 from civicflow.schema import RAW_COLUMNS
-from civicflow.sources.warehouse import publish_version, read_partitioned_table, write_version
+from civicflow.sources.warehouse import current_path, publish_version, read_partitioned_table, write_version
 
 REFRESH_SCHEMA = T.StructType(
     [
@@ -112,6 +115,69 @@ def refresh_marts(
     return RefreshResult(summary, staged_failures, paths)
 
 
+def response_times_with_set_aside(spark: SparkSession, warehouse: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The response-time mart with ``set_aside``, the housing requests that each group misses.
+
+    Groups whose requests were all set aside have counts of 0.
+    """
+    keys = ["borough", "complaint_category", "year", "month"]
+    missing = housing_only(spark.read.parquet(set_aside_path(warehouse)), config)
+    missing = missing.groupBy(*keys).agg(F.count(F.lit(1)).alias("set_aside"))
+    joined = read_mart(spark, warehouse, "response_time_mart").join(missing, keys, "full_outer")
+    counts = ("total_complaints", "resolved_complaints", "open_complaints", "resolved_within_30_days", "set_aside")
+    return joined.withColumns({c: F.coalesce(c, F.lit(0)) for c in counts}).select(*M.RESPONSE_MART_COLUMNS, "set_aside")
+
+
+def publish_dashboard(spark: SparkSession, warehouse: str, as_of: _dt.date) -> DataFrame:
+    """Write the four dashboard tiles from the stored marts; return all their figures.
+
+    Each tile replaces its last version under ``dashboard/tile_<n>``.
+    """
+    heat, response, geo = (read_mart(spark, warehouse, name) for name, *_ in MART_BUILDERS)
+    figures = []
+    for number, tile in enumerate(D.tiles(heat, response, geo, as_of), start=1):
+        path = f"{warehouse}/dashboard/tile_{number}"
+        tile.write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(tile.schema).parquet(path)
+        columns = [F.col(c) if c in stored.columns else F.lit(None).cast(kind).alias(c) for c, kind in D.TILE_COLUMNS]
+        figures.append(stored.select(F.lit(number).alias("tile"), *columns))
+    return reduce(DataFrame.unionByName, figures)
+
+
+LAYERS = ("raw_requests", "stage_requests", "enrich_requests", "heat_mart", "response_time_mart", "geo_mart")
+
+
+def expose_layers(spark: SparkSession, lake_root: str, warehouse: str, config: PipelineConfig = DEFAULT_CONFIG) -> None:
+    """Make every layer available to SQL under its name in :data:`LAYERS`.
+
+    The lake and the marts become tables over their files; staged and enriched requests
+    are views that store nothing.  Views and external tables of these names are
+    replaced, which removes no files; a managed table stops the call.
+    """
+    marts = {name: current_path(spark, f"{warehouse}/{name}") for name, *_ in MART_BUILDERS}
+    for name, path in {"raw_requests": lake_root, **marts}.items():
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
+    staged = stage_requests(spark.table("raw_requests"), config)
+    staged.createOrReplaceTempView("stage_requests")
+    enrich(spark.table("stage_requests"), config).createOrReplaceTempView("enrich_requests")
+
+
+def model_catalog(spark: SparkSession) -> DataFrame:
+    """Rows and latest month of every layer that :func:`expose_layers` named, asked by name."""
+    parts = []
+    for name in LAYERS:
+        stored = spark.catalog.getTable(name).tableType != "TEMPORARY"
+        latest = F.max(F.struct(F.col("year").cast("bigint").alias("year"), F.col("month").cast("bigint").alias("month")))
+        found = spark.table(name).agg(F.count(F.lit(1)).alias("row_count"), latest.alias("latest"))
+        kind = F.lit("table" if stored else "view").alias("kind")
+        parts.append(found.select(F.lit(name).alias("layer"), kind, "row_count", F.col("latest.year").alias("latest_year"), F.col("latest.month").alias("latest_month")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def expose_views(spark: SparkSession, raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> None:
     """Register the staged and enriched layers as views, without storing them."""
     staged = stage_requests(raw, config)
@@ -142,3 +208,44 @@ sizes AS (
 )
 SELECT mart, f.n = 0 AS written, CASE WHEN f.n = 0 THEN CAST(sizes.n AS BIGINT) END AS rows, f.n AS staged_failures
 FROM sizes, staged_failures f"""
+
+MODEL_CATALOG_SQL = f"""
+WITH layers AS (
+  SELECT 'raw_requests' AS layer, 'table' AS kind, year, month FROM raw_requests
+  UNION ALL SELECT 'stage_requests', 'view', year, month FROM ({STAGED_REQUESTS_SQL})
+  UNION ALL SELECT 'enrich_requests', 'view', year, month FROM ({STAGED_REQUESTS_SQL})
+  UNION ALL SELECT 'heat_mart', 'table', year, month FROM ({M.HEAT_MART_SQL})
+  UNION ALL SELECT 'response_time_mart', 'table', year, month FROM ({M.RESPONSE_TIME_MART_SQL})
+  UNION ALL SELECT 'geo_mart', 'table', year, month FROM ({M.GEO_MART_SQL})
+)
+SELECT layer, kind, count(*) AS row_count, max(year * 12 + month - 1) // 12 AS latest_year, max(year * 12 + month - 1) % 12 + 1 AS latest_month
+FROM layers GROUP BY layer, kind"""
+
+_PASSES_SQL = f"complaint_type IS NOT NULL AND agency IS NOT NULL AND COALESCE(status IN {Q.sql_list(Q.ACCEPTED_STATUSES)}, false)"
+REFRESH_WITH_QUARANTINE_SQL = M.WITH_ENRICHED + f""",
+every AS (
+  SELECT borough, complaint_category, year, month, count(*) FILTER (WHERE NOT ({_PASSES_SQL})) AS set_aside
+  FROM enriched WHERE complaint_type IN {M.HOUSING_TYPES_SQL} GROUP BY ALL
+),
+passing AS (SELECT * FROM enriched WHERE {_PASSES_SQL}),
+mart AS (WITH enriched AS (SELECT * FROM passing){M.RESPONSE_TIME_MART_BODY_SQL})
+SELECT e.borough, e.complaint_category, e.year, e.month, COALESCE(total_complaints, 0) AS total_complaints,
+  COALESCE(resolved_complaints, 0) AS resolved_complaints, COALESCE(open_complaints, 0) AS open_complaints, pct_resolved,
+  avg_resolution_days, median_resolution_days, COALESCE(resolved_within_30_days, 0) AS resolved_within_30_days,
+  pct_resolved_within_30_days, set_aside
+FROM every e LEFT JOIN mart USING (borough, complaint_category, year, month)"""
+
+PUBLISH_DASHBOARD_SQL = f"""
+WITH heat AS ({M.HEAT_MART_SQL}), response AS ({M.RESPONSE_TIME_MART_SQL}), geo AS ({M.GEO_MART_SQL}), figures AS (
+  SELECT 1 AS tile, NULL AS borough, complaint_category, year, month, NULL AS cell_lat, NULL AS cell_lon, sum(total_complaints) AS value
+  FROM response WHERE year * 12 + month BETWEEN 2026 * 12 + 3 - 36 AND 2026 * 12 + 2 GROUP BY complaint_category, year, month
+  UNION ALL
+  SELECT 2, borough, NULL, year, month, NULL, NULL, total_complaints FROM heat WHERE year * 12 + month BETWEEN 2026 * 12 + 3 - 36 AND 2026 * 12 + 2
+  UNION ALL
+  SELECT 3, borough, complaint_category, NULL, NULL, NULL, NULL, avg(avg_resolution_days)
+  FROM response WHERE year * 12 + month BETWEEN 2026 * 12 + 3 - 12 AND 2026 * 12 + 2 GROUP BY borough, complaint_category
+  UNION ALL
+  SELECT 4, NULL, NULL, NULL, NULL, CAST(floor(latitude * 100) AS BIGINT) AS a, CAST(floor(longitude * 100) AS BIGINT) AS b, count(*)
+  FROM geo WHERE year * 12 + month BETWEEN 2026 * 12 + 3 - 36 AND 2026 * 12 + 2 GROUP BY a, b
+)
+SELECT tile, borough, complaint_category, year, month, cell_lat, cell_lon, CAST(value AS DOUBLE) AS value FROM figures"""

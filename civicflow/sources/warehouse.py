@@ -58,6 +58,12 @@ def replace_partitioned_table(
     publish_version(df.sparkSession, path, write_version(df, path, partition_col, cluster_keys, split_keys))
 
 
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder of the latest whole version, for tables that are registered over their files."""
+    versions = spark.read.schema("version string, published_at timestamp, parts array<bigint>").parquet(f"{path}/_versions")
+    return f"{path}/{versions.where('parts is null').agg(F.max_by('version', 'published_at')).first()[0]}"
+
+
 def read_partitioned_table(spark: SparkSession, path: str, schema=None, partition_col: str = "year") -> DataFrame:
     """The current version of a stored table, with its declared schema (partition column last) or that of its files.
 
