@@ -20,6 +20,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -46,6 +47,8 @@ class RequestApi:
     is repeated after ``wait`` seconds, then after twice as long, up to a minute;
     its scan fails when that would take more than ``patience`` seconds in all.
     ``days_per_slice`` splits months, so that several tasks page through a large one.
+    With ``by_key`` a page is asked for as what follows the last request of the page
+    before, which spares the API from counting through all earlier rows.
     ``connect`` names a ``module:function`` importable on the executors.  It gets
     ``connect_config`` once per scan and returns the function that sends requests.
     """
@@ -58,6 +61,7 @@ class RequestApi:
     timeout: float = 60.0
     token: str | None = None
     days_per_slice: int = 0
+    by_key: bool = False
     connect: str = "civicflow.sources.api:http"
     connect_config: str | None = None
 
@@ -85,8 +89,18 @@ def month_bounds(year: int, month: int) -> tuple[_dt.date, _dt.date]:
     return _dt.date(year, month, 1), _dt.date(year + (month == 12), month % 12 + 1, 1)
 
 
-def page_params(start: _dt.date, end: _dt.date, page_size: int, offset: int) -> dict:
-    """Query of one page of the half-open creation range [start, end)."""
+def page_params(start: _dt.date, end: _dt.date, page_size: int, offset: int, after: tuple[str, str] | None = None) -> dict:
+    """Query of one page of the half-open creation range [start, end).
+
+    ``after`` is the creation time and key of the last request before the page; it
+    takes the place of the offset.
+    """
+    if after:
+        created, key = (str(value).replace("'", "''") for value in after)
+        return page_params(start, end, page_size, 0) | {
+            "$where": f"created_date >= '{start.isoformat()}T00:00:00' AND created_date < '{end.isoformat()}T00:00:00'"
+            f" AND (created_date > '{created}' OR (created_date = '{created}' AND unique_key > '{key}'))"
+        }
     return {
         "$select": ",".join(REQUEST_FIELDS),
         "$where": f"created_date >= '{start.isoformat()}T00:00:00' AND created_date < '{end.isoformat()}T00:00:00'",
@@ -113,14 +127,19 @@ def patient_fetch(api: RequestApi, fetch: Fetch, url: str, params: dict) -> str:
         waited, wait = waited + wait, min(2 * wait, LONGEST_WAIT)
 
 
-def scan_pages(api: RequestApi, url: str, start: _dt.date, end: _dt.date) -> Iterator[tuple[int, str | None, str | None]]:
-    """Offset and body of every page of a creation range; if it fails, a last row with the reason."""
+def scan_pages(
+    api: RequestApi, url: str, start: _dt.date, end: _dt.date, offset: int = 0, after: tuple[str, str] | None = None, pages: int = 0
+) -> Iterator[tuple[int, str | None, str | None]]:
+    """Offset and body of every page of a creation range; if it fails, a last row with the reason.
+
+    A scan can go on at an ``offset``, and stop after some ``pages``.
+    """
     module, name = api.connect.split(":")
     fetch = getattr(importlib.import_module(module), name)(api.connect_config)
-    offset = 0
+    last = offset + (pages - 1) * api.page_size
     while True:
         try:
-            body = patient_fetch(api, fetch, url, page_params(start, end, api.page_size, offset))
+            body = patient_fetch(api, fetch, url, page_params(start, end, api.page_size, offset, after))
             page = json.loads(body)
             if not isinstance(page, list) or not all(isinstance(o, dict) for o in page):
                 raise FetchError("not an array of objects")
@@ -128,9 +147,10 @@ def scan_pages(api: RequestApi, url: str, start: _dt.date, end: _dt.date) -> Ite
             yield offset, None, f"{start} offset {offset}: {err}"
             return
         yield offset, body, None
-        if len(page) < api.page_size:
+        if len(page) < api.page_size or offset == last:
             return
         offset += api.page_size
+        after = (page[-1].get("created_date"), page[-1].get("unique_key")) if api.by_key else None
 
 
 class ScanPartition(InputPartition):
@@ -144,11 +164,13 @@ class RequestApiReader(DataSourceReader):
     def __init__(self, options: dict):
         api = json.loads(options["api"])
         self.api = RequestApi(**{**api, "urls": tuple(api["urls"])})
-        self.months = json.loads(options["months"])
+        self.months = json.loads(options.get("months", "[]"))
+        self.resumed = json.loads(options.get("resumed", "[]"))
 
     def partitions(self) -> list[ScanPartition]:
         """All scans, dealt to as many tasks as requests may run at once."""
-        scans = []
+        # Scans that go on ask for one page each.
+        scans = [(url, year, month, *month_bounds(year, month), offset, after, 1) for url, year, month, offset, after in self.resumed]
         for year, month in self.months:
             start, end = month_bounds(year, month)
             step = _dt.timedelta(days=self.api.days_per_slice) if self.api.days_per_slice > 0 else end - start
@@ -160,8 +182,8 @@ class RequestApiReader(DataSourceReader):
         return [ScanPartition(scans[i::tasks]) for i in range(tasks)]
 
     def read(self, partition: ScanPartition) -> Iterator[tuple]:
-        for url, year, month, start, end in partition.value:
-            for offset, body, reason in scan_pages(self.api, url, start, end):
+        for url, year, month, *scan in partition.value:
+            for offset, body, reason in scan_pages(self.api, url, *scan):
                 yield url, year, month, offset, body, reason
 
 
@@ -191,6 +213,55 @@ def fetch_months(spark: SparkSession, api: RequestApi, months: list[tuple[int, i
     return spark.read.schema(PAGE_SCHEMA).parquet(path)
 
 
+def _open_scans(spark: SparkSession, api: RequestApi, months: list[tuple[int, int]], pages: DataFrame) -> list[tuple]:
+    """Scans that have neither ended nor failed, each with the offset and the request to go on after."""
+    last = F.try_element_at(F.from_json("body", WIRE_ARRAY), F.lit(-1))
+    page = F.struct("page_offset", F.json_array_length("body").alias("objects"), "reason", last["created_date"].alias("created"), last["unique_key"].alias("key"))
+    # One row a scan: as many as there are months and URLs.
+    reached = {(r.url, r.year, r.month): r.page for r in pages.groupBy(*SCAN).agg(F.max(page).alias("page")).collect()}
+    scans = []
+    for url in api.urls:
+        for year, month in months:
+            page = reached.get((url, year, month))
+            if page is None:
+                scans.append((url, year, month, 0, None))
+            elif page.reason is None and page.objects >= api.page_size:
+                after = (page.created, page.key) if api.by_key else None
+                scans.append((url, year, month, page.page_offset + api.page_size, after))
+    return scans
+
+
+def resume_fetch(spark: SparkSession, api: RequestApi, months: list[tuple[int, int]], store: str, pages_per_run: int | None = None) -> bool:
+    """Go on with a fetch of whole months at the first page that ``store`` lacks.
+
+    All open scans ask for their next page, and those are stored before any scan asks
+    again.  So a run that breaks off loses at most one page a scan, and no stored page
+    is requested twice.  A failed scan leaves its reason there and isn't taken up again.
+    Returns whether all scans have ended or failed; ``pages_per_run`` limits what one
+    call fetches of each.
+    """
+    spark.dataSource.register(RequestApiSource)
+    run, fetched = 0, 0
+    while True:
+        pages = resumed_pages(spark, store)
+        run = run or 1 + (pages.agg(F.max("run")).first()[0] or 0)
+        scans = _open_scans(spark, api, months, pages)
+        if not scans or fetched == pages_per_run:
+            return not scans
+        reader = spark.read.format(SOURCE_NAME).option("api", json.dumps(asdict(api))).option("resumed", json.dumps(scans))
+        reader.load().withColumn("run", F.lit(run).cast("bigint")).write.mode("append").parquet(store)
+        fetched += 1
+
+
+def resumed_pages(spark: SparkSession, store: str) -> DataFrame:
+    """The pages and failures that runs of :func:`resume_fetch` have stored, with the number of the run."""
+    schema = f"{PAGE_SCHEMA}, run bigint"
+    try:
+        return spark.read.schema(schema).parquet(store)
+    except AnalysisException:  # nothing is stored before the first run
+        return spark.createDataFrame([], schema)
+
+
 def failed_scans(pages: DataFrame) -> DataFrame:
     """Scans that failed, with the reason."""
     return pages.where(F.col("reason").isNotNull()).select(*SCAN, "page_offset", "reason")
@@ -200,5 +271,6 @@ def fetched_requests(pages: DataFrame) -> DataFrame:
     """One typed row per object of every scan that did not fail, repeats kept."""
     failed = failed_scans(pages).select(*SCAN).distinct()
     objects = F.from_json("body", WIRE_ARRAY, {"mode": "FAILFAST"})
-    rows = pages.join(failed, list(SCAN), "left_anti").select(*SCAN, "page_offset", F.posexplode(objects).alias("object_index", "_o"))
-    return rows.select(*SCAN, "page_offset", F.col("object_index").cast("bigint").alias("object_index"), *typed_fields("_o"))
+    run = [c for c in ("run",) if c in pages.columns]
+    rows = pages.join(failed, list(SCAN), "left_anti").select(*SCAN, "page_offset", *run, F.posexplode(objects).alias("object_index", "_o"))
+    return rows.select(*SCAN, "page_offset", F.col("object_index").cast("bigint").alias("object_index"), *run, *typed_fields("_o"))

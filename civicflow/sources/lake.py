@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from civicflow.schema import RAW_COLUMNS, RAW_SCHEMA, REQUEST_FIELDS
+from civicflow.schema import RAW_COLUMNS, RAW_SCHEMA, REQUEST_FIELDS, TIME_FIELDS
 
 
 def with_folder_labels(df: DataFrame) -> DataFrame:
@@ -79,6 +80,35 @@ def import_into_lake(raw: DataFrame, root: str) -> None:
     write_months(raw, root)
 
 
+NANOSECONDS_AS_NUMBERS = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def adopt_lake(spark: SparkSession, old_root: str, root: str) -> DataFrame:
+    """Write a lake of single-machine files as one that the other jobs can use; return it.
+
+    Such files keep times in nanoseconds, which Spark doesn't read as times.  They may
+    lack fields that had no value in their month, and order them differently.  The old
+    files stay as they are.  Each month must have as many rows as before, or the call fails.
+    """
+    fields = [T.StructField(f.name, T.LongType() if f.name in TIME_FIELDS else f.dataType) for f in RAW_SCHEMA]
+    # Counting in microseconds from a zone-free start keeps the clock reading in every session time zone.
+    seconds = lambda c: (F.col(c).cast("decimal(20, 0)") / 1_000_000_000).cast("decimal(18, 6)")
+    moment = lambda c: F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds(c))
+    before = spark.conf.get(NANOSECONDS_AS_NUMBERS, "false")
+    spark.conf.set(NANOSECONDS_AS_NUMBERS, "true")
+    try:
+        old = spark.read.schema(T.StructType(fields)).option("basePath", old_root).parquet(old_root)
+        write_months(old.withColumns({c: moment(c) for c in TIME_FIELDS}), root)
+        rows = old.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+        adopted = read_lake(spark, root)
+        differing = rows.exceptAll(adopted.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))).collect()
+    finally:
+        spark.conf.set(NANOSECONDS_AS_NUMBERS, before)
+    if differing:
+        raise RuntimeError(f"months with other row counts than before: {[(r.year, r.month) for r in differing]}")
+    return adopted
+
+
 def missing_fields_by_month(lake: DataFrame) -> DataFrame:
     """Request fields that are NULL in every row of a lake month.
 

@@ -26,6 +26,9 @@ def connect(config: str | None = None):
             return rows, "error"
         rows = [o for o in rows if lo <= o.get("created_date", "") < hi]
         rows = sorted(rows, key=lambda o: (o.get("created_date", ""), o.get("unique_key", "")))
+        if "unique_key >" in where:
+            after = (where.split("'")[5], where.split("'")[9])
+            rows = [o for o in rows if (o.get("created_date", ""), o.get("unique_key", "")) > after]
         offset, limit = int(params["$offset"]), int(params["$limit"])
         return 200, json.dumps(rows[offset : offset + limit])
 

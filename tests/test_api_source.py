@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicflow.plans.entrypoints import api_to_marts
 from civicflow.sources import lake as L
-from civicflow.sources.api import FetchError, RequestApi, RequestApiReader, failed_scans, fetch_months, fetched_requests, patient_fetch
+from civicflow.sources.api import FetchError, RequestApi, RequestApiReader, failed_scans, fetch_months, fetched_requests, patient_fetch, resume_fetch, resumed_pages
 from civicflow.sources.loader import backfill_from_api, load_from_api, load_log_path
 from civicflow.sources.tables import new_work_folder
 from tests.rows import raw_frame
@@ -117,3 +117,24 @@ def test_one_command_goes_from_the_api_to_marts(spark):
     assert {(r.rows, r.months_loaded, r.months_empty) for r in single} == {(0, 0, 1)}
     with pytest.raises(ValueError):
         api_to_marts(spark, fake_api({}), folder(), folder(), year=2020)
+
+
+@pytest.mark.parametrize("by_key", [False, True])
+def test_a_broken_fetch_goes_on_at_the_first_page_not_stored(spark, by_key):
+    data = {"2020-01": _objects("2020-01", 3), "2020-02": _objects("2020-02", 20), "2020-03": 500, "2020-04": []}
+    api, months = fake_api(data, by_key=by_key), [(2020, m) for m in range(1, 5)]
+    store = f"{new_work_folder(spark, 'test-store')}/pages"
+    assert not resume_fetch(spark, api, months, store, pages_per_run=2)
+    # Made-up break: the next run may only ask for what is missing.
+    stored = {(r.month, r.page_offset) for r in resumed_pages(spark, store).collect()}
+    assert stored == {(1, 0), (1, 3), (2, 0), (2, 3), (3, 0), (4, 0)}
+    while not resume_fetch(spark, api, months, store, pages_per_run=2):
+        pass
+    pages = resumed_pages(spark, store)
+    assert pages.groupBy("month", "page_offset").count().where("count > 1").count() == 0
+    assert {(r.page_offset, r.run) for r in pages.where("month = 2").collect()} == {(3 * i, 1 + i // 2) for i in range(7)}
+    (failure,) = failed_scans(pages).collect()
+    assert failure.month == 3 and "HTTP 500" in failure.reason
+    rows = fetched_requests(pages)
+    assert sorted(r.unique_key for r in rows.collect()) == sorted(o["unique_key"] for m in ("2020-01", "2020-02") for o in data[m])
+    assert resume_fetch(spark, api, months, store) and resumed_pages(spark, store).count() == pages.count()
