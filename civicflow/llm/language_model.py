@@ -1,14 +1,15 @@
-"""Language-model scoring with a log-frequency Bloom filter.
-
-Words and word pairs are counted over the whole training corpus.  Pairs above a
-share of the corpus go into a Bloom filter: a pair whose count is in step ``q`` of a
-logarithmic scale is entered ``q`` times, with the steps' numbers, and a reader finds
-its count by probing 1, 2, 3 and so on until the filter says no.
-
-All other pairs found more than once are kept with what each adds to a score, dealt
-by hash to parts of bounded size.  A reader looks them up in one part after the other.
-So what a task holds at once has a bound whatever the corpus: at most ``1 / share``
-words or pairs can each make up that share of it.  Rarer words are looked up by a join.
+"""Language-model scoring with log-frequency Bloom filters.
+
+Words and word pairs are counted over the whole training corpus.  Every pair goes into
+a Bloom filter: one whose count is on level ``q`` of a logarithmic scale is entered
+``q`` times, with the levels' numbers, and a reader finds its count by probing 1, 2, 3
+and so on until the filter says no.
+
+The pairs are dealt by hash to parts of bounded size, each with a filter of its own, so
+no task ever holds more than one of them.  Texts send their pairs to the parts, and what
+the parts find is added up for each text.  Frequent words are known to all executors.
+Rare ones are counted in the filter that has the pairs they end, for the pairs' weight,
+and exactly by a join.
 """
 
 from __future__ import annotations
@@ -18,60 +19,73 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from civicflow.llm.storage import stored
 from civicflow.llm.text import LOWER, NOT_WHITE, Texts, mix, run_hashes, slices
 
 WORD_SHARE = 1e-6  # words at least this frequent go to all executors: a million at most
-PAIR_SHARE = 1e-5  # pairs at least this frequent go into the filter: a hundred thousand at most
-PART_TOKENS = 1 << 22  # tokens whose pairs are counted together
-PART_PAIRS = 1 << 22  # pairs that a reader holds at once, besides those in the filter
-STEP = 1.25  # ratio between two steps of the logarithmic scale
-BITS_PER_ENTRY = 14
-PROBES = 7
-KINDS_WEIGH = 5.0  # how much each kind of follower takes from the weight of a word's pairs
+PART_TOKENS = 1 << 22  # tokens whose pairs share a filter
+STEP = 1.25  # ratio between two levels of the logarithmic scale, about
+BITS_PER_ENTRY = 12  # at least; the filter's size is a power of two
+PROBES = 6
+PRIOR = 20.0  # how many tokens after a word count as much as what is known of single words
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, as a word and before the first one
 _FIRST = np.uint64(0xD6E8FEB86659FD93)
+_HALF = np.uint64(32)
+
+#: The least counts of the levels: whole numbers, so that small counts are exact.
+LEVELS = np.unique(np.ceil(STEP ** np.arange(200)))
+#: What a count on each level is taken for; level 0 is a count of 0.
+_MIDDLES = np.concatenate(([0.0], np.sqrt(LEVELS * np.append(np.maximum(LEVELS[1:] - 1, LEVELS[:-1]), LEVELS[-1]))))
 
 
 class LogFrequencyFilter:
-    """Counts of keys, to the next lower step of a logarithmic scale."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: float):
-        self.least = max(least, 1.0)
-        steps = 1 + np.floor(np.log(np.maximum(counts / self.least, 1)) / np.log(STEP)).astype(np.int64)
-        entries = np.repeat(keys, steps)
-        numbers = np.arange(len(entries)) - np.repeat(np.cumsum(steps) - steps, steps) + 1
-        self.size = np.uint64(max(64, len(entries) * BITS_PER_ENTRY))
-        bits = np.zeros(int(self.size), dtype=bool)
-        for place in self._places(entries, numbers.astype(np.uint64)):
-            bits[place] = True
-        self.bits = np.packbits(bits, bitorder="little")
-
-    def _places(self, keys: np.ndarray, steps: np.ndarray) -> Iterator[np.ndarray]:
-        first = mix(keys + steps * _FIRST)
-        second = mix(first) | np.uint64(1)
-        for probe in range(PROBES):
-            yield (first + np.uint64(probe) * second) % self.size
+    """Counts of 32-bit keys, to their level of a logarithmic scale."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+        self.mask = np.uint64(8 * len(bits) - 1)
+
+    @staticmethod
+    def build(keys: np.ndarray, counts: np.ndarray) -> LogFrequencyFilter:
+        levels = np.searchsorted(LEVELS, counts, side="right")
+        size = 1 << max(6, int(levels.sum() * BITS_PER_ENTRY - 1).bit_length())
+        own, marks = LogFrequencyFilter(np.zeros(size // 8, np.uint8)), np.zeros(size, bool)
+        level = 0
+        while len(keys):
+            level += 1
+            for place in own._places(keys, level):
+                marks[place] = True
+            keys, levels = keys[levels > level], levels[levels > level]
+        own.bits = np.packbits(marks, bitorder="little")
+        return own
+
+    def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        first = mix(keys + np.array([level], np.uint64) * _FIRST)
+        second = (first >> _HALF) | np.uint64(1)
+        for _ in range(PROBES):
+            yield first & self.mask
+            first = first + second
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key: the middle of its step, or 0 if it isn't held."""
+        """The count of each key: the middle of its level, or 0 if it isn't held."""
+        keys = keys.astype(np.uint64)
         found = np.zeros(len(keys), dtype=np.int64)
-        open_ = np.arange(len(keys))
-        step = 0
+        open_, level = np.arange(len(keys)), 0
         while len(open_):
-            step += 1
+            level += 1
             held = np.ones(len(open_), dtype=bool)
-            for place in self._places(keys[open_], np.array([step], dtype=np.uint64)):
+            for place in self._places(keys[open_], level):
                 held &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             open_ = open_[held]
-            found[open_] = step
-        return np.where(found > 0, self.least * STEP ** (found - 0.5), 0.0)
+            found[open_] = level
+        return _MIDDLES[np.minimum(found, len(LEVELS))]
 
 
 def tokens(part: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -106,169 +120,139 @@ def _counted(texts: DataFrame, keys_of) -> DataFrame:
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(texts: DataFrame, total: int) -> DataFrame:
-    """Pairs found more than once: the hashes of both words, the pair's key and ``n``.
-
-    Each task sends its distinct pairs as packed numbers, in parts by their keys.
-    """
-    parts = 1 + total // PART_TOKENS
-    packed = {"first": np.uint64, "followers": np.int32, "second": np.uint64, "n": np.int64}
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # An end stands before the first text too.
-            words = np.concatenate([np.array([END]), *(tokens(part)[0] for part in slices(batch.column("text")))])
-            keys, at, n = np.unique(pair_keys(words[:-1], words[1:]), return_index=True, return_counts=True)
-            part = (keys % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((words[at], part))
-            at, n, part = at[order], n[order], part[order]
-            numbers, begins = np.unique(part, return_index=True)
-            rows = []
-            for a, b in zip(begins, [*begins[1:], len(part)]):
-                first, followers = np.unique(words[at[a:b]], return_counts=True)
-                columns = zip(packed.values(), (first, followers, words[at[a:b] + 1], n[a:b]))
-                rows.append([column.astype(kind).tobytes() for kind, column in columns])
-            columns = [pa.array([row[i] for row in rows], pa.binary()) for i in range(len(packed))]
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *columns], names=["part", *packed])
-
-    def count(part: pa.Table) -> pa.Table:
-        first, followers, second, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), kind) for c, kind in packed.items())
-        first = np.repeat(first, followers)
-        keys = pair_keys(first, second)
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        n = np.add.reduceat(n[order], starts)
-        starts, n = starts[n > 1], n[n > 1]
-        at = order[starts]
-        columns = [pa.array(c.view(np.int64)) for c in (first[at], second[at], keys[starts], n)]
-        return pa.Table.from_arrays(columns, names=["first", "second", "key", "n"])
-
-    dealt = texts.select("text").mapInArrow(deal, "part long, first binary, followers binary, second binary, n binary")
-    return dealt.groupBy("part").applyInArrow(count, "first long, second long, key long, n long")
-
-
-class PairGains:
-    """What pairs add to a score, by 48 bits of their keys; the others choose the part."""
-
-    def __init__(self, keys: np.ndarray, gains: np.ndarray):
-        order = np.argsort(keys)
-        kept = keys[order] >> np.uint64(16)
-        self.sizes = np.bincount((kept >> np.uint64(32)).astype(np.int64), minlength=1 << 16).astype(np.int32)
-        self.low = kept.astype(np.uint32)
-        self.gains = gains[order].astype(np.float16)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The gain of each key, or 0 if it isn't held."""
-        known = np.repeat(np.arange(1 << 16, dtype=np.uint64) << np.uint64(32), self.sizes) | self.low
-        at, held = places(known, keys >> np.uint64(16))
-        return np.where(held, self.gains[at], 0) if len(known) else np.zeros(len(keys))
-
-
-def _in_turn(parts: list[Broadcast]) -> Iterator[PairGains]:
-    """The parts' values; of several, each is let go before the next one is read."""
-    for part in parts:
-        yield part.value
-        if len(parts) > 1:
-            del part._value
-
-
-def _arrays(rows: DataFrame, *names: str) -> list[np.ndarray]:
-    table = rows.select(*names).toArrow()
-    return [table.column(name).to_numpy() for name in names]
-
-
 @dataclass
 class LanguageModel:
-    """``counts`` has every word of the corpus; the rest is what executors need of it.
-
-    Pairs weigh more the fewer kinds of words follow their first word.
-    """
+    """``counts`` has every word of the corpus and ``filters`` every pair; the rest is for all executors."""
 
     counts: DataFrame
+    filters: DataFrame  # part and bits
+    parts: int
     total: int
     distinct: int
     words: np.ndarray  # hashes of frequent words, sorted
     word_counts: np.ndarray
-    weight: np.ndarray  # of the pairs that start with a frequent word
-    rest: np.ndarray  # what they leave for single words
-    pairs: LogFrequencyFilter
-    other_pairs: list[Broadcast]  # of PairGains; the lowest bits of a pair's key are its part's number
 
     @property
     def scale(self) -> int:
         return self.total + self.distinct + 1
 
 
+@dataclass
+class Pairs:
+    """The word pairs of some texts, with the part of each.  ``counts`` is that of the pair's
+    second word if it is frequent, else 0; a rare one's ``words`` is its key in the filter."""
+
+    parts: np.ndarray
+    keys: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+
+def _pairs(found: np.ndarray, known: np.ndarray, known_counts: np.ndarray, parts: int) -> Pairs:
+    keys, own = pair_keys(np.concatenate((found[-1:], found[:-1])), found), mix(found)
+    at, held = places(known, found)
+    counts = np.where(held, known_counts[at], 0) if len(known) else np.zeros(len(found), np.int64)
+    # A rare word's pairs go where its own count is; a frequent one's would be too many for one part.
+    part = (np.where(held, keys, own) & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
+    return Pairs(part.astype(np.int32), (keys >> _HALF).astype(np.uint32), (own >> _HALF).astype(np.uint32), counts)
+
+
+def _by_part(parts: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The runs of equal numbers in the sorted ``parts``."""
+    begins = np.flatnonzero(np.diff(parts, prepend=-1))
+    for a, b in zip(begins, [*begins[1:], len(parts)]):
+        yield int(parts[a]), slice(a, b)
+
+
+def _filters(texts: DataFrame, words: np.ndarray, word_counts: np.ndarray, parts: int) -> DataFrame:
+    """The filter of each part, with all its pairs and rare words."""
+    known = texts.sparkSession.sparkContext.broadcast((words, word_counts))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in slices(batch.column("text")):
+                pairs = _pairs(tokens(text)[0], *known.value, parts)
+                rare = pairs.counts == 0
+                part = np.concatenate((pairs.parts, pairs.parts[rare])).astype(np.uint64)
+                keys, n = np.unique(part << _HALF | np.concatenate((pairs.keys, pairs.words[rare])), return_counts=True)
+                keys32, n = keys.astype(np.uint32), n.astype(np.uint32)
+                rows += [(number, keys32[own].tobytes(), n[own].tobytes()) for number, own in _by_part((keys >> _HALF).astype(np.int64))]
+            if rows:
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "keys", "n"])
+
+    def build(part: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).astype(np.uint64) for c in ("keys", "n"))
+        both = np.sort(keys << _HALF | n)
+        keys = both >> _HALF
+        begins = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        held = LogFrequencyFilter.build(keys[begins], np.add.reduceat(both & np.uint64(0xFFFFFFFF), begins))
+        return pa.table({"part": part.column("part")[:1], "bits": pa.array([held.bits.tobytes()], pa.binary())})
+
+    return texts.select("text").mapInArrow(deal, "part int, keys binary, n binary").groupBy("part").applyInArrow(build, "part int, bits binary")
+
+
 def train(texts: DataFrame) -> LanguageModel:
     """Count words and pairs over all of ``texts`` (column ``text``; null is an empty text)."""
-    own = stored(_counted(texts, lambda part: tokens(part)[0]), "word-counts")
-    size = own.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
+    counts = stored(_counted(texts, lambda part: tokens(part)[0]), "word-counts")
+    size = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
     total, distinct = size.total or 0, size.distinct
-    pairs = stored(_pair_counts(texts, total), "pair-counts")
-
-    firsts = pairs.groupBy(F.col("first").alias("key")).agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("held"))
-    weight = F.coalesce(F.col("n") / (F.col("n") + KINDS_WEIGH * F.col("kinds")), F.lit(0.0))
-    rest = 1 - weight * F.coalesce(F.col("held") / F.col("n"), F.lit(0.0))
-    counts = stored(own.join(firsts, "key", "left").select("key", "n", weight.alias("weight"), rest.alias("rest")), "word-weights")
-    words, *of_words = _arrays(counts.where(F.col("n") >= WORD_SHARE * total), "key", "n", "weight", "rest")
-    order = np.argsort(words.view(np.uint64))
-    words, (word_counts, weights, rests) = words.view(np.uint64)[order], (c[order] for c in of_words)
-
-    least = PAIR_SHARE * total
-    keys, pair_counts = _arrays(pairs.where(F.col("n") >= least), "key", "n")
-    pair_filter = LogFrequencyFilter(keys.view(np.uint64), pair_counts, least)
-
-    before = counts.select(F.col("key").alias("first"), (F.col("weight") / F.col("n") / F.col("rest")).alias("each"))
-    after = counts.select(F.col("key").alias("second"), ((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("single"))
-    others = pairs.where(F.col("n") < least).join(before, "first").select("second", "key", (F.col("n") * F.col("each")).cast("float").alias("pair"))
-    gain = F.log10(1 + F.col("pair") / F.col("single")).cast("float").alias("gain")
-    gains = stored(others.join(after, "second").select("key", gain), "pair-gains")
-    parts = 1 << (gains.count() // PART_PAIRS).bit_length()
-    other_pairs = []
-    for part in range(parts):
-        keys, found = _arrays(gains.where(F.col("key").bitwiseAND(F.lit(parts - 1)) == part), "key", "gain")
-        other_pairs.append(texts.sparkSession.sparkContext.broadcast(PairGains(keys.view(np.uint64), found)))
-    return LanguageModel(counts, total, distinct, words, word_counts, weights, rests, pair_filter, other_pairs)
-
-
-def _score(part: Texts, model: dict) -> Iterator[tuple]:
-    """Per text: tokens, known frequent ones, their base score, what frequent pairs add, the rare tokens and the other pairs."""
-    found, firsts = tokens(part)
-    previous = np.concatenate((np.array([END]), found[:-1]))
-    keys = pair_keys(previous, found)
-    base, gain = np.zeros(len(found)), np.zeros(len(found))
-    other = np.ones(len(found), dtype=bool)
-    at, held = places(model["words"], found)
-    if len(model["words"]):
-        n = model["word_counts"][at]
-        single = (n + 1) / model["scale"]
-        base = np.where(held, np.log10(single), 0.0)
-        # The token before: its share for pairs, and what that leaves for single words.
-        before, known = places(model["words"], previous)
-        own, rest = model["word_counts"][before], np.where(known, model["rest"][before], 1.0)
-        # A pair is never more frequent than its words.
-        both = np.flatnonzero(held & known & (np.minimum(n, own) >= model["pairs"].least))
-        counts = model["pairs"].counts(keys[both])
-        pair = np.zeros(len(found))
-        pair[both] = model["weight"][before[both]] * np.minimum(counts / own[both], 1)
-        other[both] = counts == 0
-        gain = np.log10(rest + pair / single)
-    for a, b in zip(firsts[:-1], firsts[1:]):
-        rare = found[a:b][~held[a:b]].view(np.int64)
-        yield b - a, int(held[a:b].sum()), base[a:b].sum(), gain[a:b].sum(), rare, keys[a:b][other[a:b]]
-
-
-def _other_gains(keys: list[np.ndarray], parts: list[Broadcast]) -> np.ndarray:
-    """What the pairs outside the filter add to each text."""
-    text = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    every = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-    part_of = every & np.uint64(len(parts) - 1)
-    gains = np.zeros(len(keys))
-    for number, part in enumerate(_in_turn(parts)):
-        own = np.flatnonzero(part_of == number)
-        gains += np.bincount(text[own], part.find(every[own]), len(keys))
-    return gains
+    frequent = counts.where(F.col("n") >= WORD_SHARE * total).toArrow()
+    words, word_counts = frequent.column("key").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
+    order = np.argsort(words)
+    words, word_counts, parts = words[order], word_counts[order], 1 + total // PART_TOKENS
+    return LanguageModel(counts, stored(_filters(texts, words, word_counts, parts), "pair-filters"), parts, total, distinct, words, word_counts)
+
+
+def pair_gain(pairs: np.ndarray, words: np.ndarray, scale: int) -> np.ndarray:
+    """What knowing the word before adds to a word's log10 probability.
+
+    A pair's count and :data:`PRIOR` times the word's own probability are weighed against
+    the count of the word before.  Over a whole text the words before are the words
+    themselves, so each is weighed with its own count.
+    """
+    return np.log10(PRIOR + pairs * (scale / (words + 1))) - np.log10(PRIOR + words)
+
+
+#: What a slice of texts sends to a part: the texts, how many pairs each has there, and for each
+#: pair its key, how often it is in the text and the logarithm of its word's count; and the keys of rare words.
+_SENT = {"texts": np.int64, "sizes": np.uint32, "keys": np.uint32, "times": np.uint32, "counts": np.float16, "words": np.uint32}
+
+
+def _messages(found: np.ndarray, firsts: np.ndarray, texts: np.ndarray, model: dict) -> list[tuple]:
+    """The distinct pairs of each text, by part.  ``texts`` are the texts' numbers."""
+    own = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    pairs = _pairs(found, model["words"], model["word_counts"], model["parts"])
+    distinct = mix((pairs.keys.astype(np.uint64) << _HALF | pairs.words) + mix(own.astype(np.uint64)))
+    _, at, times = np.unique(distinct, return_index=True, return_counts=True)
+    order = np.lexsort((at, pairs.parts[at]))
+    at, times = at[order], times[order]
+    out = []
+    for number, run in _by_part(pairs.parts[at]):
+        here = at[run]
+        inside, sizes = np.unique(own[here], return_counts=True)
+        counts = pairs.counts[here]
+        columns = (texts[inside], sizes, pairs.keys[here], times[run], np.log1p(counts), pairs.words[here][counts == 0])
+        out.append((number, *(c.astype(kind).tobytes() for c, kind in zip(columns, _SENT.values()))))
+    return out
+
+
+def _gains(message: dict, held: LogFrequencyFilter | None, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of a message, and what their pairs there add to their scores."""
+    texts, sizes, keys, times, counts, words = (np.frombuffer(message[c], kind) for c, kind in _SENT.items())
+    found = held.counts(keys) if held else np.zeros(len(keys))
+    of_words = np.expm1(counts.astype(np.float64))
+    of_words[counts == 0] = held.counts(words) if held else 0
+    # A pair is never more frequent than its word.
+    gains = times * pair_gain(np.minimum(found, of_words), of_words, scale)
+    return texts, np.add.reduceat(gains, np.cumsum(sizes, dtype=np.int64) - sizes)
+
+
+def _batch(columns: dict, schema: pa.Schema, n: int) -> pa.RecordBatch:
+    """A batch of ``n`` rows; columns that aren't given are null."""
+    arrays = [columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema]
+    return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -276,49 +260,72 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``n_tokens`` counts words and one end, ``n_known`` those found in the corpus.
     ``base_score`` is the log10 probability by single words with one added to each
-    count; ``score`` also uses all pairs found more than once.  Null texts are empty, and a
-    model of an empty corpus gives every text a score of 0.  Other columns pass through;
-    existing ones with these names are replaced.
+    count; ``score`` also uses all pairs.  Null texts are empty, and a model of an empty
+    corpus gives every text a score of 0.  Other columns pass through; existing ones
+    with these names are replaced.
     """
     added = ("text", "n_tokens", "n_known", "base_score", "score")
     kept = [c for c in docs.columns if c not in added]
-    names = ("words", "word_counts", "weight", "rest", "pairs", "scale")
-    parts = model.other_pairs
-    shared = docs.sparkSession.sparkContext.broadcast({name: getattr(model, name) for name in names})
+    scale = model.scale
+    shared = docs.sparkSession.sparkContext.broadcast({"words": model.words, "word_counts": model.word_counts, "parts": model.parts})
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_counts, parts = shared.value["words"], shared.value["word_counts"], shared.value["parts"]
+        for batch in batches:
+            texts, rows, sent = batch.column("place").to_numpy(), [], []
+            for part in slices(batch.column("text")):
+                found, firsts = tokens(part)
+                at, held = places(known, found)
+                base = np.where(held, np.log10((known_counts[at] + 1) / scale), 0.0) if len(known) else np.zeros(len(found))
+                for a, b in zip(firsts[:-1], firsts[1:]):
+                    rows.append((b - a, held[a:b].sum(), base[a:b].sum(), found[a:b][~held[a:b]].view(np.int64)))
+                sent += _messages(found, firsts, texts[part.first : part.first + len(part)], shared.value)
+            if rows:
+                n, known_tokens, base, rare = zip(*rows)
+                own = {"part": pa.array(texts % parts), "row": batch.column("row"), "place": batch.column("place")}
+                own |= {"n_tokens": pa.array(n), "known": pa.array(known_tokens), "base": pa.array(base), "rare": pa.array(rare, pa.list_(pa.int64()))}
+                yield _batch(own, sending, len(rows))
+                yield _batch({name: pa.array(c) for name, c in zip(("part", *_SENT), zip(*sent))}, sending, len(sent))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, None
         for batch in batches:
-            rows = [row for part in slices(batch.column("text")) for row in _score(part, shared.value)]
-            n, known, base, gain, rare, others = zip(*rows) if rows else ((),) * 6
-            ends = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
-            columns = [batch.column("row"), batch.column("place"), pa.array(n, pa.int64()), pa.array(known, pa.int64())]
-            columns += [pa.array(base, pa.float64()), pa.array(np.array(gain) + _other_gains(others, parts), pa.float64())]
-            columns.append(pa.ListArray.from_arrays(ends, np.concatenate(rare) if rare else np.zeros(0, np.int64)))
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "place", "n_tokens", "known", "base", "gain", "rare"])
+            own = batch.filter(pc.is_valid(batch.column("n_tokens")))
+            if own.num_rows:
+                yield _batch({name: own.column(name) for name in scored.names if name != "gain"}, scored, own.num_rows)
+            for row in batch.select(["part", "bits", *_SENT]).filter(pc.is_null(batch.column("n_tokens"))).to_pylist():
+                if row["bits"] is not None:
+                    part, held = row["part"], LogFrequencyFilter(np.frombuffer(row["bits"], np.uint8))
+                else:
+                    texts, gains = _gains(row, held if row["part"] == part else None, scale)
+                    yield _batch({"place": pa.array(texts), "gain": pa.array(gains)}, scored, len(texts))
 
     rows = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.monotonically_increasing_id().alias("place"), "text")
-    found = T.StructType.fromDDL("n_tokens long, known long, base double, gain double, rare array<long>")
-    schema = T.StructType([*rows.drop("text").schema, *found])
-    scored = stored(rows.mapInArrow(score, schema), "lm-scores")
+    of_texts = T.StructType.fromDDL("n_tokens long, known long, base double, rare array<long>")
+    sent_schema = T.StructType([*T.StructType.fromDDL("part int"), *rows.drop("text").schema, *of_texts, *T.StructType.fromDDL(", ".join(f"{c} binary" for c in _SENT))])
+    scored_schema = T.StructType([*rows.drop("text").schema, *of_texts, T.StructField("gain", T.DoubleType())])
+    sent_schema, scored_schema = (T.StructType([T.StructField(f.name, f.dataType) for f in schema]) for schema in (sent_schema, scored_schema))
+    sending, scored = to_arrow_schema(sent_schema), to_arrow_schema(scored_schema)
+    messages = rows.mapInArrow(send, sent_schema).unionByName(model.filters, allowMissingColumns=True)
+    # A part's filter comes first, then all that probes it.
+    dealt = messages.repartitionById(model.parts, "part").sortWithinPartitions("part", F.col("bits").isNull())
+    found = stored(dealt.mapInArrow(probe, scored_schema), "lm-scores")
+    gains = found.where("n_tokens is null").groupBy("place").agg(F.sum("gain").alias("gains"))
+    own = found.where("n_tokens is not null").drop("gain")
 
     # Words too rare to be held by all executors; none of them is frequent, so no key is hot.
-    # Each token but the end also stands before another one, and an end before the first.
     n = F.coalesce("n", F.lit(0))
     rare = (
-        scored.select("place", F.explode("rare").alias("key"))
+        own.select("place", F.explode("rare").alias("key"))
         .join(model.counts, "key", "left")
         .groupBy("place")
-        .agg(
-            F.sum((n > 0).cast("long")).alias("rare_known"),
-            F.sum(F.log10((n + 1) / F.lit(float(model.scale)))).alias("rare_base"),
-            F.sum(F.log10(F.coalesce("rest", F.lit(1.0)))).alias("rare_gain"),
-        )
+        .agg(F.sum((n > 0).cast("long")).alias("rare_known"), F.sum(F.log10((n + 1) / F.lit(float(scale)))).alias("rare_base"))
     )
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return scored.join(rare, "place", "left").select(
+    return own.join(gains, "place", "left").join(rare, "place", "left").select(
         *[F.col("row")[c].alias(c) for c in kept],
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
+        (base + F.coalesce("gains", F.lit(0.0))).alias("score"),
     )

@@ -94,7 +94,6 @@ def white(text):
 @pytest.mark.parametrize("share", [1e-6, 0.01])
 def test_single_word_scores_are_exact(spark, monkeypatch, share):
     monkeypatch.setattr(language_model, "WORD_SHARE", share)  # 0.01: most words take the join
-    monkeypatch.setattr(language_model, "PAIR_SHARE", share)
     rows = odd_documents()
     docs = spark.createDataFrame(rows, DOCS)
     model = language_model.train(docs.where("doc_id % 2 = 0"))
@@ -117,30 +116,27 @@ def test_pairs_raise_the_score_of_unseen_texts_in_known_order(spark):
     assert found[1].score > found[2].score + 10
 
 
-@pytest.mark.parametrize("part", [1 << 22, 50])
-def test_every_repeated_pair_counts_however_rare(spark, monkeypatch, part):
-    monkeypatch.setattr(language_model, "WORD_SHARE", 0.01)  # most words take the join
-    monkeypatch.setattr(language_model, "PAIR_SHARE", 1.0)  # no pair is frequent
-    monkeypatch.setattr(language_model, "PART_TOKENS", part)
-    monkeypatch.setattr(language_model, "PART_PAIRS", part)
-    texts = [" ".join(words(i % 20, 30) + words(100 + i, 20)) for i in range(50)] + ["", None]
+@pytest.mark.parametrize("share, part", [(1e-6, 1 << 22), (0.01, 1 << 22), (0.01, 150)])
+def test_every_pair_counts_even_if_found_once(spark, monkeypatch, share, part):
+    monkeypatch.setattr(language_model, "WORD_SHARE", share)  # 0.01: most words are counted in the filters
+    monkeypatch.setattr(language_model, "PART_TOKENS", part)  # 150: many filters
+    texts = [" ".join(words(i % 20, 30) + words(100 + i, 20)) for i in range(50)] + ["", None, "a a a a a a"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    found = language_model.score_texts(docs, language_model.train(docs)).collect()
+    train = docs.where("doc_id % 5 <> 0")
+    found = language_model.score_texts(docs, language_model.train(train)).collect()
+    assert len(found) == len(texts)
 
     pairs_of = lambda text: list(zip([None] + white(text), white(text)))
-    counts = Counter(w for text in texts for w in white(text))
-    pairs = {p: n for p, n in Counter(p for text in texts for p in pairs_of(text)).items() if n > 1}
-    kinds, held = Counter(a for a, _ in pairs), Counter()
-    for (a, _), n in pairs.items():
-        held[a] += n
-
-    def share(a, b):
-        weight = counts[a] / (counts[a] + language_model.KINDS_WEIGH * kinds[a]) if kinds[a] else 0
-        single = (counts[b] + 1) / (sum(counts.values()) + len(counts) + 1)
-        return (1 - weight * held[a] / counts[a]) * single + weight * pairs.get((a, b), 0) / counts[a]
-
+    seen = [text for i, text in enumerate(texts) if i % 5]
+    counts, pairs = Counter(w for text in seen for w in white(text)), Counter(p for text in seen for p in pairs_of(text))
+    single = lambda b: (counts[b] + 1) / (sum(counts.values()) + len(counts) + 1)
+    prior = language_model.PRIOR
+    share_of = lambda a, b: (pairs[a, b] + prior * single(b)) / (counts[a] + prior)
     for row in found:
-        assert row.score == pytest.approx(sum(math.log10(share(*p)) for p in pairs_of(texts[row.doc_id])), abs=0.03)
+        own = pairs_of(texts[row.doc_id])
+        # Counts read from a filter are right to half a level of its scale.
+        error = 0.02 if share < 0.01 else math.log10(language_model.STEP) / 2
+        assert row.score == pytest.approx(sum(math.log10(share_of(*p)) for p in own), abs=error * len(own))
 
 
 def test_an_empty_corpus_scores(spark):
@@ -150,10 +146,12 @@ def test_an_empty_corpus_scores(spark):
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0)
 
 
-def test_the_filter_returns_counts_to_the_nearest_step():
-    keys = np.arange(1, 2001, dtype=np.uint64)
+def test_the_filter_returns_counts_to_their_level():
+    keys = np.arange(1, 2001, dtype=np.uint32)
     counts = 1 + keys.astype(np.int64) ** 2 % 5000
-    held = language_model.LogFrequencyFilter(keys, counts, 1.0)
+    held = language_model.LogFrequencyFilter.build(keys.astype(np.uint64), counts)
     ratio = held.counts(keys) / counts
     assert np.mean((ratio > 0.85) & (ratio < 1.2)) > 0.97
-    assert np.mean(held.counts(keys + np.uint64(10**9)) > 0) < 0.03
+    assert np.mean(held.counts(keys + np.uint32(10**9)) > 0) < 0.03
+    ones = language_model.LogFrequencyFilter.build(keys.astype(np.uint64), np.repeat([1, 2], 1000))
+    assert np.mean(ones.counts(keys) == np.repeat([1, 2], 1000)) > 0.97
