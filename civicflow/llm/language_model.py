@@ -33,6 +33,7 @@ PART_TOKENS = 1 << 22  # tokens whose pairs share a filter
 STEP = 1.25  # ratio between two levels of the logarithmic scale, about
 BITS_PER_ENTRY = 12  # at least; the filter's size is a power of two
 PROBES = 6
+AT_ONCE = 1 << 18  # keys that are entered into a filter together
 PRIOR = 20.0  # how many tokens after a word count as much as what is known of single words
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, as a word and before the first one
@@ -54,15 +55,14 @@ class LogFrequencyFilter:
 
     @staticmethod
     def build(keys: np.ndarray, counts: np.ndarray) -> LogFrequencyFilter:
-        levels = np.searchsorted(LEVELS, counts, side="right")
-        size = 1 << max(6, int(levels.sum() * BITS_PER_ENTRY - 1).bit_length())
+        levels = np.searchsorted(LEVELS, counts, side="right").astype(np.uint8)
+        size = 1 << max(6, (int(levels.sum(dtype=np.int64)) * BITS_PER_ENTRY - 1).bit_length())
         own, marks = LogFrequencyFilter(np.zeros(size // 8, np.uint8)), np.zeros(size, bool)
-        level = 0
-        while len(keys):
-            level += 1
-            for place in own._places(keys, level):
-                marks[place] = True
-            keys, levels = keys[levels > level], levels[levels > level]
+        for first in range(0, len(keys), AT_ONCE):
+            some, high = keys[first : first + AT_ONCE].astype(np.uint64), levels[first : first + AT_ONCE]
+            for level in range(1, int(high.max()) + 1):
+                for place in own._places(some[high >= level], level):
+                    marks[place] = True
         own.bits = np.packbits(marks, bitorder="little")
         return own
 
@@ -183,11 +183,17 @@ def _filters(texts: DataFrame, words: np.ndarray, word_counts: np.ndarray, parts
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "keys", "n"])
 
     def build(part: pa.Table) -> pa.Table:
-        keys, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).astype(np.uint64) for c in ("keys", "n"))
-        both = np.sort(keys << _HALF | n)
-        keys = both >> _HALF
-        begins = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        held = LogFrequencyFilter.build(keys[begins], np.add.reduceat(both & np.uint64(0xFFFFFFFF), begins))
+        # Millions of numbers: changed in place, and let go as soon as they can be.
+        both = np.frombuffer(b"".join(part.column("keys").to_pylist()), np.uint32).astype(np.uint64)
+        both <<= _HALF
+        both |= np.frombuffer(b"".join(part.column("n").to_pylist()), np.uint32)
+        both.sort()
+        keys = (both >> _HALF).astype(np.uint32)
+        both &= np.uint64(0xFFFFFFFF)
+        begins = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        keys, counts = keys[begins], np.add.reduceat(both, begins)
+        del both, begins
+        held = LogFrequencyFilter.build(keys, counts)
         return pa.table({"part": part.column("part")[:1], "bits": pa.array([held.bits.tobytes()], pa.binary())})
 
     return texts.select("text").mapInArrow(deal, "part int, keys binary, n binary").groupBy("part").applyInArrow(build, "part int, bits binary")
