@@ -9,7 +9,7 @@ that no fixed pattern matches, such as a phone number without country code after
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.storage import stored
@@ -40,24 +40,65 @@ def _accepts(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+BLOCK = 128  # matches whose offsets are added up together
+
+
+def _with(value: Column, use) -> Column:
+    """``use`` of a value that is worked out once, however often it is named there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def places(text: Column, pattern: str) -> Column:
-    """Every match as ``start`` and ``end`` in code points (end exclusive) and ``found``.
+    """Every match as ``start`` and ``end`` in code points (end exclusive), ``found``, ``before`` and ``after``.
 
-    The pieces between the matches give the offsets: match i starts after the
-    first i + 1 pieces and the first i matches.
+    ``before`` and ``after`` are the text from and to the neighbouring matches, these
+    included.  The pieces between the matches give the offsets.  They are added up in
+    blocks and then over all blocks, so the work is in proportion to the text.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    state = lambda at, spans: F.struct(at.alias("at"), spans.alias("spans"))
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    return _with(F.struct(found.alias("found"), F.split(text, pattern, -1).alias("pieces")), _located)
+
+
+def _located(text: Column) -> Column:
+    found, pieces, number = text["found"], text["pieces"], F.size(text["found"])
+    none, edge = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>"), F.array(F.lit(""))
+    matches = F.arrays_zip(
+        F.slice(pieces, F.lit(1), number).alias("piece"),
+        found.alias("found"),
+        F.slice(F.concat(edge, found), F.lit(1), number).alias("last"),
+        F.slice(pieces, F.lit(2), number).alias("next_piece"),
+        F.slice(F.concat(found, edge), F.lit(2), number).alias("next"),
+    )
+
+    def add(so_far: Column, m: Column) -> Column:
+        start = so_far["at"] + F.length(m["piece"])
+        end = start + F.length(m["found"])
+        match = F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            m["found"].alias("found"),
+            F.concat(m["last"], m["piece"]).alias("before"),
+            F.concat(m["next_piece"], m["next"]).alias("after"),
+        )
+        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(match)).alias("spans"))
 
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["piece"])
-        end = start + F.length(pair["found"])
-        return state(end, F.concat(so_far["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found")))))
+    def moved(block: Column) -> Column:
+        by = block["from"]
+        shift = lambda m: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["found"].alias("found"), m["before"].alias("before"), m["after"].alias("after"))
+        return F.transform(block["block"]["spans"], shift)
 
-    pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.arrays_zip(pieces.alias("piece"), found.alias("found"))
-    return F.aggregate(pairs, state(F.lit(0), none), add, lambda s: s["spans"])
+    def joined(blocks: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        next_start = lambda s, b: F.struct((s["at"] + b["at"]).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts"))
+        starts = F.aggregate(blocks, start, next_start, lambda s: s["starts"])
+        return F.flatten(F.transform(F.arrays_zip(blocks.alias("block"), starts.alias("from")), moved))
+
+    def blocks(all_matches: Column) -> Column:
+        first = F.sequence(F.lit(1), F.greatest(number, F.lit(1)), F.lit(BLOCK))
+        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        return F.transform(first, lambda i: F.aggregate(F.slice(all_matches, i, F.lit(BLOCK)), start, add))
+
+    return F.when(number > 0, _with(_with(matches, blocks), joined)).otherwise(none)
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -71,7 +112,6 @@ INSTANCE = (
     r"(?<![0-9])(?<![0-9][ ().-])\+?+[0-9](?:[ ().-]{0,2}+[0-9]){3,}+"
     r"|(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+"
 )
-CONTEXT = 40  # code points before and after an instance in which its neighbour words are looked for
 WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -79,18 +119,34 @@ def _contexts(text: Column) -> Column:
     """Instances with the lexical patterns around them: the word before and the word after."""
 
     def shaped(m: Column) -> Column:
-        before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
-        after = F.substring(text, m["end"] + 1, F.lit(CONTEXT))
         word = lambda piece, pattern: F.regexp_replace(F.lower(F.regexp_extract(piece, pattern, 1)), "[0-9]+", "0")
         patterns = F.array(
-            F.concat(F.lit("before "), word(before, rf"({WORD}++)\s*+$")),
-            F.concat(F.lit("after "), word(after, rf"^\s*+({WORD}++)")),
+            F.concat(F.lit("before "), word(m["before"], rf"(?<!{WORD})({WORD}++)\s*+$")),
+            F.concat(F.lit("after "), word(m["after"], rf"^\s*+({WORD}++)")),
         )
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("found"), patterns.alias("patterns"))
 
     return F.transform(places(text, INSTANCE), shaped)
 
 
+def known_kinds(found: DataFrame) -> DataFrame:
+    """One row per instance in ``contexts``, with the ``kind`` of a span in ``base`` that it overlaps, or null.
+
+    Spans of one kind never overlap each other.  So of those that start no later than an
+    instance only the last can reach it, and of the others only the next one.
+    """
+    spans = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"), b["kind"].alias("own"), F.lit(None).cast("string").alias("found"), F.lit(None).cast("array<string>").alias("patterns")))
+    instances = F.transform("contexts", lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), F.lit(None).cast("int").alias("own"), c["found"].alias("found"), c["patterns"].alias("patterns")))
+    rows = found.where(F.size("contexts") > 0).select("place", F.explode(F.concat(spans, instances)).alias("at")).select("place", "at.*")
+    earlier = Window.partitionBy("place").orderBy("start", F.asc_nulls_last("own")).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("place").orderBy(F.desc("start"), F.asc_nulls_last("own")).rowsBetween(Window.unboundedPreceding, 0)
+    reach = {f"_end{k}": F.max(F.when(F.col("own") == k, F.col("end"))).over(earlier) for k in range(len(KINDS))}
+    begin = {f"_start{k}": F.min(F.when(F.col("own") == k, F.col("start"))).over(later) for k in range(len(KINDS))}
+    touched = lambda k: (F.col(f"_end{k}") > F.col("start")) | (F.col(f"_start{k}") < F.col("end"))
+    kind = F.coalesce(*[F.when(touched(k), F.lit(k)) for k in range(len(KINDS))])
+    return rows.withColumns(reach).withColumns(begin).where("own is null").select("place", "start", "end", "found", "patterns", kind.alias("kind"))
+
+
 def trusted_patterns(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Lexical patterns that mostly surround one kind of data: ``pattern`` and ``kind``.
 
@@ -148,15 +204,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         ),
         "pii-found",
     )
-    overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    seen = found.select("place", "base", F.explode("contexts").alias("at")).select(
-        "place",
-        F.col("at.start").alias("start"),
-        F.col("at.end").alias("end"),
-        F.col("at.found").alias("found"),
-        F.explode("at.patterns").alias("pattern"),
-        F.try_element_at(F.filter("base", lambda b: overlaps(b, F.col("at"))), F.lit(1))["kind"].alias("kind"),
-    )
+    seen = known_kinds(found).select("place", "start", "end", "found", F.explode("patterns").alias("pattern"), "kind")
     seen = seen.where(~F.col("pattern").isin("before ", "after "))
     new = (
         seen.where("kind is null")

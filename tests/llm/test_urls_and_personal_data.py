@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,20 @@ def test_places_are_in_code_points(spark, kind):
     text = {"email": "é😀 a@b.cc", "ip": "é😀 1.2.3.4", "card": "é😀 12", "phone": "é😀 +123"}[kind]
     row = spark.createDataFrame([(text,)], "text string").select(pii.places(F.col("text"), pii.PATTERNS[kind]).alias("at")).first()
     assert [(m.start, m.end) for m in row["at"]] == [(3, len(text))]
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    # Made-up numbers: none is personal data of a real person.
+    text = lambda n: " ".join(f"{i % 9000 + 1000}" if i % 50 else f"10.0.{i % 250}.7 a{i}@example.com" for i in range(n))
+    texts = [text(2_000), text(200_000)]
+    assert len(texts[1]) > 1_000_000
+    seconds = []
+    for long in (texts[0], *texts):
+        docs = spark.createDataFrame([(1, long)], "doc_id long, text string")
+        begun = time.perf_counter()
+        (row,) = pii.find_personal_data(docs).collect()
+        seconds.append(time.perf_counter() - begun)
+        patterns = {0: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", 1: r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"}
+        want = [(kind, *m.span()) for kind, pattern in patterns.items() for m in re.finditer(pattern, long)]
+        assert [tuple(s) for s in row.base if s.kind < 2] == want
+    assert seconds[2] < 60  # a hundred times the text; in the square of it, this would take hours
