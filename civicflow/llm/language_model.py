@@ -75,17 +75,25 @@ class LogFrequencyFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key: the middle of its level, or 0 if it isn't held."""
-        keys = keys.astype(np.uint64)
-        found = np.zeros(len(keys), dtype=np.int64)
-        open_, level = np.arange(len(keys)), 0
-        while len(open_):
-            level += 1
-            held = np.ones(len(open_), dtype=bool)
-            for place in self._places(keys[open_], level):
-                held &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            open_ = open_[held]
-            found[open_] = level
-        return _MIDDLES[np.minimum(found, len(LEVELS))]
+        out = np.zeros(len(keys), np.float32)
+        for first in range(0, len(keys), AT_ONCE):
+            own = keys[first : first + AT_ONCE]
+            found = np.zeros(len(own), dtype=np.int64)
+            open_, some, level = np.arange(len(own)), own.astype(np.uint64), 0
+            while len(open_):
+                level += 1
+                at, left = np.arange(len(open_)), some
+                hashes = mix(left + np.array([level], np.uint64) * _FIRST)
+                steps = (hashes >> _HALF) | np.uint64(1)
+                for _ in range(PROBES):
+                    place = hashes & self.mask
+                    held = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    at, steps = at[held], steps[held]
+                    hashes = hashes[held] + steps
+                open_, some = open_[at], some[at]
+                found[open_] = level
+            out[first : first + AT_ONCE] = _MIDDLES[np.minimum(found, len(LEVELS))]
+        return out
 
 
 def tokens(part: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -170,15 +178,13 @@ def _filters(texts: DataFrame, words: np.ndarray, word_counts: np.ndarray, parts
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for text in slices(batch.column("text")):
                 pairs = _pairs(tokens(text)[0], *known.value, parts)
                 rare = pairs.counts == 0
                 part = np.concatenate((pairs.parts, pairs.parts[rare])).astype(np.uint64)
                 keys, n = np.unique(part << _HALF | np.concatenate((pairs.keys, pairs.words[rare])), return_counts=True)
                 keys32, n = keys.astype(np.uint32), n.astype(np.uint32)
-                rows += [(number, keys32[own].tobytes(), n[own].tobytes()) for number, own in _by_part((keys >> _HALF).astype(np.int64))]
-            if rows:
+                rows = [(number, keys32[own].tobytes(), n[own].tobytes()) for number, own in _by_part((keys >> _HALF).astype(np.int64))]
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "keys", "n"])
 
@@ -244,15 +250,23 @@ def _messages(found: np.ndarray, firsts: np.ndarray, texts: np.ndarray, model: d
     return out
 
 
-def _gains(message: dict, held: LogFrequencyFilter | None, scale: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts of a message, and what their pairs there add to their scores."""
-    texts, sizes, keys, times, counts, words = (np.frombuffer(message[c], kind) for c, kind in _SENT.items())
-    found = held.counts(keys) if held else np.zeros(len(keys))
-    of_words = np.expm1(counts.astype(np.float64))
+def _joined(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The packed numbers of all rows one after another, and how many each row has."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
+def _gains(messages: pa.RecordBatch, held: LogFrequencyFilter | None, scale: int) -> pa.Array:
+    """What the pairs of each message add to the scores of its texts, packed like the texts' numbers."""
+    (sizes, texts), (keys, _), (times, _), (counts, _), (words, _) = (_joined(messages.column(c), _SENT[c]) for c in list(_SENT)[1:])
+    of_words = np.expm1(counts.astype(np.float32))
     of_words[counts == 0] = held.counts(words) if held else 0
     # A pair is never more frequent than its word.
-    gains = times * pair_gain(np.minimum(found, of_words), of_words, scale)
-    return texts, np.add.reduceat(gains, np.cumsum(sizes, dtype=np.int64) - sizes)
+    found = np.minimum(held.counts(keys), of_words) if held else np.zeros(len(keys), np.float32)
+    gains = np.add.reduceat(times * pair_gain(found, of_words, scale), np.cumsum(sizes, dtype=np.int64) - sizes).astype(np.float32)
+    ends = np.cumsum(texts)
+    return pa.array([gains[a:b].tobytes() for a, b in zip(ends - texts, ends)], pa.binary())
 
 
 def _batch(columns: dict, schema: pa.Schema, n: int) -> pa.RecordBatch:
@@ -278,46 +292,52 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_counts, parts = shared.value["words"], shared.value["word_counts"], shared.value["parts"]
         for batch in batches:
-            texts, rows, sent = batch.column("place").to_numpy(), [], []
             for part in slices(batch.column("text")):
                 found, firsts = tokens(part)
                 at, held = places(known, found)
                 base = np.where(held, np.log10((known_counts[at] + 1) / scale), 0.0) if len(known) else np.zeros(len(found))
-                for a, b in zip(firsts[:-1], firsts[1:]):
-                    rows.append((b - a, held[a:b].sum(), base[a:b].sum(), found[a:b][~held[a:b]].view(np.int64)))
-                sent += _messages(found, firsts, texts[part.first : part.first + len(part)], shared.value)
-            if rows:
-                n, known_tokens, base, rare = zip(*rows)
-                own = {"part": pa.array(texts % parts), "row": batch.column("row"), "place": batch.column("place")}
-                own |= {"n_tokens": pa.array(n), "known": pa.array(known_tokens), "base": pa.array(base), "rare": pa.array(rare, pa.list_(pa.int64()))}
-                yield _batch(own, sending, len(rows))
-                yield _batch({name: pa.array(c) for name, c in zip(("part", *_SENT), zip(*sent))}, sending, len(sent))
+                rare = [found[a:b][~held[a:b]].view(np.int64) for a, b in zip(firsts[:-1], firsts[1:])]
+                row, place = (batch.column(c).slice(part.first, len(part)) for c in ("row", "place"))
+                texts = place.to_numpy()
+                own = {"part": pa.array(texts % parts), "row": row, "place": place, "n_tokens": pa.array(np.diff(firsts)), "rare": pa.array(rare, pa.list_(pa.int64()))}
+                own |= {"known": pa.array(np.add.reduceat(held, firsts[:-1], dtype=np.int64)), "base": pa.array(np.add.reduceat(base, firsts[:-1]))}
+                yield _batch(own, sending, len(part))
+                # All messages of a slice bear the number of its first text.
+                sent = {name: pa.array(c) for name, c in zip(("part", *_SENT), zip(*_messages(found, firsts, texts, shared.value)))}
+                yield _batch(sent | {"place": pa.array(np.repeat(texts[:1], len(sent["part"])))}, sending, len(sent["part"]))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = None, None
         for batch in batches:
-            own = batch.filter(pc.is_valid(batch.column("n_tokens")))
-            if own.num_rows:
-                yield _batch({name: own.column(name) for name in scored.names if name != "gain"}, scored, own.num_rows)
-            for row in batch.select(["part", "bits", *_SENT]).filter(pc.is_null(batch.column("n_tokens"))).to_pylist():
-                if row["bits"] is not None:
-                    part, held = row["part"], LogFrequencyFilter(np.frombuffer(row["bits"], np.uint8))
-                else:
-                    texts, gains = _gains(row, held if row["part"] == part else None, scale)
-                    yield _batch({"place": pa.array(texts), "gain": pa.array(gains)}, scored, len(texts))
+            for number, run in _by_part(batch.column("part").to_numpy()):
+                rows = batch.slice(run.start, run.stop - run.start)
+                if number != part:
+                    part, held = number, None
+                for bits in rows.column("bits").drop_null():
+                    held = LogFrequencyFilter(np.frombuffer(bits.as_buffer(), np.uint8))
+                own, messages = rows.filter(pc.is_valid(rows.column("n_tokens"))), rows.filter(pc.is_valid(rows.column("keys")))
+                yield _batch({name: own.column(name) for name in scored.names if name != "gains"}, scored, own.num_rows)
+                if messages.num_rows:
+                    found = {"place": messages.column("place"), "texts": messages.column("texts"), "gains": _gains(messages, held, scale)}
+                    yield _batch(found, scored, messages.num_rows)
+
+    def add_up(messages: pa.Table) -> pa.Table:
+        texts, gains = (_joined(messages.column(c).combine_chunks(), kind)[0] for c, kind in (("texts", np.int64), ("gains", np.float32)))
+        numbers, at = np.unique(texts, return_inverse=True)
+        return pa.table({"place": numbers, "gain": np.bincount(at, gains.astype(np.float64), len(numbers))})
 
     rows = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.monotonically_increasing_id().alias("place"), "text")
     of_texts = T.StructType.fromDDL("n_tokens long, known long, base double, rare array<long>")
     sent_schema = T.StructType([*T.StructType.fromDDL("part int"), *rows.drop("text").schema, *of_texts, *T.StructType.fromDDL(", ".join(f"{c} binary" for c in _SENT))])
-    scored_schema = T.StructType([*rows.drop("text").schema, *of_texts, T.StructField("gain", T.DoubleType())])
+    scored_schema = T.StructType([*rows.drop("text").schema, *of_texts, *T.StructType.fromDDL("texts binary, gains binary")])
     sent_schema, scored_schema = (T.StructType([T.StructField(f.name, f.dataType) for f in schema]) for schema in (sent_schema, scored_schema))
     sending, scored = to_arrow_schema(sent_schema), to_arrow_schema(scored_schema)
     messages = rows.mapInArrow(send, sent_schema).unionByName(model.filters, allowMissingColumns=True)
     # A part's filter comes first, then all that probes it.
     dealt = messages.repartitionById(model.parts, "part").sortWithinPartitions("part", F.col("bits").isNull())
     found = stored(dealt.mapInArrow(probe, scored_schema), "lm-scores")
-    gains = found.where("n_tokens is null").groupBy("place").agg(F.sum("gain").alias("gains"))
-    own = found.where("n_tokens is not null").drop("gain")
+    gains = found.where("gains is not null").select("place", "texts", "gains").groupBy("place").applyInArrow(add_up, "place long, gain double")
+    own = found.where("n_tokens is not null").drop("texts", "gains")
 
     # Words too rare to be held by all executors; none of them is frequent, so no key is hot.
     n = F.coalesce("n", F.lit(0))
@@ -333,5 +353,5 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         base.alias("base_score"),
-        (base + F.coalesce("gains", F.lit(0.0))).alias("score"),
+        (base + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )
