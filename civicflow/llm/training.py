@@ -22,4 +22,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = M
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")))
     chosen = usable.select(F.col("doc_id").alias("labelled"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("labelled"), "labelled", "label").limit(most)
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "label")
+    texts = docs.select(F.col("doc_id").alias("own_id"), "text")  # other columns may have any name
+    return texts.join(F.broadcast(chosen), F.col("own_id") == F.col("labelled")).select("text", "label")

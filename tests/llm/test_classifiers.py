@@ -57,3 +57,10 @@ def test_labelled_texts_are_bounded_and_not_held_out(spark, tables):
     assert found.count() == 100 and {r.label for r in found.collect()} == {0, 1}
     first = [r.text for r in found.orderBy("text").collect()]
     assert first == [r.text for r in labelled_texts(docs, labels, "quality", most=100).orderBy("text").collect()]
+
+
+def test_columns_named_like_inner_ones_do_no_harm(spark, tables):
+    docs, labels = tables
+    clashing = docs.withColumns({"label": F.lit("mine"), "labelled": F.lit(7), "own_id": F.lit(0), "score": F.lit("x")})
+    found = labelled_texts(clashing, labels, "quality", most=50)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, labelled_texts(docs, labels, "quality", most=50).collect()))
