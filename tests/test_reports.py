@@ -8,10 +8,13 @@ from civicflow import jobs
 from civicflow.operators import audits as A
 from civicflow.operators import changefeed as CF
 from civicflow.operators import dashboard as D
+from civicflow.operators import density as DN
 from civicflow.operators import geo as G
+from civicflow.operators import marts as M
 from civicflow.operators import outcomes as O
 from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
+from civicflow.operators import seasons as SE
 from civicflow.plans import refresh as R
 from civicflow.sources import loadlog as LL
 from civicflow.sources import pages as PG
@@ -67,6 +70,13 @@ CASES = [
     ("repeat_location_complaints", G.REPEAT_LOCATION_COMPLAINTS_SQL),
     ("new_locations_by_month", G.NEW_LOCATIONS_BY_MONTH_SQL),
     ("hotspot_regions", G.HOTSPOT_REGIONS_SQL),
+    ("heat_same_months", SE.HEAT_SAME_MONTHS_SQL),
+    ("seasonal_decomposition", SE.SEASONAL_DECOMPOSITION_SQL),
+    ("map_zoom_levels", DN.MAP_ZOOM_LEVELS_SQL),
+    ("resolution_rollup", M.RESOLUTION_ROLLUP_SQL),
+    ("refresh_with_quarantine", R.REFRESH_WITH_QUARANTINE_SQL),
+    ("publish_dashboard", R.PUBLISH_DASHBOARD_SQL),
+    ("model_catalog", R.MODEL_CATALOG_SQL),
     ("status_update_orphans", CF.STATUS_UPDATE_ORPHANS_SQL),
     ("status_transition_counts", CF.STATUS_TRANSITION_COUNTS_SQL),
     ("update_arrival_lag", CF.UPDATE_ARRIVAL_LAG_SQL),
