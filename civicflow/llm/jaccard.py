@@ -250,7 +250,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
             values = pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("group"), values], names=["node", "group", "shingles"])
 
-    full = texts.join(wanted, same_text).select("node", "group", "text").mapInArrow(gather, "node long, group long, shingles array<long>")
+    once = texts.join(wanted, same_text).select("node", "group", "text").dropDuplicates(["node"])  # rows may repeat
+    full = once.mapInArrow(gather, "node long, group long, shingles array<long>")
     are = _linked(_in_pieces(stored(full, "candidate-shingles"), "group", GROUP_PIECE, ["node", "shingles"]), verified=True)
     labels = connected_components(are)
 

@@ -84,3 +84,18 @@ def test_one_copy_of_each_group_stays(spark):
 
 def test_links_without_points_are_none():
     assert links([np.zeros(64, np.uint16)], np.array([1]), None, None) == []
+
+
+def test_copies_of_one_row_are_compared_once(spark, monkeypatch):
+    compared, in_pieces = [], jaccard._in_pieces
+
+    def counted(rows, by, piece, payload):
+        compared.append(rows.count() if by == "group" else None)
+        return in_pieces(rows, by, piece, payload)
+
+    monkeypatch.setattr(jaccard, "_in_pieces", counted)
+    text = words(7, 60)
+    rows = [(4, " ".join(text))] * 2_000 + [(2, " ".join(text[:59] + ["z"]))]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.component_id) for r in found.collect()) == {(4, 2): 2_000, (2, 2): 1}
+    assert compared == [None, 2]
