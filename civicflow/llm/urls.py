@@ -19,7 +19,7 @@ from civicflow.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.7
-TOLERANCE = 0.01  # most rank, of 1 in all, that further rounds could still move
+TOLERANCE = 0.01  # share of all rank that further rounds could still move, at most
 BLOCK, ALLOW = "block", "allow"
 
 
@@ -66,11 +66,12 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     """Personalised PageRank: ``node`` and ``rank`` for every node reached from the seeds.
 
     ``edges`` has ``node``, ``to_node`` and ``share`` (of a node's rank that goes
-    there), ``seeds`` has ``node`` and ``weight``.  Each round moves at most
-    ``damping`` of what moved before, which gives the number of rounds.
+    there), ``seeds`` has ``node`` and ``weight``.  Each seed spreads its own weight,
+    so ranks from different sets of seeds compare, and seeds elsewhere change nothing.
+    Each round moves at most ``damping`` of what moved before, which gives the number
+    of rounds.
     """
-    total = seeds.agg(F.sum("weight")).first()[0] or 1.0
-    start = stored(seeds.select("node", (F.col("weight") * F.lit((1 - damping) / total)).alias("rank")), "rank-seeds")
+    start = stored(seeds.select("node", (F.col("weight") * F.lit(1 - damping)).alias("rank")), "rank-seeds")
     ranks = start
     for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
         moved = edges.join(ranks, "node").select(

@@ -1,6 +1,7 @@
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,32 @@ def test_distrust_flows_back_to_hosts_that_link_to_blocked_ones(spark):
     assert urls.judge_urls(docs.limit(0), RULES).count() == 0
 
 
+def test_trusted_hosts_elsewhere_change_no_verdict(spark):
+    # friend.biz has a link from a trusted host and links to a blocked one itself.
+    rows = [
+        page(1, "http://good.org/fr/", "http://friend.biz/"), page(2, "http://friend.biz/", "http://bad.net/", "http://a.biz/", "http://b.biz/"),
+        page(3, "http://bad.net/"), page(4, "http://other.biz/", "http://bad.net/"),
+    ]
+    more = [page(i, f"http://h{i}.org/fr/") for i in range(10, 60)]
+    for docs in (rows, rows + more):
+        found = urls.judge_urls(spark.createDataFrame(docs, "page_id long, url string, html string"), RULES)
+        assert {r.page_id: r.verdict for r in found.where("page_id < 10").collect()} == {1: "allow", 2: "allow", 3: "block", 4: "block"}
+
+
+def test_ranks_match_repeated_multiplication(spark):
+    draw = np.random.default_rng(3)
+    share = draw.random((12, 12)) * (draw.random((12, 12)) < 0.3)
+    share /= np.maximum(share.sum(1, keepdims=True), 1e-12)
+    seeds = np.where(np.arange(12) < 3, [0.6, 1.0, 0.8] + [0] * 9, 0)
+    want = np.zeros(12)
+    for _ in range(100):
+        want = (1 - urls.DAMPING) * seeds + urls.DAMPING * want @ share
+    edges = spark.createDataFrame([(str(i), str(j), float(share[i, j])) for i, j in zip(*np.nonzero(share))], "node string, to_node string, share double")
+    found = urls.spread(edges, spark.createDataFrame([(str(i), float(seeds[i])) for i in range(3)], "node string, weight double"))
+    ranks = {int(r.node): r["rank"] for r in found.collect()}
+    assert sum(abs(ranks.get(i, 0) - want[i]) for i in range(12)) <= urls.TOLERANCE * seeds.sum()
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
