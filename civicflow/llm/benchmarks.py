@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.llm.storage import stored
 from civicflow.llm.text import ALPHANUMERIC, LOWER, run_hashes, slices, window_hashes, windows_inside
 
 WINDOW = 10
@@ -25,30 +26,55 @@ HITS = "array<struct<start:int,end:int>>"
 
 
 class NgramSet:
-    """The n-grams of some test items: sorted hashes, and for each its words and items."""
+    """The n-grams of some test items, in about five times the memory of their text.
+
+    ``text`` holds the items' words with single spaces between them.  ``grams`` has,
+    by length, the sorted hashes of the n-grams and for each its item and where in
+    ``text`` it starts and how long it is.  An n-gram is there once an item.
+    """
 
     def __init__(self, items: list[tuple], window: int):
-        found = defaultdict(set)
-        for item, text in items:
-            for part in slices(pa.array([text or ""], pa.string())):
-                starts, ends, _ = part.words(ALPHANUMERIC)
-                data = LOWER[part.data].tobytes()
-                words = [data[a:b] for a, b in zip(starts, ends)]
-                length = min(window, len(words))
-                if length:
-                    hashes = window_hashes(run_hashes(LOWER[part.data], starts, ends), length)
-                    for i, key in enumerate(hashes.tolist()):
-                        found[length, key].add((b" ".join(words[i : i + length]), item))
-        self.lengths = sorted({length for length, _ in found})
-        self.hashes = {n: np.array(sorted(k for m, k in found if m == n), dtype=np.uint64) for n in self.lengths}
-        self.items = dict(found)
+        self.names = list(dict.fromkeys(name for name, _ in items))
+        code = {name: i for i, name in enumerate(self.names)}
+        owners = np.array([code[name] for name, _ in items], dtype=np.int32)
+        texts, found, size = [np.zeros(0, np.uint8)], defaultdict(list), 0
+        for part in slices(pa.array([text for _, text in items], pa.string())):
+            lower, inside = LOWER[part.data], ALPHANUMERIC[part.data]
+            kept = inside | np.concatenate(([False], inside))[:-1]
+            place = size + np.cumsum(kept) - 1
+            texts.append(np.where(inside, lower, np.uint8(0x20))[kept])
+            size += len(texts[-1])
+            starts, ends, firsts = part.words(ALPHANUMERIC)
+            hashes = run_hashes(lower, starts, ends)
+            lengths = np.minimum(np.diff(firsts), window)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                at, begins = windows_inside(firsts, length)
+                item = np.repeat(np.arange(len(part)), np.diff(begins))
+                at, item = at[lengths[item] == length], item[lengths[item] == length]
+                start = place[starts[at]]
+                long = place[ends[at + length - 1] - 1] + 1 - start
+                found[length].append((window_hashes(hashes, length)[at], owners[part.first + item], start.astype(np.uint32), long.astype(np.uint32)))
+        self.text = np.concatenate(texts)
+        self.grams = {}
+        for length, parts in sorted(found.items()):
+            columns = [np.concatenate(column) for column in zip(*parts)]
+            order = np.lexsort((columns[1], columns[0]))
+            hashes, item = columns[0][order], columns[1][order]
+            new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1])))
+            self.grams[length] = tuple(column[order[new]] for column in columns)
 
     def candidates(self, hashes: np.ndarray, length: int) -> np.ndarray:
         """Places of ``hashes`` that are in the set."""
-        known = self.hashes[length]
+        known = self.grams[length][0]
         at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
         return np.flatnonzero(known[at] == hashes)
 
+    def items_with(self, key: np.uint64, words: bytes, length: int) -> set:
+        """Items in which exactly these words stand; ``key`` is their hash."""
+        hashes, item, start, long = self.grams[length]
+        same = range(np.searchsorted(hashes, key, side="left"), np.searchsorted(hashes, key, side="right"))
+        return {self.names[item[i]] for i in same if self.text[start[i] : start[i] + long[i]].tobytes() == words}
+
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int]], set]]:
         """For each text its number of words, the hit word ranges and the items found."""
         for part in slices(texts):
@@ -56,13 +82,13 @@ class NgramSet:
             starts, ends, firsts = part.words(ALPHANUMERIC)
             hashes = run_hashes(lower, starts, ends)
             ranges, items = defaultdict(list), defaultdict(set)
-            for length in self.lengths:
+            for length in self.grams:
                 places, begins = windows_inside(firsts, length)
                 windows = window_hashes(hashes, length)[places]
                 for hit in self.candidates(windows, length):
                     at = places[hit]
                     words = b" ".join(lower[starts[i] : ends[i]].tobytes() for i in range(at, at + length))
-                    same = {item for text, item in self.items[length, int(windows[hit])] if text == words}
+                    same = self.items_with(windows[hit], words, length)
                     if same:
                         doc = int(np.searchsorted(begins, hit, side="right")) - 1
                         ranges[doc].append((int(at - firsts[doc]), int(at - firsts[doc]) + length))
@@ -95,8 +121,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     amount of item text.  More items are dealt to parts, which look at the documents
     one after the other, so every item is looked for at any size.  Null texts have
     no words.  Text of items without an id is hit too, but adds nothing to ``items``.
-    Repeated documents each get their result; without items nothing is hit.  Existing columns with the added names are
-    replaced.
+    Repeated documents each get their result; without items nothing is hit.  Existing
+    columns with the added names are replaced.
     """
     added = ("n_words", "hits", "items")
     kept = [c for c in docs.columns if c not in added]
@@ -121,6 +147,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW)
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
         found = found.mapInArrow(look, found.schema)
+        if part != parts[-1]:
+            found = stored(found, "benchmark-hits")  # so that a worker never holds two sets
     return found.select("row.*", *added)
 
 

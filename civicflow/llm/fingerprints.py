@@ -153,29 +153,36 @@ def with_next(docs: DataFrame, order: str) -> DataFrame:
     Adds ``range``, ``peek`` (true for that extra row) and ``place`` (the order, null
     first) and sorts each partition by them, so a task sees every row with its
     successor.  After the last range comes the first one.  Rows of equal ``order``
-    follow each other by text.
+    follow each other by ``tie``, a hash of the text, which also spreads them over
+    several ranges if they are many.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("place", F.coalesce(F.col(order), F.lit(-(2**63))).cast("long"))
+    rows = docs.withColumns({"place": F.coalesce(F.col(order), F.lit(-(2**63))).cast("long"), "tie": F.xxhash64("text")})
     count = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = np.unique(np.array(rows.approxQuantile("place", [i / count for i in range(1, count)], 0.1 / count), dtype=np.int64))
+    bounds = np.sort(np.array(rows.approxQuantile("place", [i / count for i in range(1, count)], 0.1 / count), dtype=np.int64))
+
+    def ranges(place: pd.Series, tie: pd.Series) -> np.ndarray:
+        # A frequent place is a bound several times, and gets as many ranges.
+        first = np.searchsorted(bounds, place.to_numpy(), side="left")
+        several = np.searchsorted(bounds, place.to_numpy(), side="right") - first
+        nth = ((tie.to_numpy() / 2.0**64 + 0.5) * several).astype(np.int64)
+        return first + np.minimum(nth, np.maximum(several - 1, 0))
 
     @F.pandas_udf("int")
-    def range_of(place: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, place.to_numpy(), side="right").astype(np.int32))
+    def range_of(place: pd.Series, tie: pd.Series) -> pd.Series:
+        return pd.Series(ranges(place, tie).astype(np.int32))
 
-    firsts = rows.groupBy(range_of("place").alias("range")).agg(F.min("place").alias("place")).orderBy("range").collect()
-    before = {row.place: firsts[i - 1].range for i, row in enumerate(firsts)}  # one entry a range
+    firsts = rows.groupBy(range_of("place", "tie").alias("range")).agg(F.min(F.struct("place", "tie")).alias("first")).orderBy("range").collect()
+    before = {tuple(row.first): firsts[i - 1].range for i, row in enumerate(firsts)}  # one entry a range
 
     @F.pandas_udf("array<struct<range:int,peek:boolean>>")
-    def places(place: pd.Series) -> pd.Series:
-        own = np.searchsorted(bounds, place.to_numpy(), side="right")
-        extra = (before.get(p) for p in place)
-        return pd.Series([[{"range": int(r), "peek": False}] + ([] if e is None else [{"range": e, "peek": True}]) for r, e in zip(own, extra)])
+    def places(place: pd.Series, tie: pd.Series) -> pd.Series:
+        extra = (before.get(key) for key in zip(place, tie))
+        return pd.Series([[{"range": int(r), "peek": False}] + ([] if e is None else [{"range": e, "peek": True}]) for r, e in zip(ranges(place, tie), extra)])
 
-    dealt = rows.withColumn("at", F.explode(places("place")))
+    dealt = rows.withColumn("at", F.explode(places("place", "tie")))
     dealt = dealt.select(*rows.columns, "at.range", "at.peek")
-    return dealt.repartition("range").sortWithinPartitions("range", "peek", "place", "text")
+    return dealt.repartition("range").sortWithinPartitions("range", "peek", "place", "tie", "text")
 
 
 def fingerprint_with_edits(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
@@ -187,7 +194,7 @@ def fingerprint_with_edits(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     ``edited_fingerprint``, and the likeness of the text's fingerprint to the edited
     one (``near_edited``) and to the next document's (``near_next``).  Null texts
     are empty.  Rows without an id come first; rows of one id follow each other by
-    text; a lone row is followed by itself.  Other columns are left out, and an empty
+    a hash of their text; a lone row is followed by itself.  Other columns are left out, and an empty
     table gives an empty one.
     """
 

@@ -1,6 +1,7 @@
 """Fingerprints, benchmark text and language-model scores against plain Python."""
 
 import math
+import pickle
 import re
 from collections import Counter
 
@@ -43,6 +44,19 @@ def test_odd_and_missing_documents_have_fingerprints(spark):
     assert fingerprints.fingerprint_with_edits(docs.limit(1), ranks).count() == 1
 
 
+def test_documents_without_an_id_spread_over_many_tasks(spark):
+    rows = [(None, " ".join(words(i, 5))) for i in range(3_000)] + [(i, f"text {i}") for i in range(1_000)]
+    dealt = fingerprints.with_next(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id")
+    found = [(r.range, r.peek, r.place, r.tie, r.text) for r in dealt.collect()]
+    own = sorted((place, tie, text, part) for part, peek, place, tie, text in found if not peek)
+    assert len(own) == len(rows) and max(Counter(part for *_, part in own).values()) < 300
+    # Ranges follow each other, and each one also has the first row of the next.
+    assert [part for *_, part in own] == sorted(part for *_, part in own)
+    peeks = {part: (place, tie) for part, peek, place, tie, _ in found if peek}
+    after = {a[3]: b[:2] for a, b in zip(own, own[1:] + own[:1]) if a[3] != b[3]}
+    assert peeks == after
+
+
 def alphanumeric(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
@@ -86,6 +100,12 @@ def test_benchmark_text_without_an_item_id_is_hit(spark):
     assert [r.doc_id for r in benchmarks.drop_contaminated(docs, items.where("item_id is null")).collect()] == [2]
 
 
+def test_a_set_of_ngrams_takes_little_more_memory_than_its_text():
+    items = [(str(i), " ".join(words(i, 2_000))) for i in range(50)]
+    size = sum(len(text.encode()) for _, text in items)
+    assert len(pickle.dumps(benchmarks.NgramSet(items * 3, 10))) < 10 * size
+
+
 def white(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return [w for w in re.split("[\x20\x09-\x0d]+", lower) if w] + [None]
