@@ -33,7 +33,6 @@ SECOND_PERSON = (
 NEAR = 5  # words between a lexicon word and one that addresses the reader, at most
 # Characters that stand for letters in masked words, and those letters.
 LOOKALIKES = dict(zip("013457@$!", "oieastasi"))
-MOST_WORDS = 5_000  # words in the lexicon at most, the most telling first
 
 _UNMASKED = LOWER.copy()
 for _sign, _letter in LOOKALIKES.items():
@@ -47,6 +46,21 @@ _LOUD = np.array([chr(b) in "!?" for b in range(256)])
 _SIGN = np.array([0x21 <= b <= 0x7E and not chr(b).isalnum() for b in range(256)])
 
 
+def plain_letters(part: Texts) -> Texts:
+    """The same texts in lower case, with typographic signs as spaces.  Every byte keeps its place."""
+    data = LOWER[part.data]
+    lead, second = part.data[:-1], part.data[1:]
+    capital = (lead == 0xC3) & (second <= 0x9E) & (second != 0x97)  # À to Þ, but for the multiplication sign
+    data[1:][capital] += 32
+    # U+0080 to U+00BF but for ª, µ and º, and U+2000 to U+207F: quotes, dashes, dots and spaces.
+    short = np.flatnonzero((lead == 0xC2) & ~np.isin(second, (0xAA, 0xB5, 0xBA)))
+    long = np.flatnonzero((lead == 0xE2) & (second <= 0x81))
+    for places, length in ((short, 2), (long, 3)):
+        for i in range(length):
+            data[places + i] = 0x20
+    return Texts(part.first, data, part.offsets)
+
+
 def word_keys(words: list[str]) -> np.ndarray:
     """Sorted hashes of lower-case words, as :func:`toxic_features` looks them up."""
     keys = []
@@ -63,8 +77,9 @@ def toxic_features(part: Texts, lexicon: np.ndarray, readers: np.ndarray) -> np.
         sums = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
         return (sums[offsets[1:]] - sums[offsets[:-1]]).astype(float)
 
-    starts, ends, firsts = part.words(ALPHANUMERIC)
-    hashes = run_hashes(LOWER[part.data], starts, ends)
+    plain = plain_letters(part)
+    starts, ends, firsts = plain.words(ALPHANUMERIC)
+    hashes = run_hashes(plain.data, starts, ends)
     words, size = np.diff(firsts).astype(float), np.diff(part.offsets).astype(float)
     listed, addressed = np.isin(hashes, lexicon), np.isin(hashes, readers)
 
@@ -77,8 +92,8 @@ def toxic_features(part: Texts, lexicon: np.ndarray, readers: np.ndarray) -> np.
         gap = np.minimum(np.abs(you[np.minimum(after, len(you) - 1)] - mine), np.abs(you[np.maximum(after - 1, 0)] - mine))
         near[np.flatnonzero(listed)] = gap <= NEAR
 
-    masked_starts, masked_ends, masked_firsts = part.words(_MASKED_WORD)
-    unmasked = np.isin(run_hashes(_UNMASKED[part.data], masked_starts, masked_ends), lexicon)
+    masked_starts, masked_ends, masked_firsts = plain.words(_MASKED_WORD)
+    unmasked = np.isin(run_hashes(_UNMASKED[plain.data], masked_starts, masked_ends), lexicon)
     letters = _LETTER[part.data]
     hidden = np.zeros(len(letters), dtype=bool)
     hidden[1:-1] = letters[:-2] & letters[2:] & _MASK[part.data][1:-1]
@@ -93,24 +108,41 @@ def toxic_features(part: Texts, lexicon: np.ndarray, readers: np.ndarray) -> np.
     )
 
 
-def learn_lexicon(texts: DataFrame, most: int = MOST_WORDS) -> list[str]:
+def distinct_words(texts: DataFrame) -> DataFrame:
+    """``label`` and ``word`` for each text's distinct words, split as :func:`toxic_features` splits them."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                plain = plain_letters(part)
+                starts, ends, firsts = plain.words(ALPHANUMERIC)
+                data = plain.data.tobytes()
+                found = [{data[s:e] for s, e in zip(starts[a:b], ends[a:b])} for a, b in zip(firsts[:-1], firsts[1:])]
+                labels = np.repeat(batch.column("label").to_numpy(zero_copy_only=False)[part.first : part.first + len(part)], [len(f) for f in found])
+                words = pa.array([word for own in found for word in own], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), words], names=["label", "word"])
+
+    return texts.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(split, "label int, word string")
+
+
+def learn_lexicon(texts: DataFrame) -> list[str]:
     """Words that mark toxic documents: ``texts`` has ``text`` and ``label``.
 
     A word is listed if it is in more toxic documents than a chance of one in 20
-    for all words together explains, by the likelihood ratio of its counts.
+    for all words together explains, by the likelihood ratio of its counts.  The labelled
+    texts are a bounded sample, and so are their words.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     total = texts.agg(F.count(F.lit(1)).alias("docs"), F.sum("label").alias("toxic")).first()
     if not total.toxic or total.toxic == total.docs:
         return []
-    counts = texts.select("label", F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("k"))
+    counts = distinct_words(texts).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("k"))
     counts = stored(counts, "toxic-words")
     share = F.lit(total.toxic / total.docs)
     n, k = F.col("n"), F.col("k")
     clean = n - k
     ratio = k * F.log(k / (n * share)) + F.when(clean > 0, clean * F.log(clean / (n * (1 - share)))).otherwise(0.0)
     telling = counts.where((k > n * share) & (ratio > math.log(20 * max(1, counts.count()))))
-    return [r.word for r in telling.orderBy(ratio.desc(), "word").limit(most).collect()]
+    return [r.word for r in telling.select("word").collect()]
 
 
 @dataclass

@@ -1,9 +1,11 @@
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from civicflow.llm import quality, toxicity
+from civicflow.llm.text import slices
 from civicflow.llm.training import held_out, labelled_texts
 from civicflow.sources.tables import read_table
 from tests.llm.rows import DOCS, odd_documents
@@ -64,3 +66,20 @@ def test_columns_named_like_inner_ones_do_no_harm(spark, tables):
     clashing = docs.withColumns({"label": F.lit("mine"), "labelled": F.lit(7), "own_id": F.lit(0), "score": F.lit("x")})
     found = labelled_texts(clashing, labels, "quality", most=50)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, labelled_texts(docs, labels, "quality", most=50).collect()))
+
+
+def test_words_are_found_inside_typographic_signs_and_with_accented_capitals(spark):
+    texts = ["“Élan” «ÜBEL»… a–b", "élan übel\u00a0a b élan", "", "Ñ × ÷ ß ÿ"]
+    found = toxicity.distinct_words(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "label int, text string"))
+    assert sorted((r.label, r.word) for r in found.collect()) == sorted(
+        [(i, w) for i in (0, 1) for w in ("élan", "übel", "a", "b")] + [(3, w) for w in ("ñ", "×", "÷", "ß", "ÿ")]
+    )
+    listed = toxicity.word_keys(["élan"])
+    (part,) = slices(pa.array(texts))
+    assert toxicity.toxic_features(part, listed, toxicity.word_keys(["a"]))[:, 0].tolist() == [1, 2, 0, 0]
+
+
+def test_the_lexicon_holds_words_that_mark_toxic_texts(spark):
+    # Made-up words: "grr" stands for an insult.
+    rows = [(int(i % 5 == 0), f"word{i % 7} common {'“Grr”' if i % 5 == 0 else 'fine'}") for i in range(200)]
+    assert toxicity.learn_lexicon(spark.createDataFrame(rows, "label int, text string")) == ["grr"]
