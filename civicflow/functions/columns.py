@@ -99,6 +99,25 @@ def season(month, config: PipelineConfig = DEFAULT_CONFIG) -> Column:
     return F.when(col(month).isin(*config.heat_season_months), HEAT_SEASON).otherwise(NON_HEAT_SEASON)
 
 
+def map_curve(lat, lon, config: PipelineConfig = DEFAULT_CONFIG) -> Column:
+    """Place of a point on a Z-shaped curve through the city box: places close on the curve are close on the map.
+
+    The box is cut into 65,536 steps each way, and the bits of both step numbers take
+    turns.  Points outside the box count as on its edge, a missing coordinate as the least.
+    """
+
+    def spread_bits(value, least: float, most: float) -> Column:
+        step = F.floor((col(value) - F.lit(least)) * F.lit(65_536 / (most - least)))
+        bits = F.least(F.greatest(step, F.lit(0)), F.lit(65_535)).cast("long")
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask).cast("long"))
+        return bits
+
+    north = spread_bits(lat, config.min_latitude, config.max_latitude)
+    east = spread_bits(lon, config.min_longitude, config.max_longitude)
+    return F.shiftleft(north, 1).bitwiseOR(east)
+
+
 def in_bounding_box(lat, lon, config: PipelineConfig = DEFAULT_CONFIG) -> Column:
     """Coordinates present, not NaN and inside the city box, bounds included."""
     lat, lon = col(lat), col(lon)

@@ -7,6 +7,8 @@ gathers its rows in one task.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -175,10 +177,11 @@ def resolution_rollup(counts: DataFrame) -> DataFrame:
 
 
 # Clustering keys of each stored mart, after the ``year`` partition column.
+# The geo mart follows a curve over the map, so that a map section reads few row groups.
 MART_CLUSTERING = {
     "heat_mart": ("borough", "month"),
     "response_time_mart": ("borough", "complaint_category"),
-    "geo_mart": ("borough", "complaint_type"),
+    "geo_mart": (partial(C.map_curve, "latitude", "longitude"),),
     "complaint_counts": ("borough", "complaint_category"),
 }
 # Extra range key that lets one hot cluster value span several files.

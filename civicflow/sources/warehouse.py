@@ -12,10 +12,11 @@ def clustered(df: DataFrame, partition_col: str, cluster_keys: tuple, split_keys
     """Range-partition and sort so each file holds one contiguous key range.
 
     Sorting by the clustering keys inside each year lets Parquet min/max
-    statistics skip row groups.  ``split_keys`` extend the range key so a
-    single very frequent clustering value still spreads over many tasks.
+    statistics skip row groups.  A key is the name of a column or a function that
+    gives an expression, which is not stored.  ``split_keys`` extend the range key so
+    a single very frequent clustering value still spreads over many tasks.
     """
-    keys = (partition_col, *cluster_keys)
+    keys = (partition_col, *[key() if callable(key) else key for key in cluster_keys])
     return df.repartitionByRange(*keys, *split_keys).sortWithinPartitions(*keys, *split_keys)
 
 
