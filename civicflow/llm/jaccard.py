@@ -18,8 +18,9 @@ a chance below 1 in 10^9.  In three steps,
    pass the bound are verified, unless a chain of verified pairs already ties them,
 3. verified links give the connected components.
 
-Blocks and groups of any size are cut into pieces, and each pair of pieces is a
-separate piece of work, so no task holds more than two of them.
+Blocks and groups of any size are cut into pieces that share one document.  Those that
+a piece ties to it are done; only the others meet the other pieces, two pieces at a
+time, so no task holds more.
 """
 
 from __future__ import annotations
@@ -151,31 +152,58 @@ def _points(docs: DataFrame) -> DataFrame:
     return stored(rows.mapInArrow(measure, schema), "shingle-points")
 
 
-def _in_pieces(rows: DataFrame, by: str, piece: int, payload: list[str]) -> DataFrame:
-    """Blocks of the rows with equal ``by``: all of them, or each pair of pieces of a large block.
-
-    Returns ``split`` (whether two pieces meet) and ``members``, with ``side`` (the piece).
-    """
-    sizes = rows.groupBy(by).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    pieces = F.ceil(F.col("members") / piece).cast("int")
-    side = F.pmod(F.xxhash64("node", F.lit(1)), pieces).cast("int")
-    dealt = rows.join(sizes, by).withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+def _dealt(members: DataFrame, contents: DataFrame, own: Column, others: Column) -> DataFrame:
+    """Bring each member to the pieces that it meets: ``block``, ``split`` (whether two pieces meet) and ``members``."""
+    dealt = members.withColumn("side", own).withColumn("other", F.explode(others)).join(contents, "node")
+    pair = (F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
     return (
-        dealt.groupBy(by, F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
-        .agg(F.collect_list(F.struct("side", *payload)).alias("members"))
+        dealt.groupBy("block", *pair)
+        .agg(F.max("head").alias("head"), F.collect_list(F.struct("side", "node", *[c for c in contents.columns if c != "node"])).alias("members"))
         .where("size(members) > 1")
-        .select((F.col("a") != F.col("b")).alias("split"), "members")
+        .select("block", "head", (F.col("a") != F.col("b")).alias("split"), "members")
     )
 
 
+def _ties(members: DataFrame, contents: DataFrame, piece: int, verified: bool) -> DataFrame:
+    """Edges ``a``, ``b`` that tie all nodes of a block that are, or without ``verified`` may be, similar.
+
+    ``members`` has ``block`` and ``node``, ``contents`` what is compared of each node.
+    A large block is cut into pieces, and its head, one of its nodes, is in each of
+    them.  Nodes tied to the head within their piece are thereby tied to each other.
+    Only the loose ones still have to meet the other pieces, so the work for a group
+    of near copies grows in proportion to its size.
+    """
+    sizes = members.groupBy("block").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("head")).where("members > 1")
+    sizes = sizes.withColumn("head", F.when(F.col("members") > piece, F.col("head")))  # null: one piece, nothing left over
+    pieces = F.ceil(F.col("members") / piece).cast("int")
+    own = F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(_piece(pieces)))
+    cut = members.join(sizes, "block").withColumn("own", F.explode(own))
+    found = stored(_linked(_dealt(cut, contents, F.col("own"), F.array("own")), verified), "ties")
+
+    loose = found.where("loose").select("block", F.col("a").alias("node"), "loose")
+    left = loose.groupBy("block").agg(F.count(F.lit(1)).alias("left"))
+    # Tied nodes are in the first pieces, loose ones in those after them.
+    tied_pieces = F.ceil((F.col("members") - F.col("left")) / piece).cast("int")
+    loose_pieces = F.ceil(F.col("left") / piece).cast("int")
+    is_loose = F.col("loose").isNotNull()
+    side = F.when(is_loose, tied_pieces + _piece(loose_pieces)).otherwise(_piece(tied_pieces))
+    others = F.sequence(F.when(is_loose, F.lit(0)).otherwise(tied_pieces), tied_pieces + loose_pieces - 1)
+    again = members.join(sizes.join(left, "block").withColumn("head", F.lit(None).cast("long")), "block").join(loose, ["block", "node"], "left")
+    return found.select("a", "b").unionByName(_linked(_dealt(again, contents, side, others), verified).select("a", "b"))
+
+
+def _piece(pieces: Column) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(1)), pieces).cast("int")
+
+
 def _linked(blocks: DataFrame, verified: bool) -> DataFrame:
-    """Edges between the nodes of each block that are, or without ``verified`` may be, similar."""
+    """Edges within each block; where it has a head, also a ``loose`` row for each node that they don't tie to it."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = []
             lists = batch.column("members")
-            for split, members in zip(batch.column("split").to_pylist(), lists):
+            for block, head, split, members in zip(*(batch.column(c).to_pylist() for c in ("block", "head", "split")), lists):
                 members = members.values
                 nodes = members.field("node").to_numpy()
                 if verified:
@@ -187,11 +215,18 @@ def _linked(blocks: DataFrame, verified: bool) -> DataFrame:
                     vectors = [np.frombuffer(v.as_buffer(), dtype=np.uint16) for v in members.field("vector")]
                     sizes = members.field("n_shingles").to_numpy()
                 sides = members.field("side").to_numpy() if split else None
-                edges += [(nodes[i], nodes[j]) for i, j in links(vectors, sizes, sides, sets)]
-            a, b = zip(*edges) if edges else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                found = links(vectors, sizes, sides, sets)
+                edges += [(block, nodes[i], nodes[j], False) for i, j in found]
+                if head is not None:
+                    root = np.arange(len(nodes))
+                    for i, j in found:
+                        root[root == root[i]] = root[j]
+                    edges += [(block, n, n, True) for n in nodes[root != root[nodes == head].max(initial=-1)]]
+            columns = zip(*edges) if edges else ((), (), (), ())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["block", "a", "b", "loose"])
 
-    return blocks.mapInArrow(link, "a long, b long")
+    return blocks.mapInArrow(link, "block long, a long, b long, loose boolean")
 
 
 def _block_keys(sets: DataFrame) -> DataFrame:
@@ -235,11 +270,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .select("digest", "node", "least_id", "first", "set.*"),
         "shingle-sets",
     )
-    members = _block_keys(sets).join(sets.select("node", "n_shingles", "vector"), "node")
-    may_be = _linked(_in_pieces(members, "key", BLOCK_PIECE, ["node", "n_shingles", "vector"]), verified=False)
-    groups = stored(connected_components(may_be), "candidate-groups")
+    blocks = stored(_block_keys(sets).select(F.col("key").alias("block"), "node"), "blocks")
+    may_be = _ties(blocks, sets.select("node", "n_shingles", "vector"), BLOCK_PIECE, verified=False)
+    groups = stored(connected_components(may_be).select(F.col("component").alias("block"), "node"), "candidate-groups")
 
-    wanted = sets.join(groups, "node").select("node", F.col("component").alias("group"), "first.*")
+    wanted = sets.join(groups, "node", "left_semi").select("node", "first.*")
     same_text: Column = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
     texts = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), "text")
 
@@ -248,12 +283,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
             found = [s for part in slices(batch.column("text")) for s in shingles(part)]
             ends = np.concatenate(([0], np.cumsum([len(s) for s in found]))).astype(np.int32)
             values = pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("group"), values], names=["node", "group", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), values], names=["node", "shingles"])
 
-    once = texts.join(wanted, same_text).select("node", "group", "text").dropDuplicates(["node"])  # rows may repeat
-    full = once.mapInArrow(gather, "node long, group long, shingles array<long>")
-    are = _linked(_in_pieces(stored(full, "candidate-shingles"), "group", GROUP_PIECE, ["node", "shingles"]), verified=True)
-    labels = connected_components(are)
+    once = texts.join(wanted, same_text).select("node", "text").dropDuplicates(["node"])  # rows may repeat
+    full = stored(once.mapInArrow(gather, "node long, shingles array<long>"), "candidate-shingles")
+    labels = connected_components(_ties(groups, full, GROUP_PIECE, verified=True))
 
     labelled = stored(
         sets.select("digest", "node", "least_id").join(labels, "node", "left").select("digest", "least_id", F.coalesce("component", "node").alias("component")),

@@ -87,15 +87,40 @@ def test_links_without_points_are_none():
 
 
 def test_copies_of_one_row_are_compared_once(spark, monkeypatch):
-    compared, in_pieces = [], jaccard._in_pieces
+    compared, ties = [], jaccard._ties
 
-    def counted(rows, by, piece, payload):
-        compared.append(rows.count() if by == "group" else None)
-        return in_pieces(rows, by, piece, payload)
+    def counted(members, contents, piece, verified):
+        compared.append(contents.count() if verified else None)
+        return ties(members, contents, piece, verified)
 
-    monkeypatch.setattr(jaccard, "_in_pieces", counted)
+    monkeypatch.setattr(jaccard, "_ties", counted)
     text = words(7, 60)
     rows = [(4, " ".join(text))] * 2_000 + [(2, " ".join(text[:59] + ["z"]))]
     found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
     assert Counter((r.doc_id, r.component_id) for r in found.collect()) == {(4, 2): 2_000, (2, 2): 1}
     assert compared == [None, 2]
+
+
+def test_work_for_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    blocks, dealt = [], jaccard._dealt
+
+    def counted(*args):
+        found = dealt(*args)
+        blocks.append([len(r.members) for r in found.select("members").collect()])
+        return found
+
+    monkeypatch.setattr(jaccard, "_dealt", counted)
+    # 30 sets of one block: 24 are near copies of each other, 6 have a half or more of their own.
+    base = np.arange(100)
+    sets = [np.concatenate((base[i % 5 :], 1000 * (i + 1) + np.arange(i % 5))) for i in range(24)]
+    sets += [np.concatenate((base[:50], 1000 * (30 + i // 2) + np.arange(50))) for i in range(6)]
+    members = spark.createDataFrame([(7, i) for i in range(30)], "block long, node long")
+    contents = spark.createDataFrame([(i, [int(x) for x in s]) for i, s in enumerate(sets)], "node long, shingles array<long>")
+    ties = jaccard._ties(members, contents, 6, verified=True)
+    found = defaultdict(set)
+    for r in connected_components(ties).collect():
+        found[r.component].add(r.node)
+    assert sorted(map(sorted, found.values())) == [list(range(24)), [24, 25], [26, 27], [28, 29]]
+    first, second = blocks
+    assert sum(first) <= 30 + 5  # everyone once, and the head in every piece
+    assert sum(second) <= 24 + 6 * 5 + 6  # the tied ones meet one piece of loose ones
