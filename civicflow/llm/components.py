@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.storage import stored
+from civicflow.llm.storage import matched, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = seen
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = matched(both, lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+        small = matched(large, lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         pairs = stored(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "edges")
     roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import connected_components
-from civicflow.llm.storage import stored
+from civicflow.llm.storage import matched, stored
 from civicflow.llm.text import LOWER, NOT_WHITE, Texts, run_hashes, slices, window_hashes
 
 SHINGLE = 5
@@ -154,7 +154,7 @@ def _points(docs: DataFrame) -> DataFrame:
 
 def _dealt(members: DataFrame, contents: DataFrame, own: Column, others: Column) -> DataFrame:
     """Bring each member to the pieces that it meets: ``block``, ``split`` (whether two pieces meet) and ``members``."""
-    dealt = members.withColumn("side", own).withColumn("other", F.explode(others)).join(contents, "node")
+    dealt = matched(members.withColumn("side", own).withColumn("other", F.explode(others)), contents, "node")
     pair = (F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
     return (
         dealt.groupBy("block", *pair)
@@ -177,7 +177,7 @@ def _ties(members: DataFrame, contents: DataFrame, piece: int, verified: bool) -
     sizes = sizes.withColumn("head", F.when(F.col("members") > piece, F.col("head")))  # null: one piece, nothing left over
     pieces = F.ceil(F.col("members") / piece).cast("int")
     own = F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(_piece(pieces)))
-    cut = members.join(sizes, "block").withColumn("own", F.explode(own))
+    cut = matched(members, sizes, "block").withColumn("own", F.explode(own))
     found = stored(_linked(_dealt(cut, contents, F.col("own"), F.array("own")), verified), "ties")
 
     loose = found.where("loose").select("block", F.col("a").alias("node"), "loose")
@@ -188,7 +188,8 @@ def _ties(members: DataFrame, contents: DataFrame, piece: int, verified: bool) -
     is_loose = F.col("loose").isNotNull()
     side = F.when(is_loose, tied_pieces + _piece(loose_pieces)).otherwise(_piece(tied_pieces))
     others = F.sequence(F.when(is_loose, F.lit(0)).otherwise(tied_pieces), tied_pieces + loose_pieces - 1)
-    again = members.join(sizes.join(left, "block").withColumn("head", F.lit(None).cast("long")), "block").join(loose, ["block", "node"], "left")
+    unfinished = matched(sizes, left, "block").withColumn("head", F.lit(None).cast("long"))
+    again = matched(matched(members, unfinished, "block"), loose, ["block", "node"], "left")
     return found.select("a", "b").unionByName(_linked(_dealt(again, contents, side, others), verified).select("a", "b"))
 
 
@@ -238,7 +239,7 @@ def _block_keys(sets: DataFrame) -> DataFrame:
     """
     keys = sets.select("node", F.size("keys").alias("lowest"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
-    found = keys.join(shared, "key").groupBy("node", "lowest").agg(F.sort_array(F.collect_list(F.struct("key", "documents"))).alias("keys"))
+    found = matched(keys, shared, "key").groupBy("node", "lowest").agg(F.sort_array(F.collect_list(F.struct("key", "documents"))).alias("keys"))
     rare = F.filter("keys", lambda k: k["documents"] <= FREQUENT)
     frequent = F.filter("keys", lambda k: k["documents"] > FREQUENT)
     few = F.col("lowest") - F.size(frequent) < ENOUGH
@@ -274,7 +275,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     may_be = _ties(blocks, sets.select("node", "n_shingles", "vector"), BLOCK_PIECE, verified=False)
     groups = stored(connected_components(may_be).select(F.col("component").alias("block"), "node"), "candidate-groups")
 
-    wanted = sets.join(groups, "node", "left_semi").select("node", "first.*")
+    wanted = matched(sets, groups, "node", "left_semi").select("node", "first.*")
     same_text: Column = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
     texts = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), "text")
 
@@ -285,17 +286,17 @@ def near_copies(docs: DataFrame) -> DataFrame:
             values = pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("node"), values], names=["node", "shingles"])
 
-    once = texts.join(wanted, same_text).select("node", "text").dropDuplicates(["node"])  # rows may repeat
+    once = matched(texts, wanted, same_text).select("node", "text").dropDuplicates(["node"])  # rows may repeat
     full = stored(once.mapInArrow(gather, "node long, shingles array<long>"), "candidate-shingles")
     labels = connected_components(_ties(groups, full, GROUP_PIECE, verified=True))
 
     labelled = stored(
-        sets.select("digest", "node", "least_id").join(labels, "node", "left").select("digest", "least_id", F.coalesce("component", "node").alias("component")),
+        matched(sets.select("digest", "node", "least_id"), labels, "node", "left").select("digest", "least_id", F.coalesce("component", "node").alias("component")),
         "set-components",
     )
     ids = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    of_set = labelled.join(ids, "component").select("digest", "component", "component_id")
-    out = points.select("place", "doc_id", "text_hash", "n_shingles", "digest").join(of_set, "digest", "left")
+    of_set = matched(labelled, ids, "component").select("digest", "component", "component_id")
+    out = matched(points.select("place", "doc_id", "text_hash", "n_shingles", "digest"), of_set, "digest", "left")
     alone = F.col("n_shingles") == 0
     return out.select(
         "doc_id",
@@ -317,5 +318,5 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     words = F.coalesce(F.col("doc.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_hash") == F.col("kept_hash"))
-    kept = rows.where(words).join(first, same, "left_semi").dropDuplicates(["own_id", "own_hash"])
+    kept = matched(rows.where(words), first, same, "left_semi").dropDuplicates(["own_id", "own_hash"])
     return kept.unionByName(rows.where(~words)).select("doc.*")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from civicflow.llm.storage import stored
+from civicflow.llm.storage import matched, stored
 
 GROUP = 64  # mean number of documents folded together
 MOST_COPIES = 3
@@ -141,7 +141,7 @@ def round_copies(documents: DataFrame, targets: DataFrame) -> DataFrame:
             F.col("doc.id").alias("of_id"), F.col("source").alias("of_source"), F.col("doc.size").cast("long").alias("of_size"), F.col("doc.p").alias("drawn")
         )
         match = F.col("id").eqNullSafe(F.col("of_id")) & key & (F.col("size") == F.col("of_size"))
-        units = units.join(drawn, match, "left").drop("of_id", "of_source", "of_size")
+        units = matched(units, drawn, match, "left").drop("of_id", "of_source", "of_size")
     else:
         units = units.withColumn("drawn", F.lit(0.0))
     more = F.col("extra") + F.coalesce(F.col("drawn"), F.lit(0.0))
@@ -174,4 +174,4 @@ def mix_documents(docs: DataFrame, weight: Column) -> DataFrame:
     rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct(*docs.columns).alias("doc")), "mix-documents")
     sized = rows.select(F.col("place").alias("id"), F.col("doc.source").alias("source"), word_count(F.col("doc.text")).alias("size"))
     copies = mix_sources(sized, weight).where("copies > 0").select(F.col("id").alias("place"), "copies")
-    return rows.join(copies, "place").withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
+    return matched(rows, copies, "place").withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from civicflow.sources.tables import new_work_folder
 
@@ -17,3 +17,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{new_work_folder(df.sparkSession, label)}/{label}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matched(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join tables that both grow with the corpus.
+
+    Ids and hashes take little room in files and much more in memory, so a table that
+    looks small enough to broadcast may not fit the driver.  Here both sides are
+    always shuffled.
+    """
+    return left.join(right.hint("merge"), on, how)

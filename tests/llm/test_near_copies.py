@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from civicflow.llm import jaccard
+from civicflow.llm import components, jaccard, mixing
 from civicflow.llm.components import connected_components
 from civicflow.llm.jaccard import CountTree, keep_one_copy, links, near_copies
 from tests.llm.rows import DOCS, odd_documents, words
@@ -124,3 +124,15 @@ def test_work_for_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch)
     first, second = blocks
     assert sum(first) <= 30 + 5  # everyone once, and the head in every piece
     assert sum(second) <= 24 + 6 * 5 + 6  # the tied ones meet one piece of loose ones
+
+
+def test_tables_that_grow_with_the_corpus_are_never_broadcast(spark, monkeypatch):
+    plans, store = [], jaccard.stored
+    plan = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    for module in (components, jaccard):
+        monkeypatch.setattr(module, "stored", lambda df, label: plan(df) or store(df, label))
+    docs = spark.createDataFrame(odd_documents(), DOCS)
+    plan(keep_one_copy(docs))
+    plan(mixing.mix_documents(docs, mixing.cycled_weights()))
+    assert sum("SortMergeJoin" in p for p in plans) >= 8
+    assert not any("BroadcastExchange" in p for p in plans)
