@@ -24,6 +24,7 @@ from civicflow.operators import profiles as P
 from civicflow.operators import quality as Q
 from civicflow.operators import seasons as SE
 from civicflow.operators.forecast import forecast
+from civicflow.operators.prediction import PREDICTION_SOURCE
 from civicflow.operators.prediction import predict_within_30_days as predict
 from civicflow.operators.staging import enrich
 from civicflow.operators.staging import enrich_columns
@@ -447,7 +448,7 @@ def merge_status_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_within_30_days(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that recent resolved housing requests were resolved within 30 days."""
-    return predict(enriched(spark, folder), f"{new_work_folder(spark, 'models')}/within_30_days")
+    return predict(enrich_columns(raw(spark, folder), PREDICTION_SOURCE), f"{new_work_folder(spark, 'models')}/within_30_days")
 
 
 def forecast_heat_complaints(spark: SparkSession, folder: str) -> DataFrame:

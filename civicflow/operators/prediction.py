@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.functions import columns as C
 from civicflow.operators.staging import housing_only, timed_resolutions
+from civicflow.sources.tables import written
 
 CATEGORICAL_FEATURES = (
     "complaint_type", "descriptor", "borough", "agency", "incident_zip", "location_type",
@@ -27,6 +28,10 @@ CATEGORICAL_FEATURES = (
 )
 
 
+# Raw columns that the features are made of, besides those of every staged request.
+PREDICTION_SOURCE = ("descriptor", "agency", "incident_zip", "location_type", "month")
+
+
 def labelled_requests(enriched: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Resolved housing requests with a duration, their label and features."""
     rows = timed_resolutions(housing_only(enriched, config))
@@ -71,6 +76,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def predict_within_30_days(enriched: DataFrame, model_path: str, cut: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
-    train, recent = split_at(labelled_requests(enriched), cut)
+    """Fit on requests before ``cut`` and score the others.
+
+    The labelled requests are stored first, since fitting and scoring read them several times.
+    """
+    train, recent = split_at(written(labelled_requests(enriched), "labelled-requests"), cut)
     model = fit_and_store(train, model_path)
     return score(PipelineModel.load(model_path) if model is None else model, recent)

@@ -118,6 +118,11 @@ def test_hotspot_regions_chain(spark):
     assert got[(11, 11)] == (0, 0, 12) and got[(101, 100)] == (100, 100, 2)
 
 
+def test_scoring_reads_stored_requests(spark, folder):
+    plan = jobs.predict_within_30_days(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "labelled-requests" in plan and "Exchange" not in plan
+
+
 def test_prediction_quality(spark, folder):
     import datetime as dt
 
