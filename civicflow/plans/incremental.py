@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from civicflow.config import DEFAULT_CONFIG, PipelineConfig
 from civicflow.operators import marts as M
 from civicflow.operators import quality as Q
-from civicflow.operators.staging import enrich_requests
+from civicflow.operators.staging import enrich_columns
 from civicflow.plans.refresh import BUILD_ANYWAY, COUNTS, read_mart, refresh_marts
 from civicflow.schema import RAW_COLUMNS
 from civicflow.sources import lake as L
@@ -27,6 +27,8 @@ from civicflow.sources.tables import written
 from civicflow.sources.warehouse import publish_version, write_version
 
 MOST_RANGES = 32
+# Raw columns that the marts and the staged checks look at.
+COMPARED = (*M.MONTHLY_SOURCE, *M.GEO_SOURCE, "agency")
 RESPONSE_KEYS = ("borough", "complaint_category", "year", "month")
 
 
@@ -70,7 +72,7 @@ def apply_changes(
     after = lake.where(changed)
     keys = written(before.select("unique_key").union(after.select("unique_key")).where("unique_key is not null").distinct(), "changed-keys")
     elsewhere = written(lake.where(~changed & _within_ranges(keys)).join(keys, "unique_key", "left_semi").select(*RAW_COLUMNS), "elsewhere")
-    gone, come = (written(enrich_requests(rows.select(*RAW_COLUMNS).unionByName(elsewhere), config), "latest") for rows in (before, after))
+    gone, come = (written(enrich_columns(rows.select(*RAW_COLUMNS).unionByName(elsewhere), COMPARED, config), "latest") for rows in (before, after))
 
     counts = M.change_counts(read_mart(spark, warehouse, COUNTS), M.complaint_counts(come, config), M.complaint_counts(gone, config))
     counts = written(counts, "counts")
@@ -119,12 +121,15 @@ def refresh_changed_months(
     """
     since = since or last_refresh(spark, warehouse)
     due = runs.where(F.col("started_at") >= F.lit(since).cast("timestamp_ntz")).select("year", "month").distinct()
-    months = [(r.year, r.month) for r in due.collect()]
     published = written(read_mart(spark, warehouse, "response_time_mart").select(*M.RESPONSE_MART_COLUMNS), "published")
+    # A month whose fetch is bad or empty keeps its rows, so it changes nothing in the marts.
+    plan, todo = LD.plan_backfill(spark, runs, pages, lake_root, as_of, config, only=due)
+    months = [(r.year, r.month) for r in todo.collect()]
     if months:
         held = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
         before = written(L.read_lake(spark, lake_root).where(held), "before")
-        lake = LD.backfill(spark, runs, pages, lake_root, as_of, config, only=spark.createDataFrame(months, "year bigint, month bigint"))
+    lake = LD.load_planned(spark, plan, todo, lake_root)
+    if months:
         apply_changes(spark, lake, before, months, warehouse, config)
     record_refresh(spark, warehouse, at)
     figures = F.struct(*[c for c in M.RESPONSE_MART_COLUMNS if c not in (*RESPONSE_KEYS, "median_resolution_days")])

@@ -162,14 +162,31 @@ def backfill(
     Failing months keep their rows and do not stop the others.  ``only`` limits the
     run to some months, such as those that :func:`resume_backfill` lists.
     """
+    return load_planned(spark, *plan_backfill(spark, runs, pages, root, as_of, config, only), root)
+
+
+def plan_backfill(
+    spark: SparkSession,
+    runs: DataFrame,
+    pages: DataFrame,
+    root: str,
+    as_of: _dt.date | None = None,
+    config: PipelineConfig = DEFAULT_CONFIG,
+    only: DataFrame | None = None,
+) -> tuple[MonthPlan, DataFrame]:
+    """What :func:`backfill` makes of each month, and the months whose rows it will replace."""
     as_of = as_of or config.as_of
     months = month_calendar(spark, config.history_start, as_of)
     if only is not None:
         months = months.join(only, ["year", "month"], "left_semi")
     plan = plan_months(runs, pages, months)
-    _record(spark, root, plan.months.where(F.col("outcome") != "ok"))
     todo = plan.months.where(F.col("outcome") == "ok").join(_already_loaded(spark, root), ["year", "month", "runs"], "left_anti")
-    todo = todo.checkpoint()
+    return plan, todo.checkpoint()
+
+
+def load_planned(spark: SparkSession, plan: MonthPlan, todo: DataFrame, root: str) -> DataFrame:
+    """Do what :func:`plan_backfill` found; return the lake."""
+    _record(spark, root, plan.months.where(F.col("outcome") != "ok"))
     years = [r.year for r in todo.select("year").distinct().orderBy("year").collect()]
     parsed = f"{new_work_folder(spark, 'parsed')}/requests"
     if years:

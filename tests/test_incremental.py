@@ -15,6 +15,8 @@ from civicflow.plans.refresh import BUILD_ANYWAY, read_mart, refresh_marts
 from civicflow.sources import lake as L
 from civicflow.sources.tables import new_work_folder, read_table, written
 from tests.compare import spark_rows
+from tests.pages import FetchLog, request_object
+from tests.rows import raw_frame
 
 MARTS = {"heat_mart": M.HEAT_MART_COLUMNS, "response_time_mart": M.RESPONSE_MART_COLUMNS, "geo_mart": M.GEO_MART_COLUMNS}
 
@@ -83,3 +85,20 @@ def test_a_part_replaced_later_comes_from_its_latest_version(spark):
     assert read() == {("a", 2020), ("d", 2021), ("f", 2022)}
     W.replace_partitioned_table(rows(("g", 2020)), path)
     assert read() == {("g", 2020)}
+
+
+def test_only_replaced_months_are_compared(spark, monkeypatch):
+    log = FetchLog()
+    log.run(1, 1, 2020, 1, [request_object("a", "2020-01-05T10:00:00.000", agency="HPD")])
+    log.run(2, 2, 2020, 2, [request_object("b", "2020-02-05T10:00:00.000", agency="HPD")], bodies=["[{cut off"])
+    log.run(3, 3, 2020, 3, [])
+    root, warehouse = f"{new_work_folder(spark, 'test-lake')}/requests", new_work_folder(spark, "test-marts")
+    L.import_into_lake(raw_frame(spark, [dict(unique_key=f"old{m}", created_date=f"2020-0{m}-02 10:00", month=m) for m in (1, 2, 3)]), root)
+    I.start_marts(spark, root, warehouse, dt.datetime(2026, 1, 1))
+    compared, apply = [], I.apply_changes
+    monkeypatch.setattr(I, "apply_changes", lambda *args: compared.append(args[3]) or apply(*args))
+    refresh = lambda at: I.refresh_changed_months(spark, *log.frames(spark), root, warehouse, at, since=dt.datetime(2026, 1, 1))
+    found = {(r.month, r.open_complaints, r.changed) for r in refresh(dt.datetime(2026, 3, 2)).collect()}
+    assert found == {(1, 1, True), (2, 0, False), (3, 0, False)}
+    assert {r.changed for r in refresh(dt.datetime(2026, 3, 3)).collect()} == {False}
+    assert compared == [[(2020, 1)]]
