@@ -159,7 +159,7 @@ def month_bytes(spark: SparkSession, root: str) -> DataFrame:
 def _write_slots(df: DataFrame, sizes: DataFrame, target: str) -> None:
     """Write months as ``_slots`` files each, replacing only the months in ``df``."""
     slot = F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("_slots"))
-    slotted = df.join(sizes, ["year", "month"]).withColumn("_slot", slot)
+    slotted = df.join(F.broadcast(sizes), ["year", "month"]).withColumn("_slot", slot)
     (
         with_folder_labels(slotted.repartition("year", "month", "_slot").drop("_slots", "_slot"))
         .write.mode("overwrite")
@@ -169,6 +169,28 @@ def _write_slots(df: DataFrame, sizes: DataFrame, target: str) -> None:
     )
 
 
+WHOLE_FILES = {
+    # Each file is read by one task, since a second one would exceed what a task may read.
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    # Such a task writes a single month, for which its rows need no sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "1",
+}
+
+
+def _copy_files(spark: SparkSession, source: str, target: str) -> None:
+    """Write the months at ``source`` to ``target``, file by file and without a shuffle."""
+    before = {name: spark.conf.get(name) for name in WHOLE_FILES}
+    try:
+        for name, value in WHOLE_FILES.items():
+            spark.conf.set(name, value)
+        months = with_folder_labels(read_lake(spark, source)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        months.partitionBy("year", "month").parquet(target)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _point_table(spark: SparkSession, table: str, months: list, root: str) -> None:
     for r in months:
         folder = f"{root}/year={r.year}/month={r.month:02d}"
@@ -189,7 +211,7 @@ def compact_lake(
     Each month gets ``ceil(bytes / target)`` output slots; rows go to a slot by
     a hash of the whole row, and rows are shuffled on (year, month, slot), so
     each slot is one task writing one file.  The new files are first written as a
-    complete copy beside the lake.  ``table``, which is registered over the lake,
+    complete copy beside the lake, which then goes over file by file.  ``table``, which is registered over the lake,
     reads that copy while the months in the lake itself are replaced, and then
     the lake again.  So its readers never see a month twice or empty, and loads,
     compaction and readers all work on the same folders.  ``months`` limits a run
@@ -211,6 +233,6 @@ def compact_lake(
         copy = f"{root}/_compacted/{version}"
         _write_slots(current, sizes, copy)
         _point_table(spark, table, chosen, copy)
-        _write_slots(read_lake(spark, copy), sizes, root)
+        _copy_files(spark, copy, root)
         _point_table(spark, table, chosen, root)
     return spark.table(table).select(*RAW_COLUMNS)

@@ -208,6 +208,27 @@ def test_lake_round_trip_and_registration(spark):
     assert spark_rows(one) == spark_rows(L.read_lake(spark, root)) == expected
 
 
+def test_compaction_shuffles_the_rows_once(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    df = raw_frame(spark, [dict(unique_key=str(i), created_date="2020-01-03 10:00", month=1 + i % 2) for i in range(60)])
+    root = f"{new_work_folder(spark, 'test-lake')}/requests"
+    L.import_into_lake(df, root)
+    L.register_lake_table(spark, root, "test_compaction_table")
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    size = max(r.bytes for r in L.month_bytes(spark, root).collect())
+    compacted = L.compact_lake(spark, root, "test_compaction_table", "v1", target_bytes=size // 3)
+    assert spark_rows(compacted) == spark_rows(df)
+    assert sum(p.count("Exchange hashpartitioning") for p in plans) == 1
+    assert all(r.files <= 5 for r in L.month_bytes(spark, root).collect())
+
+
 def test_a_backfill_after_a_broken_write_loads_the_rest(spark, monkeypatch):
     from civicflow.sources import loader as LD
 
