@@ -10,11 +10,12 @@ occurrence counts as hit.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.storage import stored
@@ -114,6 +115,24 @@ def _parts(items: DataFrame) -> list[int]:
     return list(range(1 + size // PART_BYTES))
 
 
+def _look_up(ngrams: Broadcast) -> Callable[..., Column]:
+    """A function of a text, its hits and items so far, which adds what ``ngrams`` finds and counts the words."""
+
+    @F.arrow_udf(f"n_words int, hits {HITS}, items array<string>")
+    def look(texts: pa.Array, hits: pa.Array, items: pa.Array) -> pa.Array:
+        rows = list(ngrams.value.scan(texts))
+        ranges = [merged([(h["start"], h["end"]) for h in old] + new) for old, (_, new, _) in zip(hits.to_pylist(), rows)]
+        ids = [sorted(set(old) | new) for old, (_, _, new) in zip(items.to_pylist(), rows)]
+        columns = [
+            pa.array([n for n, _, _ in rows], pa.int32()),
+            pa.array([[{"start": a, "end": b} for a, b in doc] for doc in ranges], hits.type),
+            pa.array(ids, items.type),
+        ]
+        return pa.StructArray.from_arrays(columns, names=["n_words", "hits", "items"])
+
+    return look
+
+
 def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add ``n_words``, ``hits`` (word ranges, end exclusive) and ``items`` (ids found) to ``docs``.
 
@@ -122,31 +141,17 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     one after the other, so every item is looked for at any size.  Null texts have
     no words.  Text of items without an id is hit too, but adds nothing to ``items``.
     Repeated documents each get their result; without items nothing is hit.  Existing
-    columns with the added names are replaced.
+    columns with the added names are replaced; columns other than the text don't go to Python.
     """
     added = ("n_words", "hits", "items")
     kept = [c for c in docs.columns if c not in added]
-    found = docs.select(
-        F.struct(*kept).alias("row"), "text", F.lit(0).alias("n_words"), F.array().cast(HITS).alias("hits"), F.array().cast("array<string>").alias("items")
-    )
+    found = docs.select(F.struct(*kept).alias("row"), F.array().cast(HITS).alias("hits"), F.array().cast("array<string>").alias("items"))
     parts = _parts(items)
     for part in parts:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(len(parts))) == part)
         pairs = [(None if r.item_id is None else str(r.item_id), r.text) for r in rows.select("item_id", "text").toLocalIterator()]
         ngrams = docs.sparkSession.sparkContext.broadcast(NgramSet(pairs, window))
-
-        def look(batches: Iterator[pa.RecordBatch], ngrams=ngrams) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = {name: batch.column(name) for name in batch.schema.names}
-                rows = list(ngrams.value.scan(columns["text"]))
-                hits = [merged([(h["start"], h["end"]) for h in old] + new) for old, (_, new, _) in zip(columns["hits"].to_pylist(), rows)]
-                ids = [sorted(set(old) | new) for old, (_, _, new) in zip(columns["items"].to_pylist(), rows)]
-                columns["n_words"] = pa.array([n for n, _, _ in rows], pa.int32())
-                columns["hits"] = pa.array([[{"start": a, "end": b} for a, b in doc] for doc in hits], batch.schema.field("hits").type)
-                columns["items"] = pa.array(ids, batch.schema.field("items").type)
-                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
-
-        found = found.mapInArrow(look, found.schema)
+        found = found.select("row", _look_up(ngrams)("row.text", "hits", "items").alias("found")).select("row", "found.*")
         if part != parts[-1]:
             found = stored(found, "benchmark-hits")  # so that a worker never holds two sets
     return found.select("row.*", *added)

@@ -130,14 +130,13 @@ def score_quality(docs: DataFrame, model: QuadraticDiscriminant) -> DataFrame:
     """Add ``score``, the probability that a text is good; null texts score as empty ones.
 
     Rows with equal texts score alike, whatever their other columns hold.  An existing
-    ``score`` is replaced, and an empty table stays empty.
+    ``score`` is replaced, and an empty table stays empty.  Only texts go to Python and only
+    scores come back, so its memory doesn't depend on the other columns.
     """
-    kept = docs.select(F.struct(*[c for c in docs.columns if c != "score"]).alias("row"), "text", F.lit(0.0).alias("score"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(document_counts(part)) for part in slices(batch.column("text"))]
-            values = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), values], names=["row", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [model.score(document_counts(part)) for part in slices(texts)]
+        return pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
 
-    return kept.mapInArrow(score, kept.drop("text").schema).select("row.*", "score")
+    return docs.select(*[c for c in docs.columns if c != "score"], score("text").alias("score"))

@@ -45,6 +45,13 @@ def test_odd_documents_get_scores(spark, tables):
     assert quality.score_quality(docs.limit(0), model).count() == 0
 
 
+def test_only_texts_go_to_python_when_scoring_quality(spark, tables):
+    # Python has no counterpart of calendar intervals, so rows that hold one must stay in Spark.
+    docs = spark.createDataFrame(odd_documents(), DOCS).withColumn("kept", F.make_interval(months=F.lit(1)))
+    scored = quality.score_quality(docs, quality.fit_quality(*tables))
+    assert scored.where("cast(kept as string) = '1 months' and score between 0 and 1").count() == docs.count()
+
+
 def test_without_labels_every_text_scores_alike(spark):
     docs = spark.createDataFrame(odd_documents(), DOCS)
     labels = spark.createDataFrame([(1, None, None), (None, 1, 1), (2, 1, 0)], "doc_id long, quality int, toxic int")

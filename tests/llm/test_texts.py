@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civicflow.llm import benchmarks, fingerprints, language_model
 from tests.llm.rows import DOCS, odd_documents, words
@@ -92,6 +93,13 @@ def test_benchmark_hits_match_a_search_word_by_word(spark, monkeypatch, part_byt
     assert benchmarks.drop_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == len(rows)
 
 
+def test_only_texts_go_to_python_when_looking_for_benchmark_text(spark):
+    # Python has no counterpart of calendar intervals, so rows that hold one must stay in Spark.
+    docs = spark.createDataFrame([(1, "one two"), (2, "three")], "doc_id long, text string").withColumn("kept", F.make_interval(months=F.lit(1)))
+    kept = benchmarks.drop_contaminated(docs, spark.createDataFrame([(7, "Two")], "item_id long, text string"))
+    assert [tuple(r) for r in kept.select("doc_id", F.col("kept").cast("string")).collect()] == [(2, "1 months")]
+
+
 def test_benchmark_text_without_an_item_id_is_hit(spark):
     docs = spark.createDataFrame([(1, "some tiny item here"), (2, "other text")], "doc_id long, text string")
     items = spark.createDataFrame([(None, "tiny item"), (7, "item here")], "item_id long, text string")
