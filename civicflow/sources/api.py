@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -213,12 +213,24 @@ def fetch_months(spark: SparkSession, api: RequestApi, months: list[tuple[int, i
     return spark.read.schema(PAGE_SCHEMA).parquet(path)
 
 
-def _open_scans(spark: SparkSession, api: RequestApi, months: list[tuple[int, int]], pages: DataFrame) -> list[tuple]:
-    """Scans that have neither ended nor failed, each with the offset and the request to go on after."""
+LAST_PAGE = "page struct<page_offset: bigint, objects: int, reason: string, created: string, key: string>"
+PROGRESS_SCHEMA = f"url string, year bigint, month bigint, {LAST_PAGE}, run bigint"
+
+
+def _page_ends(pages: DataFrame) -> DataFrame:
+    """For each stored page, what decides whether and where its scan goes on."""
     last = F.try_element_at(F.from_json("body", WIRE_ARRAY), F.lit(-1))
     page = F.struct("page_offset", F.json_array_length("body").alias("objects"), "reason", last["created_date"].alias("created"), last["unique_key"].alias("key"))
-    # One row a scan: as many as there are months and URLs.
-    reached = {(r.url, r.year, r.month): r.page for r in pages.groupBy(*SCAN).agg(F.max(page).alias("page")).collect()}
+    return pages.select(*SCAN, page.alias("page"))
+
+
+def _by_scan(rows: DataFrame) -> dict[tuple, Row]:
+    """Rows by scan, of which there are as many as months and URLs."""
+    return {(r.url, r.year, r.month): r.page for r in rows.collect()}
+
+
+def _open_scans(api: RequestApi, months: list[tuple[int, int]], reached: dict[tuple, Row]) -> list[tuple]:
+    """Scans that have neither ended nor failed, each with the offset and the request to go on after."""
     scans = []
     for url in api.urls:
         for year, month in months:
@@ -231,6 +243,38 @@ def _open_scans(spark: SparkSession, api: RequestApi, months: list[tuple[int, in
     return scans
 
 
+def _progress_path(store: str) -> str:
+    # Folders starting with "_" are invisible to readers of the stored pages.
+    return f"{store.rstrip('/')}/_progress"
+
+
+def _stored_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # nothing is stored before the first run
+        return spark.createDataFrame([], schema)
+
+
+def _next_run(spark: SparkSession, store: str) -> tuple[int, dict[tuple, Row]]:
+    """The number of the next run and the last stored page of every scan.
+
+    Every run but the first notes how far the scans had come when it began.  So only the
+    pages of the latest run are looked at, however many there are by now.
+    """
+    notes = _stored_if_any(spark, _progress_path(store), PROGRESS_SCHEMA)
+    noted = notes.groupBy(*SCAN).agg(F.max_by("page", "run").alias("page"), F.max("run").alias("run")).collect()
+    run = max((r.run for r in noted), default=1)
+    reached = {(r.url, r.year, r.month): r.page for r in noted}
+    pages = _page_ends(_stored_if_any(spark, f"{store}/run={run}", f"{PAGE_SCHEMA}, step bigint"))
+    since = _by_scan(pages.groupBy(*SCAN).agg(F.max("page").alias("page")))
+    if not since:  # that run broke off before it stored a page
+        return run, reached
+    reached |= since
+    progress = spark.createDataFrame([(*scan, page, run + 1) for scan, page in reached.items()], PROGRESS_SCHEMA)
+    progress.coalesce(1).write.mode("append").parquet(_progress_path(store))
+    return run + 1, reached
+
+
 def resume_fetch(spark: SparkSession, api: RequestApi, months: list[tuple[int, int]], store: str, pages_per_run: int | None = None) -> bool:
     """Go on with a fetch of whole months at the first page that ``store`` lacks.
 
@@ -241,25 +285,21 @@ def resume_fetch(spark: SparkSession, api: RequestApi, months: list[tuple[int, i
     call fetches of each.
     """
     spark.dataSource.register(RequestApiSource)
-    run, fetched = 0, 0
-    while True:
-        pages = resumed_pages(spark, store)
-        run = run or 1 + (pages.agg(F.max("run")).first()[0] or 0)
-        scans = _open_scans(spark, api, months, pages)
-        if not scans or fetched == pages_per_run:
-            return not scans
+    run, reached = _next_run(spark, store)
+    step = 0
+    while (scans := _open_scans(api, months, reached)) and step != pages_per_run:
         reader = spark.read.format(SOURCE_NAME).option("api", json.dumps(asdict(api))).option("resumed", json.dumps(scans))
-        reader.load().withColumn("run", F.lit(run).cast("bigint")).write.mode("append").parquet(store)
-        fetched += 1
+        path = f"{store}/run={run}/step={step}"
+        reader.load().write.mode("append").parquet(path)
+        # Each scan has stored one page in this step.
+        reached |= _by_scan(_page_ends(spark.read.schema(PAGE_SCHEMA).parquet(path)))
+        step += 1
+    return not scans
 
 
 def resumed_pages(spark: SparkSession, store: str) -> DataFrame:
     """The pages and failures that runs of :func:`resume_fetch` have stored, with the number of the run."""
-    schema = f"{PAGE_SCHEMA}, run bigint"
-    try:
-        return spark.read.schema(schema).parquet(store)
-    except AnalysisException:  # nothing is stored before the first run
-        return spark.createDataFrame([], schema)
+    return _stored_if_any(spark, store, f"{PAGE_SCHEMA}, run bigint, step bigint").drop("step")
 
 
 def failed_scans(pages: DataFrame) -> DataFrame:

@@ -138,3 +138,17 @@ def test_a_broken_fetch_goes_on_at_the_first_page_not_stored(spark, by_key):
     rows = fetched_requests(pages)
     assert sorted(r.unique_key for r in rows.collect()) == sorted(o["unique_key"] for m in ("2020-01", "2020-02") for o in data[m])
     assert resume_fetch(spark, api, months, store) and resumed_pages(spark, store).count() == pages.count()
+
+
+def test_a_resumed_fetch_never_reads_all_stored_pages(spark, monkeypatch):
+    api, store = fake_api({"2020-02": _objects("2020-02", 11)}), f"{new_work_folder(spark, 'test-store')}/pages"
+    read = []
+    monkeypatch.setattr("civicflow.sources.api.resumed_pages", lambda *args: (read.append(args), resumed_pages(*args))[1])
+    runs = 1
+    while not resume_fetch(spark, api, [(2020, 2)], store, pages_per_run=1):
+        runs += 1
+    assert runs == 4 and not read
+    assert sorted((r.run, r.page_offset) for r in resumed_pages(spark, store).collect()) == [(1, 0), (2, 3), (3, 6), (4, 9)]
+    # New months join a fetch whose other scans have ended.
+    assert resume_fetch(spark, api, [(2020, 2), (2020, 3)], store)
+    assert [(r.month, r.page_offset) for r in resumed_pages(spark, store).where("run = 5").collect()] == [(3, 0)]
